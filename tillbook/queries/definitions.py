@@ -1,0 +1,16 @@
+"""The SQL statements of what queries return."""
+
+import re
+from pathlib import Path
+
+SQL_FOLDER = Path(__file__).parent / "sql"
+
+
+def sql_definitions(folder: Path = SQL_FOLDER) -> dict[str, str]:
+    """Each query's SQL by name, with every ``${name}`` replaced by the clause in ``sql/shared/name.sql``."""
+    return {file.stem: _expanded(file) for file in sorted(folder.glob("*.sql"))}
+
+
+def _expanded(file: Path) -> str:
+    text = file.read_text(encoding="utf-8").strip()
+    return re.sub(r"\$\{(\w+)\}", lambda use: _expanded(SQL_FOLDER / "shared" / f"{use[1]}.sql"), text)
