@@ -29,7 +29,7 @@ def growth_factors(sales: DataFrame, components: int = 3, years: int = 3) -> Dat
     cells = (
         recent_vectors(sales, years + 1)
         .where(F.array_min("values") > 0)
-        .select("start", growth.alias("growth"))
+        .select((F.col("start") + 12).alias("start"), growth.alias("growth"))
         .mapInArrow(_outer_products, "start int, series bigint, products array<double>")
         .select("start", "series", F.posexplode("products").alias("cell", "product"))
         .groupBy("cell", "start")

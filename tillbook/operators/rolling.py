@@ -25,7 +25,7 @@ def with_trailing_sums(values: DataFrame, lengths: Sequence[int]) -> DataFrame:
     sums = {
         f"sum_{length}": F.when(
             F.col("_count") - F.lag("_count", length, 0).over(series) == length,
-            (F.col("_sum") - F.lag("_sum", length, 0).over(series)).cast(TOTAL_TYPE),
+            (F.col("_sum") - F.zeroifnull(F.lag("_sum", length).over(series))).cast(TOTAL_TYPE),
         )
         for length in lengths
     }
