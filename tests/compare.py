@@ -42,6 +42,11 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
             assert left.equals(right), field.name
 
 
+def plan(frame: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, the one that ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or those columns of them, as sorted tuples with nulls first and times in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

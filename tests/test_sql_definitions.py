@@ -1,8 +1,10 @@
-"""Every query that SQL can state returns what its SQL does."""
+"""Every query that SQL can state returns what its SQL does, without a cross join or row-wise Python."""
+
+import re
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan
 from tillbook.queries.catalog import all_queries, sql_definitions
 
 DEFINITIONS = sql_definitions()
@@ -10,4 +12,6 @@ DEFINITIONS = sql_definitions()
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, DEFINITIONS[name])
+    result = all_queries()[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, DEFINITIONS[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))

@@ -7,6 +7,8 @@ from tillbook.functions.text import trimmed
 from tillbook.schema import AMOUNT_TYPE, TOTAL_TYPE
 
 _NUMBER = r"(?U)\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+# Nearly all numbers look like this, and need neither trimming nor a range check.
+_PLAIN_NUMBER = r"\A-?+[0-9]{1,15}+(?:\.[0-9]{0,15}+)?+\z"
 
 
 def is_number(text: Column) -> Column:
@@ -19,8 +21,8 @@ def amount(text: Column) -> Column:
     number = trimmed(text)
     # The magnitude is judged as a double first, because extreme exponents stall the decimal parser.
     magnitude = F.abs(number.try_cast("double"))
-    exact = F.when(magnitude < 1e-3, F.lit("0")).when(magnitude <= 1e16, number).try_cast(AMOUNT_TYPE)
-    return F.when(is_number(text), exact)
+    in_range = F.when(magnitude < 1e-3, "0").when(magnitude <= 1e16, number)
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(is_number(text), in_range).try_cast(AMOUNT_TYPE)
 
 
 def is_oversized(text: Column) -> Column:

@@ -6,12 +6,6 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # What spreadsheets and data frame libraries write for "no value".
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -29,7 +23,7 @@ _TAILS = "\u0300" + "".join(map(chr, range(0x11A8, 0x11C3)))
 
 def trimmed(text: Column) -> Column:
     """Remove white space of every kind, not just spaces, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\A\s*+(.*\S)?", 1)
 
 
 def is_missing(text: Column) -> Column:
@@ -42,14 +36,19 @@ def present(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
+def has_content(text: Column) -> Column:
+    """True for text that is neither missing nor only white space."""
+    return ~is_missing(text) & text.rlike(r"(?U)\S")
+
+
 def non_blank(text: Column) -> Column:
     """The text trimmed, or null if it is missing or only white space."""
-    return F.when(~text.isin(*MISSING_TOKENS), F.nullif(trimmed(text), F.lit("")))
+    return F.when(has_content(text), trimmed(text))
 
 
 def marker_form(text: Column) -> Column:
     """The form in which section markers are compared: upper case, no white space, empty if missing."""
-    return F.upper(F.translate(F.coalesce(present(text), F.lit("")), WHITE_SPACE, ""))
+    return F.when(is_missing(text), "").otherwise(F.upper(F.regexp_replace(text, r"(?U)\s+", "")))
 
 
 def cell_code(text: Column, is_numeric: Column) -> Column:

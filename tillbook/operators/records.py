@@ -13,7 +13,7 @@ from tillbook.functions.amounts import amount, is_number, is_oversized
 from tillbook.functions.months import month_name, month_number, month_start, strict_year
 from tillbook.functions.ratios import percent
 from tillbook.functions.rules import RuleSet
-from tillbook.functions.text import is_missing, non_blank, present, trimmed
+from tillbook.functions.text import has_content, is_missing, non_blank, present, trimmed
 from tillbook.operators.constraints import release_verdicts
 from tillbook.schema import AREA, CODE, DATE, LABEL, MAX_CODE_LENGTH, MAX_LABEL_LENGTH
 
@@ -35,8 +35,8 @@ def _rules() -> RuleSet:
         bad_year=F.col("year").isNull(),
         missing_month=no_month,
         bad_month=~no_month & F.col("month").isNull(),
-        blank_label=F.col(LABEL).isNull(),
-        long_label=F.length(LABEL) > MAX_LABEL_LENGTH,
+        blank_label=~has_content(F.col("label_text")),
+        long_label=(F.length("label_text") > MAX_LABEL_LENGTH) & (F.length(LABEL) > MAX_LABEL_LENGTH),
         long_code=F.length(CODE) > MAX_CODE_LENGTH,
         oversized_sales=is_oversized(F.col("sales_text")),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import amount, is_oversized
 from tillbook.functions.months import month_name, month_number
 from tillbook.functions.ratios import ratio
-from tillbook.functions.text import cell_code, marker_form, non_blank, trimmed
+from tillbook.functions.text import cell_code, has_content, marker_form, trimmed
 from tillbook.operators.joins import spread_join
 from tillbook.schema import CODE, LABEL, TOTAL_TYPE
 
@@ -42,7 +42,7 @@ DEFAULT_FORMAT = SheetFormat()
 
 def sheet_year(sheet: Column) -> Column:
     """The year that a sheet is named for; null unless the trimmed name is four digits."""
-    return F.regexp_extract(trimmed(sheet), r"\A([0-9]{4})\z", 1).try_cast("smallint")
+    return F.regexp_extract(sheet, r"(?U)\A\s*+([0-9]{4})\s*+\z", 1).try_cast("smallint")
 
 
 def year_sheet_rows(grid: DataFrame) -> DataFrame:
@@ -61,15 +61,17 @@ def sheet_layouts(grid: DataFrame, form: SheetFormat = DEFAULT_FORMAT) -> DataFr
         grid.select(
             *SHEET,
             row,
+            sheet_year(F.col("sheet")).alias("year"),
             F.size("cells").alias("width"),
             F.when(row == form.header_row, F.col("cells")).alias("header"),
             marker_form(F.get("cells", LABEL_COLUMN)).alias("marker"),
         )
-        .groupBy(*SHEET)
+        .groupBy(*SHEET, "year")
         .agg(
             (F.max(row) + 1).alias("row_count"),
             F.max("width").alias("column_count"),
-            F.coalesce(F.max("header"), F.array()).alias("header"),
+            F.max("header").alias("header"),
+            F.coalesce(F.max(F.transform("header", _header_month)), F.array()).alias("header_months"),
             F.min(F.when(marker == marker_form(F.lit(form.start_marker)), row)).alias("start_row"),
             # At most one integer per row, and the spreadsheet format ends at about a million rows.
             F.collect_list(F.when(marker == marker_form(F.lit(form.stop_marker)), row)).alias("stops"),
@@ -85,9 +87,7 @@ def sheet_layouts(grid: DataFrame, form: SheetFormat = DEFAULT_FORMAT) -> DataFr
     )
     headings = F.transform("header", lambda cell: F.upper(trimmed(cell)))
     return (
-        outlines.withColumn("year", sheet_year(F.col("sheet")))
-        .withColumn("stop_row", F.array_min(F.filter("stops", lambda stop: stop > F.col("start_row"))))
-        .withColumn("header_months", F.transform("header", _header_month))
+        outlines.withColumn("stop_row", F.array_min(F.filter("stops", lambda stop: stop > F.col("start_row"))))
         .withColumn("month_columns", F.transform(_months(), lambda m: _rightmost(F.col("header_months"), m)))
         .withColumn("total_column", _rightmost(headings, F.lit(form.total_header.upper())))
         .withColumn("verdict", verdict)
@@ -141,17 +141,16 @@ def business_lines(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     ``in_section`` is true for unadjusted lines and false for those after the stop marker.
     """
     sound = layouts.where(F.col("verdict") == "ok")
-    labelled = grid.withColumn(LABEL, non_blank(F.get("cells", LABEL_COLUMN))).where(F.col(LABEL).isNotNull())
-    row = F.col("row_idx")
+    row, label = F.col("row_idx"), F.get("cells", LABEL_COLUMN)
     return (
-        spread_join(labelled, sound, SHEET, spread_by=["row_idx"], fan_out=4)
+        spread_join(grid.where(has_content(label)), sound, SHEET, spread_by=["row_idx"], fan_out=4)
         .where((row > F.col("start_row")) & (row != F.col("stop_row")))
         .select(
             *SHEET,
             row,
             "year",
             cell_code(F.get("cells", CODE_COLUMN), F.get("is_numeric", CODE_COLUMN)).alias(CODE),
-            LABEL,
+            trimmed(label).alias(LABEL),
             (row < F.col("stop_row")).alias("in_section"),
             "cells",
             "month_columns",

@@ -1,6 +1,6 @@
 """How streams are read and started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,16 @@ class StreamRunner:
             _configure(spark, before)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of a job's streams have ended. If one fails, stop the others and raise."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
     for key, value in settings.items():
         if value is None:
