@@ -5,6 +5,7 @@ others, 1998): effects are estimated in turn, with extreme months damped, until
 """
 
 import numpy as np
+import pyarrow as pa
 from dateutil.easter import easter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,9 @@ def seasonally_adjust(sales: DataFrame, min_observations: int = 36) -> DataFrame
     is_modelled = F.col("observations") >= min_observations
     is_extreme = F.abs(at_month("score", month)) > _OUTLIER_BEYOND
     outlier = F.when(at_month("shift", month) != 0, "level_shift").when(is_extreme, "additive")
+    packed = pack(series_values(sales), F.collect_list(F.struct(MONTH_NO, "sales")).alias("points"))
     return (
-        fit(pack(series_values(sales)), _decompose, [*effects, "shift", "score"])
+        fit(packed, _decompose, [*effects, "shift", "score"])
         .select("*", F.inline("points"))
         .select(
             *SERIES,
@@ -57,8 +59,8 @@ def seasonally_adjust(sales: DataFrame, min_observations: int = 36) -> DataFrame
     )
 
 
-def _decompose(logs: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-    regressors = _calendar_regressors(start[:, None] + np.arange(logs.shape[1]))
+def _decompose(logs: np.ndarray, series: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    regressors = _calendar_regressors(series["start"].to_numpy()[:, None] + np.arange(logs.shape[1]))
     usual = fixed_season(logs)
     season, calendar = usual, np.zeros_like(logs)
     for _ in range(_SWEEPS):

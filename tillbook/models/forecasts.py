@@ -1,15 +1,17 @@
 """Forecasts of single series. All work on logarithms, so only positive values count."""
 
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import ratio
-from tillbook.models.histories import fit, from_log, pack
+from tillbook.models.histories import fit, from_log, pack, sales_by_month
 from tillbook.models.smoothers import MIN_NOISE, fixed_season, median, step_noise, windows
 from tillbook.operators.joins import spread_join
 from tillbook.operators.series import MONTH_NO, series_values
@@ -37,10 +39,10 @@ class Smoothing:
 def smoothing_forecast(sales: DataFrame, months: int = 12, gains: Smoothing = Smoothing()) -> DataFrame:
     """Holt-Winters forecasts with fixed ``gains``, started from a series' first twelve unbroken months."""
 
-    def extrapolate(logs: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
+    def extrapolate(logs: np.ndarray, _: pa.RecordBatch) -> list[np.ndarray]:
         rows, known = np.arange(len(logs))[:, None], ~np.isnan(logs)
         ends_a_year = ~np.isnan(windows(logs, 11, 0)).any(axis=-1)
-        started, last = ends_a_year.argmax(axis=1), _last_known(logs)
+        started, last = ends_a_year.argmax(axis=1), known.cumsum(axis=1).argmax(axis=1)
         first_year = started[:, None] - np.arange(12)
         level = np.where(ends_a_year.any(axis=1), logs[rows, first_year].mean(axis=1), np.nan)
         slope, season = np.zeros(len(logs)), np.zeros((len(logs), 12))
@@ -62,24 +64,6 @@ def smoothing_forecast(sales: DataFrame, months: int = 12, gains: Smoothing = Sm
     )
 
 
-def adaptive_paths(packed: DataFrame, months: int) -> DataFrame:
-    """Add each packed series' log forecasts for the ``months`` after its ``origin``, and its ``noise``.
-
-    The model is a fixed season, a steady drift and a level that ignores outliers but follows shifts. It
-    sees nothing after the origin, and needs at least one positive value up to there.
-    """
-    origin = F.col("origin")
-    past = F.filter("points", lambda point: (point[MONTH_NO] <= origin) & point["log"].isNotNull())
-    fitted = fit(packed.withColumn("points", past), _fit_adaptive, ["state", "season"])
-    level, drift, noise = (F.col("state")[place] for place in range(3))
-    last_seen = F.array_max(F.col("points")[MONTH_NO])
-    path = F.transform(
-        F.sequence(origin + 1, origin + months),
-        lambda month: level + drift * (month - F.col("last_seen")) + F.get("season", F.pmod(month, 12)),
-    )
-    return fitted.withColumn("last_seen", last_seen).select(*packed.columns, path.alias("path"), noise.alias("noise"))
-
-
 def interval_forecast(
     sales: DataFrame, months: int = 6, coverage: float = 0.8, min_observations: int = 42
 ) -> DataFrame:
@@ -92,24 +76,25 @@ def interval_forecast(
     if min_observations <= 2 * months:
         raise ValueError("A series needs more observations than backtest and calibration hold back")
     phases = F.lit([FUTURE, BACKTEST, _CALIBRATION])
-    recent = F.filter("points", lambda point: point[MONTH_NO] > F.col("origin") - 12)
+    recent = F.map_filter("recent", lambda month, _: month > F.col("origin") - 12)
     runs = (
-        pack(series_values(sales))
+        pack(series_values(sales), sales_by_month(where=F.col("sales") > 0).alias("recent"))
         .where(F.col("observations") >= min_observations)
         .select("*", F.posexplode(phases).alias("steps_back", "phase"))
         .withColumn("origin", F.col("last_month") - months * F.col("steps_back"))
         .withColumn("recent", recent)
     )
+    paths = fit(runs, partial(adaptive_path, months=months), ["path", "noise"])
     forecasts = checkpointed(
-        _by_horizon(adaptive_paths(runs, months), F.col("origin")).select(
+        _by_horizon(paths, F.col("origin")).select(
             *SERIES,
             "phase",
             "horizon",
             DATE,
             "log_forecast",
-            "noise",
-            _positive_value(F.col(MONTH_NO)).alias("actual"),
-            _positive_value(F.col(MONTH_NO) - 12).alias("year_earlier"),
+            F.col("noise")[0].alias("noise"),
+            F.try_element_at("recent", F.col(MONTH_NO)).alias("actual"),
+            F.try_element_at("recent", F.col(MONTH_NO) - 12).alias("year_earlier"),
         )
     )
     miss = F.abs(F.log("actual") - F.col("log_forecast")) / F.col("noise")
@@ -152,8 +137,14 @@ def backtest_scores(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _fit_adaptive(logs: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
-    """Each series' last level, drift and noise under its best gain, and its twelve seasonal effects."""
+def adaptive_path(logs: np.ndarray, series: pa.RecordBatch, months: int) -> tuple[np.ndarray, np.ndarray]:
+    """A ``fit`` routine: each series' log forecasts for the ``months`` after its ``origin``, and its noise.
+
+    The model is a fixed season, a steady drift and a level that ignores outliers but follows shifts. It
+    sees nothing after the origin, and needs at least one positive value up to there.
+    """
+    origin = (series["origin"].to_numpy() - series["start"].to_numpy())[:, None]
+    logs = np.where(np.arange(logs.shape[1]) <= origin, logs, np.nan)
     season = fixed_season(logs)
     adjusted = logs - season
     drift = _DRIFT_TRUST * np.nan_to_num(median(adjusted - windows(adjusted, 12, 0)[..., 0]))[:, None] / 12
@@ -173,12 +164,8 @@ def _fit_adaptive(logs: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
 
     rows, best = np.arange(len(logs)), loss.argmin(axis=1)
     noise = np.fmax(np.sqrt(loss[rows, best] / np.sum(~np.isnan(logs), axis=1)), MIN_NOISE)
-    last_level = level[rows, best] + drift[:, 0] * _last_known(logs)
-    return [np.column_stack([last_level, drift[:, 0], noise]), season[:, :12]]
-
-
-def _last_known(logs: np.ndarray) -> np.ndarray:
-    return logs.shape[1] - 1 - np.isnan(logs)[:, ::-1].argmin(axis=1)
+    ahead = origin + np.arange(1, months + 1)
+    return level[rows, best, None] + drift * ahead + season[rows[:, None], ahead % 12], noise[:, None]
 
 
 def _by_horizon(paths: DataFrame, origin: Column) -> DataFrame:
@@ -188,7 +175,3 @@ def _by_horizon(paths: DataFrame, origin: Column) -> DataFrame:
         .withColumn(MONTH_NO, origin + F.col("horizon"))
         .withColumn(DATE, index_date(F.col(MONTH_NO)))
     )
-
-
-def _positive_value(month: Column) -> Column:
-    return F.get(F.filter("recent", lambda point: (point[MONTH_NO] == month) & (point["sales"] > 0)), 0)["sales"]

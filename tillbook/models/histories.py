@@ -12,9 +12,9 @@ from tillbook.operators.profiles import latest_year
 from tillbook.operators.series import MONTH_NO, series_values
 from tillbook.schema import SERIES
 
-# Takes log values, one series per row and NaN in gaps, and each row's first month number. Column 0 is a
-# January and the width is whole years. Returns one matrix per output, with a row per series.
-Routine = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+# Takes log values, one series per row with NaN in gaps, and the packed rows that they come from. Column 0
+# is a series' ``start`` and the width is whole years. Returns one matrix per output, a row per series.
+Routine = Callable[[np.ndarray, pa.RecordBatch], Sequence[np.ndarray]]
 
 _SERIES_PER_MATRIX = 512
 # Beyond this, e to the power leaves the range of a double.
@@ -24,35 +24,41 @@ _MAX_EXPONENT = 700.0
 def pack(values: DataFrame, *extra: Column, usable: Column | None = None) -> DataFrame:
     """One row per series, with any ``extra`` aggregates; its size is bounded by the calendar.
 
-    ``points`` holds all values. Those that are positive and ``usable`` have a ``log``; ``observations``,
-    ``first_month`` and ``last_month`` describe these alone.
+    ``logs`` holds the logarithms of the values that are positive and ``usable``; ``observations``,
+    ``first_month`` and ``last_month`` describe these alone. All values lie from the January ``start``
+    to the month ``end``.
     """
     is_usable = F.col("sales") > 0 if usable is None else (F.col("sales") > 0) & usable
-    point = F.struct(MONTH_NO, "sales", F.when(is_usable, F.log("sales")).alias("log"))
     return values.groupBy(*SERIES).agg(
-        F.collect_list(point).alias("points"),
-        (F.min(MONTH_NO) - F.pmod(F.min(MONTH_NO), 12)).alias("start"),
+        F.collect_list(F.when(is_usable, F.struct(MONTH_NO, F.log("sales").alias("log")))).alias("logs"),
         F.count_if(is_usable).alias("observations"),
         F.min(F.when(is_usable, F.col(MONTH_NO))).alias("first_month"),
         F.max(F.when(is_usable, F.col(MONTH_NO))).alias("last_month"),
+        (F.min(MONTH_NO) - F.pmod(F.min(MONTH_NO), 12)).alias("start"),
+        F.max(MONTH_NO).alias("end"),
         *extra,
     )
 
 
+def sales_by_month(where: Column | None = None) -> Column:
+    """Aggregate for ``pack``: a map from month number to exact sales, of all values or those ``where``."""
+    point = F.struct(MONTH_NO, "sales")
+    return F.map_from_entries(F.collect_list(point if where is None else F.when(where, point)))
+
+
 def fit(packed: DataFrame, routine: Routine, outputs: Sequence[str]) -> DataFrame:
-    """Add each of the routine's ``outputs`` to the ``pack``ed series as an array, with null for NaN."""
+    """Replace the ``logs`` of packed series with the routine's ``outputs``, as arrays with null for NaN."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in range(0, batch.num_rows, _SERIES_PER_MATRIX):
                 series = batch.slice(offset, _SERIES_PER_MATRIX)
-                start = series["start"].to_numpy()
-                for name, result in zip(outputs, routine(_log_matrix(series["points"], start), start)):
+                for name, result in zip(outputs, routine(_log_matrix(series), series), strict=True):
                     series = series.append_column(name, to_lists(result))
-                yield series
+                yield series.drop_columns("logs")
 
     fields = [StructField(name, ArrayType(DoubleType())) for name in outputs]
-    return packed.mapInArrow(run, StructType([*packed.schema.fields, *fields]))
+    return packed.mapInArrow(run, StructType([*packed.drop("logs").schema.fields, *fields]))
 
 
 def at_month(output: str, month: Column) -> Column:
@@ -91,10 +97,10 @@ def to_matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _log_matrix(points: pa.ListArray, start: np.ndarray) -> np.ndarray:
-    flat = points.flatten()
-    rows = np.repeat(np.arange(len(points)), points.value_lengths().to_numpy())
-    columns = flat.field(MONTH_NO).to_numpy() - start[rows]
-    logs = np.full((len(points), columns.max() // 12 * 12 + 12), np.nan)
-    logs[rows, columns] = flat.field("log").to_numpy(zero_copy_only=False)
+def _log_matrix(series: pa.RecordBatch) -> np.ndarray:
+    start, points = series["start"].to_numpy(), series["logs"].flatten()
+    years = (series["end"].to_numpy() - start).max() // 12 + 1
+    rows = np.repeat(np.arange(len(series)), series["logs"].value_lengths().to_numpy())
+    logs = np.full((len(series), 12 * years), np.nan)
+    logs[rows, points.field(MONTH_NO).to_numpy() - start[rows]] = points.field("log").to_numpy()
     return logs

@@ -1,11 +1,12 @@
 """Estimating suppressed figures."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
-from tillbook.models.histories import at_month, fit, from_log, pack
+from tillbook.models.histories import at_month, fit, from_log, pack, sales_by_month
 from tillbook.models.smoothers import fixed_season, median, step_noise, windows
 from tillbook.operators.joins import MONTHLY_FAN_OUT, spread_join
 from tillbook.operators.series import MONTH_NO, series_values
@@ -30,22 +31,23 @@ def impute_gaps(sales: DataFrame, hide: Column | None = None, min_values: int =
     from theirs. To measure the error, positive values for which ``hide`` holds are withheld from every
     model and estimated too, with the true value in ``actual``.
     """
+    month, is_positive = F.col(MONTH_NO), F.col("sales") > 0
+    is_hidden = F.lit(False) if hide is None else is_positive & hide
     packed = pack(
         series_values(sales),
-        F.count_if(F.col("sales") > 0).alias("positive_values"),
-        usable=None if hide is None else ~hide,
+        F.count_if(is_positive).alias("positive_values"),
+        F.collect_list(F.when(~is_hidden, month)).alias("shown"),
+        sales_by_month(where=is_hidden).alias("withheld"),
+        usable=~is_hidden,
     ).where((F.col("positive_values") >= min_values) & (F.col("observations") >= 2))
-    month = F.col(MONTH_NO)
-    withheld = F.filter("points", lambda point: point["log"].isNull() & (point["sales"] > 0))
-    shown = F.filter("points", lambda point: point["log"].isNotNull() | (point["sales"] <= 0))[MONTH_NO]
     fitted = checkpointed(
         fit(packed, _own_pattern, ["expected", "surprises"]).select(
             *SERIES,
             "start",
             "expected",
             "surprises",
-            F.array_except(F.sequence("first_month", "last_month"), shown).alias("wanted"),
-            F.map_from_arrays(withheld[MONTH_NO], withheld["sales"]).alias("withheld"),
+            F.array_except(F.sequence("first_month", "last_month"), "shown").alias("wanted"),
+            "withheld",
         )
     )
     area_surprises = (
@@ -65,7 +67,7 @@ def impute_gaps(sales: DataFrame, hide: Column | None = None, min_values: int =
     )
 
 
-def _own_pattern(logs: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _own_pattern(logs: np.ndarray, _: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """What each series' level and season suggest for every month, and how far its values are from that."""
     season = fixed_season(logs)
     adjusted = logs - season

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date, month_index
-from tillbook.models.forecasts import adaptive_paths
-from tillbook.models.histories import from_log, pack, to_lists, to_matrix
+from tillbook.models.forecasts import adaptive_path
+from tillbook.models.histories import fit, from_log, pack, to_lists, to_matrix
 from tillbook.models.smoothers import MAD_TO_SIGMA, median
 from tillbook.operators.hierarchy import category_paths
 from tillbook.operators.joins import spread_join
@@ -37,20 +37,18 @@ def coherent_forecast(
 
     Series are fitted wherever they lie. Only one row per category then goes to the area's task.
     """
+
+    def look_both_ways(logs: np.ndarray, series: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        lately = (series["origin"].to_numpy() - series["start"].to_numpy())[:, None] - np.arange(_RECENT_MONTHS)
+        inside = lately.clip(0, logs.shape[1] - 1)
+        recent = np.where(lately == inside, np.exp(np.take_along_axis(logs, inside, axis=1)), np.nan)
+        return recent, *adaptive_path(logs, series, months)
+
     origin = F.col("origin")
     origins = valued(sales).groupBy(AREA).agg(month_index(F.max(DATE)).alias("origin"))
-    lately = F.filter("points", lambda point: point[MONTH_NO] > origin - _RECENT_MONTHS)
-    recent = F.transform(
-        F.sequence(origin - _RECENT_MONTHS + 1, origin),
-        lambda month: F.try_element_at("recent", month).cast("double"),
-    )
-    active = (
-        spread_join(pack(series_values(sales)), origins, [AREA], spread_by=[LABEL])
-        .where(F.col("last_month") > origin - ended_after)
-        .withColumn("recent", F.map_from_arrays(lately[MONTH_NO], lately["sales"]))
-        .withColumn("recent", recent)
-    )
-    base = adaptive_paths(active, months).select(
+    packed = spread_join(pack(series_values(sales)), origins, [AREA], spread_by=[LABEL])
+    active = packed.where(F.col("last_month") > origin - ended_after)
+    base = fit(active, look_both_ways, ["recent", "path", "noise"]).select(
         *SERIES, origin, "recent", "noise", F.transform("path", from_log).alias("base_forecast")
     )
     placed = checkpointed(spread_join(base, category_paths(categories), [LABEL], [AREA], "left"))
@@ -75,7 +73,7 @@ def coherent_forecast(
 
 
 def _reconcile_area(series: pa.Table) -> pa.Table:
-    base, recent = (to_matrix(series[name].combine_chunks()) for name in ("base_forecast", "recent"))
+    base, recent, noise = (to_matrix(series[name].combine_chunks()) for name in ("base_forecast", "recent", "noise"))
     place_of = {category: place for place, category in enumerate(series["category_id"].to_pylist())}
     parent_of = [
         next((place_of[ancestor] for ancestor in ancestors if ancestor in place_of), None)
@@ -86,14 +84,13 @@ def _reconcile_area(series: pa.Table) -> pa.Table:
     balances = np.eye(len(base))[parents] - np.equal.outer(parents, parent_of).astype(float)
 
     expected, spread = _remainders(balances, recent, recent[parents], base[parents], balances @ base)
-    variances = (series["noise"].to_numpy()[:, None] * base) ** 2
     forecast = base.copy()
-    for month, variance in enumerate(variances.T):
+    for month, variance in enumerate((noise * base).T ** 2):
         covariance = (balances * variance) @ balances.T + np.diag(spread[:, month] ** 2)
+        # Keeps the system solvable when one series dwarfs the rest of its family.
+        covariance += 1e-12 * np.diag(np.diag(covariance))
         imbalance = balances @ base[:, month] - expected[:, month]
-        scale = 1 / np.sqrt(np.diag(covariance))
-        prices = scale * np.linalg.solve(covariance * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale * imbalance)
-        forecast[:, month] -= variance * (balances.T @ prices)
+        forecast[:, month] -= variance * (balances.T @ np.linalg.solve(covariance, imbalance))
     forecast = np.maximum(forecast, 0.0)
 
     remainder = np.full_like(base, np.nan)

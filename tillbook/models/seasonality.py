@@ -1,6 +1,7 @@
 """Three ways to separate a fixed seasonal pattern from a series' trend."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def classical_decomposition(sales: DataFrame) -> DataFrame:
 def polished_factors(sales: DataFrame, sweeps: int = 10, min_years: int = 3) -> DataFrame:
     """Twelve factors per series, with product 1, by Tukey's median polish of log values by year and month."""
 
-    def polish(logs: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def polish(logs: np.ndarray, _: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         residuals = by_year(logs)
         effects = np.zeros((len(logs), 12))
         for _ in range(sweeps):

@@ -89,18 +89,20 @@ def nearest_neighbours(shapes: DataFrame, search: Search = Search()) -> DataFram
 
 
 def _unit_shapes(sales: DataFrame, years: int) -> DataFrame:
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    shape = F.col("shape")
+    def sum_for_each(values: Column) -> Column:
+        return F.array_repeat(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), 12 * years)
+
+    # Taking the first value off while still in decimals keeps small movements of a large series.
+    moves = F.transform("values", lambda value: (value - F.col("values")[0]).cast("double"))
+    centred = F.zip_with("shape", sum_for_each(F.col("shape")), lambda value, total: value - total / (12 * years))
+    squares = F.transform("shape", lambda value: value * value)
+    unit = F.zip_with("shape", sum_for_each(squares), lambda value, total: value / F.sqrt(total))
     return (
         recent_vectors(sales, years)
         .where(F.array_min("values") < F.array_max("values"))
-        .withColumn("shape", F.transform("values", lambda value: (value - F.col("values")[0]).cast("double")))
-        .withColumn("mean", total(shape) / F.size(shape))
-        .withColumn("shape", F.transform(shape, lambda value: value - F.col("mean")))
-        .withColumn("length", F.sqrt(total(F.transform(shape, lambda value: value * value))))
-        .select(*SERIES, F.transform(shape, lambda value: value / F.col("length")).alias("shape"))
+        .select(*SERIES, moves.alias("shape"))
+        .withColumn("shape", centred)
+        .withColumn("shape", unit)
     )
 
 

@@ -11,6 +11,7 @@ from tillbook.operators.joins import MONTHLY_FAN_OUT, spread_join
 from tillbook.operators.labels import LIST, list_entries
 from tillbook.operators.series import MONTH_NO, in_time_order, select_labels, series_values, year_earlier
 from tillbook.schema import AREA, DATE, LABEL, SERIES, TOTAL_TYPE
+from tillbook.storage import checkpointed
 
 
 def combined_totals(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def list_correlations(sales: DataFrame, lists: DataFrame) -> DataFrame:
         .where(F.col("label_a") < F.col("label_b"))
     )
     by_month = F.map_from_entries(F.collect_list(F.struct(MONTH_NO, F.col("sales").cast("double"))))
-    series = _listed_values(sales, entries).groupBy(*SERIES).agg(by_month)
+    series = checkpointed(_listed_values(sales, entries).groupBy(*SERIES).agg(by_month))
     both = F.map_zip_with("a", "b", lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
     return (
         spread_join(series.toDF(AREA, "label_a", "a"), pairs, ["label_a"], spread_by=[AREA])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
@@ -45,12 +45,9 @@ def tree_rollup(sales: DataFrame, categories: DataFrame) -> DataFrame:
         spread_join(valued(sales), category_paths(categories), [LABEL], spread_by=[AREA, DATE])
         .groupBy(AREA, DATE, "category_id", "ancestors")
         .agg(total("sales").alias("sales"))
-        .groupBy(AREA, DATE)
-        .agg(F.collect_list(F.struct("category_id", "ancestors", "sales")).alias("figures"))
-        .withColumn("reported", F.col("figures.category_id"))
-        .select(AREA, DATE, "reported", F.inline("figures"))
+        .withColumn("reported", F.collect_list("category_id").over(Window.partitionBy(AREA, DATE)))
     )
-    reported_ancestor = F.get(F.filter("ancestors", lambda one: F.array_contains("reported", one)), 0)
+    reported_ancestor = F.get(F.array_intersect("ancestors", "reported"), 0)
     reach = F.coalesce(F.array_position("ancestors", reported_ancestor).cast("int"), F.size("ancestors"))
     path = F.array_prepend(F.slice("ancestors", 1, reach), F.col("category_id"))
     steps, reported, children = F.col("steps"), F.col("reported_sales"), F.col("children_sales")

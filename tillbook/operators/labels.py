@@ -45,12 +45,9 @@ def missing_labels(sales: DataFrame, lists: DataFrame) -> DataFrame:
 
 def code_conflicts(sales: DataFrame) -> DataFrame:
     """Months in which one label has values under several codes; the key allows that, a pivot does not."""
-    month = [*SERIES, DATE]
-    # Counting is a cheap hash aggregate. Comparing codes needs a sort, so only conflicts get that far.
-    conflicts = valued(sales).groupBy(*month).count().where(F.col("count") > 1).drop("count")
     return (
-        spread_join(valued(sales), conflicts, month, [CODE], "left_semi", fan_out=4)
-        .groupBy(*month)
+        valued(sales)
+        .groupBy(*SERIES, DATE)
         .agg(
             F.count("*").alias("code_count"),
             F.bool_or(F.col(CODE).isNull()).alias("has_null_code"),
@@ -58,6 +55,7 @@ def code_conflicts(sales: DataFrame) -> DataFrame:
             F.max(CODE).alias("last_code"),
             total("sales").alias("total_sales"),
         )
+        .where(F.col("code_count") > 1)
     )
 
 
