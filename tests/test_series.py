@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 
 from tests.builders import frame, line, money, month, published
 from tests.compare import assert_rows, rows
-from tillbook.operators import changes, comparisons, gaps, growth, hierarchy, rolling, series, signals
+from tillbook.models import correlations
+from tillbook.operators import changes, gaps, growth, hierarchy, rolling, series, signals
 from tillbook.plans.reports import change_report, rolling_report, trend_report
 from tillbook.schema import CATEGORIES, LABEL_LISTS
 
@@ -21,7 +22,7 @@ def column(table, name, label):
 
 
 def test_a_trend_bridges_gaps(spark):
-    trend = rolling.with_trend(series.series_values(published(spark, A, B)), 3)
+    trend = rolling.trend(series.timelines(published(spark, A, B)), 3)
     assert column(trend, "rolling_3", "A") == [None, None, 20, 36.67, 30, 30]
 
 
@@ -33,7 +34,7 @@ def test_aligned_means_are_blanked_by_a_gap_but_skip_a_month_that_all_lack(spark
 
 
 def test_a_huge_value_leaves_no_trace_in_later_means(spark):
-    trend = rolling.with_trend(series.series_values(published(spark, line("A", ["9" * 16, 0.01, 0.03]))), 2)
+    trend = rolling.trend(series.timelines(published(spark, line("A", ["9" * 16, 0.01, 0.03]))), 2)
     assert rows(trend, "sales_date", "rolling_2")[-1] == (month(2), 0.02)
 
 
@@ -85,7 +86,7 @@ def test_tied_areas_share_a_rank(spark):
 def test_pairs_without_shared_or_varying_months_have_no_correlation(spark):
     sales = published(spark, A, B, line("C", [5] * 8), line("D", [...] * 9 + [1, 2]))
     lists = frame(spark, LABEL_LISTS, [("x", label) for label in ("A", "A", "B", "C", "D", "unreported", None)])
-    found = comparisons.list_correlations(sales, lists).where("label_a = 'A'")
+    found = correlations.list_correlations(sales, lists).where("label_a = 'A'")
     expected = [("B", 6, -0.641), ("C", 6, None), ("D", 0, None)]
     assert_rows(rows(found, "label_b", "shared_months", "correlation"), expected, places=3)
 

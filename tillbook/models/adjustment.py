@@ -10,12 +10,10 @@ from dateutil.easter import easter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.months import index_date
 from tillbook.functions.ratios import ratio
-from tillbook.models.histories import at_month, fit, from_log, pack
+from tillbook.models.histories import at_month, fit, from_log, histories
 from tillbook.models.smoothers import by_year, fixed_season, median, moving_average, step_noise, windows
-from tillbook.operators.series import MONTH_NO, series_values
-from tillbook.schema import DATE, SERIES
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, walk
 
 # The 3x5 seasonal moving average over years, and a triangular 13-month average for the trend.
 _SEASON_WEIGHTS = np.convolve(np.ones(3), np.ones(5))
@@ -43,14 +41,10 @@ def seasonally_adjust(sales: DataFrame, min_observations: int = 36) -> DataFrame
     is_modelled = F.col("observations") >= min_observations
     is_extreme = F.abs(at_month("score", month)) > _OUTLIER_BEYOND
     outlier = F.when(at_month("shift", month) != 0, "level_shift").when(is_extreme, "additive")
-    packed = pack(series_values(sales), F.collect_list(F.struct(MONTH_NO, "sales")).alias("points"))
     return (
-        fit(packed, _decompose, [*effects, "shift", "score"])
-        .select("*", F.inline("points"))
+        walk(fit(histories(sales), _decompose, [*effects, "shift", "score"]), OWN.observed())
         .select(
-            *SERIES,
-            index_date(month).alias(DATE),
-            "sales",
+            *VALUE_COLUMNS,
             *(F.when(is_modelled, from_log(at_month(effect, month))).alias(effect) for effect in effects),
             F.when(is_modelled, outlier).alias("outlier"),
         )

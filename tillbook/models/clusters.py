@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.ratios import cents
+from tillbook.functions.evaluation import computed_once
 from tillbook.operators.joins import spread_join
-from tillbook.operators.series import valued
+from tillbook.operators.series import OWN, year_timelines
 from tillbook.schema import SERIES
 from tillbook.session import concurrently
 from tillbook.storage import checkpointed
@@ -26,12 +26,11 @@ class Clustering:
 
 def year_profiles(sales: DataFrame) -> DataFrame:
     """Each month's share of the year, averaged over a series' years with twelve positive values."""
-    months = [cents(F.sum(F.when(F.col("month") == month, F.col("sales")))) for month in range(1, 13)]
+    months = F.transform(OWN.calendar(), lambda month: OWN.cents(month))
     shares = [F.avg(F.col("months")[place] / F.col("year_sum")) for place in range(12)]
     return (
-        valued(sales)
-        .groupBy(*SERIES, "year")
-        .agg(F.array(*months).cast("array<double>").alias("months"))
+        year_timelines(sales)
+        .withColumn("months", computed_once(months))
         .where(F.forall("months", lambda value: value > 0))
         .withColumn("year_sum", F.aggregate("months", F.lit(0.0), lambda so_far, value: so_far + value))
         .groupBy(*SERIES)

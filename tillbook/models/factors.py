@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import ratio
-from tillbook.models.histories import recent_vectors, to_lists, to_matrix
+from tillbook.models.histories import recent_vectors
+from tillbook.models.matrices import to_lists, to_matrix
 from tillbook.schema import DATE
 
 _LOADINGS = "component int, month_no int, loading double, explained_share double, series_count bigint"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import ratio
-from tillbook.models.histories import fit, from_log, pack, sales_by_month
+from tillbook.models.histories import fit, from_log, histories
 from tillbook.models.smoothers import MIN_NOISE, fixed_season, median, step_noise, windows
 from tillbook.operators.joins import spread_join
-from tillbook.operators.series import MONTH_NO, series_values
+from tillbook.operators.series import MONTH_NO, OWN
 from tillbook.schema import DATE, SERIES
 from tillbook.storage import checkpointed
 
@@ -56,7 +56,7 @@ def smoothing_forecast(sales: DataFrame, months: int = 12, gains: Smoothing = Sm
         ahead = np.arange(1, months + 1)
         return [level[:, None] + ahead * slope[:, None] + season[rows, (last[:, None] + ahead) % 12]]
 
-    candidates = pack(series_values(sales)).where(F.col("observations") >= 12)
+    candidates = histories(sales).where(F.col("observations") >= 12).drop(OWN.name)
     return (
         _by_horizon(fit(candidates, extrapolate, ["path"]), F.col("last_month"))
         .where(F.col("log_forecast").isNotNull())
@@ -76,13 +76,15 @@ def interval_forecast(
     if min_observations <= 2 * months:
         raise ValueError("A series needs more observations than backtest and calibration hold back")
     phases = F.lit([FUTURE, BACKTEST, _CALIBRATION])
-    recent = F.map_filter("recent", lambda month, _: month > F.col("origin") - 12)
+    nearby = F.sequence(F.col("origin") - 11, F.col("origin") + months)
+    positive_sales = F.transform(nearby, lambda month: F.when(OWN.cents(month) > 0, OWN.amount(month)))
     runs = (
-        pack(series_values(sales), sales_by_month(where=F.col("sales") > 0).alias("recent"))
+        histories(sales)
         .where(F.col("observations") >= min_observations)
         .select("*", F.posexplode(phases).alias("steps_back", "phase"))
         .withColumn("origin", F.col("last_month") - months * F.col("steps_back"))
-        .withColumn("recent", recent)
+        .withColumn("recent", F.map_from_arrays(nearby, positive_sales))
+        .drop(OWN.name)
     )
     paths = fit(runs, partial(adaptive_path, months=months), ["path", "noise"])
     forecasts = checkpointed(

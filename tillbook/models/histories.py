@@ -1,64 +1,57 @@
-"""Series packed into one row each, so that a task can fit many of them as one matrix."""
+"""The logarithms of each series in one row, so that a task can fit many series as one matrix."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from tillbook.functions.evaluation import computed_once
+from tillbook.models.matrices import map_matrices, to_matrix
 from tillbook.operators.profiles import latest_year
-from tillbook.operators.series import MONTH_NO, series_values
+from tillbook.operators.series import OWN, timelines
 from tillbook.schema import SERIES
 
-# Takes log values, one series per row with NaN in gaps, and the packed rows that they come from. Column 0
+# Takes log values, one series per row with NaN in gaps, and the histories that they come from. Column 0
 # is a series' ``start`` and the width is whole years. Returns one matrix per output, a row per series.
 Routine = Callable[[np.ndarray, pa.RecordBatch], Sequence[np.ndarray]]
 
-_SERIES_PER_MATRIX = 512
 # Beyond this, e to the power leaves the range of a double.
 _MAX_EXPONENT = 700.0
 
 
-def pack(values: DataFrame, *extra: Column, usable: Column | None = None) -> DataFrame:
-    """One row per series, with any ``extra`` aggregates; its size is bounded by the calendar.
+def histories(sales: DataFrame, hide: Callable[[Column], Column] | None = None) -> DataFrame:
+    """``timelines`` with ``logs``, the logarithm for each month from the January ``start``.
 
-    ``logs`` holds the logarithms of the values that are positive and ``usable``; ``observations``,
-    ``first_month`` and ``last_month`` describe these alone. All values lie from the January ``start``
-    to the month ``end``.
+    Only positive values have one, and none in the months for which ``hide`` holds. ``observations``,
+    ``first_month`` and ``last_month`` describe those that do.
     """
-    is_usable = F.col("sales") > 0 if usable is None else (F.col("sales") > 0) & usable
-    return values.groupBy(*SERIES).agg(
-        F.collect_list(F.when(is_usable, F.struct(MONTH_NO, F.log("sales").alias("log")))).alias("logs"),
-        F.count_if(is_usable).alias("observations"),
-        F.min(F.when(is_usable, F.col(MONTH_NO))).alias("first_month"),
-        F.max(F.when(is_usable, F.col(MONTH_NO))).alias("last_month"),
-        (F.min(MONTH_NO) - F.pmod(F.min(MONTH_NO), 12)).alias("start"),
-        F.max(MONTH_NO).alias("end"),
-        *extra,
-    )
-
-
-def sales_by_month(where: Column | None = None) -> Column:
-    """Aggregate for ``pack``: a map from month number to exact sales, of all values or those ``where``."""
-    point = F.struct(MONTH_NO, "sales")
-    return F.map_from_entries(F.collect_list(point if where is None else F.when(where, point)))
 
+    def log_of(month: Column) -> Column:
+        log = F.log(OWN.value(month))
+        return log if hide is None else F.when(~hide(month), log)
 
-def fit(packed: DataFrame, routine: Routine, outputs: Sequence[str]) -> DataFrame:
-    """Replace the ``logs`` of packed series with the routine's ``outputs``, as arrays with null for NaN."""
+    usable = F.filter(OWN.calendar(), lambda _, place: F.get("logs", place).isNotNull())
+    return (
+        timelines(sales)
+        .withColumn("logs", F.transform(OWN.calendar(), log_of))
+        .withColumn("usable", computed_once(usable))
+        .select(
+            *SERIES,
+            OWN.name,
+            OWN.start,
+            "logs",
+            F.size("usable").alias("observations"),
+            F.array_min("usable").alias("first_month"),
+            F.array_max("usable").alias("last_month"),
+        )
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, batch.num_rows, _SERIES_PER_MATRIX):
-                series = batch.slice(offset, _SERIES_PER_MATRIX)
-                for name, result in zip(outputs, routine(_log_matrix(series), series), strict=True):
-                    series = series.append_column(name, to_lists(result))
-                yield series.drop_columns("logs")
 
-    fields = [StructField(name, ArrayType(DoubleType())) for name in outputs]
-    return packed.mapInArrow(run, StructType([*packed.drop("logs").schema.fields, *fields]))
+def fit(series: DataFrame, routine: Routine, outputs: Sequence[str]) -> DataFrame:
+    """Replace the ``logs`` of ``histories`` with the routine's ``outputs``, as arrays with null for NaN."""
+    return map_matrices(series, lambda rows: routine(to_matrix(rows["logs"]), rows), ["logs"], outputs)
 
 
 def at_month(output: str, month: Column) -> Column:
@@ -77,30 +70,9 @@ def recent_vectors(sales: DataFrame, years: int) -> DataFrame:
     ``values`` holds them in time order, beginning with the month number ``start``.
     """
     latest = latest_year(sales)
-    in_order = F.sort_array(F.collect_list(F.struct(MONTH_NO, "sales")))
+    values = F.transform(OWN.observed(), lambda month: OWN.amount(month))
     return (
-        series_values(sales.where((F.col("year") >= latest - years) & (F.col("year") < latest)))
-        .groupBy(*SERIES)
-        .agg(in_order["sales"].alias("values"), F.min(MONTH_NO).alias("start"))
+        timelines(sales.where((F.col("year") >= latest - years) & (F.col("year") < latest)))
+        .select(*SERIES, OWN.start, computed_once(values).alias("values"))
         .where(F.size("values") == 12 * years)
     )
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """A matrix as one Arrow list per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
-
-
-def to_matrix(lists: pa.ListArray) -> np.ndarray:
-    """Arrow lists of one length as the rows of a matrix."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
-def _log_matrix(series: pa.RecordBatch) -> np.ndarray:
-    start, points = series["start"].to_numpy(), series["logs"].flatten()
-    years = (series["end"].to_numpy() - start).max() // 12 + 1
-    rows = np.repeat(np.arange(len(series)), series["logs"].value_lengths().to_numpy())
-    logs = np.full((len(series), 12 * years), np.nan)
-    logs[rows, points.field(MONTH_NO).to_numpy() - start[rows]] = points.field("log").to_numpy()
-    return logs

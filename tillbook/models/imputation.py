@@ -1,15 +1,17 @@
 """Estimating suppressed figures."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
-from tillbook.models.histories import at_month, fit, from_log, pack, sales_by_month
+from tillbook.models.histories import at_month, fit, from_log, histories
 from tillbook.models.smoothers import fixed_season, median, step_noise, windows
-from tillbook.operators.joins import MONTHLY_FAN_OUT, spread_join
-from tillbook.operators.series import MONTH_NO, series_values
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
+from tillbook.operators.series import MONTH_NO, OWN
 from tillbook.schema import AREA, DATE, LABEL, SERIES
 from tillbook.storage import checkpointed
 
@@ -19,51 +21,41 @@ _DAMPED_BEYOND = 2.0
 _CALM_SERIES = 4
 
 
-def holdout(one_in: int) -> Column:
-    """Marks one value in ``one_in`` for hiding, staggered by label so that areas keep other series."""
-    return (F.year(DATE) * 12 + F.month(DATE) + F.length(LABEL)) % one_in == 0
+def holdout(one_in: int) -> Callable[[Column], Column]:
+    """Hides one month number in ``one_in``, staggered by label so that areas keep other series."""
+    return lambda month: (month + 1 + F.length(LABEL)) % one_in == 0
 
 
-def impute_gaps(sales: DataFrame, hide: Column | None = None, min_values: int = 36) -> DataFrame:
+def impute_gaps(sales: DataFrame, hide: Callable[[Column], Column] | None = None, min_values: int = 36) -> DataFrame:
     """An ``estimate`` for each gap between a series' first and last visible positive value.
 
     It is the series' own level and season in that month, moved by how far the area's other series were
-    from theirs. To measure the error, positive values for which ``hide`` holds are withheld from every
-    model and estimated too, with the true value in ``actual``.
+    from theirs. To measure the error, positive values in the months for which ``hide`` holds are withheld
+    from every model and estimated too, with the true value in ``actual``.
     """
-    month, is_positive = F.col(MONTH_NO), F.col("sales") > 0
-    is_hidden = F.lit(False) if hide is None else is_positive & hide
-    packed = pack(
-        series_values(sales),
-        F.count_if(is_positive).alias("positive_values"),
-        F.collect_list(F.when(~is_hidden, month)).alias("shown"),
-        sales_by_month(where=is_hidden).alias("withheld"),
-        usable=~is_hidden,
-    ).where((F.col("positive_values") >= min_values) & (F.col("observations") >= 2))
-    fitted = checkpointed(
-        fit(packed, _own_pattern, ["expected", "surprises"]).select(
-            *SERIES,
-            "start",
-            "expected",
-            "surprises",
-            F.array_except(F.sequence("first_month", "last_month"), "shown").alias("wanted"),
-            "withheld",
+
+    def is_wanted(month: Column) -> Column:
+        return at_month("surprises", month).isNull() & F.coalesce(OWN.cents(month) > 0, F.lit(True))
+
+    def describe(month: Column) -> Column:
+        return F.struct(
+            month.alias(MONTH_NO), OWN.amount(month).alias("actual"), at_month("expected", month).alias("expected")
         )
+
+    series = histories(sales, hide).where((F.size(OWN.positive()) >= min_values) & (F.col("observations") >= 2))
+    wanted = F.transform(F.filter(F.sequence("first_month", "last_month"), is_wanted), describe)
+    fitted = checkpointed(
+        fit(series, _own_pattern, ["expected", "surprises"]).select(*SERIES, "start", "surprises", wanted.alias("gaps"))
     )
     area_surprises = (
         fitted.select(AREA, "start", F.posexplode("surprises").alias("place", "surprise"))
         .groupBy(AREA, (F.col("start") + F.col("place")).alias(MONTH_NO))
         .agg((F.sum("surprise") / (F.count("surprise") + _CALM_SERIES)).alias("surprise"))
     )
-    gaps = fitted.withColumn(MONTH_NO, F.explode("wanted")).select(
-        *SERIES,
-        month,
-        F.try_element_at("withheld", month).alias("actual"),
-        at_month("expected", month).alias("expected"),
-    )
+    gaps = fitted.select(*SERIES, F.inline("gaps"))
     estimate = from_log(F.col("expected") + F.coalesce("surprise", F.lit(0.0)))
-    return spread_join(gaps, area_surprises, [AREA, MONTH_NO], [LABEL], "left", MONTHLY_FAN_OUT).select(
-        *SERIES, index_date(month).alias(DATE), "actual", estimate.alias("estimate")
+    return spread_join(gaps, area_surprises, [AREA, MONTH_NO], [LABEL], "left", NARROW_FAN_OUT).select(
+        *SERIES, index_date(F.col(MONTH_NO)).alias(DATE), "actual", estimate.alias("estimate")
     )
 
 

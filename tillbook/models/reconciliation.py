@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date, month_index
 from tillbook.models.forecasts import adaptive_path
-from tillbook.models.histories import fit, from_log, pack, to_lists, to_matrix
+from tillbook.models.histories import fit, from_log, histories
+from tillbook.models.matrices import to_lists, to_matrix
 from tillbook.models.smoothers import MAD_TO_SIGMA, median
 from tillbook.operators.hierarchy import category_paths
 from tillbook.operators.joins import spread_join
-from tillbook.operators.series import MONTH_NO, series_values, valued
+from tillbook.operators.series import OWN, valued
 from tillbook.schema import AREA, DATE, LABEL, SERIES
 from tillbook.storage import checkpointed
 
@@ -46,7 +47,7 @@ def coherent_forecast(
 
     origin = F.col("origin")
     origins = valued(sales).groupBy(AREA).agg(month_index(F.max(DATE)).alias("origin"))
-    packed = spread_join(pack(series_values(sales)), origins, [AREA], spread_by=[LABEL])
+    packed = spread_join(histories(sales).drop(OWN.name), origins, [AREA], spread_by=[LABEL])
     active = packed.where(F.col("last_month") > origin - ended_after)
     base = fit(active, look_both_ways, ["recent", "path", "noise"]).select(
         *SERIES, origin, "recent", "noise", F.transform("path", from_log).alias("base_forecast")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.ratios import ratio
-from tillbook.models.histories import fit, pack
+from tillbook.models.histories import fit, histories
 from tillbook.models.smoothers import by_year, median
-from tillbook.operators.rolling import with_running_year
-from tillbook.operators.series import MONTH_NO, in_time_order, positive_values, series_values
-from tillbook.schema import DATE, SERIES
+from tillbook.operators.rolling import moving_sum
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, timelines, walk
+from tillbook.schema import SERIES
 
 
 def classical_decomposition(sales: DataFrame) -> DataFrame:
@@ -19,18 +19,18 @@ def classical_decomposition(sales: DataFrame) -> DataFrame:
     The trend is null within six months of a gap. Factors average 1, and are null for a series unless
     every month of the year has a positive one.
     """
-    series, whole = in_time_order(), Window.partitionBy(*SERIES)
-    same_month = Window.partitionBy(*SERIES, "month")
+    whole, same_month = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "month")
     # The running years that end five and six months on cover the 13 months with the right weights.
-    two_years = F.lead("running_year", 5).over(series) + F.lead("running_year", 6).over(series)
+    trend = (moving_sum(-6, 5) + moving_sum(-5, 6)) / 100 / 24
     to_trend = F.when(F.col("trend") > 0, ratio("sales", "trend"))
     once_per_month = F.when((F.col(MONTH_NO) == F.col("first_seen")) & (F.col("raw") > 0), F.col("raw"))
     factor = F.when(F.count(once_per_month).over(whole) == 12, ratio("raw", F.avg(once_per_month).over(whole)))
     return (
-        with_running_year(series_values(sales))
-        .withColumns({"trend": two_years.cast("double") / 24, "month": F.month(DATE)})
+        walk(timelines(sales), OWN.calendar())
+        .where(OWN.cents(F.col(MONTH_NO)).isNotNull())
+        .select(*VALUE_COLUMNS, MONTH_NO, trend.alias("trend"), F.pmod(MONTH_NO, 12).alias("month"))
         .withColumns({"raw": F.avg(to_trend).over(same_month), "first_seen": F.min(MONTH_NO).over(same_month)})
-        .select(*SERIES, DATE, "sales", "trend", factor.alias("seasonal_factor"))
+        .select(*VALUE_COLUMNS, "trend", factor.alias("seasonal_factor"))
         .withColumn("adjusted_sales", ratio("sales", "seasonal_factor"))
         .withColumn("irregular", F.when(F.col("trend") > 0, ratio("adjusted_sales", "trend")))
     )
@@ -50,9 +50,9 @@ def polished_factors(sales: DataFrame, sweeps: int = 10, min_years: int = 3) ->
         counts = np.sum(~np.isnan(residuals), axis=1, dtype=float)
         return np.exp(effects - effects.mean(axis=1, keepdims=True)), counts
 
-    candidates = pack(series_values(sales)).where(F.col("observations") >= 12 * min_years)
+    candidates = histories(sales).where(F.col("observations") >= 12 * min_years)
     return (
-        fit(candidates, polish, ["factors", "counts"])
+        fit(candidates.drop(OWN.name), polish, ["factors", "counts"])
         .where(F.array_min("counts") >= min_years)
         .select(*SERIES, "counts", F.posexplode("factors").alias("place", "seasonal_factor"))
         .select(
@@ -70,11 +70,10 @@ def trend_regression(sales: DataFrame, min_years: int = 2) -> DataFrame:
     With month intercepts the slope is the pooled within-month slope, so two aggregations give the exact
     fit. All three results are factors: growth per year, highest over lowest month, and typical error.
     """
-    x, y = F.col(MONTH_NO).cast("double"), F.log("sales")
+    x, y = F.col(MONTH_NO).cast("double"), F.log(OWN.value(F.col(MONTH_NO)))
     months = (
-        positive_values(sales)
-        .repartition(*SERIES)
-        .groupBy(*SERIES, F.month(DATE))
+        walk(timelines(sales), OWN.positive())
+        .groupBy(*SERIES, F.pmod(MONTH_NO, 12))
         .agg(
             F.count("*").alias("count"),
             F.struct(F.avg(x).alias("x"), F.avg(y).alias("y")).alias("mean"),

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.models.histories import recent_vectors, to_matrix
+from tillbook.models.histories import recent_vectors
+from tillbook.models.matrices import to_matrix
 from tillbook.operators.joins import spread_join
 from tillbook.schema import AREA, LABEL, SERIES
 from tillbook.storage import checkpointed

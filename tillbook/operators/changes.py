@@ -1,52 +1,33 @@
 """Change from month to month and from year to year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import percent_change, ratio
-from tillbook.operators.joins import spread_join
-from tillbook.operators.series import (
-    MONTH_NO,
-    area_spines,
-    in_time_order,
-    positive_values,
-    series_values,
-    year_earlier,
-)
-from tillbook.schema import AREA, DATE, LABEL, SERIES, TOTAL_TYPE
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, month_before, timelines, walk, with_spines
+from tillbook.schema import DATE, LABEL, SERIES, TOTAL_TYPE
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def monthly_changes(sales: DataFrame) -> DataFrame:
-    """Each value's change against the previous month of its area's spine; gaps are never filled.
+def change_since(earlier: Column) -> Column:
+    """On a ``walk``: the change in percent from the month ``earlier`` to this one, null if either is a gap."""
+    return percent_change(OWN.value(F.col(MONTH_NO)), OWN.value(earlier))
 
-    That month is the previous calendar month except where the spine starts or resumes, so only those
-    few breaks are joined in.
-    """
-    month = F.col(MONTH_NO)
-    breaks = (
-        area_spines(sales)
-        .select(AREA, "spine", F.posexplode("spine").alias("place", MONTH_NO))
-        .select(AREA, month, F.get("spine", F.col("place") - 1).alias("before_break"))
-        .where(~F.col("before_break").eqNullSafe(month - 1))
-        .withColumn("is_break", F.lit(True))
-    )
-    values = series_values(sales).withColumns(
-        {"last_month": F.lag(month).over(in_time_order()), "last_sales": F.lag("sales").over(in_time_order())}
-    )
-    previous_month = F.when(F.col("is_break"), F.col("before_break")).otherwise(month - 1)
+
+def monthly_changes(sales: DataFrame) -> DataFrame:
+    """Each value's change against the previous month of its area's spine; gaps are never filled."""
+    previous = month_before()
     return (
-        spread_join(values, breaks, [AREA, MONTH_NO], spread_by=[LABEL], how="left")
+        walk(with_spines(sales), F.col("spine"))
+        .where(OWN.cents(F.col(MONTH_NO)).isNotNull())
         .select(
-            *SERIES,
-            DATE,
-            "sales",
-            index_date(previous_month).alias("previous_date"),
-            F.when(F.col("last_month") == previous_month, F.col("last_sales")).alias("previous_sales"),
+            *VALUE_COLUMNS,
+            index_date(previous).alias("previous_date"),
+            OWN.amount(previous).alias("previous_sales"),
+            change_since(previous).alias("change_pct"),
         )
-        .withColumn("change_pct", percent_change("sales", "previous_sales"))
     )
 
 
@@ -55,22 +36,26 @@ def yearly_changes(sales: DataFrame) -> DataFrame:
 
     The year-to-date change covers only months that both years have, so partial years compare fairly.
     """
-    to_date = Window.partitionBy(*SERIES, "year").orderBy(MONTH_NO).rowsBetween(Window.unboundedPreceding, 0)
-    matched_sales = F.when(F.col("prior_sales").isNotNull(), F.col("sales"))
-    ytd_change = percent_change(F.sum(matched_sales).over(to_date), F.sum("prior_sales").over(to_date))
+    month = F.col(MONTH_NO)
+    to_date = Window.partitionBy(*SERIES, "year").orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        series_values(sales)
-        .withColumns({"prior_sales": year_earlier("sales"), "year": F.year(DATE)})
+        walk(timelines(sales), OWN.observed())
         .select(
-            *SERIES,
-            DATE,
-            "sales",
-            "prior_sales",
-            percent_change("sales", "prior_sales").alias("change_pct"),
-            F.sum("sales").over(to_date).cast(TOTAL_TYPE).alias("ytd_sales"),
-            F.count("prior_sales").over(to_date).cast("int").alias("matched_months"),
-            ytd_change.alias("ytd_change_pct"),
+            *VALUE_COLUMNS,
+            OWN.amount(month - 12).alias("prior_sales"),
+            change_since(month - 12).alias("change_pct"),
+            F.floor(month / 12).alias("year"),
+            OWN.cents(month - 12).alias("earlier"),
+            F.when(OWN.cents(month - 12).isNotNull(), OWN.cents(month)).alias("current"),
         )
+        .withColumns(
+            {
+                "ytd_sales": F.sum("sales").over(to_date).cast(TOTAL_TYPE),
+                "matched_months": F.count("earlier").over(to_date).cast("int"),
+                "ytd_change_pct": percent_change(F.sum("current").over(to_date), F.sum("earlier").over(to_date)),
+            }
+        )
+        .drop("year", "earlier", "current")
     )
 
 
@@ -79,12 +64,12 @@ def change_quantiles(sales: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
     Tasks exchange sketches of bounded size, so a label that every area reports is no hot spot.
     """
+    year_earlier = F.col(MONTH_NO) - 12
     estimates = F.percentile_approx("change", list(QUANTILES.values()), round(1 / rank_error))
     return (
-        series_values(sales)
-        .withColumn("prior_sales", year_earlier("sales"))
-        .where(F.col("prior_sales") > 0)
-        .withColumn("change", percent_change("sales", "prior_sales"))
+        walk(timelines(sales), OWN.observed())
+        .where(OWN.cents(year_earlier) > 0)
+        .withColumn("change", change_since(year_earlier))
         .groupBy(LABEL, F.year(DATE).cast("smallint").alias("year"))
         .agg(
             F.count("*").alias("observations"),
@@ -99,13 +84,13 @@ def chained_index(sales: DataFrame) -> DataFrame:
     Each link uses only areas with a positive value in both months, so an area that joins, leaves or
     skips a month does not move the index.
     """
-    follows_on = F.lag(MONTH_NO).over(in_time_order()) == F.col(MONTH_NO) - 1
+    month = F.col(MONTH_NO)
+    link = ratio(F.sum(OWN.cents(month)), F.sum(OWN.cents(month - 1)))
     chain = Window.partitionBy(LABEL).orderBy(DATE)
     return (
-        positive_values(sales)
-        .withColumn("previous_sales", F.when(follows_on, F.lag("sales").over(in_time_order())))
-        .where(F.col("previous_sales").isNotNull())
+        walk(timelines(sales), OWN.positive())
+        .where(month_before() == month - 1)
         .groupBy(LABEL, DATE)
-        .agg(F.count("*").alias("matched_areas"), ratio(F.sum("sales"), F.sum("previous_sales")).alias("link"))
+        .agg(F.count("*").alias("matched_areas"), link.alias("link"))
         .withColumn("index_value", 100 * F.product("link").over(chain))
     )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
-from tillbook.functions.ratios import correlation, percent, percent_change
-from tillbook.operators.joins import MONTHLY_FAN_OUT, spread_join
+from tillbook.functions.ratios import percent, percent_change
+from tillbook.functions.timelines import Timeline
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.labels import LIST, list_entries
-from tillbook.operators.series import MONTH_NO, in_time_order, select_labels, series_values, year_earlier
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, select_labels, timelines, walk
 from tillbook.schema import AREA, DATE, LABEL, SERIES, TOTAL_TYPE
-from tillbook.storage import checkpointed
+
+AREA_TOTAL = Timeline("area_total")
 
 
 def combined_totals(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -27,88 +29,50 @@ def with_shares(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     combined = F.sum("sales").over(Window.partitionBy(*group, DATE)).cast(TOTAL_TYPE)
     return (
-        values.repartition(*group)
-        .withColumn("combined_sales", combined)
+        values.withColumn("combined_sales", combined)
         .withColumn("share_pct", percent("sales", "combined_sales"))
         .withColumn("avg_share_pct", F.avg("share_pct").over(Window.partitionBy(*group, LABEL)))
     )
 
 
+def average_shares(shares: DataFrame) -> DataFrame:
+    """One row per series of ``with_shares``: its average share to two places, halves to even."""
+    return shares.groupBy(*SERIES).agg(F.bround(F.avg("share_pct"), 2).alias("avg_share_pct"))
+
+
+def listed_timelines(sales: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``timelines`` of the labels that any list names."""
+    return timelines(spread_join(sales, entries.select(LABEL), [LABEL], [AREA, "year"], "left_semi"))
+
+
 def list_shares(sales: DataFrame, lists: DataFrame) -> DataFrame:
     """``with_shares`` for every list of labels in every area."""
     entries = list_entries(lists)
-    listed = spread_join(_listed_values(sales, entries), entries, [LABEL], spread_by=[AREA])
-    return with_shares(listed.select(LIST, *SERIES, DATE, "sales"), [LIST, AREA])
-
+    listed = spread_join(listed_timelines(sales, entries), entries, [LABEL], spread_by=[AREA])
+    values = walk(listed.repartition(AREA, LIST), OWN.observed()).select(LIST, *VALUE_COLUMNS)
+    return with_shares(values, [AREA, LIST])
 
-def list_correlations(sales: DataFrame, lists: DataFrame) -> DataFrame:
-    """The correlation of sales levels for each pair of labels in a list, per area, over shared months.
 
-    Pairs are formed among the list entries, never among the data. Each series is packed into one row
-    and looked up once per pair that names it.
-    """
-    entries = list_entries(lists)
-    pairs = (
-        entries.withColumnRenamed(LABEL, "label_a")
-        .join(entries.withColumnRenamed(LABEL, "label_b"), LIST)
-        .where(F.col("label_a") < F.col("label_b"))
-    )
-    by_month = F.map_from_entries(F.collect_list(F.struct(MONTH_NO, F.col("sales").cast("double"))))
-    series = checkpointed(_listed_values(sales, entries).groupBy(*SERIES).agg(by_month))
-    both = F.map_zip_with("a", "b", lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
-    return (
-        spread_join(series.toDF(AREA, "label_a", "a"), pairs, ["label_a"], spread_by=[AREA])
-        .join(series.toDF(AREA, "label_b", "b"), [AREA, "label_b"])
-        .select(LIST, AREA, "label_a", "label_b", F.inline(F.map_values(both)))
-        .groupBy(LIST, AREA, "label_a", "label_b")
-        .agg(F.regr_count("x", "y").alias("shared_months"), correlation("x", "y").alias("correlation"))
-    )
+def beside_totals(sales: DataFrame, total_label: str) -> DataFrame:
+    """The ``timelines`` of all other labels, each with ``AREA_TOTAL``; areas without that label drop out."""
+    totals = timelines(select_labels(sales, [total_label])).select(AREA, F.col(OWN.name).alias(AREA_TOTAL.name))
+    parts = timelines(sales.where(F.col(LABEL) != total_label))
+    return spread_join(parts, totals, [AREA], [LABEL], fan_out=NARROW_FAN_OUT)
 
 
 def contributions_to_total(sales: DataFrame, total_label: str) -> DataFrame:
     """Each series' share of its area's total, and the points it adds to that total's yearly change."""
-    totals = _totals(sales, total_label).withColumn("prior_total", year_earlier("total_sales"))
-    parts = _parts(sales, total_label).withColumn("prior_sales", year_earlier("sales"))
-    return _paired(parts, totals).select(
-        *SERIES,
-        DATE,
-        "sales",
-        "total_sales",
-        percent("sales", "total_sales").alias("share_pct"),
-        percent_change("total_sales", "prior_total").alias("total_change_pct"),
-        percent(F.col("sales") - F.col("prior_sales"), "prior_total").alias("contribution_points"),
-    )
-
-
-def correlation_with_total(
-    sales: DataFrame, total_label: str, months: int = 24, min_paired: int = 18
-) -> DataFrame:
-    """Each series' correlation with its area's total over the trailing calendar ``months``."""
-    window = in_time_order().rangeBetween(1 - months, 0)
+    month = F.col(MONTH_NO)
+    part, prior_part = OWN.cents(month), OWN.cents(month - 12)
+    whole, prior_whole = AREA_TOTAL.cents(month), AREA_TOTAL.cents(month - 12)
     return (
-        _paired(_parts(sales, total_label), _totals(sales, total_label))
-        .withColumns({name: F.col(name).cast("double") for name in ("sales", "total_sales")})
+        walk(beside_totals(sales, total_label), OWN.observed())
+        .where(whole.isNotNull())
         .select(
-            *SERIES,
-            DATE,
-            F.count("*").over(window).cast("int").alias("paired_months"),
-            correlation("sales", "total_sales", over=window).alias("correlation"),
+            *VALUE_COLUMNS,
+            AREA_TOTAL.amount(month).alias("total_sales"),
+            percent(part, whole).alias("share_pct"),
+            percent_change(whole, prior_whole).alias("total_change_pct"),
+            percent(part - prior_part, prior_whole).alias("contribution_points"),
         )
-        .where(F.col("paired_months") >= min_paired)
     )
-
-
-def _listed_values(sales: DataFrame, entries: DataFrame) -> DataFrame:
-    return series_values(spread_join(sales, entries.select(LABEL), [LABEL], [AREA, DATE], "left_semi"))
-
-
-def _totals(sales: DataFrame, total_label: str) -> DataFrame:
-    return series_values(select_labels(sales, [total_label])).withColumnRenamed("sales", "total_sales")
-
-
-def _parts(sales: DataFrame, total_label: str) -> DataFrame:
-    return series_values(sales.where(F.col(LABEL) != total_label))
-
-
-def _paired(parts: DataFrame, totals: DataFrame) -> DataFrame:
-    return spread_join(parts, totals.drop(LABEL, MONTH_NO), [AREA, DATE], [LABEL], fan_out=MONTHLY_FAN_OUT)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
-from tillbook.operators.joins import spread_join
-from tillbook.operators.series import MONTH_NO, area_spines, in_time_order, series_values
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
+from tillbook.operators.series import MONTH_NO, OWN, area_spines, month_before, timelines, walk
 from tillbook.schema import AREA, DATE, LABEL, SERIES
 
 
@@ -13,13 +13,13 @@ def gap_runs(sales: DataFrame) -> DataFrame:
     """Each run of gaps between two values, and in how many of its months the whole area has no value."""
     first, last = F.col("first"), F.col("last")
     runs = (
-        series_values(sales)
-        .withColumns({"first": F.lag(MONTH_NO).over(in_time_order()) + 1, "last": F.col(MONTH_NO) - 1})
+        walk(timelines(sales), OWN.observed())
+        .withColumns({"first": month_before() + 1, "last": F.col(MONTH_NO) - 1})
         .where(first <= last)
     )
     span = F.sequence(F.array_min("spine"), F.array_max("spine"))
     silences = area_spines(sales).select(AREA, F.array_except(span, "spine").alias("silent"))
-    return spread_join(runs, silences, [AREA], spread_by=[LABEL]).select(
+    return spread_join(runs, silences, [AREA], [LABEL], fan_out=NARROW_FAN_OUT).select(
         *SERIES,
         index_date(first).alias("gap_start"),
         index_date(last).alias("gap_end"),
@@ -33,18 +33,18 @@ def fill_gaps(sales: DataFrame) -> DataFrame:
 
     Each value generates the months up to the next one, so no calendar has to be joined in.
     """
-    step, value = F.col("step"), F.col("sales").cast("double")
-    distance = F.coalesce(F.lead(MONTH_NO).over(in_time_order()) - F.col(MONTH_NO), F.lit(1))
-    on_line = value + (F.col("next_sales") - F.col("sales")).cast("double") * step / F.col("distance")
+    month, step, distance = F.col(MONTH_NO), F.col("step"), F.col("distance")
+    rise = OWN.cents(month + distance) - OWN.cents(month)
+    on_line = OWN.cents(month) + F.when(step > 0, rise * step / distance).otherwise(0)
     return (
-        series_values(sales)
-        .withColumns({"distance": distance, "next_sales": F.lead("sales").over(in_time_order())})
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("distance") - 1)))
+        walk(timelines(sales), OWN.observed())
+        .withColumn("distance", F.coalesce(month_before(-1) - month, F.lit(1)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), distance - 1)))
         .select(
             *SERIES,
-            F.add_months(DATE, step).alias(DATE),
+            index_date(month + step).alias(DATE),
             F.when(step == 0, F.col("sales")).alias("sales"),
             F.col("sales").alias("carried_sales"),
-            F.when(step == 0, value).otherwise(on_line).alias("interpolated_sales"),
+            (on_line / 100).alias("interpolated_sales"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ratios import cents, percent, percent_change, ratio
 from tillbook.operators.hierarchy import parent_labels
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.ordering import numbered
 from tillbook.operators.series import complete_years, valued, yearly_values
 from tillbook.schema import AREA, DATE, LABEL, SERIES
@@ -18,15 +18,15 @@ def total_growth(sales: DataFrame) -> DataFrame:
     growth. A partial year counts as it is; ``compound_growth`` avoids that bias.
     """
     year = F.year(DATE).cast("smallint")
-    spans = valued(sales).groupBy(AREA).agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"))
+    spans = valued(sales).groupBy(AREA).agg(F.min(year).alias("area_first"), F.max(year).alias("area_last"))
     return (
-        spread_join(_end_years(yearly_values(sales)), spans, [AREA], spread_by=[LABEL])
+        spread_join(_end_years(yearly_values(sales)), spans, [AREA], [LABEL], fan_out=NARROW_FAN_OUT)
         .select(
             *SERIES,
-            "first_year",
-            "last_year",
-            F.when(F.col("first.year") == F.col("first_year"), F.col("first.sales")).alias("first_sales"),
-            F.when(F.col("last.year") == F.col("last_year"), F.col("last.sales")).alias("last_sales"),
+            F.col("area_first").alias("first_year"),
+            F.col("area_last").alias("last_year"),
+            F.when(F.col("first_year") == F.col("area_first"), F.col("first_sales")).alias("first_sales"),
+            F.when(F.col("last_year") == F.col("area_last"), F.col("last_sales")).alias("last_sales"),
         )
         .withColumn("growth_pct", percent_change(cents("last_sales"), cents("first_sales")))
     )
@@ -45,14 +45,7 @@ def compound_growth(sales: DataFrame) -> DataFrame:
     return (
         _end_years(complete_years(sales))
         .where(F.col("years") >= 2)
-        .select(
-            *SERIES,
-            F.col("years").cast("int").alias("complete_years"),
-            F.col("first.year").alias("first_year"),
-            F.col("last.year").alias("last_year"),
-            F.col("first.sales").alias("first_sales"),
-            F.col("last.sales").alias("last_sales"),
-        )
+        .withColumnRenamed("years", "complete_years")
         .withColumn("growth_pct", F.when((first > 0) & (last > 0), (factor - 1) * 100))
     )
 
@@ -106,8 +99,11 @@ def rank_areas(sales: DataFrame) -> DataFrame:
 
 
 def _end_years(yearly: DataFrame) -> DataFrame:
-    """Per series, the number of ``years`` and the ``first`` and ``last`` of them as (year, sales)."""
-    year = F.struct("year", F.col("yearly_sales").alias("sales"))
+    """Per series, the number of ``years``, and the first and the last of them with their sales."""
     return yearly.groupBy(*SERIES).agg(
-        F.count("*").alias("years"), F.min(year).alias("first"), F.max(year).alias("last")
+        F.count("*").cast("int").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.min_by("yearly_sales", "year").alias("first_sales"),
+        F.max_by("yearly_sales", "year").alias("last_sales"),
     )

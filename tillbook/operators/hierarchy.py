@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
+from tillbook.functions.months import index_date
 from tillbook.operators.joins import spread_join
-from tillbook.operators.series import valued
+from tillbook.operators.series import MONTH_NO, OWN, valued, year_timelines
 from tillbook.schema import AREA, CODE, DATE, LABEL, TOTAL_TYPE
 from tillbook.storage import checkpointed
 
@@ -39,25 +40,25 @@ def tree_rollup(sales: DataFrame, categories: DataFrame) -> DataFrame:
 
     An unreported category takes its children's sum and a reported one hides them from its parent. So a
     reported figure counts for each ancestor up to the first that is reported itself, which one pass can
-    work out at any depth. The figures of one area and month are at most one per category.
+    work out at any depth, for twelve months at once. An area and year have at most one row per category.
     """
-    figures = (
-        spread_join(valued(sales), category_paths(categories), [LABEL], spread_by=[AREA, DATE])
-        .groupBy(AREA, DATE, "category_id", "ancestors")
-        .agg(total("sales").alias("sales"))
-        .withColumn("reported", F.collect_list("category_id").over(Window.partitionBy(AREA, DATE)))
-    )
-    reported_ancestor = F.get(F.array_intersect("ancestors", "reported"), 0)
-    reach = F.coalesce(F.array_position("ancestors", reported_ancestor).cast("int"), F.size("ancestors"))
-    path = F.array_prepend(F.slice("ancestors", 1, reach), F.col("category_id"))
-    steps, reported, children = F.col("steps"), F.col("reported_sales"), F.col("children_sales")
+    masks = F.map_from_entries(F.collect_list(F.struct("category_id", "mask")).over(Window.partitionBy(AREA, "year")))
+    steps, month = F.col("steps"), F.col(MONTH_NO)
+    reported, children = F.col("reported_sales"), F.col("children_sales")
     return (
-        figures.select(AREA, DATE, "sales", "ancestors", F.posexplode(path).alias("steps", "category_id"))
-        .groupBy(AREA, DATE, "category_id", (F.size("ancestors") - steps).alias("depth"))
+        spread_join(year_timelines(sales), category_paths(categories), [LABEL], spread_by=[AREA, "year"])
+        .withColumns({"masks": masks, "line": F.array_prepend("ancestors", F.col("category_id"))})
+        .select("*", F.posexplode(F.transform("line", _months_reaching)).alias("steps", "reaching"))
+        .where(F.col("reaching") != 0)
+        .withColumns({"category_id": F.get("line", steps), "depth": F.size("ancestors") - steps})
+        .withColumn(MONTH_NO, F.explode(OWN.calendar()))
+        .where(F.getbit("reaching", month - OWN.start + 1) == 1)
+        .groupBy(AREA, "year", month, "category_id", "depth")
         .agg(
-            total(F.when(steps == 0, F.col("sales"))).alias("reported_sales"),
-            total(F.when(steps > 0, F.col("sales"))).alias("children_sales"),
+            OWN.total(F.when(steps == 0, month)).alias("reported_sales"),
+            OWN.total(F.when(steps > 0, month)).alias("children_sales"),
         )
+        .select(AREA, index_date(month).alias(DATE), "category_id", "depth", reported, children)
         .withColumn("best_sales", F.coalesce(reported, children))
         .withColumn("remainder", (reported - children).cast(TOTAL_TYPE))
     )
@@ -76,3 +77,12 @@ def sector_panel(sales: DataFrame, categories: DataFrame, codes: Sequence[str])
         .groupBy(AREA, "grain", "period")
         .agg(*(total(F.when(F.col("sector") == code, F.col("sales"))).alias(f"sector_{code}") for code in codes))
     )
+
+
+def _months_reaching(_: Column, steps: Column) -> Column:
+    """The part of a row's month ``mask`` in which no category between it and ``steps`` levels up reports."""
+
+    def without(mask: Column, category: Column) -> Column:
+        return mask.bitwiseAND(F.bitwise_not(F.coalesce(F.col("masks")[category], F.lit(0))))
+
+    return F.aggregate(F.slice("ancestors", 1, F.greatest(steps - 1, F.lit(0))), F.col("mask"), without)

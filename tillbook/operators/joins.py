@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_FAN_OUT = 16
-# For keys that include the month: the calendar has already cut a hot key into many.
-MONTHLY_FAN_OUT = 2
+# For facts that are not much smaller than the rows, whose copies would otherwise dominate the shuffle.
+NARROW_FAN_OUT = 4
 
 _SALT = "_salt"
 

@@ -7,7 +7,7 @@ from tillbook.functions.amounts import total
 from tillbook.functions.text import folded
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import spread_join
-from tillbook.operators.series import valued
+from tillbook.operators.series import OWN, walk, year_timelines
 from tillbook.schema import AREA, CODE, DATE, LABEL, SERIES
 from tillbook.storage import checkpointed
 
@@ -44,9 +44,14 @@ def missing_labels(sales: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def code_conflicts(sales: DataFrame) -> DataFrame:
-    """Months in which one label has values under several codes; the key allows that, a pivot does not."""
+    """Months in which one label has values under several codes; the key allows that, a pivot does not.
+
+    They are rare, so only the years that have more figures than months are looked at month by month.
+    """
+    crowded = year_timelines(sales).where(F.col("figures") > F.bit_count("mask")).select(*SERIES, "year")
+    lines = spread_join(year_timelines(sales, [*SERIES, CODE]), crowded, crowded.columns, [CODE])
     return (
-        valued(sales)
+        walk(lines, OWN.observed())
         .groupBy(*SERIES, DATE)
         .agg(
             F.count("*").alias("code_count"),

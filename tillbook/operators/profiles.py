@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
@@ -13,6 +13,8 @@ from tillbook.schema import AREA, CODE, DATE, LABEL
 # 2**14 buckets give a sketch of at most 16 kB and a standard error below 1%.
 SKETCH_BITS = 14
 
+_GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
 
 def null_sales() -> Column:
     """Aggregate: the number of rows without a figure; null, not 0, where there are no rows at all."""
@@ -127,47 +129,46 @@ def calendar_totals(sales: DataFrame) -> DataFrame:
     """Each label over all areas by month, quarter, year and all time.
 
     Sums shrink to one row per label and month before the shuffle. Distinct areas do not add up, so they
-    are counted apart, from one bit mask of months per series and year.
+    are counted apart, by the bit mask of the months that they report in a year. The calendar bounds both
+    kinds of row per label, and each counts for the periods that its months touch.
     """
-    sums = (
-        sales.groupBy(LABEL, DATE)
-        .agg(F.count("*").alias("rows"), null_sales().alias("nulls"), total("sales").alias("sales"))
-        .select(LABEL, F.inline(_periods(F.array(DATE))), "rows", "nulls", "sales")
+    sums = sales.groupBy(LABEL, "year", "month").agg(
+        month_mask(F.col("month")).alias("mask"),
+        F.count("*").alias("rows"),
+        null_sales().alias("nulls"),
+        total("sales").alias("sales"),
+        F.lit(True).alias("for_all_time"),
     )
-    months = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda month: F.getbit("mask", month) == 1)
     reporters = (
         valued(sales)
         .groupBy(LABEL, AREA, "year")
         .agg(month_mask(F.col("month")).alias("mask"))
-        .withColumn("dates", F.transform(months, lambda month: month_start("year", month)))
-        .groupBy(LABEL, AREA)
-        .agg(F.flatten(F.collect_list("dates")).alias("dates"))
-        .select(LABEL, F.inline(_periods(F.col("dates"))), F.lit(1).alias("reporter"))
+        .withColumn("for_all_time", F.col("year") == F.min("year").over(Window.partitionBy(AREA, LABEL)))
+        .groupBy(LABEL, "year", "mask", "for_all_time")
+        .agg(F.count("*").alias("areas"))
     )
+    first_month = F.col("first_month")
+    is_touched = F.col("mask").bitwiseAND(F.col("period_mask")) != 0
     return (
         sums.unionByName(reporters, allowMissingColumns=True)
-        .groupBy(LABEL, "grain", "period_start")
+        .repartition(LABEL)
+        .select("*", F.inline(_periods()).alias("grain", "first_month", "period_mask"))
+        .where(F.when(first_month.isNull(), F.col("for_all_time")).otherwise(is_touched))
+        .groupBy(LABEL, "grain", month_start("year", first_month).alias("period_start"))
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum("nulls").alias("null_rows"),
-            F.count("reporter").alias("reporting_areas"),
+            F.zeroifnull(F.sum("areas")).alias("reporting_areas"),
             total("sales").alias("total_sales"),
         )
     )
 
 
-def _periods(dates: Column) -> Column:
-    """The distinct (grain, period_start) that hold any of these distinct first days of months."""
-
-    def of_grain(grain: str, starts: Column) -> Column:
-        return F.transform(starts, lambda day: F.struct(F.lit(grain).alias("grain"), day.alias("period_start")))
-
-    def starts_of(grain: str) -> Column:
-        return F.array_distinct(F.transform(dates, lambda day: F.trunc(day, grain)))
-
-    return F.concat(
-        of_grain("month", dates),
-        of_grain("quarter", starts_of("quarter")),
-        of_grain("year", starts_of("year")),
-        of_grain("all", F.array(F.lit(None).cast("date"))),
+def _periods() -> Column:
+    """The grain, first month and month mask of each period within a year; all time has only a grain."""
+    periods = (
+        f"('{grain}', {first}, {(2**length - 1) << first})"
+        for grain, length in _GRAIN_MONTHS.items()
+        for first in range(1, 13, length)
     )
+    return F.expr(f"array({', '.join(periods)}, ('all', null, null))")

@@ -2,52 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.series import MONTH_NO, align, area_spines, in_time_order, series_values
-from tillbook.schema import DATE, TOTAL_TYPE
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, month_before, timelines, walk, with_spines
+from tillbook.schema import DATE, SERIES
 
 DEFAULT_LENGTHS = (3, 6, 12)
 
 
-def with_trailing_sums(values: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Add ``sum_<n>``: the sales of a series' last n rows, null unless there are n and none is null.
+def moving_sum(first: int, last: int) -> Column:
+    """On a ``walk``: the cents from ``first`` to ``last`` steps on, null at a gap or beyond an end."""
+    return F.expr(" + ".join(f"get(path, place + {steps})" for steps in range(last, first - 1, -1)))
 
-    Each is the difference of two running totals. That is exact in decimals, and unlike a sliding frame
-    it costs the same for any length.
-    """
-    if any(length < 1 for length in lengths):
-        raise ValueError(f"Window lengths must be positive, not {list(lengths)}")
-    series = in_time_order()
-    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = values.withColumns({"_sum": F.sum("sales").over(so_far), "_count": F.count("sales").over(so_far)})
-    sums = {
-        f"sum_{length}": F.when(
-            F.col("_count") - F.lag("_count", length, 0).over(series) == length,
-            (F.col("_sum") - F.zeroifnull(F.lag("_sum", length).over(series))).cast(TOTAL_TYPE),
-        )
-        for length in lengths
-    }
-    return running.withColumns(sums).drop("_sum", "_count")
 
+def trailing_mean(length: int) -> Column:
+    """On a ``walk``: the mean over its last ``length`` months, null unless there are so many and none is a gap."""
+    if length < 1:
+        raise ValueError(f"A window length must be positive, not {length}")
+    return moving_sum(1 - length, 0) / 100 / length
 
-def with_trailing_means(values: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) -> DataFrame:
-    """Add ``mean_<n>``: the mean sales of a series' last n rows, null unless there are n and none is null."""
-    means = [(F.col(f"sum_{n}").cast("double") / n).alias(f"mean_{n}") for n in dict.fromkeys(lengths)]
-    return with_trailing_sums(values, lengths).select(*values.columns, *means)
 
+def trailing_means(lengths: Sequence[int]) -> list[Column]:
+    """A ``trailing_mean`` named ``mean_<length>`` for each length."""
+    return [trailing_mean(length).alias(f"mean_{length}") for length in dict.fromkeys(lengths)]
 
-def with_trend(values: DataFrame, length: int = 12) -> DataFrame:
-    """Add ``rolling_<length>``: the mean of a series' last observations, bridging gaps of any length."""
-    return with_trailing_means(values, [length]).withColumnRenamed(f"mean_{length}", f"rolling_{length}")
 
-
-def with_running_year(values: DataFrame) -> DataFrame:
-    """Add ``running_year``: the sum of the twelve calendar months ending here, null if any is a gap."""
-    unbroken = F.col(MONTH_NO) - F.lag(MONTH_NO, 11).over(in_time_order()) == 11
-    sums = with_trailing_sums(values, [12])
-    return sums.withColumn("running_year", F.when(unbroken, F.col("sum_12"))).drop("sum_12")
+def trend(series: DataFrame, length: int = 12) -> DataFrame:
+    """The values in ``timelines`` with ``rolling_<length>``, the mean of the last observations, bridging gaps."""
+    return walk(series, OWN.observed()).select(*VALUE_COLUMNS, trailing_mean(length).alias(f"rolling_{length}"))
 
 
 def aligned_means(sales: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) -> DataFrame:
@@ -55,16 +38,29 @@ def aligned_means(sales: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) ->
 
     A gap in one series blanks its means, while a month that the whole area lacks is skipped.
     """
-    return with_trailing_means(align(series_values(sales), area_spines(sales)), lengths).drop(MONTH_NO)
+    return walk(with_spines(sales), F.col("spine")).select(*VALUE_COLUMNS, *trailing_means(lengths))
 
 
 def latest_means(sales: DataFrame, lengths: Sequence[int] = DEFAULT_LENGTHS) -> DataFrame:
     """One row per series: its number of observations, its last one, and the trailing means there."""
-    series = in_time_order()
     return (
-        with_trailing_means(series_values(sales), lengths)
-        .withColumns({"observations": F.row_number().over(series), "next": F.lead(MONTH_NO).over(series)})
-        .where(F.col("next").isNull())
-        .withColumnsRenamed({DATE: "last_date", "sales": "last_sales"})
-        .drop(MONTH_NO, "next")
+        walk(timelines(sales), OWN.observed())
+        .where(month_before(-1).isNull())
+        .select(
+            *SERIES,
+            F.size("months").alias("observations"),
+            F.col(DATE).alias("last_date"),
+            F.col("sales").alias("last_sales"),
+            *trailing_means(lengths),
+        )
+    )
+
+
+def running_years(series: DataFrame, months: Column) -> DataFrame:
+    """From ``timelines``: each month that ends twelve consecutive ``months``, with their exact ``running_year``."""
+    month = F.col(MONTH_NO)
+    return (
+        walk(series, months)
+        .where(month_before(11) == month - 11)
+        .select(*SERIES, DATE, month, OWN.amount(*(month - back for back in range(12))).alias("running_year"))
     )

@@ -1,8 +1,9 @@
 """From published rows to monthly series.
 
 A series is an area and an exact label. Its value for a month is the sum of its non-null sales over all
-codes; other months are gaps. That sum is taken on the map side first, and leaves at most one row per
-series and month, so a window over a series is bounded by the calendar however skewed the table is.
+codes; other months are gaps. Tasks first reduce their rows to one per series and year, so a shuffle
+carries each label once for twelve months, and a series with any number of codes shrinks to the size of
+the calendar. The years are then chained into one timeline per series, which ``walk`` unpacks in place.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
-from tillbook.functions.months import distinct_months, index_date, month_index
-from tillbook.operators.joins import spread_join
-from tillbook.schema import AREA, DATE, LABEL, SERIES, TOTAL_TYPE
+from tillbook.functions.evaluation import computed_once
+from tillbook.functions.months import distinct_months, index_date, month_mask
+from tillbook.functions.ratios import cents
+from tillbook.functions.timelines import Timeline, chained_timeline, year_timeline
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
+from tillbook.schema import AREA, DATE, LABEL, SERIES
 
 MONTH_NO = "month_no"
+VALUE_COLUMNS = (*SERIES, DATE, "sales")
+# A row's own timeline, as opposed to any that is joined to it.
+OWN = Timeline("timeline")
 
 
 def in_time_order() -> WindowSpec:
@@ -23,11 +30,6 @@ def in_time_order() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy(MONTH_NO)
 
 
-def year_earlier(column: str) -> Column:
-    """The column's value exactly twelve calendar months earlier in the series, null in a gap."""
-    return F.first(column).over(in_time_order().rangeBetween(-12, -12))
-
-
 def valued(sales: DataFrame) -> DataFrame:
     """The rows that have a figure."""
     return sales.where(F.col("sales").isNotNull())
@@ -38,15 +40,57 @@ def select_labels(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     return valued(sales).where(F.col(LABEL).isin(*labels))
 
 
-def series_values(sales: DataFrame, *extra: Column) -> DataFrame:
-    """One row per series and month with a value, with ``MONTH_NO`` and any ``extra`` aggregates."""
-    values = valued(sales).groupBy(*SERIES, DATE).agg(total("sales").alias("sales"), *extra)
-    return values.withColumn(MONTH_NO, month_index(DATE))
+def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series and ``year`` with a value: its timeline, month ``mask`` and number of ``figures``."""
+    parts = {"year": F.year(DATE), "month": F.month(DATE), "cents": cents("sales").cast("bigint")}
+    return (
+        valued(sales)
+        .withColumns(parts)
+        .groupBy(*keys, "year")
+        .agg(
+            year_timeline("year", "month", "cents").alias(OWN.name),
+            month_mask(F.col("month")).alias("mask"),
+            F.count("*").alias("figures"),
+        )
+    )
 
 
-def positive_values(sales: DataFrame) -> DataFrame:
-    """The ``series_values`` that have a logarithm."""
-    return series_values(sales).where(F.col("sales") > 0)
+def timelines(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series with a value: its timeline, and the number of ``figures`` behind it."""
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", OWN.name)))
+    return (
+        year_timelines(sales)
+        .repartition(*partition_by)
+        .groupBy(*SERIES)
+        .agg(by_year.alias("by_year"), F.sum("figures").alias("figures"))
+        .select(*SERIES, "figures", computed_once(chained_timeline(F.col("by_year"))).alias(OWN.name))
+    )
+
+
+def walk(series: DataFrame, months: Column) -> DataFrame:
+    """Repeat each row with a timeline for an ascending array of ``months``, adding date and ``sales``.
+
+    Such a row stands at ``MONTH_NO``, which is number ``place`` of its ``months``, and ``path`` has the
+    cents for all of them. Spark does not copy these arrays as long as the next step selects from them.
+    """
+    month = F.col(MONTH_NO)
+    return (
+        series.withColumn("months", computed_once(months))
+        .withColumn("path", F.transform("months", lambda one: OWN.cents(one)))
+        .select("*", F.posexplode_outer("months").alias("place", MONTH_NO))
+        .where(month.isNotNull())
+        .withColumns({DATE: index_date(month), "sales": OWN.amount(month)})
+    )
+
+
+def month_before(steps: int = 1) -> Column:
+    """On a ``walk``: the month so many steps back, or ahead if negative; null beyond its ends."""
+    return F.get("months", F.col("place") - steps)
+
+
+def series_values(sales: DataFrame) -> DataFrame:
+    """One row per series and month with a value."""
+    return walk(year_timelines(sales), OWN.observed()).select(*VALUE_COLUMNS)
 
 
 def yearly_values(sales: DataFrame) -> DataFrame:
@@ -64,27 +108,26 @@ def complete_years(sales: DataFrame) -> DataFrame:
 
 
 def area_spines(sales: DataFrame) -> DataFrame:
-    """Each area's ``spine``: the ascending ``MONTH_NO`` of the months in which any series has a value."""
-    months = valued(sales).select(AREA, DATE).distinct()
-    return months.groupBy(AREA).agg(F.sort_array(F.collect_list(month_index(DATE))).alias("spine"))
+    """Each area's ``spine``: the ascending numbers of the months in which any of its series has a value."""
+    january = F.col("year") * 12
+    months = F.filter(F.sequence(january, january + 11), lambda _, place: F.getbit("mask", place + 1) == 1)
+    return (
+        valued(sales)
+        .groupBy(AREA, F.year(DATE).alias("year"))
+        .agg(month_mask(F.month(DATE)).alias("mask"))
+        .groupBy(AREA)
+        .agg(F.sort_array(F.flatten(F.collect_list(months))).alias("spine"))
+    )
 
 
-def align(values: DataFrame, spines: DataFrame) -> DataFrame:
-    """Give every series a row for each month of its area's spine, with null sales in its gaps.
+def with_spines(sales: DataFrame) -> DataFrame:
+    """``timelines``, each with its area's ``spine``."""
+    return spread_join(timelines(sales), area_spines(sales), [AREA], [LABEL], fan_out=NARROW_FAN_OUT)
 
-    A series travels through the join as one row, so the filled-in months are never shuffled for it.
-    """
-    points = F.col("points")
-    gaps = F.transform(
-        F.array_except("spine", points[MONTH_NO]),
-        lambda month: F.struct(month.alias(MONTH_NO), F.lit(None).cast(TOTAL_TYPE).alias("sales")),
-    )
-    packed = values.groupBy(*SERIES).agg(F.collect_list(F.struct(MONTH_NO, "sales")).alias("points"))
-    return (
-        spread_join(packed, spines, [AREA], spread_by=[LABEL])
-        .select(*SERIES, F.inline(F.concat(points, gaps)))
-        .select(*SERIES, index_date(F.col(MONTH_NO)).alias(DATE), "sales", MONTH_NO)
-    )
+
+def align(sales: DataFrame) -> DataFrame:
+    """Every series on each month of its area's spine, with null sales in its gaps."""
+    return walk(with_spines(sales), F.col("spine")).select(*VALUE_COLUMNS)
 
 
 def pivot_labels(rows: DataFrame, index: Sequence[str], value: str, labels: Sequence[str]) -> DataFrame:

@@ -5,13 +5,14 @@ Most look at the *running year*, the exact sum of twelve consecutive months, whi
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.evaluation import computed_once
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import cents, percent, ratio
-from tillbook.operators.rolling import with_running_year
-from tillbook.operators.series import MONTH_NO, in_time_order, positive_values, series_values, year_earlier
+from tillbook.operators.rolling import running_years
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, in_time_order, timelines, walk
 from tillbook.schema import DATE, SERIES
 
 # The median absolute deviation of a standard normal variable.
@@ -29,7 +30,7 @@ def deepest_slumps(sales: DataFrame) -> DataFrame:
     slump = F.when((peak_sales > 0) & (running < peak_sales), F.struct(depth, earliness, running, "peak"))
     recovered = (F.col(MONTH_NO) > -F.col("worst.earliness")) & (running >= F.col("worst.peak.running_year"))
     return (
-        _running_years(sales)
+        running_years(timelines(sales), OWN.observed())
         .withColumn("peak", peak)
         .withColumn("worst", F.max(slump).over(Window.partitionBy(*SERIES)))
         .where(F.col("worst").isNotNull())
@@ -54,7 +55,7 @@ def turning_points(sales: DataFrame, reach: int = 6) -> DataFrame:
     unbroken = F.lead(month, reach).over(series) - F.lag(month, reach).over(series) == 2 * reach
     turn = F.when(running > F.greatest(*around), "peak").when(running < F.least(*around), "trough")
     return (
-        _running_years(sales)
+        running_years(timelines(sales), OWN.observed())
         .withColumn("turn", F.when(unbroken, turn))
         .where(F.col("turn").isNotNull())
         .select(
@@ -69,17 +70,25 @@ def turning_points(sales: DataFrame, reach: int = 6) -> DataFrame:
 
 def outliers(sales: DataFrame, threshold: float = 3.5, min_changes: int = 24) -> DataFrame:
     """Figures whose log change from a year earlier has an extreme modified z-score in their series."""
-    series = Window.partitionBy(*SERIES)
-    deviation = F.col("change") - F.col("median")
+
+    def change(month: Column) -> Column:
+        return F.when(OWN.cents(month) > 0, F.log(ratio(OWN.value(month), OWN.value(month - 12))))
+
+    month = F.col(MONTH_NO)
+    distances = F.transform("changes", lambda one: F.abs(one - F.col("median")))
+    series = (
+        timelines(sales)
+        .withColumn("changes", computed_once(F.sort_array(F.array_compact(F.transform(OWN.calendar(), change)))))
+        .where(F.size("changes") >= min_changes)
+        .withColumn("median", _middle("changes"))
+        .withColumn("distances", computed_once(F.sort_array(distances)))
+        .withColumn("spread", _middle("distances"))
+        .where(F.col("spread") >= MIN_SPREAD)
+    )
+    score = NORMAL_MAD * (change(month) - F.col("median")) / F.col("spread")
     return (
-        positive_values(sales)
-        .withColumn("prior_sales", year_earlier("sales"))
-        .where(F.col("prior_sales").isNotNull())
-        .withColumn("change", F.log(ratio("sales", "prior_sales")))
-        .withColumns({"median": F.median("change").over(series), "changes": F.count("*").over(series)})
-        .withColumn("spread", F.median(F.abs(deviation)).over(series))
-        .where((F.col("changes") >= min_changes) & (F.col("spread") >= MIN_SPREAD))
-        .select(*SERIES, DATE, "sales", "prior_sales", ratio(NORMAL_MAD * deviation, "spread").alias("score"))
+        walk(series, OWN.calendar())
+        .select(*VALUE_COLUMNS, OWN.amount(month - 12).alias("prior_sales"), score.alias("score"))
         .where(F.abs("score") > threshold)
     )
 
@@ -92,10 +101,9 @@ def level_shifts(sales: DataFrame, min_strength: Decimal = Decimal("1.25")) -> D
     # The twelve months that start with the shift end at this row, and the twelve before them a year earlier.
     shift = F.struct(F.add_months(DATE, -11).alias("shift_date"), before, after)
     return (
-        with_running_year(positive_values(sales))
+        running_years(timelines(sales), OWN.positive())
         .withColumnRenamed("running_year", "after_sales")
-        .where(after.isNotNull())
-        .withColumn("before_sales", year_earlier("after_sales"))
+        .withColumn("before_sales", F.first(after).over(in_time_order().rangeBetween(-12, -12)))
         .where(before.isNotNull() & (greater >= smaller * F.lit(min_strength)))
         .groupBy(*SERIES)
         .agg(F.max_by(shift, rating).alias("shift"))
@@ -104,5 +112,7 @@ def level_shifts(sales: DataFrame, min_strength: Decimal = Decimal("1.25")) -> D
     )
 
 
-def _running_years(sales: DataFrame) -> DataFrame:
-    return with_running_year(series_values(sales)).where(F.col("running_year").isNotNull())
+def _middle(ascending: str) -> Column:
+    """The median of a sorted array."""
+    size = F.size(ascending)
+    return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2

@@ -1,8 +1,9 @@
 """The three standing analyses: trend, percentage change and rolling windows.
 
 Each compares a few named labels within every area and writes chart-ready tables to subfolders of an
-output folder. The label filter reaches the scan, and an area then has at most labels times months rows.
-An area that cannot be analysed is listed in ``refused`` and does not hold up the others.
+output folder. The label filter reaches the scan, which runs once and leaves one timeline per area and
+label; every table is unpacked from those. An area that cannot be analysed is listed in ``refused`` and
+does not hold up the others.
 """
 
 from collections.abc import Sequence
@@ -10,24 +11,16 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import month_start
-from tillbook.functions.ratios import correlation, percent_change
-from tillbook.operators.comparisons import with_shares
+from tillbook.functions.ratios import correlation
+from tillbook.operators.changes import change_since
+from tillbook.operators.comparisons import average_shares, with_shares
 from tillbook.operators.growth import total_growth
-from tillbook.operators.rolling import DEFAULT_LENGTHS, with_trailing_means, with_trend
-from tillbook.operators.series import (
-    MONTH_NO,
-    align,
-    area_spines,
-    in_time_order,
-    pivot_labels,
-    select_labels,
-    series_values,
-    yearly_values,
-)
+from tillbook.operators.rolling import DEFAULT_LENGTHS, trailing_means, trend
+from tillbook.operators.series import OWN, month_before, pivot_labels, select_labels, timelines, walk, yearly_values
 from tillbook.schema import AMOUNT_TYPE, AREA, DATE, LABEL, SERIES, TOTAL_TYPE
 from tillbook.sources.exports import write_reports
 from tillbook.storage import checkpointed
@@ -43,16 +36,16 @@ class Report:
 
 def trend_report(sales: DataFrame, total_label: str, compared: Sequence[str], output_folder: str) -> Report:
     """The total with the mean of its last twelve values, and other labels by month, year and growth."""
-    values, refused = _screened(sales, [total_label, *compared], all_required=False)
-    total = with_trend(values.where(F.col(LABEL) == total_label)).drop(MONTH_NO)
-    monthly = values.where(F.col(LABEL).isin(*compared))
+    series, refused = _screened(sales, [total_label, *compared], all_required=False)
+    total = trend(series.where(F.col(LABEL) == total_label))
+    monthly = walk(series.where(F.col(LABEL).isin(*compared)), OWN.observed()).select(*SERIES, DATE, "sales")
     annual = yearly_values(monthly)
     growth = total_growth(monthly)
     tables = {
         "total": total,
         "monthly": pivot_labels(monthly, [AREA, DATE], "sales", compared),
         "annual": pivot_labels(annual, [AREA, "year"], "yearly_sales", compared),
-        "growth": growth,
+        "growth": growth.repartition(AREA),
         "refused": refused,
     }
     sections = {
@@ -77,72 +70,65 @@ def change_report(sales: DataFrame, labels: Sequence[str], output_folder: str) -
     labels = list(dict.fromkeys(labels))
     if len(labels) < 2:
         raise ValueError("A percentage-change report needs at least two labels")
-    values, refused = _screened(sales, labels, all_required=True)
-    panel = checkpointed(
-        with_shares(align(values, area_spines(values)), [AREA]).select(
-            AREA,
-            DATE,
-            LABEL,
-            F.col("sales").cast(AMOUNT_TYPE).alias("sales"),
-            percent_change("sales", F.lag("sales").over(in_time_order())).alias("change_pct"),
-            "share_pct",
-            F.bround("avg_share_pct", 2).alias("avg_share_pct"),
-        )
-    )
+    series, refused = _screened(sales, labels, all_required=True)
+    changes = _on_shared_dates(series, change_since(month_before()).alias("change_pct"))
+    panel = with_shares(changes, [AREA]).withColumn("avg_share_pct", F.bround("avg_share_pct", 2))
     wide = {
         name: pivot_labels(panel, [AREA, DATE], value, labels)
         for name, value in (("sales", "sales"), ("change", "change_pct"), ("share", "share_pct"))
     }
-    correlations = _correlations(wide["sales"], labels)
     tables = {
         **wide,
-        "average_share": panel.select(*SERIES, "avg_share_pct").distinct(),
-        "correlation": correlations,
+        "average_share": average_shares(panel),
+        "correlation": _correlations(wide["sales"], labels),
         "refused": refused,
     }
     written = _written(tables, output_folder)
     first_pair = written["correlation"].where((F.col("label_a") == labels[0]) & (F.col("label_b") == labels[1]))
-    return Report(written, panel.join(first_pair.select(AREA, "correlation"), AREA))
+    return Report(written, panel.drop("combined_sales").join(first_pair.select(AREA, "correlation"), AREA))
 
 
 def rolling_report(
     sales: DataFrame, labels: Sequence[str], output_folder: str, lengths: Sequence[int] = DEFAULT_LENGTHS
 ) -> Report:
     """Trailing means of the labels on their shared dates, the longest side by side, and annual totals."""
-    values, refused = _screened(sales, labels, all_required=True)
-    yearly_sales = F.sum("sales").over(Window.partitionBy(*SERIES, F.year(DATE))).cast(TOTAL_TYPE)
-    panel = checkpointed(
-        with_trailing_means(align(values, area_spines(values)), lengths).select(
-            AREA,
-            DATE,
-            LABEL,
-            F.col("sales").cast(AMOUNT_TYPE).alias("sales"),
-            *(f"mean_{length}" for length in dict.fromkeys(lengths)),
-            yearly_sales.alias("yearly_sales"),
-        )
-    )
+    series, refused = _screened(sales, labels, all_required=True)
+    panel = _on_shared_dates(series, *trailing_means(lengths))
     tables = {
-        "windows": panel.drop("yearly_sales"),
+        "windows": panel,
         "comparison": pivot_labels(panel, [AREA, DATE], f"mean_{max(lengths)}", labels),
-        "annual": pivot_labels(yearly_values(values), [AREA, "year"], "yearly_sales", labels),
+        "annual": pivot_labels(yearly_values(panel), [AREA, "year"], "yearly_sales", labels),
         "refused": refused,
     }
-    return Report(_written(tables, output_folder), panel)
+    yearly_sales = F.sum("sales").over(Window.partitionBy(*SERIES, F.year(DATE))).cast(TOTAL_TYPE)
+    return Report(_written(tables, output_folder), panel.withColumn("yearly_sales", yearly_sales))
 
 
 def _screened(sales: DataFrame, labels: Sequence[str], all_required: bool) -> tuple[DataFrame, DataFrame]:
-    """The labels' values in the areas that can be analysed, and the other areas with a ``reason``."""
+    """The labels' timelines in the areas that can be analysed, and the other areas with a ``reason``.
+
+    The timelines come partitioned by area, so no later window or pivot has to shuffle their months.
+    """
     area = Window.partitionBy(AREA)
-    lacks_label = F.lit(all_required) & (F.size(F.collect_set(LABEL).over(area)) < len(set(labels)))
-    reason = F.when(F.max("codes").over(area) > 1, "two_values_on_one_date").when(lacks_label, "absent_label")
-    values = series_values(select_labels(sales, labels), F.count("*").alias("codes"))
-    judged = checkpointed(values.withColumn("reason", reason).drop("codes"))
-    verdicts = judged.select(AREA, "reason").distinct()
-    refused = verdicts.where(F.col("reason").isNotNull())
+    has_two_values = F.bool_or(F.col("figures") > F.size(OWN.observed())).over(area)
+    lacks_label = F.lit(all_required) & (F.count("*").over(area) < len(set(labels)))
+    facts = {
+        "reason": F.when(has_two_values, "two_values_on_one_date").when(lacks_label, "absent_label"),
+        "spine": F.sort_array(F.array_distinct(F.flatten(F.collect_list(OWN.observed()).over(area)))),
+    }
+    judged = checkpointed(timelines(select_labels(sales, labels), partition_by=[AREA]).withColumns(facts))
+    verdicts = judged.select(AREA, "reason", "figures")
     if all_required:
-        without_any = sales.select(AREA).distinct().join(verdicts, AREA, "left_anti")
-        refused = refused.unionByName(without_any.withColumn("reason", F.lit("absent_label")))
-    return judged.where(F.col("reason").isNull()).drop("reason"), refused
+        verdicts = verdicts.unionByName(sales.select(AREA).distinct(), allowMissingColumns=True)
+    reason = F.when(F.count("figures") == 0, "absent_label").otherwise(F.max("reason"))
+    refused = verdicts.groupBy(AREA).agg(reason.alias("reason")).dropna()
+    return judged.where(F.col("reason").isNull()).repartition(AREA), refused
+
+
+def _on_shared_dates(series: DataFrame, *measures: Column) -> DataFrame:
+    """Each label on the dates where any of its area's has a value, with its sales and these ``measures``."""
+    sales = F.col("sales").cast(AMOUNT_TYPE).alias("sales")
+    return walk(series, F.col("spine")).select(AREA, DATE, LABEL, sales, *measures)
 
 
 def _correlations(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -161,11 +147,11 @@ def _correlations(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def _written(tables: dict[str, DataFrame], output_folder: str) -> dict[str, DataFrame]:
-    """Write the tables with each area's rows together: by falling growth, then by label, then in time."""
+    """Write tables that are partitioned by area, each area by falling growth, then by label, then in time."""
 
     def arranged(table: DataFrame) -> DataFrame:
         keys = {"growth_pct": F.desc_nulls_last("growth_pct"), LABEL: LABEL, DATE: DATE, "year": "year"}
         order = [key for name, key in keys.items() if name in table.columns]
-        return table.repartition(AREA).sortWithinPartitions(AREA, *order)
+        return table.sortWithinPartitions(AREA, *order)
 
     return write_reports({name: arranged(table) for name, table in tables.items()}, output_folder)

@@ -1,12 +1,12 @@
 """Queries about a few chosen businesses, in every area."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillbook.models import correlations
 from tillbook.operators import comparisons, growth, hierarchy, rolling, series
 from tillbook.plans.reports import change_report, rolling_report, trend_report
 from tillbook.queries.selections import ESSENTIALS, HATS, PASTIMES, SECTOR_CODES, TOTAL
-from tillbook.schema import AREA, CODE, DATE, LABEL, SERIES
+from tillbook.schema import AREA, CODE, DATE, LABEL
 from tillbook.sources.adhoc import run_sql
 from tillbook.sources.dataset import read_sales, read_table
 from tillbook.storage import scratch_folder
@@ -47,8 +47,7 @@ def multi_series_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pastime shops on the dates where any of them has a value, with null in each one's gaps."""
-    chosen = series.select_labels(read_sales(spark, data_dir), PASTIMES)
-    return series.align(series.series_values(chosen), series.area_spines(chosen)).drop(series.MONTH_NO)
+    return series.align(series.select_labels(read_sales(spark, data_dir), PASTIMES))
 
 
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +74,7 @@ def combined_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of hat shop's mean monthly share of both, to two places."""
     values = series.series_values(series.select_labels(read_sales(spark, data_dir), HATS))
-    shares = comparisons.with_shares(values, [AREA])
-    return shares.groupBy(*SERIES).agg(F.bround(F.avg("share_pct"), 2).alias("avg_share_pct"))
+    return comparisons.average_shares(comparisons.with_shares(values, [AREA]))
 
 
 def rolling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +96,4 @@ def list_contribution_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of labels in a list, in every area."""
-    return comparisons.list_correlations(read_sales(spark, data_dir), read_table(spark, data_dir, "label_lists"))
+    return correlations.list_correlations(read_sales(spark, data_dir), read_table(spark, data_dir, "label_lists"))

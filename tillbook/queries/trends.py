@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.models import correlations
 from tillbook.operators import changes, comparisons, gaps, growth, hierarchy, profiles, rolling, series, signals
 from tillbook.queries.selections import TOTAL
 from tillbook.sources.dataset import read_sales, read_table
@@ -9,7 +10,7 @@ from tillbook.sources.dataset import read_sales, read_table
 
 def trend_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with the mean of its last twelve observations."""
-    return rolling.with_trend(series.series_values(read_sales(spark, data_dir))).drop(series.MONTH_NO)
+    return rolling.trend(series.timelines(read_sales(spark, data_dir)))
 
 
 def rolling_windows_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def growth_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_correlation_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each business moves with its area's total over a moving two years."""
-    return comparisons.correlation_with_total(read_sales(spark, data_dir), TOTAL)
+    return correlations.correlation_with_total(read_sales(spark, data_dir), TOTAL)
 
 
 def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ The stored table is the state, so these streams keep none of their own.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.joins import spread_join
