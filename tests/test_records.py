@@ -1,5 +1,7 @@
 """Record rules and table constraints, on made-up and deliberately faulty rows."""
 
+from datetime import date
+
 from tests.builders import frame, line, month, staged
 from tests.compare import rows
 from tillbook.operators import constraints, records
@@ -72,5 +74,12 @@ def test_a_null_breaks_only_its_own_constraint(spark):
     assert rows(counts.where("area_id = 2"), "violations", "rows_checked") == [(0, 1)] * 12
     assert dict(rows(counts.where("area_id = 1"), "rule_name", "violations")) == {
         **dict.fromkeys(["null_date", "null_year", "null_month", "null_month_name", "null_label", "duplicate_key"], 2),
-        **dict.fromkeys(["month_range", "negative_year", "long_month_name", "long_code", "long_label", "folded_key"], 1),
+        **dict.fromkeys(["month_range", "negative_year", "long_month_name", "long_code", "long_label"], 1),
+        "folded_key": 1,
     }
+
+
+def test_two_days_of_one_month_are_different_keys(spark):
+    days = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 2), date(2024, 2, 2), date(2025, 1, 1)]
+    counts = constraints.violation_counts(staged(spark, [(1, day, 2024, 1, "Jan", "1", "A", None) for day in days]))
+    assert rows(counts.where("violations > 0"), "rule_name", "violations") == [("duplicate_key", 1), ("folded_key", 1)]

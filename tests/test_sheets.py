@@ -1,9 +1,10 @@
 """Sheet operators on made-up grids."""
 
-from tests.builders import grid, money, year_sheet
+from tests.builders import frame, grid, money, year_sheet
 from tests.compare import assert_rows, rows
 from tillbook.operators import sheets
 from tillbook.operators.sheets import SheetFormat
+from tillbook.schema import SHEET_ROWS
 
 PARTIAL_YEAR = [
     ["Title"],
@@ -69,6 +70,18 @@ def test_a_stop_marker_before_the_start_is_ignored(spark):
     assert rows(check, "verdict", "start_row", "stop_row") == [("ok", 5, 10)]
 
 
+def test_markers_are_found_across_the_blocks_of_a_very_long_sheet(spark):
+    def sheet(name, starts, stops):
+        cells = {4: [None, None, "Jan 2026"]}
+        cells |= dict.fromkeys(starts, [None, "NOT ADJUSTED"]) | dict.fromkeys(stops, [None, "ADJUSTED(2)"])
+        return [(name, "2026", index, row, [False] * len(row)) for index, row in cells.items()]
+
+    same_block = sheet("same", [70_000, 140_001], [9, 69_999, 70_005, 70_006, 140_000])
+    later_block = sheet("later", [70_000, 140_001], [9, 69_999, 140_000, 140_002])
+    check = sheets.structure_check(frame(spark, SHEET_ROWS, same_block + later_block))
+    assert rows(check, "workbook", "start_row", "stop_row") == [("later", 70_000, 140_000), ("same", 70_000, 70_005)]
+
+
 def test_rightmost_header_wins_and_misspelt_ones_are_shown(spark):
     header = ["Jan. 2026(p)", " JAN2026 ", "feb\xa02026 ( r )", "Mar 2026()", "June 2026", "Jul 2025", "January 2026"]
     found = sheets.header_map(grid(spark, {"2026": replaced({4: header}), "2020": [["no header row"]]}))

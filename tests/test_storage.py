@@ -5,14 +5,16 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tests.builders import frame, line, published
 from tests.compare import rows
+from tillbook.plans.publish import publish_to_database
 from tillbook.schema import STAGING_COLUMNS
 from tillbook.sources.adhoc import run_sql
 from tillbook.sources.database import StagingTable, embedded_database
-from tillbook.sources.exports import export_by_year
+from tillbook.sources.exports import export_by_year, write_report
 from tillbook.sources.warehouse import BY_YEAR, Step, Warehouse
 from tillbook.storage import scratch_folder, shared_folder
 
@@ -121,6 +123,35 @@ def test_a_database_returns_the_rows_once_however_often_they_are_loaded(spark, t
     assert rows(table.read()) == rows(sales, *STAGING_COLUMNS)
 
 
+def test_a_relational_target_changes_all_at_once_or_not_at_all(spark, tmp_path):
+    database = embedded_database(spark, str(tmp_path / "db"))
+    publish_to_database(published(spark, line("old", [1])), database, "staging", "target")
+    sales = published(spark, line("A", [1, None], code="1"), line("B", [2]))
+    target = publish_to_database(sales, database, "staging", "target")
+
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        publish_to_database(published(spark, line("twice", [1], code="1") * 2), database, "staging", "target")
+    staging = StagingTable(spark, database, "staging")
+    with pytest.raises(RuntimeError, match="would hold 1 rows, not 2"):
+        target.refresh_from(staging, staging.load(published(spark, line("short", [1]))) + 1)
+
+    assert rows(target.read()) == rows(sales, *STAGING_COLUMNS)
+    stamped = spark.read.jdbc(database.url, "target").dropna(subset="created_at")
+    assert len(set(rows(stamped, "sales_id"))) == 3
+
+
+def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
+    table = frame(spark, LAYOUT, [(2024, "a")])
+    table.write.parquet(str(tmp_path / "theirs"))
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "theirs", tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_report(table.limit(0), str(path))
+    assert rows(spark.read.parquet(str(tmp_path / "theirs"))) == [(2024, "a")]
+    write_report(table, str(tmp_path / "ours"))
+    assert write_report(table.limit(0), str(tmp_path / "ours")).isEmpty()
+
+
 def test_parameters_are_only_ever_values(spark):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"

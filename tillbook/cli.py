@@ -11,7 +11,7 @@ from tillbook import schema
 from tillbook.plans import reports
 from tillbook.plans.load import Load, load_csv_folder
 from tillbook.plans.pipeline import run_pipeline
-from tillbook.plans.publish import DEFAULT_STAGING, DEFAULT_TARGET, install_target, publish_offers
+from tillbook.plans.publish import DEFAULT_STAGING, DEFAULT_TARGET, install_target, publish_offers, publish_to_database
 from tillbook.plans.revise import merge_revisions
 from tillbook.plans.transform import transform_folder
 from tillbook.plans.validate import validate_table
@@ -20,6 +20,7 @@ from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
 from tillbook.sources import long_csv
 from tillbook.sources.adhoc import run_sql
+from tillbook.sources.database import DEFAULT_BATCH_SIZE, Database
 from tillbook.sources.exports import export_by_year, write_report
 from tillbook.sources.inbox import watch_files
 from tillbook.sources.warehouse import Table, Warehouse
@@ -110,6 +111,14 @@ def export(spark: SparkSession, options: Namespace) -> None:
     write(_read(spark, options.table), options.output)
 
 
+def mirror(spark: SparkSession, options: Namespace) -> None:
+    """Copy a published table into a relational database, through a staging table there."""
+    database = Database(options.url, dict(options.property), options.connections)
+    sales = _read(spark, options.table)
+    target = publish_to_database(sales, database, options.staging, options.target, options.batch_size)
+    logger.info("Published %d rows to %s", target.count(), target.name)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL, with :name parameters, on a published table, which it calls monthly_sales."""
     parameters = dict(options.parameter)
@@ -157,9 +166,14 @@ def _parser() -> ArgumentParser:
         add(load, "input", "warehouse"),
         add(pipeline, "input", "output", "warehouse"),
         add(publish, "input", "warehouse"),
+        to_database := add(mirror, "table"),
     ):
         command.add_argument("--staging", default=DEFAULT_STAGING)
         command.add_argument("--target", default=DEFAULT_TARGET)
+    to_database.add_argument("--url", required=True, help="the database's JDBC URL")
+    to_database.add_argument("--property", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
+    to_database.add_argument("--connections", type=int, default=Database.connections)
+    to_database.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     add(revise, "input", "warehouse").add_argument("--target", default=DEFAULT_TARGET)
     add(validate, "table")
 

@@ -25,10 +25,10 @@ def amount(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), text).when(is_number(text), in_range).try_cast(AMOUNT_TYPE)
 
 
-def is_oversized(text: Column) -> Column:
-    """True for a number whose amount does not fit 16 digits before the point."""
-    could_be = (F.length(text) >= 16) | text.contains("e") | text.contains("E")
-    return could_be & is_number(text) & amount(text).isNull()
+def is_oversized(text: Column, its_amount: Column | None = None) -> Column:
+    """True for a number that does not fit 16 digits before the point. Pass ``its_amount`` if it is at hand."""
+    has_no_amount = (amount(text) if its_amount is None else its_amount).isNull()
+    return F.when(has_no_amount, is_number(text)).otherwise(False)
 
 
 def total(amounts: Column | str) -> Column:

@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def computed_once(value: Column) -> Column:
-    """``value``, for a new column that filters use later, be it only the null checks that Spark infers.
+def computed_once(*values: Column) -> Column:
+    """New columns with these ``values``, for when filters use them later, be it only inferred null checks.
 
     Spark pushes a filter below a projection by copying the column's whole expression into every place
-    that names it, even into a loop over an array. It cannot do that to the output of a generator.
+    that names it, even into a loop over an array. It cannot do that to the output of a generator, and
+    this is one that yields a single row.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*values)))

@@ -16,20 +16,21 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 def strict_year(text: Column) -> Column:
     """The year in text such as ``2024`` or ``2024.0``; null for anything else or out of range."""
-    year = F.regexp_extract(text, r"(?U)\A\s*+([0-9]{4})(?:\.0*+)?\s*+\z", 1).try_cast("smallint")
+    digits = F.regexp_extract(text, r"(?U)\A\s*+([0-9]{4})(?:\.0*+)?\s*+\z", 1)
+    # Four bytes that make a number in range are four digits, which spares nearly all years the pattern.
+    year = F.when(F.octet_length(text) == 4, text).otherwise(digits).try_cast("smallint")
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), year)
 
 
 def month_number(text: Column) -> Column:
     """1 to 12 for a three-letter month name in any case and with any padding, otherwise null."""
-    names = F.lit([name.lower() for name in MONTH_NAMES])
-    numbers = F.map_from_arrays(names, F.sequence(F.lit(1), F.lit(12)))
-    return F.try_element_at(numbers, F.lower(trimmed(text))).cast("tinyint")
+    number = F.find_in_set(F.lower(trimmed(text)), F.lit(",".join(MONTH_NAMES).lower()))
+    return F.when(number > 0, number).cast("tinyint")
 
 
 def month_name(month: Column) -> Column:
     """``Jan`` to ``Dec`` for 1 to 12."""
-    return F.get(F.lit(list(MONTH_NAMES)), month - 1)
+    return F.get(F.split(F.lit(",".join(MONTH_NAMES)), ","), month - 1)
 
 
 def month_start(year: Column | str, month: Column | str | int = 1) -> Column:

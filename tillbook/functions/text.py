@@ -12,6 +12,9 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Unicode's white space. Python also counts four ASCII separator controls, which Unicode does not.
+_WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+
 _DECOMPOSABLE_CODE_POINTS = range(0xC0, 0x30000)
 _HANGUL_SYLLABLE = "[\uac00-\ud7a3]"
 _FIRST_SYLLABLE = 0xAC00
@@ -23,7 +26,7 @@ _TAILS = "\u0300" + "".join(map(chr, range(0x11A8, 0x11C3)))
 
 def trimmed(text: Column) -> Column:
     """Remove white space of every kind, not just spaces, from both ends."""
-    return F.regexp_extract(text, r"(?sU)\A\s*+(.*\S)?", 1)
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def is_missing(text: Column) -> Column:
@@ -38,7 +41,7 @@ def present(text: Column) -> Column:
 
 def has_content(text: Column) -> Column:
     """True for text that is neither missing nor only white space."""
-    return ~is_missing(text) & text.rlike(r"(?U)\S")
+    return ~is_missing(text) & (F.ltrim(text, F.lit(_WHITE_SPACE)) != "")
 
 
 def non_blank(text: Column) -> Column:

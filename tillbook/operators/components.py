@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.storage import checkpointed
 
-_FAN_OUT = 4
-
 
 def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Name the ``component`` of each ``node``, for undirected edges between ``node`` and ``other``.
@@ -56,5 +54,5 @@ def _renamed(
 ) -> DataFrame:
     """Replace the nodes in ``column`` with their leaders, where they have one."""
     names = leaders.select(*group, F.col("node").alias(column), F.col("component").alias("_leader"))
-    joined = spread_join(rows, names, [*group, column], [spread_by], "left", _FAN_OUT)
+    joined = spread_join(rows, names, [*group, column], [spread_by], "left", NARROW_FAN_OUT)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import total
 from tillbook.functions.text import folded
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.series import OWN, walk, year_timelines
 from tillbook.schema import AREA, CODE, DATE, LABEL, SERIES
 from tillbook.storage import checkpointed
@@ -101,13 +101,13 @@ def lineages(sales: DataFrame) -> DataFrame:
         .where(F.col("other") != F.col("greatest"))
     )
     components = connected_components(spread_join(pieces, hubs, [AREA, CODE], spread_by=[LABEL]), [AREA])
-    members = spread_join(pieces, components, [AREA, "node"], [CODE, LABEL], "left", fan_out=4).withColumn(
+    members = spread_join(pieces, components, [AREA, "node"], [CODE, LABEL], "left", NARROW_FAN_OUT).withColumn(
         "component", F.coalesce("component", "node")
     )
     summaries = members.groupBy(AREA, "component").agg(
         F.min_by(LABEL, F.struct(-F.unix_date("last_date"), LABEL)).alias("lineage_label"),
         F.count("*").alias("lineage_size"),
     )
-    return spread_join(members, summaries, [AREA, "component"], [CODE, LABEL], fan_out=4).select(
+    return spread_join(members, summaries, [AREA, "component"], [CODE, LABEL], fan_out=NARROW_FAN_OUT).select(
         AREA, CODE, LABEL, "first_date", "last_date", "lineage_label", "lineage_size"
     )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import amount, is_number, is_oversized
+from tillbook.functions.evaluation import computed_once
 from tillbook.functions.months import month_name, month_number, month_start, strict_year
 from tillbook.functions.ratios import percent
 from tillbook.functions.rules import RuleSet
-from tillbook.functions.text import has_content, is_missing, non_blank, present, trimmed
+from tillbook.functions.text import is_missing, non_blank, present, trimmed
 from tillbook.operators.constraints import release_verdicts
 from tillbook.schema import AREA, CODE, DATE, LABEL, MAX_CODE_LENGTH, MAX_LABEL_LENGTH
 
@@ -35,10 +36,10 @@ def _rules() -> RuleSet:
         bad_year=F.col("year").isNull(),
         missing_month=no_month,
         bad_month=~no_month & F.col("month").isNull(),
-        blank_label=~has_content(F.col("label_text")),
-        long_label=(F.length("label_text") > MAX_LABEL_LENGTH) & (F.length(LABEL) > MAX_LABEL_LENGTH),
+        blank_label=F.col(LABEL).isNull(),
+        long_label=F.length(LABEL) > MAX_LABEL_LENGTH,
         long_code=F.length(CODE) > MAX_CODE_LENGTH,
-        oversized_sales=is_oversized(F.col("sales_text")),
+        oversized_sales=is_oversized(F.col("sales_text"), F.col("sales")),
     )
 
 
@@ -48,15 +49,15 @@ def typed(records: DataFrame) -> DataFrame:
     Years and months are strict. Sales are lenient, because publishers write marks such as ``(S)`` for
     suppressed figures. Codes are identifiers and stay exactly as they came.
     """
-    return records.withColumns(
-        {
-            "year": strict_year(F.col("year_text")),
-            "month": month_number(F.col("month_text")),
-            CODE: present(F.col("code_text")),
-            LABEL: non_blank(F.col("label_text")),
-            "sales": amount(F.col("sales_text")),
-        }
-    ).withColumns({DATE: month_start("year", "month"), "month_name": month_name(F.col("month"))})
+    fields = computed_once(
+        strict_year(F.col("year_text")).alias("year"),
+        month_number(F.col("month_text")).alias("month"),
+        present(F.col("code_text")).alias(CODE),
+        non_blank(F.col("label_text")).alias(LABEL),
+        amount(F.col("sales_text")).alias("sales"),
+    )
+    calendar = {DATE: month_start("year", "month"), "month_name": month_name(F.col("month"))}
+    return records.select("*", fields).withColumns(calendar)
 
 
 def clean_rows(records: DataFrame) -> DataFrame:

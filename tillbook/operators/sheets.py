@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import amount, is_oversized
+from tillbook.functions.evaluation import computed_once
 from tillbook.functions.months import month_name, month_number
 from tillbook.functions.ratios import ratio
 from tillbook.functions.text import cell_code, has_content, marker_form, trimmed
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.schema import CODE, LABEL, TOTAL_TYPE
 
 SHEET = ("workbook", "sheet")
 CODE_COLUMN, LABEL_COLUMN = 0, 1
 
+_ROWS_PER_BLOCK = 1 << 16
+
 # A trimmed month header such as "Oct. 2024(p)": month, year and note.
 _MONTH_HEADER = r"(?U)\A([A-Za-z]{3})\.?\s*+([0-9]{4})(?:\s*+\(([^)]*+)\))?\z"
 
@@ -55,44 +58,21 @@ def sheet_layouts(grid: DataFrame, form: SheetFormat = DEFAULT_FORMAT) -> DataFr
 
     ``header_months`` gives the month of each header cell and ``month_columns`` the column of each month.
     """
-    row = F.col("row_idx")
-    marker = F.col("marker")
-    outlines = (
-        grid.select(
-            *SHEET,
-            row,
-            sheet_year(F.col("sheet")).alias("year"),
-            F.size("cells").alias("width"),
-            F.when(row == form.header_row, F.col("cells")).alias("header"),
-            marker_form(F.get("cells", LABEL_COLUMN)).alias("marker"),
-        )
-        .groupBy(*SHEET, "year")
-        .agg(
-            (F.max(row) + 1).alias("row_count"),
-            F.max("width").alias("column_count"),
-            F.max("header").alias("header"),
-            F.coalesce(F.max(F.transform("header", _header_month)), F.array()).alias("header_months"),
-            F.min(F.when(marker == marker_form(F.lit(form.start_marker)), row)).alias("start_row"),
-            # At most one integer per row, and the spreadsheet format ends at about a million rows.
-            F.collect_list(F.when(marker == marker_form(F.lit(form.stop_marker)), row)).alias("stops"),
-        )
+    headings = F.transform("header", lambda cell: F.upper(trimmed(cell)))
+    findings = computed_once(
+        F.coalesce(F.transform("header", _header_month), F.array()).alias("header_months"),
+        _rightmost(headings, F.lit(form.total_header.upper())).alias("total_column"),
     )
     verdict = (
         F.when(F.col("year").isNull(), "skipped")
         .when((F.col("row_count") < form.min_rows) | (F.col("column_count") < form.min_columns), "too_small")
-        .when(F.array_max("month_columns").isNull(), "no_month_header")
+        .when(F.array_max("header_months").isNull(), "no_month_header")
         .when(F.col("start_row").isNull(), "no_start_marker")
         .when(F.col("stop_row").isNull(), "no_stop_marker")
         .otherwise("ok")
     )
-    headings = F.transform("header", lambda cell: F.upper(trimmed(cell)))
-    return (
-        outlines.withColumn("stop_row", F.array_min(F.filter("stops", lambda stop: stop > F.col("start_row"))))
-        .withColumn("month_columns", F.transform(_months(), lambda m: _rightmost(F.col("header_months"), m)))
-        .withColumn("total_column", _rightmost(headings, F.lit(form.total_header.upper())))
-        .withColumn("verdict", verdict)
-        .drop("stops")
-    )
+    month_columns = F.transform(_months(), lambda month: _rightmost(F.col("header_months"), month))
+    return _outlines(grid, form).select("*", findings).withColumns({"month_columns": month_columns, "verdict": verdict})
 
 
 def structure_check(grid: DataFrame, form: SheetFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -143,7 +123,7 @@ def business_lines(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     sound = layouts.where(F.col("verdict") == "ok")
     row, label = F.col("row_idx"), F.get("cells", LABEL_COLUMN)
     return (
-        spread_join(grid.where(has_content(label)), sound, SHEET, spread_by=["row_idx"], fan_out=4)
+        spread_join(grid.where(has_content(label)), sound, SHEET, spread_by=["row_idx"], fan_out=NARROW_FAN_OUT)
         .where((row > F.col("start_row")) & (row != F.col("stop_row")))
         .select(
             *SHEET,
@@ -175,16 +155,9 @@ def unpivot(lines: DataFrame) -> DataFrame:
     An amount too large to store is null too, and is marked as ``oversized``.
     """
     cell = F.get("cells", F.col("col_idx"))
-    return _by_month(lines).select(
-        *SHEET,
-        "row_idx",
-        "year",
-        "month",
-        CODE,
-        LABEL,
-        amount(cell).alias("sales"),
-        is_oversized(cell).alias("oversized"),
-    )
+    records = _by_month(lines).withColumn("sales", amount(cell))
+    oversized = is_oversized(cell, F.col("sales")).alias("oversized")
+    return records.select(*SHEET, "row_idx", "year", "month", CODE, LABEL, "sales", oversized)
 
 
 def total_mismatches(grid: DataFrame, form: SheetFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -227,6 +200,41 @@ def publisher_factors(grid: DataFrame, form: SheetFormat = DEFAULT_FORMAT) -> Da
     )
 
 
+def _outlines(grid: DataFrame, form: SheetFormat) -> DataFrame:
+    """Each sheet's year, size, header cells, start marker and the first stop marker after it, in one scan.
+
+    A sheet may have any number of stop markers. They are therefore gathered per block of rows, and a
+    block passes on only the two that can matter: its first, and its first after its own start marker.
+    """
+    row, marker = F.col("row_idx"), F.col("marker")
+    summary = [
+        F.max("row_count").alias("row_count"),
+        F.max("column_count").alias("column_count"),
+        F.max("header").alias("header"),
+        F.min("start_row").alias("start_row"),
+    ]
+    after_start = F.array_min(F.filter("stops", lambda stop: stop > F.col("start_row")))
+    return (
+        grid.withColumn("marker", marker_form(F.get("cells", LABEL_COLUMN)))
+        .select(
+            *SHEET,
+            F.floor(row / _ROWS_PER_BLOCK).alias("block"),
+            (row + 1).alias("row_count"),
+            F.size("cells").alias("column_count"),
+            F.when(row == form.header_row, F.col("cells")).alias("header"),
+            F.when(marker == marker_form(F.lit(form.start_marker)), row).alias("start_row"),
+            F.when(marker == marker_form(F.lit(form.stop_marker)), row).alias("stop_row"),
+        )
+        .groupBy(*SHEET, "block")
+        .agg(*summary, F.collect_list("stop_row").alias("stops"))
+        .withColumn("stops", F.array(F.array_min("stops"), after_start))
+        .groupBy(*SHEET)
+        .agg(*summary, F.flatten(F.collect_list("stops")).alias("stops"))
+        .withColumns({"stop_row": after_start, "year": sheet_year(F.col("sheet"))})
+        .drop("stops")
+    )
+
+
 def _months() -> Column:
     return F.sequence(F.lit(1), F.lit(12)).cast("array<tinyint>")
 

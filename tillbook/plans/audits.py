@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.constraints import key_years, surplus_rows
+from tillbook.schema import AREA, CODE, LABEL
+
 
 class AuditError(RuntimeError):
     """Written data is not what the job meant to write."""
@@ -24,6 +27,7 @@ def reconcile_counts(rows: DataFrame, expected: DataFrame, keys: Sequence[str],
     require_none(counts.where(F.col("found") != F.col("expected")), f"Row counts in {place} do not match")
 
 
-def require_unique(rows: DataFrame, keys: Sequence[str], place: str) -> None:
-    """Raise if two rows agree in ``keys``, nulls being equal."""
-    require_none(rows.groupBy(*keys).count().where(F.col("count") > 1), f"Keys repeat in {place}")
+def require_unique_keys(sales: DataFrame, place: str) -> None:
+    """Raise if two rows have the same business key."""
+    repeats = key_years(sales, [AREA]).where(surplus_rows() > 0)
+    require_none(repeats.select(AREA, "key_year", CODE, LABEL), f"Keys repeat in {place}")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
 from tillbook.functions.months import month_name, utc_day
-from tillbook.operators.joins import null_safe_join, spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, null_safe_join, spread_join
 from tillbook.operators.revisions import REVISION_ORDER, latest_revisions
 from tillbook.operators.series import valued
-from tillbook.plans.audits import require_unique
+from tillbook.plans.audits import require_unique_keys
 from tillbook.plans.publish import last_sales_id, new_sales_id
 from tillbook.plans.upsert import upsert_newest
 from tillbook.schema import BUSINESS_KEY, CODE, DATE, SALES_REVISIONS, SERIES
@@ -47,33 +47,39 @@ def merge_revisions(target: Table, revisions: DataFrame) -> Merge:
             *BUSINESS_KEY, F.struct(*REVISION_ORDER, "sales").alias("new")
         )
     )
-    parts = target.parts_of(_with_calendar(winners))
-    untouched = target.read(set(map(int, target.version().folders)) - parts).withColumn("outcome", F.lit(KEPT))
-    # Fixing the merged rows keeps the ids that are reported equal to those that are stored.
-    merged = checkpointed(_merged(target.read(parts), winners, last_sales_id(target)))
-    target.replace(merged, parts, audit=lambda written: require_unique(written, BUSINESS_KEY, "the target"))
+    parts, last_id = target.parts_of(_with_calendar(winners)), last_sales_id(target)
+    version = target.version().number + 1
+    merged = target.clustered(_merged(target.read(parts), winners, version))
+    target.replace(
+        merged.withColumn("sales_id", F.coalesce("sales_id", new_sales_id(last_id))),
+        parts,
+        audit=lambda written: require_unique_keys(written, "the target"),
+    )
 
-    rows = merged.unionByName(untouched)
+    outcome = F.when(F.col("sales_id") > last_id, INSERTED).when(F.col("revised_in") == version, UPDATED)
+    rows = target.read().withColumn("outcome", outcome.otherwise(KEPT))
     counts = dict.fromkeys((INSERTED, UPDATED, KEPT), 0) | dict(rows.groupBy("outcome").count().collect())
     logger.info("Merged revisions into %s: %s", target.path, counts)
     return Merge(rows, counts)
 
 
-def _merged(current: DataFrame, winners: DataFrame, last_id: int) -> DataFrame:
+def _merged(current: DataFrame, winners: DataFrame, version: int) -> DataFrame:
+    """The ``current`` rows with the ``winners`` applied; those that are inserted have no id yet."""
     published_at, revised_at = F.col("new.published_at"), F.col("revised_at")
     wins_tie = (published_at == revised_at) & (F.col("new.revision_id") > F.col("revision_id"))
-    is_newer = (published_at > F.coalesce(revised_at, "created_at")) | wins_tie
-    outcome = F.when(F.col("sales_id").isNull(), INSERTED).when(is_newer, UPDATED).otherwise(KEPT)
-    changes = {"sales": "new.sales", "revision_id": "new.revision_id", "revised_at": "new.published_at"}
-    is_kept = F.col("outcome") == KEPT
+    applies = F.col("sales_id").isNull() | (published_at > F.coalesce(revised_at, "created_at")) | wins_tie
+    changes = {
+        "sales": F.col("new.sales"),
+        "revision_id": F.col("new.revision_id"),
+        "revised_at": published_at,
+        "revised_in": F.lit(version),
+    }
     return (
         null_safe_join(current, winners, BUSINESS_KEY, "full")
-        .withColumn("outcome", outcome)
-        .withColumns({old: F.when(is_kept, F.col(old)).otherwise(F.col(new)) for old, new in changes.items()})
-        .withColumn("sales_id", F.coalesce("sales_id", new_sales_id(last_id)))
+        .withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in changes.items()})
         .withColumn("created_at", F.coalesce("created_at", F.current_timestamp()))
         .transform(_with_calendar)
-        .select(*current.columns, "outcome")
+        .select(*current.columns)
     )
 
 
@@ -100,7 +106,7 @@ class AnnualTotals:
         """Compute the totals from the published rows, unless that has been done."""
         step = Step("build")
         if not self.table.has_applied(step):
-            self.table.replace(_annual_totals(self._published), step=step)
+            self.table.replace(self.table.clustered(_annual_totals(self._published)), step=step)
 
     def apply(self, increment: str, revisions: DataFrame) -> None:
         """Recompute the series and years that ``revisions`` touch, once per ``increment`` name."""
@@ -110,20 +116,20 @@ class AnnualTotals:
         self.build()
         years = upsert_newest(self._in_force, revisions, BUSINESS_KEY, REVISION_ORDER)
         cell = [*SERIES, "year"]
-        touched = _with_calendar(revisions).select(*cell).distinct()
-
-        def in_touched(rows: DataFrame) -> DataFrame:
-            return spread_join(rows, touched, cell, [CODE, DATE], "left_semi", fan_out=4)
+        touched = checkpointed(_with_calendar(revisions).select(*cell).distinct())
 
-        published = in_touched(self._published.where(F.col("year").isin(*years)))
-        revised = in_touched(_with_calendar(self._in_force.read(years)))
-        # A published row outranks a revision of the very same time.
-        versions = published.select(*BUSINESS_KEY, _version("created_at", rank=1)).unionByName(
-            revised.select(*BUSINESS_KEY, _version("published_at", rank=0))
+        # Doubling the times leaves room for a published row to outrank a revision of the very same time.
+        published = self._published.where(F.col("year").isin(*years))
+        versions = _versions(published, 2 * F.unix_micros("created_at") + 1).unionByName(
+            _versions(_with_calendar(self._in_force.read(years)), 2 * F.unix_micros("published_at"))
+        )
+        figures = (
+            spread_join(versions, touched, cell, [CODE, DATE], fan_out=NARROW_FAN_OUT)
+            .groupBy(*BUSINESS_KEY)
+            .agg(F.max_by("sales", "rank").alias("sales"))
         )
-        figures = versions.groupBy(*BUSINESS_KEY).agg(F.max("version")["sales"].alias("sales"))
-        unchanged = self.table.read(years).join(touched, cell, "left_anti")
-        self.table.replace(unchanged.unionByName(_annual_totals(figures)), years, step=step)
+        totals = self.table.read(years).join(touched, cell, "left_anti").unionByName(_annual_totals(figures))
+        self.table.replace(self.table.clustered(totals), years, step=step)
 
     def apply_by_year_received(self, revisions: DataFrame) -> None:
         """Catch up on a backlog of whole years, in one increment per year of arrival, oldest first."""
@@ -133,11 +139,10 @@ class AnnualTotals:
             self.apply(f"received in {received}", revisions.where(year == received))
 
 
-def _version(time: str, rank: int) -> Column:
-    return F.struct(F.col(time).alias("time"), F.lit(rank).alias("rank"), "sales").alias("version")
+def _versions(figures: DataFrame, rank: Column) -> DataFrame:
+    return figures.select(*BUSINESS_KEY, "year", "sales", rank.alias("rank"))
 
 
 def _annual_totals(figures: DataFrame) -> DataFrame:
     by_year = valued(figures).groupBy(*SERIES, F.year(DATE).cast("smallint").alias("year"))
-    totals = by_year.agg(total("sales").alias("yearly_sales"), F.count("*").alias("value_count"))
-    return totals.hint("rebalance", "year")
+    return by_year.agg(total("sales").alias("yearly_sales"), F.count("*").alias("value_count"))

@@ -1,6 +1,7 @@
 """The transform job: from xlsx workbooks, one sheet per year, to validated long-format CSV."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tillbook.operators import sheets
 from tillbook.operators.joins import spread_join
 from tillbook.operators.sheets import DEFAULT_FORMAT, SheetFormat
 from tillbook.schema import CODE, DATE, LABEL, RELEASE, STAGING_COLUMNS
+from tillbook.session import concurrently
 from tillbook.sources.exports import write_reports
 from tillbook.sources.inbox import RELEASE_COLUMNS, list_releases, read_files
 from tillbook.sources.long_csv import write_releases
@@ -42,8 +44,13 @@ def transform_folder(
     """
     files = read_files(spark, input_folder, "xlsx")
     found = extract(files, list_releases(files), form)
-    write_releases(found.records, records_folder(output_folder))
-    reports = write_reports({"workbooks": found.workbooks, "sheets": found.sheets}, output_folder)
+    _, reports = concurrently(
+        spark,
+        [
+            partial(write_releases, found.records, records_folder(output_folder)),
+            partial(write_reports, {"workbooks": found.workbooks, "sheets": found.sheets}, output_folder),
+        ],
+    )
     return Extraction(found.records, **reports)
 
 

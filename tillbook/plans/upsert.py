@@ -17,5 +17,5 @@ def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], order: Seq
     parts = table.parts_of(rows)
     if parts:
         stored = table.read(parts)
-        table.replace(newest(stored.unionByName(rows.select(*stored.columns)), keys, order), parts)
+        table.replace(table.clustered(newest(stored.unionByName(rows.select(*stored.columns)), keys, order)), parts)
     return parts

@@ -1,29 +1,48 @@
 """Parquet output for people and other systems to read."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillbook.schema import AREA, DATE, LABEL
 from tillbook.session import concurrently
+from tillbook.storage import ControlFolder
+
+_MARKER = "_TILLBOOK_OUTPUT"
+
+
+@contextmanager
+def replacing(table: DataFrame, folder: str) -> Iterator[DataFrameWriter]:
+    """A writer of ``table`` whose ``save()`` replaces earlier output in ``folder``, and nothing else.
+
+    Output is marked as the library's own. A folder that holds anything without that mark is refused, so
+    a mistyped path cannot wipe an inbox or a table.
+    """
+    target = ControlFolder(table.sparkSession, folder)
+    if not target.has(_MARKER) and set(target.names()) - {"_temporary"}:
+        raise FileExistsError(f"{folder} holds something other than earlier output")
+    yield table.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static")
+    target.create(_MARKER, "")
 
 
 def export_by_year(sales: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with one subfolder per year, ordered by label, area and date; return it as read.
+    """Write one subfolder of ``folder`` per year, ordered by label, area and date; return it as read back.
 
     A filter on the year then lists one subfolder, and one on the label skips most row groups. Ranges of
     the whole sort key, not years, are the unit of work, so files are even in size and do not overlap.
     """
     order = ["year", LABEL, AREA, DATE]
-    writer = sales.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("year")
-    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    with replacing(sales.repartitionByRange(*order).sortWithinPartitions(*order), folder) as writer:
+        writer.save(format="parquet", partitionBy="year")
     return sales.sparkSession.read.schema(sales.schema).parquet(folder).select(*sales.columns)
 
 
 def write_report(table: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with the table and return it as read back."""
-    table.write.parquet(folder, mode="overwrite")
+    """Write the table to ``folder`` and return it as read back."""
+    with replacing(table, folder) as writer:
+        writer.save(format="parquet")
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 

@@ -5,6 +5,7 @@ A file says whose release it is through a tag anywhere in its path, such as
 without a tag is a release of its own, from area 0, received when it was last modified.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,10 +64,8 @@ def list_releases(files: DataFrame) -> DataFrame:
     A scan passes over files of zero bytes. They are taken from Spark's file listing so that they can be
     reported rather than lost.
     """
-    listing = files.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.split(F.lit("\n".join(files.inputFiles())), "\n")).alias("path")
-    )
-    listed = listing.where(F.col("path") != "").select(*release_of(F.col("path"), F.lit(None)))
+    listing = files.sparkSession.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    listed = listing.select(*release_of(F.col("path"), F.lit(None)))
     return (
         files.select(*RELEASE_COLUMNS)
         .unionByName(listed)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.text import present
 from tillbook.schema import AMOUNT_TYPE, AREA, CODE, CSV_FIELDS, LABEL
+from tillbook.sources.exports import replacing
 from tillbook.sources.inbox import listing_options, release_of, release_tag
 
 NULL_TOKEN = "NULL"
@@ -39,7 +40,7 @@ _RECORDS_PER_FILE = 250_000
 
 
 def write_releases(records: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with one tagged subfolder of CSV per release, ready to be an inbox of the load."""
+    """Write one tagged subfolder of CSV per release, which makes ``folder`` ready to be an inbox of the load."""
     table = records.select(*_header_columns(), release_tag().alias("release"))
     _write(table.hint("rebalance", "release"), folder, partition_by=["release"])
 
@@ -52,7 +53,7 @@ def read_releases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_table(sales: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with the table as CSV. A last column names the area, so nothing is shuffled."""
+    """Write the table to ``folder`` as CSV. A last column names the area, so nothing is shuffled."""
     _write(sales.select(*_header_columns(), F.col(AREA).alias(_AREA_HEADER)), folder)
 
 
@@ -69,8 +70,9 @@ def _header_columns() -> list[Column]:
 
 
 def _write(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    writer = table.write.options(**_DIALECT, nullValue=NULL_TOKEN, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
+    with replacing(table, folder) as writer:
+        writer.options(**_DIALECT, nullValue=NULL_TOKEN, maxRecordsPerFile=_RECORDS_PER_FILE)
+        writer.partitionBy(*partition_by).save(format="csv")
 
 
 def _read(spark: SparkSession, folder: str, headers: Sequence[str]) -> DataFrame:

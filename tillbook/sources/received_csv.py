@@ -21,7 +21,7 @@ LINES_PER_PIECE = 100_000
 # A quote opens a field only at its start. All repeats are possessive, so matching takes linear time.
 _ENCLOSED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_ENCLOSED}"?+)?+[^,\n]*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+_RECORD = rf'((?:[^"\n]++|(?<![^,\n])"{_ENCLOSED}"?+|")*+)(?:\n|\z)'
 _PREAMBLE = r"\A\ufeff?+(?:\r?\n)*+"
 _ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<![^,\n])"{_ENCLOSED}"|(?<=[^,\n])")*+\z'
 
@@ -194,7 +194,7 @@ def _ends_open(text: Column) -> Column:
 
 def _header(text: Column) -> Column:
     """The names in a file's first non-empty line."""
-    line = F.regexp_extract(text, _PREAMBLE + _RECORD, 1)
+    line = F.regexp_extract(text, rf"{_PREAMBLE}({_FIELD}(?:,{_FIELD})*+)", 1)
     return F.when(line == "", F.array()).otherwise(F.transform(_fields(line), _unquoted))
 
 
@@ -205,7 +205,8 @@ def _missing_columns(header: Column) -> Column:
 def _fields(line: Column) -> Column:
     """A record's fields, still in their quotes."""
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:

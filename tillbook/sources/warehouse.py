@@ -96,6 +96,13 @@ class Table:
         parts = rows.select(F.expr(self.version().split).cast("int")).distinct()
         return {part for (part,) in parts.collect()}
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` gathered by part, so that a task writes a few large files and not a small one for every part.
+
+        Adaptive execution spreads a part that is too large for one task over several.
+        """
+        return rows.withColumn("_part", F.expr(self.version().split)).hint("rebalance", "_part").drop("_part")
+
     def replace(
         self,
         rows: DataFrame,

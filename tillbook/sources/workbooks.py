@@ -149,11 +149,13 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
     for row in _elements(archive, part, "row"):
         row_idx = int(row.get("r", row_idx + 2)) - 1
         values, column = {}, -1
-        for cell in row.iterfind("{*}c"):
-            column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+        namespace = row.tag.removesuffix("row")
+        for cell in row.findall(namespace + "c"):
+            address = cell.get("r")
+            column = _column_index(address.rstrip("0123456789")) if address else column + 1
             if not (0 <= row_idx < _MAX_ROWS and 0 <= column < _MAX_COLUMNS):
                 raise ValueError("a cell lies outside the sheet")
-            if value := _cell_value(cell, strings):
+            if value := _cell_value(cell, namespace, strings):
                 values[column] = value
         if values:
             is_empty = False
@@ -162,19 +164,19 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
         yield 0, (), ()
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + int(letter, 36) - 9
     return number - 1
 
 
-def _cell_value(cell: ElementTree.Element, strings: list[str]) -> tuple[str | None, bool] | None:
+def _cell_value(cell: ElementTree.Element, namespace: str, strings: list[str]) -> tuple[str | None, bool] | None:
     """A cell's text and whether it is numeric, or None if it is empty. Formulas give their stored result."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_text, cell.iterfind("{*}is"))), False
-    stored = cell.findtext(cell.tag[:-1] + "v")
+        return "".join(map(_text, cell.findall(namespace + "is"))), False
+    stored = cell.findtext(namespace + "v")
     if not stored:
         return None
     if kind == "n":
@@ -189,5 +191,6 @@ def _cell_value(cell: ElementTree.Element, strings: list[str]) -> tuple[str | No
 
 def _text(item: ElementTree.Element) -> str:
     """A plain string, or the pieces of a formatted one joined; phonetic guides are left out."""
-    text = "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    namespace = item.tag[: item.tag.rfind("}") + 1]
+    text = "".join(piece.findtext(namespace + "t", "") for piece in (item, *item.findall(namespace + "r")))
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.revisions import REVISION_ORDER
 from tillbook.operators.rolling import DEFAULT_LENGTHS, latest_means
 from tillbook.plans.upsert import upsert_newest
@@ -53,6 +53,6 @@ class RollingTrend:
     def _refresh(self, revisions: DataFrame, _: int) -> None:
         parts = upsert_newest(self._figures, revisions, BUSINESS_KEY, REVISION_ORDER)
         touched = revisions.select(*SERIES).distinct()
-        figures = spread_join(self._figures.read(parts), touched, SERIES, [CODE, DATE], "left_semi", fan_out=4)
+        figures = spread_join(self._figures.read(parts), touched, SERIES, [CODE, DATE], "left_semi", NARROW_FAN_OUT)
         unchanged = self.table.read(parts).join(touched, list(SERIES), "left_anti")
         self.table.replace(unchanged.unionByName(latest_means(figures, self._lengths)), parts)
