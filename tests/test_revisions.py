@@ -1,13 +1,16 @@
 """Revisions in batch: history, snapshots, merges and incremental totals."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, line, month, published, revision, revisions, staged
 from tests.compare import assert_matches_sql, assert_rows, rows
 from tillbook.operators import revisions as operators
+from tillbook.operators.alerts import revision_alerts
 from tillbook.plans.audits import AuditError
 from tillbook.plans.publish import BY_AREA, import_rows, install_target
 from tillbook.plans.revise import AnnualTotals, merge_revisions
@@ -56,6 +59,33 @@ def test_a_snapshot_knows_only_what_had_been_received(spark):
     assert rows(known, "as_of", "sales", "known_revisions") == [(date(2025, 1, 1), 10, 1), (date(2025, 2, 1), 20, 3)]
 
 
+def test_alerts_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    values = [None, 0, -3, 94.99, 95, 99.9, 100, 100.1, 104.9, 105, 105.01, 105.2, 300]
+    feed = [
+        revision(n, rng.choice(values), at(days=rng.randrange(-200, 200, 10)), code=code, status=status)
+        for n, (code, status) in enumerate([*product([None, "1"], ["preliminary", "revised", "withdrawn"])] * 60)
+    ]
+    expected = [
+        (a[0], b[0])
+        for a, b in product(feed, feed)
+        if (a[3], a[6], b[6]) == (b[3], "preliminary", "revised") and timedelta(0) <= b[7] - a[7] <= timedelta(90)
+        if None not in (a[5], b[5]) and 0 < a[5] < 20 * abs(b[5] - a[5])
+    ]
+    assert rows(revision_alerts(revisions(spark, *feed)), "preliminary_id", "revised_id") == expected
+
+
+def test_a_key_with_very_many_calm_revisions_is_not_compared_pairwise(spark):
+    size, number = 400_000, F.col("revision_id")
+    feed = (
+        revisions(spark, revision(0, 1, at()))
+        .withColumn("revision_id", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+        .withColumn("status", F.when(number % 2 == 0, "preliminary").otherwise("revised"))
+        .withColumn("sales", F.when(number < 2, 9e7).otherwise(1e7 + number).cast("decimal(18,2)"))
+    )
+    assert revision_alerts(feed).count() == size - 2
+
+
 def test_every_kind_of_release_change(spark):
     old = published(spark, line("A", [1, None, 3, 4, 5, None, 7]), line("A", [1], area=2))
     new = staged(spark, line("A", [1, 2, None, 5, ..., None, 7, 8]), line("A", [...] * 6 + [7]))

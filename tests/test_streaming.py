@@ -88,7 +88,7 @@ def test_alerts_respect_both_limits_whichever_row_comes_first(warehouse, feed):
         revision(6, 200, at(days=1), code="other"),
     ]
     job = feed(RevisionAlerts(warehouse), revised, [preliminary], [revision(7, 0, at()), preliminary, *revised])
-    assert_rows(rows(job.alerts(), "preliminary_id", "revised_id", "change_pct"), [(1, 3, 5.01), (1, 7, -100)])
+    assert_rows(rows(job.table.read(), "preliminary_id", "revised_id", "change_pct"), [(1, 3, 5.01), (1, 7, -100)])
 
 
 def test_every_record_lands_in_exactly_one_output(spark, warehouse, tmp_path, catch_up):

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.joins import newest
+from tillbook.operators.joins import newest, null_safe_join
 from tillbook.sources.warehouse import Table
 
 
@@ -12,10 +12,13 @@ def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], order: Seq
     """Keep, per key, whichever stored or new row is greatest in ``order``; return the parts rewritten.
 
     Taking a maximum can be repeated and reordered at will, so copies, late rows and replayed batches all
-    end in the same table. The table must be split by a function of ``keys``.
+    end in the same table. The table must be split by a function of ``keys``. Stored rows under other keys
+    are only filtered and copied, which needs no shuffle when Spark finds the new keys few.
     """
     parts = table.parts_of(rows)
     if parts:
-        stored = table.read(parts)
-        table.replace(table.clustered(newest(stored.unionByName(rows.select(*stored.columns)), keys, order)), parts)
+        stored, new_keys = table.read(parts), rows.select(*keys).distinct()
+        contested = null_safe_join(stored, new_keys, keys, "left_semi").unionByName(rows.select(*stored.columns))
+        kept = null_safe_join(stored, new_keys, keys, "left_anti")
+        table.replace(kept.unionByName(table.clustered(newest(contested, keys, order))), parts)
     return parts

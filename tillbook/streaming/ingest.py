@@ -10,6 +10,7 @@ from tillbook.operators.sheets import DEFAULT_FORMAT, SheetFormat
 from tillbook.plans.transform import ACCEPTED, extract
 from tillbook.plans.upsert import upsert_newest
 from tillbook.schema import AREA, BUSINESS_KEY, DATE, LONG_RECORDS, RELEASE, STAGED_SALES, STAGING_COLUMNS
+from tillbook.session import concurrently
 from tillbook.sources.inbox import RELEASE_COLUMNS, RELEASE_ORDER
 from tillbook.sources.warehouse import BY_SALES_YEAR, Warehouse
 from tillbook.storage import checkpointed
@@ -38,8 +39,13 @@ class WorkbookIngest:
     def _merge(self, files: DataFrame, _: int) -> None:
         found = extract(files, files.select(*RELEASE_COLUMNS).distinct(), self._form)
         rejected = found.workbooks.where(F.col("outcome") != ACCEPTED)
-        upsert_newest(self.quarantine, rejected, [AREA, RELEASE], ["received_at"])
-        upsert_newest(self.figures, checkpointed(found.records), BUSINESS_KEY, RELEASE_ORDER)
+        concurrently(
+            files.sparkSession,
+            [
+                lambda: upsert_newest(self.quarantine, rejected, [AREA, RELEASE], ["received_at"]),
+                lambda: upsert_newest(self.figures, checkpointed(found.records), BUSINESS_KEY, RELEASE_ORDER),
+            ],
+        )
 
 
 class RecordValidation:

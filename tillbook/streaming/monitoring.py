@@ -1,25 +1,38 @@
-"""Streams that watch the feed of revisions: daily volumes, release bursts and large revisions.
-
-Each first drops copies by ``revision_id``, which Spark remembers in its state store.
-"""
+"""Streams that watch the feed of revisions: daily volumes, release bursts and large revisions."""
 
+from collections.abc import Iterator
 from datetime import timedelta
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.months import micros, period_number, utc_day
-from tillbook.functions.ratios import percent
-from tillbook.operators.revisions import PRELIMINARY, REVISED
+from tillbook.operators.alerts import AlertRule, alert_candidates, revision_alerts
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
+from tillbook.operators.revisions import PRELIMINARY
 from tillbook.plans.upsert import upsert_newest
-from tillbook.schema import AREA, BUSINESS_KEY, DATE
-from tillbook.sources.warehouse import Step, Warehouse, by_hash
+from tillbook.schema import AREA, DATE, SALES_REVISIONS, SERIES
+from tillbook.sources.warehouse import BY_SALES_YEAR, Step, Warehouse, by_hash
 from tillbook.storage import checkpointed
 from tillbook.streaming.runtime import StreamRunner
 
 
+def without_copies(revisions: DataFrame) -> DataFrame:
+    """Each ``revision_id`` of a stream once; Spark remembers the ids in its state store.
+
+    That operator sends all copies to one task, so every task first drops those within each run of its rows.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["revision_id"].to_numpy(), return_index=True)[1])
+
+    return revisions.mapInArrow(thin_out, revisions.schema).dropDuplicates(["revision_id"])
+
+
 class DailyPublications:
     """Counts figures in ``table`` by UTC day of publication and status: all, empty and late ones."""
 
@@ -34,7 +47,7 @@ class DailyPublications:
     def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         delay = F.unix_micros("received_at") - F.unix_micros("published_at")
         days = (
-            revisions.dropDuplicates(["revision_id"])
+            without_copies(revisions)
             .groupBy(utc_day("published_at").alias("published_day"), "status")
             .agg(
                 F.count("*").alias("figures"),
@@ -68,7 +81,7 @@ class ReleaseSessions:
         self._max_pause = max_pause
 
     def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
-        moments = revisions.dropDuplicates(["revision_id"]).select(
+        moments = without_copies(revisions).select(
             AREA,
             F.col("published_at").alias("started_at"),
             F.col("published_at").alias("ended_at"),
@@ -112,54 +125,36 @@ def _combined(spans: DataFrame) -> DataFrame:
 
 
 class RevisionAlerts:
-    """Appends an alert when a preliminary figure is revised by over ``threshold_pct`` ``within`` a time.
+    """Adds a row to ``table`` for each preliminary and revised figure that together meet the ``rule``.
 
-    This is a stream-to-stream join, so either row may come first. Periods of the length ``within`` are
-    part of the join key: a much-revised figure is spread over tasks by time, and a revision is compared
-    only with the preliminary figures of its own period and the one before.
+    Either may arrive first, however late, so both kinds are stored, split into periods as long as the
+    rule's time limit. A batch is matched with the stored figures of its keys in the periods around its
+    own. Spark's stream-to-stream join would compare all revisions of a key pairwise in one task.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, threshold_pct: Decimal = Decimal(5), within: timedelta = timedelta(days=90)
-    ) -> None:
-        self._spark = warehouse.spark
-        self._folder = f"{warehouse.folder}/revision_alerts"
-        self._threshold_pct = threshold_pct
-        self._within = within
-
-    def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
-        period = period_number(F.unix_micros("published_at"), self._within)
-
-        def side(status: str, rows: DataFrame, periods: Column) -> DataFrame:
-            return (
-                rows.where(F.col("status") == status)
-                .dropDuplicates(["revision_id"])
-                .select(
-                    # Inside a struct, null codes compare equal.
-                    F.struct(*BUSINESS_KEY).alias("key"),
-                    F.explode(periods).alias("period"),
-                    F.col("revision_id").alias(f"{status}_id"),
-                    F.col("sales").alias(f"{status}_sales"),
-                    F.unix_micros("published_at").alias(f"{status}_at"),
-                )
-            )
-
-        preliminary = side(PRELIMINARY, revisions.where(F.col("sales") > 0), F.array(period, period + 1))
-        revised = side(REVISED, revisions.where(F.col("sales").isNotNull()), F.array(period))
-        before, change = F.col("preliminary_sales"), F.col("revised_sales") - F.col("preliminary_sales")
-        alerts = (
-            preliminary.join(revised, ["key", "period"])
-            .where((F.col("revised_at") - F.col("preliminary_at")).between(0, micros(self._within)))
-            .where(F.abs(change) * 100 > before * F.lit(self._threshold_pct))
-            .select("preliminary_id", "revised_id", "key.*", before, "revised_sales")
-            .withColumn("change_pct", percent(change, before))
-        )
-        return [runner.append("revision_alerts", alerts, self._folder)]
-
-    def alerts(self) -> DataFrame:
-        """All alerts so far."""
-        return self._spark.read.schema(
+    def __init__(self, warehouse: Warehouse, rule: AlertRule = AlertRule()) -> None:
+        self.table = warehouse.install(
+            "revision_alerts",
             "preliminary_id bigint, revised_id bigint, area_id bigint, sales_date date, naics_code string, "
             "kind_of_business string, preliminary_sales decimal(18,2), revised_sales decimal(18,2), "
-            "change_pct double"
-        ).parquet(self._folder)
+            "change_pct double",
+            BY_SALES_YEAR,
+        )
+        by_period = f"unix_micros(published_at) div {micros(rule.within)}"
+        self._seen = warehouse.install("revision_alert_figures", f"{SALES_REVISIONS}, batch_no bigint", by_period)
+        if self._seen.version().split != by_period:
+            raise ValueError(f"{self._seen.path} was filled under another time limit")
+        self._rule = rule
+
+    def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
+        return [runner.for_each_batch("revision_alerts", alert_candidates(revisions), self._match)]
+
+    def _match(self, revisions: DataFrame, batch_id: int) -> None:
+        arrivals = revisions.withColumn("batch_no", F.lit(batch_id))
+        periods = upsert_newest(self._seen, arrivals, ["revision_id", "published_at"], ["batch_no"])
+        nearby = self._seen.read({period + step for period in periods for step in (-1, 0, 1)})
+        touched = revisions.select(*SERIES, DATE).distinct()
+        figures = checkpointed(spread_join(nearby, touched, touched.columns, ["revision_id"], fan_out=NARROW_FAN_OUT))
+        alerts = checkpointed(revision_alerts(figures, self._rule, is_new=F.col("batch_no") >= batch_id))
+        # A copy or a replayed batch finds its alerts again, and they are then already there.
+        upsert_newest(self.table, alerts, ["preliminary_id", "revised_id", DATE], ["change_pct"])

@@ -16,10 +16,7 @@ _STATE_SETTINGS = {
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive under ``folder``, as a stream.
-
-    Bounding a batch also bounds what the hottest key can send to one stateful task.
-    """
+    """The Parquet files that arrive under ``folder``, as a stream."""
     reader = spark.readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
