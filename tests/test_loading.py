@@ -121,7 +121,8 @@ def test_publishing_the_staged_dataset(spark, data_dir):
         data_dir,
         f"""
         WITH sound AS (
-            SELECT area_id FROM ({sql_definitions()["staging_constraint_check"]}) GROUP BY ALL HAVING sum(violations) = 0
+            SELECT area_id FROM ({sql_definitions()["staging_constraint_check"]})
+            GROUP BY ALL HAVING sum(violations) = 0
         )
         SELECT *, 'staged' AS origin FROM staged_sales SEMI JOIN sound USING (area_id)
         UNION ALL SELECT * EXCLUDE (sales_id, created_at), 'kept' FROM monthly_sales ANTI JOIN sound USING (area_id)

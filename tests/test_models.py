@@ -86,7 +86,8 @@ def test_hidden_values_do_not_reach_any_estimate(spark):
 
 
 def test_children_that_always_made_up_their_parent_still_do(spark):
-    tree = [(1, None, None, "total"), (2, 1, "1", "unreported"), (3, 2, "11", "A"), (4, 1, "2", "B"), (5, 1, "3", "old")]
+    tree = [(1, None, None, "total"), (2, 1, "1", "unreported"), (3, 2, "11", "A")]
+    tree += [(4, 1, "2", "B"), (5, 1, "3", "old")]
     a, b = seasonal(4, noise=0.1).round(), seasonal(4, seed=1, noise=0.1)[::-1].round()
     lines = [line("total", a + b), line("A", a), line("B", b), line("old", [5] * 12), line("outside", a)]
     sales = published(spark, *lines, line("A", [3], area=2))

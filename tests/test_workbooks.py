@@ -25,7 +25,8 @@ def cells(spark, tmp_path, *contents):
 
 def test_shared_and_inline_strings_read_alike(spark, tmp_path):
     book = {" b ": [[], [None, " x<y ", 2.5, "N/A", "7"]], "a": [[" "]]}
-    expected = [(" b ", 1, 1, " x<y ", None), (" b ", 1, 2, None, 2.5), (" b ", 1, 4, "7", None), ("a", 0, 0, " ", None)]
+    expected = [(" b ", 1, 1, " x<y ", None), (" b ", 1, 2, None, 2.5), (" b ", 1, 4, "7", None)]
+    expected += [("a", 0, 0, " ", None)]
     found = cells(spark, tmp_path, xlsx(book), xlsx(book, inline=True))
     assert found == [(workbook, *cell) for workbook in (0, 1) for cell in expected]
 
@@ -34,7 +35,8 @@ def test_formulas_errors_formatting_and_omitted_addresses(spark, tmp_path):
     sheet = (
         '<row r="3"><c r="AB3"><f>1+1</f><v>2</v></c><c t="str"><f>A1</f><v>text</v></c>'
         '<c t="e"><v>#DIV/0!</v></c><c s="1"/><c t="b"><v>1</v></c></row>'
-        '<row><c t="inlineStr"><is><r><t>a </t></r><r><rPr><b/></rPr><t>b_x000D_</t></r><rPh><t>c</t></rPh></is></c></row>'
+        '<row><c t="inlineStr"><is><r><t>a </t></r><r><rPr><b/></rPr><t>b_x000D_</t></r>'
+        "<rPh><t>c</t></rPh></is></c></row>"
     )
     assert [cell[2:] for cell in cells(spark, tmp_path, xlsx({"s": sheet}))] == [
         (2, 27, None, 2.0),

@@ -90,8 +90,9 @@ class Timeline:
         return self.cents(month) / 100
 
     def _sums(self, months: Sequence[Column]) -> list[Column]:
-        places = [month - self.start for month in months]
-        return [reduce(operator.add, (F.get(f"{self.name}.{half}", place) for place in places)) for half in _HALVES]
+        start, *halves = (F.col(f"{self.name}.{field}") for field in ("start", *_HALVES))
+        places = [month - start for month in months]
+        return [reduce(operator.add, (F.get(half, place) for place in places)) for half in halves]
 
 
 def _amount(high: Column, low: Column) -> Column:

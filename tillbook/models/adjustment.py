@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.ratios import ratio
 from tillbook.models.histories import at_month, fit, from_log, histories
 from tillbook.models.smoothers import by_year, fixed_season, median, moving_average, step_noise, windows
-from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, walk
+from tillbook.operators.series import MONTH_NO, VALUE_COLUMNS, unpack
 
 # The 3x5 seasonal moving average over years, and a triangular 13-month average for the trend.
 _SEASON_WEIGHTS = np.convolve(np.ones(3), np.ones(5))
@@ -42,7 +42,7 @@ def seasonally_adjust(sales: DataFrame, min_observations: int = 36) -> DataFrame
     is_extreme = F.abs(at_month("score", month)) > _OUTLIER_BEYOND
     outlier = F.when(at_month("shift", month) != 0, "level_shift").when(is_extreme, "additive")
     return (
-        walk(fit(histories(sales), _decompose, [*effects, "shift", "score"]), OWN.observed())
+        unpack(fit(histories(sales), _decompose, [*effects, "shift", "score"]))
         .select(
             *VALUE_COLUMNS,
             *(F.when(is_modelled, from_log(at_month(effect, month))).alias(effect) for effect in effects),

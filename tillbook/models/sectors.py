@@ -42,7 +42,8 @@ def predict_sectors(sales: DataFrame, categories: DataFrame, test_one_in: int =
     is_train = F.col("subset") == TRAIN
     sector = F.col("known_sector").alias("sector")
     all_train = labels.where(is_train).agg(F.count("*")).scalar()
-    priors = labels.where(is_train).groupBy(sector).count().select("sector", (F.col("count") / all_train).alias("prior"))
+    prior = (F.col("count") / all_train).alias("prior")
+    priors = labels.where(is_train).groupBy(sector).count().select("sector", prior)
     counts = words.where(is_train).groupBy("word", sector).count()
     evidence = F.log1p(F.col("count") / (_SMOOTHING * F.col("prior")))
     weights = spread_join(counts, priors, ["sector"], spread_by=["word"]).select(

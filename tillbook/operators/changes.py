@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import percent_change, ratio
-from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, month_before, timelines, walk, with_spines
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, month_before, timelines, unpack, walk, with_spines
 from tillbook.schema import DATE, LABEL, SERIES, TOTAL_TYPE
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -39,7 +39,7 @@ def yearly_changes(sales: DataFrame) -> DataFrame:
     month = F.col(MONTH_NO)
     to_date = Window.partitionBy(*SERIES, "year").orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        walk(timelines(sales), OWN.observed())
+        unpack(timelines(sales))
         .select(
             *VALUE_COLUMNS,
             OWN.amount(month - 12).alias("prior_sales"),
@@ -67,7 +67,7 @@ def change_quantiles(sales: DataFrame, rank_error: float = 0.001) -> DataFrame:
     year_earlier = F.col(MONTH_NO) - 12
     estimates = F.percentile_approx("change", list(QUANTILES.values()), round(1 / rank_error))
     return (
-        walk(timelines(sales), OWN.observed())
+        unpack(timelines(sales))
         .where(OWN.cents(year_earlier) > 0)
         .withColumn("change", change_since(year_earlier))
         .groupBy(LABEL, F.year(DATE).cast("smallint").alias("year"))
@@ -84,12 +84,12 @@ def chained_index(sales: DataFrame) -> DataFrame:
     Each link uses only areas with a positive value in both months, so an area that joins, leaves or
     skips a month does not move the index.
     """
-    month = F.col(MONTH_NO)
-    link = ratio(F.sum(OWN.cents(month)), F.sum(OWN.cents(month - 1)))
+    current, previous = OWN.cents(F.col(MONTH_NO)), OWN.cents(F.col(MONTH_NO) - 1)
+    link = ratio(F.sum(current), F.sum(previous))
     chain = Window.partitionBy(LABEL).orderBy(DATE)
     return (
-        walk(timelines(sales), OWN.positive())
-        .where(month_before() == month - 1)
+        unpack(timelines(sales))
+        .where((current > 0) & (previous > 0))
         .groupBy(LABEL, DATE)
         .agg(F.count("*").alias("matched_areas"), link.alias("link"))
         .withColumn("index_value", 100 * F.product("link").over(chain))

@@ -10,7 +10,7 @@ from tillbook.functions.ratios import percent, percent_change
 from tillbook.functions.timelines import Timeline
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.labels import LIST, list_entries
-from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, select_labels, timelines, walk
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, select_labels, timelines, unpack
 from tillbook.schema import AREA, DATE, LABEL, SERIES, TOTAL_TYPE
 
 AREA_TOTAL = Timeline("area_total")
@@ -49,7 +49,7 @@ def list_shares(sales: DataFrame, lists: DataFrame) -> DataFrame:
     """``with_shares`` for every list of labels in every area."""
     entries = list_entries(lists)
     listed = spread_join(listed_timelines(sales, entries), entries, [LABEL], spread_by=[AREA])
-    values = walk(listed.repartition(AREA, LIST), OWN.observed()).select(LIST, *VALUE_COLUMNS)
+    values = unpack(listed.repartition(AREA, LIST)).select(LIST, *VALUE_COLUMNS)
     return with_shares(values, [AREA, LIST])
 
 
@@ -66,7 +66,7 @@ def contributions_to_total(sales: DataFrame, total_label: str) -> DataFrame:
     part, prior_part = OWN.cents(month), OWN.cents(month - 12)
     whole, prior_whole = AREA_TOTAL.cents(month), AREA_TOTAL.cents(month - 12)
     return (
-        walk(beside_totals(sales, total_label), OWN.observed())
+        unpack(beside_totals(sales, total_label))
         .where(whole.isNotNull())
         .select(
             *VALUE_COLUMNS,

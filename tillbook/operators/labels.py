@@ -7,7 +7,7 @@ from tillbook.functions.amounts import total
 from tillbook.functions.text import folded
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
-from tillbook.operators.series import OWN, walk, year_timelines
+from tillbook.operators.series import unpack, year_timelines
 from tillbook.schema import AREA, CODE, DATE, LABEL, SERIES
 from tillbook.storage import checkpointed
 
@@ -51,7 +51,7 @@ def code_conflicts(sales: DataFrame) -> DataFrame:
     crowded = year_timelines(sales).where(F.col("figures") > F.bit_count("mask")).select(*SERIES, "year")
     lines = spread_join(year_timelines(sales, [*SERIES, CODE]), crowded, crowded.columns, [CODE])
     return (
-        walk(lines, OWN.observed())
+        unpack(lines)
         .groupBy(*SERIES, DATE)
         .agg(
             F.count("*").alias("code_count"),

@@ -70,19 +70,23 @@ def timelines(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFra
 def walk(series: DataFrame, months: Column) -> DataFrame:
     """Repeat each row with a timeline for an ascending array of ``months``, adding date and ``sales``.
 
-    Such a row stands at ``MONTH_NO``, which is number ``place`` of its ``months``, and ``path`` has the
-    cents for all of them. Spark does not copy these arrays as long as the next step selects from them.
+    Such a row stands at ``MONTH_NO``, which is number ``place`` of its ``months``; ``path`` has the cents
+    for all of them. Spark does not copy the arrays into each row as long as the next step selects from them.
     """
     month = F.col(MONTH_NO)
     return (
         series.withColumn("months", computed_once(months))
         .withColumn("path", F.transform("months", lambda one: OWN.cents(one)))
-        .select("*", F.posexplode_outer("months").alias("place", MONTH_NO))
-        .where(month.isNotNull())
+        .select("*", F.posexplode("months").alias("place", MONTH_NO))
         .withColumns({DATE: index_date(month), "sales": OWN.amount(month)})
     )
 
 
+def unpack(series: DataFrame) -> DataFrame:
+    """The months with a value on a ``walk`` along the calendar."""
+    return walk(series, OWN.calendar()).where(OWN.cents(F.col(MONTH_NO)).isNotNull())
+
+
 def month_before(steps: int = 1) -> Column:
     """On a ``walk``: the month so many steps back, or ahead if negative; null beyond its ends."""
     return F.get("months", F.col("place") - steps)
@@ -90,7 +94,7 @@ def month_before(steps: int = 1) -> Column:
 
 def series_values(sales: DataFrame) -> DataFrame:
     """One row per series and month with a value."""
-    return walk(year_timelines(sales), OWN.observed()).select(*VALUE_COLUMNS)
+    return unpack(year_timelines(sales)).select(*VALUE_COLUMNS)
 
 
 def yearly_values(sales: DataFrame) -> DataFrame:

@@ -20,7 +20,16 @@ from tillbook.operators.changes import change_since
 from tillbook.operators.comparisons import average_shares, with_shares
 from tillbook.operators.growth import total_growth
 from tillbook.operators.rolling import DEFAULT_LENGTHS, trailing_means, trend
-from tillbook.operators.series import OWN, month_before, pivot_labels, select_labels, timelines, walk, yearly_values
+from tillbook.operators.series import (
+    OWN,
+    month_before,
+    pivot_labels,
+    select_labels,
+    timelines,
+    unpack,
+    walk,
+    yearly_values,
+)
 from tillbook.schema import AMOUNT_TYPE, AREA, DATE, LABEL, SERIES, TOTAL_TYPE
 from tillbook.sources.exports import write_reports
 from tillbook.storage import checkpointed
@@ -37,29 +46,28 @@ class Report:
 def trend_report(sales: DataFrame, total_label: str, compared: Sequence[str], output_folder: str) -> Report:
     """The total with the mean of its last twelve values, and other labels by month, year and growth."""
     series, refused = _screened(sales, [total_label, *compared], all_required=False)
-    total = trend(series.where(F.col(LABEL) == total_label))
-    monthly = walk(series.where(F.col(LABEL).isin(*compared)), OWN.observed()).select(*SERIES, DATE, "sales")
+    monthly = unpack(series.where(F.col(LABEL).isin(*compared))).select(*SERIES, DATE, "sales")
     annual = yearly_values(monthly)
-    growth = total_growth(monthly)
     tables = {
-        "total": total,
+        "total": trend(series.where(F.col(LABEL) == total_label)),
         "monthly": pivot_labels(monthly, [AREA, DATE], "sales", compared),
         "annual": pivot_labels(annual, [AREA, "year"], "yearly_sales", compared),
-        "growth": growth.repartition(AREA),
+        "growth": total_growth(monthly).repartition(AREA),
         "refused": refused,
     }
+    written = _written(tables, output_folder)
     sections = {
-        "total": total.withColumnRenamed(DATE, "period"),
+        "total": written["total"].withColumnRenamed(DATE, "period"),
         "monthly": monthly.withColumnRenamed(DATE, "period"),
         "annual": annual.withColumns({"period": month_start("year"), "sales": F.col("yearly_sales")}),
-        "growth": growth.withColumn("period", month_start("last_year")),
+        "growth": written["growth"].withColumn("period", month_start("last_year")),
     }
     figures = reduce(
         lambda so_far, section: so_far.unionByName(section, allowMissingColumns=True),
         (section.withColumn("report", F.lit(name)) for name, section in sections.items()),
     )
     columns = [AREA, "report", "period", LABEL, "sales", "rolling_12", "growth_pct"]
-    return Report(_written(tables, output_folder), figures.select(*columns))
+    return Report(written, figures.select(*columns))
 
 
 def change_report(sales: DataFrame, labels: Sequence[str], output_folder: str) -> Report:

@@ -15,8 +15,10 @@ from tillbook.sources.exports import write_report
 from tillbook.sources.inbox import RELEASE_COLUMNS, list_releases, listing_options, read_files, release_of
 from tillbook.storage import checkpointed
 
+# No file above this size is read by a single task, and none below the second is cut.
 WHOLE_FILE_BYTES = 32 << 20
-LINES_PER_PIECE = 100_000
+_WORTH_CUTTING_BYTES = 4 << 20
+LINES_PER_PIECE = 20_000
 
 # A quote opens a field only at its start. All repeats are possessive, so matching takes linear time.
 _ENCLOSED = r'(?:[^"]++|"")*+'
@@ -42,24 +44,28 @@ def header_check(files: DataFrame, keep: list[str]) -> DataFrame:
 def scan_folder(
     spark: SparkSession,
     folder: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int | None = None,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
     """Read the CSV files under ``folder`` into text records and notes, each with its release.
 
     ``is_record`` is false on notes. Every file that has content gives at least one note, and a row's
-    ``problem``, if any, says why its file is malformed or which columns it lacks.
+    ``problem``, if any, says why its file is malformed or which columns it lacks. Files above
+    ``whole_file_bytes`` are cut; by default, those that would keep one task busy long after the others.
     """
     files = read_files(spark, folder, "csv")
-    is_large = F.col("length") > whole_file_bytes
+    total_bytes, largest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
+    if whole_file_bytes is None:
+        fair_share = total_bytes // spark.sparkContext.defaultParallelism
+        whole_file_bytes = min(max(fair_share, _WORTH_CUTTING_BYTES), WHOLE_FILE_BYTES)
     pieces = (
-        files.where(~is_large)
+        files.where(F.col("length") <= whole_file_bytes)
         .select(*RELEASE_COLUMNS, F.regexp_replace(F.col("content").cast("string"), _PREAMBLE, "").alias("text"))
         .withColumns(
             {"header": _header(F.col("text")), "is_first": F.lit(True), "unclosed": _ends_open(F.col("text"))}
         )
     )
-    if not files.where(is_large).isEmpty():
+    if largest > whole_file_bytes:
         pieces = pieces.unionByName(_cut_large_files(spark, folder, whole_file_bytes, lines_per_piece))
     return _split_pieces(pieces)
 
