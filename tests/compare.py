@@ -47,6 +47,17 @@ def plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(frame: DataFrame) -> list[int]:
+    """Run a frame that has no join or adaptive plan, and give the rows of each shuffle, the last first."""
+    frame.collect()
+    node, counts = frame._jdf.queryExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        node = node.children().head()
+    return counts
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or those columns of them, as sorted tuples with nulls first and times in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

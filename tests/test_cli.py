@@ -1,8 +1,11 @@
 """The command line, from a made-up workbook to reports and exports."""
 
-from tests.builders import at, line, revision, revisions, send, staged, xlsx, year_sheet
+import pytest
+
+from tests.builders import CSV_HEADER, at, line, revision, revisions, send, staged, xlsx, year_sheet
 from tests.compare import rows
 from tillbook.cli import main
+from tillbook.sources.database import embedded_database
 from tillbook.sources.warehouse import Table
 
 
@@ -28,6 +31,16 @@ def test_separate_commands_chain_through_their_folders(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(7, 6), (9, 9)]
 
 
+def test_a_strict_load_fails_on_a_rejected_release_but_publishes_the_others(spark, tmp_path):
+    send(tmp_path / "in", 1, 1, CSV_HEADER + "2024,Jan,1,A,5")
+    inbox = send(tmp_path / "in", 2, 2, CSV_HEADER + "2024,Sept,1,A,6")
+    with pytest.raises(SystemExit, match="rejected: 1"):
+        run("load", "--strict", input=inbox, warehouse=tmp_path)
+    url = embedded_database(spark, str(tmp_path / "db")).url
+    run("mirror", table=tmp_path / "monthly_sales", url=url)
+    assert rows(spark.read.jdbc(url, "monthly_sales"), "area_id", "sales") == [(1, 5)]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     revisions(spark, revision(1, 5, at())).write.parquet(str(tmp_path / "feed"))
     run("stream", "latest-figures", input=tmp_path / "feed", warehouse=tmp_path, progress=tmp_path / "progress")

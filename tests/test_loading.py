@@ -1,8 +1,10 @@
 """Loading and publishing made-up releases, with failures injected on purpose."""
 
+import os
+
 import pytest
 
-from tests.builders import CSV_HEADER, LOADED_AT, frame, line, published, send, staged, xlsx, year_sheet
+from tests.builders import CSV_HEADER, LOADED_AT, at, frame, line, published, send, staged, xlsx, year_sheet
 from tests.compare import assert_matches_sql, rows
 from tillbook.plans.audits import AuditError
 from tillbook.plans.load import Load, load_batches, load_csv_folder
@@ -49,6 +51,7 @@ def test_each_areas_newest_good_file_is_published(spark, warehouse, tmp_path):
         (21, "published", None),
         (30, "rejected", "repeated_key"),
     ]
+    assert rows(load.held_back(), "area_id", "reason") == [(1, "bad_month"), (3, "repeated_key")]
 
     release(1, 13, 4)
     release(2, 22, 1, "2024,Jan,1,came late but is older,1")
@@ -56,6 +59,7 @@ def test_each_areas_newest_good_file_is_published(spark, warehouse, tmp_path):
     load = load_csv_folder(spark, folder, warehouse)
     assert rows(load.target.read(), "kind_of_business") == [("corrected",)]
     assert [number for number, status in statuses(load).items() if status == "published"] == [13, 21, 31]
+    assert load.held_back().isEmpty()
 
 
 def test_a_stopped_load_resumes_from_storage_and_then_has_nothing_to_do(spark, warehouse):
@@ -146,6 +150,16 @@ def test_the_pipeline_names_the_stage_that_rejected_a_workbook(spark, warehouse,
         assert rejections == [(1, 2, "load", "long_label"), (1, 3, "transform", "unreadable")]
 
 
+def test_a_newer_file_saved_over_an_untagged_one_is_loaded(spark, warehouse, tmp_path):
+    file = tmp_path / "sales.csv"
+    for day in (1, 2):
+        file.write_text(f"{CSV_HEADER}2024,Jan,1,A,{day}")
+        os.utime(file, (at(days=day).timestamp(),) * 2)
+        load = load_csv_folder(spark, str(file), warehouse)
+        assert rows(load.target.read(), "sales") == [(day,)]
+    assert rows(load.ledger.read(), "received_at", "status") == [(at(days=1), "superseded"), (at(days=2), "published")]
+
+
 def test_a_pipeline_with_nothing_good_publishes_nothing(spark, warehouse, tmp_path):
     folder = send(tmp_path / "in", 1, 1, b"damaged")
     assert run_pipeline(spark, folder, str(tmp_path / "out"), Load(warehouse)).combined().isEmpty()

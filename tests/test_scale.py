@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import plan, rows
+from tests.compare import plan, rows, rows_shuffled
+from tillbook.operators import series
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordering import SLICE, numbered, sliced
 from tillbook.queries import quality, reports, trends
@@ -75,3 +76,23 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir, query):
 )
 def test_all_windows_over_a_series_share_one_shuffle(spark, data_dir, query):
     assert plan(query(spark, data_dir)).count("Exchange") == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [trends.percent_change_all_series, trends.level_shift_detection, trends.unusual_months, quality.series_gap_runs],
+)
+def test_no_filter_builds_a_timeline_again(spark, data_dir, query):
+    assert plan(query(spark, data_dir)).count("flatten(transform(") == len(["high", "low"])
+
+
+def test_a_series_with_very_many_codes_shrinks_before_the_first_shuffle(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    tasks, years = 4, 10
+    sales = spark.range(SIZE, numPartitions=tasks).selectExpr(
+        "1 AS area_id",
+        "'A' AS kind_of_business",
+        f"add_months(DATE'2010-01-01', int(id % {12 * years})) AS sales_date",
+        "CAST(id AS DECIMAL(18,2)) AS sales",
+    )
+    assert rows_shuffled(series.timelines(sales)) == [years, tasks * years]

@@ -38,6 +38,33 @@ def test_a_huge_value_leaves_no_trace_in_later_means(spark):
     assert rows(trend, "sales_date", "rolling_2")[-1] == (month(2), 0.02)
 
 
+def test_a_value_is_exact_over_many_codes_of_any_size_and_sign(spark):
+    largest = money("9999999999999999.99")
+    lines = [line("A", [largest, -largest, largest * (-1) ** n, -0.01], code=str(n)) for n in range(40)]
+    values = series.series_values(published(spark, *lines, line("A", [-0.01, 0.01, 0.01, "10000000.00"])))
+    cent = money(0.01)
+    expected = [40 * largest - cent, cent - 40 * largest, cent, money("9999999.60")]
+    assert rows(values, "sales_date", "sales") == [(month(n), value) for n, value in enumerate(expected)]
+
+
+def test_skipped_years_are_gaps_in_a_timeline(spark):
+    sales = published(spark, line("A", [1], year=1700), line("A", [2], year=2022), line("A", [4, *[...] * 11, 8]))
+    assert column(changes.yearly_changes(sales), "prior_sales", "A") == [None, None, None, 4]
+    assert column(rolling.trend(series.timelines(sales), 2), "rolling_2", "A") == [None, 1.5, 3, 6]
+
+
+def test_a_mean_may_span_decades(spark):
+    trend = rolling.trend(series.timelines(published(spark, line("A", range(361)))), 360)
+    assert column(trend, "rolling_360", "A") == [None] * 359 + [179.5, 180.5]
+
+
+def test_rolling_correlation_sees_cents_in_a_large_series_and_none_in_a_flat_stretch(spark):
+    large = [money(10**11) + money(cents / 100) for cents in (1, 2, 3, 3, 3, 1)]
+    sales = published(spark, line("A", large), line("T", [1, 2, 3, 4, 5, None, 7]), line("A", [1, 2, 3], area=2))
+    found = correlations.correlation_with_total(sales, "T", months=3, min_paired=3)
+    assert_rows(rows(found, "sales_date", "correlation"), [(month(2), 1.0), (month(3), 3**0.5 / 2), (month(4), None)])
+
+
 def test_monthly_change_follows_the_spine_and_never_fills(spark):
     found = changes.monthly_changes(published(spark, A, B))
     assert column(found, "change_pct", "A") == [None, 100, None, 100, -100, None]

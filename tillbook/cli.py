@@ -59,15 +59,15 @@ def transform(spark: SparkSession, options: Namespace) -> None:
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Validate, stage and publish a folder of CSV files."""
-    _show_ledger(load_csv_folder(spark, options.input, _warehouse(spark, options), options.staging, options.target))
+    tables = load_csv_folder(spark, options.input, _warehouse(spark, options), options.staging, options.target)
+    _conclude(tables, options)
 
 
 def pipeline(spark: SparkSession, options: Namespace) -> None:
     """Transform, load and validate a folder of xlsx workbooks."""
     tables = Load(_warehouse(spark, options), options.staging, options.target)
-    validation = run_pipeline(spark, options.input, options.output, tables)
-    _show_ledger(tables)
-    validation.summary.show()
+    run_pipeline(spark, options.input, options.output, tables).summary.show()
+    _conclude(tables, options)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
@@ -162,12 +162,11 @@ def _parser() -> ArgumentParser:
         return command
 
     add(transform, "input", "output")
-    for command in (
-        add(load, "input", "warehouse"),
-        add(pipeline, "input", "output", "warehouse"),
-        add(publish, "input", "warehouse"),
-        to_database := add(mirror, "table"),
-    ):
+    loads = [add(load, "input", "warehouse"), add(pipeline, "input", "output", "warehouse")]
+    for command in loads:
+        command.add_argument("--strict", action="store_true", help="fail if an area's newest release is rejected")
+    to_database = add(mirror, "table")
+    for command in (*loads, add(publish, "input", "warehouse"), to_database):
         command.add_argument("--staging", default=DEFAULT_STAGING)
         command.add_argument("--target", default=DEFAULT_TARGET)
     to_database.add_argument("--url", required=True, help="the database's JDBC URL")
@@ -214,8 +213,10 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
     (write_report(result, options.output) if options.output else result).show(truncate=False)
 
 
-def _show_ledger(tables: Load) -> None:
+def _conclude(tables: Load, options: Namespace) -> None:
     tables.ledger.read().groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
+    if options.strict and (areas := tables.held_back().count()):
+        raise SystemExit(f"Areas whose newest release was rejected: {areas}")
 
 
 def _show_refusals(report: reports.Report) -> None:

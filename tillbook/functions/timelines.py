@@ -85,6 +85,10 @@ class Timeline:
         high, low = self._sums(months)
         return high * float(_BASE) + low
 
+    def along(self, months: Column) -> Column:
+        """The ``cents`` of each month in an array."""
+        return F.transform(months, lambda month: self.cents(month))
+
     def value(self, month: Column) -> Column:
         """One month's ``amount`` as a double."""
         return self.cents(month) / 100

@@ -26,11 +26,10 @@ class Clustering:
 
 def year_profiles(sales: DataFrame) -> DataFrame:
     """Each month's share of the year, averaged over a series' years with twelve positive values."""
-    months = F.transform(OWN.calendar(), lambda month: OWN.cents(month))
     shares = [F.avg(F.col("months")[place] / F.col("year_sum")) for place in range(12)]
     return (
         year_timelines(sales)
-        .withColumn("months", computed_once(months))
+        .withColumn("months", computed_once(OWN.along(OWN.calendar())))
         .where(F.forall("months", lambda value: value > 0))
         .withColumn("year_sum", F.aggregate("months", F.lit(0.0), lambda so_far, value: so_far + value))
         .groupBy(*SERIES)

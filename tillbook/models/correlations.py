@@ -74,8 +74,8 @@ def _correlated(
         scale = np.sqrt(np.maximum((count * xx - x * x) * (count * yy - y * y), 0))
         return count, np.clip((count * xy - x * y) / np.where(scale > 0, scale, np.nan), -1, 1)
 
-    x, y = (F.transform(OWN.calendar(), side.value) for side in (OWN, other))
-    values = pairs.select(*keep, OWN.start, x.alias("x"), y.alias("y"))
+    calendar = OWN.calendar()
+    values = pairs.select(*keep, OWN.start, OWN.along(calendar).alias("x"), other.along(calendar).alias("y"))
     return map_matrices(values, correlate, inputs=["x", "y"], outputs=["counts", "correlations"])
 
 

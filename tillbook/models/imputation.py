@@ -42,7 +42,9 @@ def impute_gaps(sales: DataFrame, hide: Callable[[Column], Column] | None = None
             month.alias(MONTH_NO), OWN.amount(month).alias("actual"), at_month("expected", month).alias("expected")
         )
 
-    series = histories(sales, hide).where((F.size(OWN.positive()) >= min_values) & (F.col("observations") >= 2))
+    observations = F.col("observations")
+    has_enough = (observations >= min_values) | (F.size(OWN.positive()) >= min_values)
+    series = histories(sales, hide).where(has_enough & (observations >= 2))
     wanted = F.transform(F.filter(F.sequence("first_month", "last_month"), is_wanted), describe)
     fitted = checkpointed(
         fit(series, _own_pattern, ["expected", "surprises"]).select(*SERIES, "start", "surprises", wanted.alias("gaps"))

@@ -85,9 +85,9 @@ def rank_areas(sales: DataFrame) -> DataFrame:
         .agg(F.min(position).alias("shared_rank"), F.count("*").alias("tied"))
         .where(F.col("tied") > 1)
     )
-    ranked = spread_join(rows, ties, [*peers, "yearly_sales"], spread_by=[AREA], how="left")
+    ranked = spread_join(rows, ties, [*peers, "yearly_sales"], [AREA], "left", NARROW_FAN_OUT)
     rank = F.coalesce("shared_rank", position)
-    return spread_join(ranked, medians, peers, spread_by=[AREA]).select(
+    return spread_join(ranked, medians, peers, [AREA], fan_out=NARROW_FAN_OUT).select(
         *SERIES,
         "year",
         "yearly_sales",

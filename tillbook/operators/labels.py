@@ -22,21 +22,19 @@ def list_entries(lists: DataFrame) -> DataFrame:
 def missing_labels(sales: DataFrame, lists: DataFrame) -> DataFrame:
     """Per area, the listed labels without any value, because of 'only_nulls', 'other_spelling' or 'absent'."""
     entries = list_entries(lists).withColumn("fold", folded(F.col(LABEL)))
-    series = sales.groupBy(*SERIES).agg((F.count("sales") > 0).alias("has_values"))
-    spellings = (
-        series.where("has_values")
-        .select(AREA, folded(F.col(LABEL)).alias("fold"), F.lit(True).alias("has_spelling"))
-        .distinct()
+    series = checkpointed(
+        sales.groupBy(*SERIES).agg((F.count("sales") > 0).alias("has_values"), folded(F.col(LABEL)).alias("fold"))
     )
-    # Every area is asked about every entry, so the entries are facts that apply to all areas.
-    requests = spread_join(sales.select(AREA).distinct(), entries, keys=[], spread_by=[AREA], fan_out=256)
+    spellings = series.where("has_values").select(AREA, "fold", F.lit(True).alias("has_spelling")).distinct()
+    # The answer is about every area and entry, and most are absent, so this is about as large as the result.
+    requests = spread_join(series.select(AREA).distinct(), entries, keys=[], spread_by=[AREA], fan_out=256)
     reason = (
         F.when(F.col("has_values").isNotNull(), "only_nulls")
         .when(F.col("has_spelling"), "other_spelling")
         .otherwise("absent")
     )
     return (
-        requests.join(series, list(SERIES), "left")
+        requests.join(series.drop("fold"), list(SERIES), "left")
         .where(~F.col("has_values").eqNullSafe(True))
         .join(spellings, [AREA, "fold"], "left")
         .select(AREA, LIST, LABEL, reason.alias("reason"))

@@ -1,39 +1,42 @@
 """Stratified samples for checking figures by hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.ratios import ratio
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.ordering import numbered
 from tillbook.operators.series import valued
 from tillbook.schema import AREA
+from tillbook.storage import checkpointed
 
 STRATUM = (AREA, "year")
 
-# Multiples of the sampling rate at which a stratum's draws are counted in advance.
-_MARGINS = (1.1, 2, 5)
+# How many times as many rows as the sample needs are expected to stay in the running.
+_MARGIN = 2
 
 
 def stratified_sample(sales: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
     """Draw exactly one in ``one_in`` figures, rounded up, from every area and year.
 
     Rows with the least hash of ``seed`` and ``sales_id`` win, so the sample does not depend on how the
-    table is ordered or split. A first pass finds a cut-off below which each stratum is certain to have
-    enough rows, and only those few are sorted.
+    table is ordered or split. Only the rows below a cut-off are shuffled, and as many of each stratum's
+    next best as the unluckiest stratum is short of, which a first pass counts.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "sales_id"), 11) / 2.0**53
     rows = valued(sales).select("sales_id", *STRATUM, "sales", draw.alias("draw"))
-    quota = F.ceil(F.count("*") / one_in)
-    cutoffs = [F.when(F.count_if(F.col("draw") < m / one_in) >= quota, m / one_in) for m in _MARGINS]
-    strata = rows.groupBy(*STRATUM).agg(
-        F.count("*").alias("stratum_rows"),
-        quota.alias("quota"),
-        F.coalesce(*cutoffs, F.lit(1.0)).alias("cutoff"),
+    order, is_low, quota = ["draw", "sales_id"], F.col("draw") < _MARGIN / one_in, F.ceil(F.count("*") / one_in)
+    strata = checkpointed(
+        rows.groupBy(*STRATUM).agg(
+            F.count("*").alias("stratum_rows"), quota.alias("quota"), (quota - F.count_if(is_low)).alias("shortfall")
+        )
     )
-    candidates = spread_join(rows, strata, STRATUM, ["sales_id"]).where(F.col("draw") < F.col("cutoff"))
+    shortfall = strata.agg(F.max("shortfall")).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy(*STRATUM).orderBy(*order))
+    reserves = rows.where(~is_low).withColumn("place", place).where(F.col("place") <= shortfall).drop("place")
+    candidates = numbered(checkpointed(rows.where(is_low).unionByName(reserves)), STRATUM, order)
     return (
-        numbered(candidates, STRATUM, ["draw", "sales_id"])
+        spread_join(candidates, strata, STRATUM, ["sales_id"], fan_out=NARROW_FAN_OUT)
         .where(F.col("position") <= F.col("quota"))
         .select("sales_id", *STRATUM, "sales", "stratum_rows", ratio("stratum_rows", "quota").alias("weight"))
     )

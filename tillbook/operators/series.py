@@ -76,7 +76,7 @@ def walk(series: DataFrame, months: Column) -> DataFrame:
     month = F.col(MONTH_NO)
     return (
         series.withColumn("months", computed_once(months))
-        .withColumn("path", F.transform("months", lambda one: OWN.cents(one)))
+        .withColumn("path", OWN.along(F.col("months")))
         .select("*", F.posexplode("months").alias("place", MONTH_NO))
         .withColumns({DATE: index_date(month), "sales": OWN.amount(month)})
     )

@@ -97,6 +97,10 @@ class Load:
         self.ledger.replace(entries.withColumn("status", settled.otherwise(status)))
         logger.info("Published the staged releases to %s", self.target.path)
 
+    def held_back(self) -> DataFrame:
+        """The rejected releases that are their area's newest, so that the area is out of date."""
+        return newest(self.ledger.read(), [AREA], RELEASE_ORDER).where(F.col("status") == REJECTED)
+
     def release_report(self) -> DataFrame:
         """The ledger, with the rows, null figures and sum that each release has in the target."""
         in_target = self.target.read().groupBy(*RELEASE_KEY)

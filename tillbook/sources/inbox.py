@@ -2,7 +2,8 @@
 
 A file says whose release it is through a tag anywhere in its path, such as
 ``area7_release12_20250131T093000.000000Z``. Files with the same tag are parts of one release. A file
-without a tag is a release of its own, from area 0, received when it was last modified.
+without a tag is a release of its own, from area 0, received when it was last modified; saving a newer
+file over it makes a new release.
 """
 
 import pyarrow as pa
@@ -30,10 +31,10 @@ def release_tag() -> Column:
 def release_of(path: Column, modified_at: Column) -> list[Column]:
     """The ``RELEASE_COLUMNS`` of the file with this URI."""
     area, release, stamp = (F.regexp_extract(path, _TAG, group) for group in (1, 2, 3))
-    path_number = F.shiftrightunsigned(F.xxhash64(F.regexp_replace(path, r"\A\w+:/+", "")), 1)
+    file_number = F.shiftrightunsigned(F.xxhash64(_without_scheme(path), modified_at), 1)
     received_at = F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]X"))
     return [
-        F.coalesce(release.try_cast("bigint"), path_number).alias(RELEASE),
+        F.coalesce(release.try_cast("bigint"), file_number).alias(RELEASE),
         F.coalesce(area.try_cast("bigint"), F.lit(UNTAGGED_AREA)).alias(AREA),
         F.coalesce(received_at, modified_at).alias("received_at"),
     ]
@@ -65,15 +66,23 @@ def list_releases(files: DataFrame) -> DataFrame:
     reported rather than lost.
     """
     listing = files.sparkSession.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    listed = listing.select(*release_of(F.col("path"), F.lit(None)))
+    received_at = F.max("received_at").alias("received_at")
     return (
-        files.select(*RELEASE_COLUMNS)
-        .unionByName(listed)
+        files.select("path", "received_at")
+        .unionByName(listing, allowMissingColumns=True)
+        .groupBy(_without_scheme(F.col("path")).alias("path"))
+        .agg(received_at)
+        .select(*release_of(F.col("path"), F.col("received_at")))
         .groupBy(RELEASE, AREA)
-        .agg(F.max("received_at").alias("received_at"))
+        .agg(received_at)
     )
 
 
+def _without_scheme(uri: Column) -> Column:
+    """Spark's listing and its scans spell the start of a URI differently."""
+    return F.regexp_replace(uri, r"\A\w+:/+", "")
+
+
 def _identified(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return files.select(*release_of(path, F.col("modificationTime")), path.alias("path"), "length", "content")
