@@ -58,3 +58,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_change_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch, configure: Callable) -> None:
+    """Runs a test as it is, and again as if every change to a table were too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr("tillbook.plans.upsert.MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr("tillbook.plans.publish.MAX_BROADCAST_AREAS", -1)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

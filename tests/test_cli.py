@@ -34,6 +34,7 @@ def test_separate_commands_chain_through_their_folders(spark, tmp_path, capsys):
 def test_a_strict_load_fails_on_a_rejected_release_but_publishes_the_others(spark, tmp_path):
     send(tmp_path / "in", 1, 1, CSV_HEADER + "2024,Jan,1,A,5")
     inbox = send(tmp_path / "in", 2, 2, CSV_HEADER + "2024,Sept,1,A,6")
+    run("install", "--buckets", "100", warehouse=tmp_path)
     with pytest.raises(SystemExit, match="rejected: 1"):
         run("load", "--strict", input=inbox, warehouse=tmp_path)
     url = embedded_database(spark, str(tmp_path / "db")).url

@@ -103,6 +103,7 @@ def test_rows_lost_from_staging_fail_the_run_and_leave_the_target(spark, warehou
 
 
 @pytest.mark.parametrize("split", [BY_AREA, BY_YEAR])
+@pytest.mark.usefixtures("any_change_size")
 def test_only_sound_offers_replace_their_areas(spark, warehouse, split):
     old = published(spark, *(line("old", [1], area, year=2020) for area in (1, 2, 3)))
     import_rows(install_target(warehouse, split=split), old)

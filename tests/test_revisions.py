@@ -100,6 +100,7 @@ def test_every_kind_of_release_change(spark):
 
 
 @pytest.mark.parametrize("split", [BY_AREA, BY_YEAR])
+@pytest.mark.usefixtures("any_change_size")
 def test_merging_is_repeatable_and_ignores_older_revisions(spark, warehouse, split):
     old = published(spark, line("A", [1, 2, 3]), line("A", [9], year=2010))
     target = import_rows(install_target(warehouse, split=split), old)

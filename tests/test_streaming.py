@@ -40,6 +40,7 @@ def feed(spark, tmp_path, catch_up):
     return deliver
 
 
+@pytest.mark.usefixtures("any_change_size")
 def test_an_older_figure_never_overwrites_a_newer_one(warehouse, feed):
     first = revision(1, 10, at(days=1))
     job = feed(LatestFigures(warehouse), [first, revision(3, None, at(days=2))], [revision(2, 20, at(days=2)), first])

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,14 @@ from tillbook import schema
 from tillbook.plans import reports
 from tillbook.plans.load import Load, load_csv_folder
 from tillbook.plans.pipeline import run_pipeline
-from tillbook.plans.publish import DEFAULT_STAGING, DEFAULT_TARGET, install_target, publish_offers, publish_to_database
+from tillbook.plans.publish import (
+    DEFAULT_BUCKETS,
+    DEFAULT_STAGING,
+    DEFAULT_TARGET,
+    install_target,
+    publish_offers,
+    publish_to_database,
+)
 from tillbook.plans.revise import merge_revisions
 from tillbook.plans.transform import transform_folder
 from tillbook.plans.validate import validate_table
@@ -23,7 +30,7 @@ from tillbook.sources.adhoc import run_sql
 from tillbook.sources.database import DEFAULT_BATCH_SIZE, Database
 from tillbook.sources.exports import export_by_year, write_report
 from tillbook.sources.inbox import watch_files
-from tillbook.sources.warehouse import Table, Warehouse
+from tillbook.sources.warehouse import Table, Warehouse, by_hash
 from tillbook.streaming.figures import LatestFigures, RollingTrend
 from tillbook.streaming.ingest import RecordValidation, WorkbookIngest
 from tillbook.streaming.monitoring import DailyPublications, ReleaseSessions, RevisionAlerts
@@ -52,6 +59,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.info("Finished %s in %.1f seconds", options.command, time.perf_counter() - started)
 
 
+def install(spark: SparkSession, options: Namespace) -> None:
+    """Create the published table with a chosen number of buckets. Other commands create it with a few."""
+    install_target(_warehouse(spark, options), options.target, by_hash(schema.AREA, buckets=options.buckets))
+
+
 def transform(spark: SparkSession, options: Namespace) -> None:
     """Turn a folder of xlsx workbooks into long-format CSV."""
     transform_folder(spark, options.input, options.output).workbooks.groupBy("outcome").count().show()
@@ -161,6 +173,9 @@ def _parser() -> ArgumentParser:
             command.add_argument("--database", help="a catalog database in which to keep a view of each table")
         return command
 
+    command = add(install, "warehouse")
+    command.add_argument("--target", default=DEFAULT_TARGET)
+    command.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="a refresh rewrites those it touches")
     add(transform, "input", "output")
     loads = [add(load, "input", "warehouse"), add(pipeline, "input", "output", "warehouse")]
     for command in loads:
@@ -190,7 +205,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--parameter", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
     command.add_argument("--output", help=folders["output"])
     command = add(query, "dataset")
-    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "queries:\n" + "\n".join(f"  {name}\n      {one.__doc__}" for name, one in all_queries().items())
+    command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     command.add_argument("--output", help=folders["output"])
 
     command = add(stream, "input", "warehouse", "progress")

@@ -1,4 +1,4 @@
-"""Column expressions for cleaning text, reading amounts and months, and taking ratios.
+"""Column expressions for cleaning text, reading amounts and months, taking ratios, and timelines.
 
 All are built from Spark's own functions and give the same result with ANSI mode on or off.
 """

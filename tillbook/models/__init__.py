@@ -1,5 +1,5 @@
-"""Statistical models of the series: seasonality, forecasts, imputation, similarity and classification.
+"""Statistical models of the series: correlation, seasonality, forecasts, imputation, similarity, classification.
 
 Spark does the grouping, pooling and joining. Where a model iterates over one series, that series is
-packed into a single row and a small NumPy routine fits hundreds of them at once; see ``histories``.
+packed into a single row and a small NumPy routine fits hundreds of them at once; see ``matrices``.
 """

@@ -5,6 +5,7 @@ Revisions concern recent years, so tables that are split by year keep most of th
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from tillbook.operators.joins import NARROW_FAN_OUT, null_safe_join, spread_join
 from tillbook.operators.revisions import REVISION_ORDER, latest_revisions
 from tillbook.operators.series import valued
 from tillbook.plans.audits import require_unique_keys
-from tillbook.plans.publish import last_sales_id, new_sales_id
-from tillbook.plans.upsert import upsert_newest
+from tillbook.plans.publish import last_sales_id, stamped
+from tillbook.plans.upsert import Change, upsert_newest
 from tillbook.schema import BUSINESS_KEY, CODE, DATE, SALES_REVISIONS, SERIES
 from tillbook.sources.warehouse import BY_SALES_YEAR, BY_YEAR, Step, Table, Warehouse
 from tillbook.storage import checkpointed
@@ -47,14 +48,13 @@ def merge_revisions(target: Table, revisions: DataFrame) -> Merge:
             *BUSINESS_KEY, F.struct(*REVISION_ORDER, "sales").alias("new")
         )
     )
-    parts, last_id = target.parts_of(_with_calendar(winners)), last_sales_id(target)
+    change, last_id = Change.measure(target, _with_calendar(winners)), last_sales_id(target)
     version = target.version().number + 1
-    merged = target.clustered(_merged(target.read(parts), winners, version))
-    target.replace(
-        merged.withColumn("sales_id", F.coalesce("sales_id", new_sales_id(last_id))),
-        parts,
-        audit=lambda written: require_unique_keys(written, "the target"),
-    )
+    known_keys = change.join_stored(winners.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi")
+    inserts = _with_calendar(null_safe_join(winners, known_keys, BUSINESS_KEY, "left_anti"))
+    paired = change.combine(change.join_stored(winners, BUSINESS_KEY, "left"), inserts)
+    audit = partial(require_unique_keys, place="the target")
+    target.replace(stamped(_revised(paired, version), last_id), change.parts, audit)
 
     outcome = F.when(F.col("sales_id") > last_id, INSERTED).when(F.col("revised_in") == version, UPDATED)
     rows = target.read().withColumn("outcome", outcome.otherwise(KEPT))
@@ -63,24 +63,18 @@ def merge_revisions(target: Table, revisions: DataFrame) -> Merge:
     return Merge(rows, counts)
 
 
-def _merged(current: DataFrame, winners: DataFrame, version: int) -> DataFrame:
-    """The ``current`` rows with the ``winners`` applied; those that are inserted have no id yet."""
+def _revised(paired: DataFrame, version: int) -> DataFrame:
+    """Apply to each row the revision in ``new``, if it is newer; a row without an id is being inserted."""
     published_at, revised_at = F.col("new.published_at"), F.col("revised_at")
     wins_tie = (published_at == revised_at) & (F.col("new.revision_id") > F.col("revision_id"))
     applies = F.col("sales_id").isNull() | (published_at > F.coalesce(revised_at, "created_at")) | wins_tie
-    changes = {
+    updates = {
         "sales": F.col("new.sales"),
         "revision_id": F.col("new.revision_id"),
         "revised_at": published_at,
         "revised_in": F.lit(version),
     }
-    return (
-        null_safe_join(current, winners, BUSINESS_KEY, "full")
-        .withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in changes.items()})
-        .withColumn("created_at", F.coalesce("created_at", F.current_timestamp()))
-        .transform(_with_calendar)
-        .select(*current.columns)
-    )
+    return paired.withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in updates.items()})
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def _outcomes(releases: DataFrame, unreadable: DataFrame, layouts: DataFrame, re
     keys_checked = F.col("outcome").isin(ACCEPTED, "duplicate_keys")
     return (
         releases.withColumn("workbook", F.col(RELEASE))
-        .join(unreadable.groupBy("workbook").agg(F.min("error").alias("error")), "workbook", "left")
+        .join(unreadable, "workbook", "left")
         .join(sheet_facts, "workbook", "left")
         .join(record_facts, "workbook", "left")
         .fillna(0, ["records", "null_sales", "surplus_records"])

@@ -1,24 +1,59 @@
 """Merging rows into a stored table by key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.joins import newest, null_safe_join
 from tillbook.sources.warehouse import Table
 
+MAX_BROADCAST_BYTES = 32 << 20
+# What a field takes in a broadcast row besides its text.
+_FIELD_BYTES = 16
+
+
+@dataclass(frozen=True)
+class Change:
+    """The ``parts`` of a ``table`` in which some new rows belong, and whether those rows are few.
+
+    A small change is broadcast, and the stored rows stream from their old files to new ones unshuffled.
+    A large one is joined by a shuffle, after which the rows have to be gathered by part again.
+    """
+
+    table: Table
+    parts: set[int]
+    is_small: bool
+
+    @classmethod
+    def measure(cls, table: Table, rows: DataFrame) -> "Change":
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+        size = F.sum(F.octet_length(text) + _FIELD_BYTES * len(rows.columns))
+        sizes = dict(rows.groupBy(table.part()).agg(size).collect())
+        return cls(table, set(sizes), sum(sizes.values()) <= MAX_BROADCAST_BYTES)
+
+    def join_stored(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """The stored rows of the parts joined to the measured ``rows``, or to fewer of their rows and columns."""
+        return null_safe_join(self.table.read(self.parts), F.broadcast(rows) if self.is_small else rows, keys, how)
+
+    def combine(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The parts' new content, arranged for writing: rows from ``join_stored`` and any others."""
+        if self.is_small:
+            return stored.unionByName(self.table.clustered(added), allowMissingColumns=True)
+        return self.table.clustered(stored.unionByName(added, allowMissingColumns=True))
+
 
 def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> set[int]:
     """Keep, per key, whichever stored or new row is greatest in ``order``; return the parts rewritten.
 
     Taking a maximum can be repeated and reordered at will, so copies, late rows and replayed batches all
-    end in the same table. The table must be split by a function of ``keys``. Stored rows under other keys
-    are only filtered and copied, which needs no shuffle when Spark finds the new keys few.
+    end in the same table. The table must be split by a function of ``keys``.
     """
-    parts = table.parts_of(rows)
-    if parts:
-        stored, new_keys = table.read(parts), rows.select(*keys).distinct()
-        contested = null_safe_join(stored, new_keys, keys, "left_semi").unionByName(rows.select(*stored.columns))
-        kept = null_safe_join(stored, new_keys, keys, "left_anti")
-        table.replace(kept.unionByName(table.clustered(newest(contested, keys, order))), parts)
-    return parts
+    rows = rows.select(*table.columns())
+    change = Change.measure(table, rows)
+    if change.parts:
+        new_keys = rows.select(*keys).distinct()
+        contested, kept = (change.join_stored(new_keys, keys, how) for how in ("left_semi", "left_anti"))
+        table.replace(change.combine(kept, newest(contested.unionByName(rows), keys, order)), change.parts)
+    return change.parts

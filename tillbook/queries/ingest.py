@@ -1,6 +1,7 @@
 """Queries about received workbooks, sheets, CSV files and text records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import records, sheets
 from tillbook.plans.load import quarantine_faults
@@ -15,7 +16,7 @@ from tillbook.storage import scratch_folder
 def transform_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook would be accepted, with its counts of sheets and records and its year range."""
     files = read_table(spark, data_dir, "workbooks").withColumnRenamed("workbook_id", RELEASE)
-    outcomes = extract(files, files.select(*RELEASE_COLUMNS)).workbooks
+    outcomes = extract(files.withColumn("length", F.length("content")), files.select(*RELEASE_COLUMNS)).workbooks
     return outcomes.withColumnRenamed(RELEASE, "workbook_id").drop(AREA, "received_at", "error")
 
 

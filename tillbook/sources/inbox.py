@@ -78,6 +78,13 @@ def list_releases(files: DataFrame) -> DataFrame:
     )
 
 
+def straggler_length(files: DataFrame, at_least: int, at_most: int) -> int | None:
+    """The ``length`` above which one of ``files`` is more than a task's fair share, or None if none is."""
+    total, largest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
+    limit = min(max(total // files.sparkSession.sparkContext.defaultParallelism, at_least), at_most)
+    return limit if largest > limit else None
+
+
 def _without_scheme(uri: Column) -> Column:
     """Spark's listing and its scans spell the start of a URI differently."""
     return F.regexp_replace(uri, r"\A\w+:/+", "")

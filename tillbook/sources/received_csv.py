@@ -12,10 +12,16 @@ from tillbook.functions.text import present
 from tillbook.operators.joins import spread_join
 from tillbook.schema import AREA, CSV_FIELDS, RELEASE
 from tillbook.sources.exports import write_report
-from tillbook.sources.inbox import RELEASE_COLUMNS, list_releases, listing_options, read_files, release_of
+from tillbook.sources.inbox import (
+    RELEASE_COLUMNS,
+    list_releases,
+    listing_options,
+    read_files,
+    release_of,
+    straggler_length,
+)
 from tillbook.storage import checkpointed
 
-# No file above this size is read by a single task, and none below the second is cut.
 WHOLE_FILE_BYTES = 32 << 20
 _WORTH_CUTTING_BYTES = 4 << 20
 LINES_PER_PIECE = 20_000
@@ -44,29 +50,26 @@ def header_check(files: DataFrame, keep: list[str]) -> DataFrame:
 def scan_folder(
     spark: SparkSession,
     folder: str,
-    whole_file_bytes: int | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
     """Read the CSV files under ``folder`` into text records and notes, each with its release.
 
     ``is_record`` is false on notes. Every file that has content gives at least one note, and a row's
     ``problem``, if any, says why its file is malformed or which columns it lacks. Files above
-    ``whole_file_bytes`` are cut; by default, those that would keep one task busy long after the others.
+    ``whole_file_bytes`` are cut, and so are smaller ones that would keep one task busy long after the others.
     """
     files = read_files(spark, folder, "csv")
-    total_bytes, largest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
-    if whole_file_bytes is None:
-        fair_share = total_bytes // spark.sparkContext.defaultParallelism
-        whole_file_bytes = min(max(fair_share, _WORTH_CUTTING_BYTES), WHOLE_FILE_BYTES)
+    limit = straggler_length(files, _WORTH_CUTTING_BYTES, whole_file_bytes)
     pieces = (
-        files.where(F.col("length") <= whole_file_bytes)
+        (files if limit is None else files.where(F.col("length") <= limit))
         .select(*RELEASE_COLUMNS, F.regexp_replace(F.col("content").cast("string"), _PREAMBLE, "").alias("text"))
         .withColumns(
             {"header": _header(F.col("text")), "is_first": F.lit(True), "unclosed": _ends_open(F.col("text"))}
         )
     )
-    if largest > whole_file_bytes:
-        pieces = pieces.unionByName(_cut_large_files(spark, folder, whole_file_bytes, lines_per_piece))
+    if limit is not None:
+        pieces = pieces.unionByName(_cut_large_files(spark, folder, limit, lines_per_piece))
     return _split_pieces(pieces)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,17 +91,23 @@ class Table:
         folders = [folder for part, folder in version.folders.items() if parts is None or int(part) in parts]
         return self._scan(version.schema, folders)
 
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.version().schema).names
+
+    def part(self) -> Column:
+        """The part in which a row belongs."""
+        return F.expr(self.version().split).cast("int")
+
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts in which ``rows`` belong."""
-        parts = rows.select(F.expr(self.version().split).cast("int")).distinct()
-        return {part for (part,) in parts.collect()}
+        return {part for (part,) in rows.select(self.part()).distinct().collect()}
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` gathered by part, so that a task writes a few large files and not a small one for every part.
 
         Adaptive execution spreads a part that is too large for one task over several.
         """
-        return rows.withColumn("_part", F.expr(self.version().split)).hint("rebalance", "_part").drop("_part")
+        return rows.withColumn("_part", self.part()).hint("rebalance", "_part").drop("_part")
 
     def replace(
         self,
@@ -118,7 +124,7 @@ class Table:
         base = self.version()
         columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(base.schema)]
         draft = f"data/{uuid.uuid4().hex}"
-        parted = rows.select(*columns).withColumn("part", F.expr(base.split).cast("int"))
+        parted = rows.select(*columns).withColumn("part", self.part())
         parted.write.partitionBy("part").parquet(f"{self.path}/{draft}")
 
         names = ControlFolder(self.spark, f"{self.path}/{draft}").names()

@@ -1,8 +1,8 @@
 """Decoding xlsx files into sheet grids.
 
 Spark has no xlsx source, so tasks unzip the files and stream the cell values out in Arrow batches.
-A zip archive cannot be split, which makes the workbook the unit of this one step. Everything that
-gives the cells a meaning happens afterwards, in ``tillbook.operators.sheets``.
+A task decodes whole workbooks, or some of the sheets of a very large one; a compressed sheet cannot be
+split. Everything that gives the cells a meaning happens afterwards, in ``tillbook.operators.sheets``.
 """
 
 import io
@@ -22,9 +22,13 @@ from tillbook.functions.text import is_missing
 from tillbook.operators.joins import spread_join
 from tillbook.schema import RELEASE
 from tillbook.sources.exports import write_report
-from tillbook.sources.inbox import list_releases, read_files
+from tillbook.sources.inbox import list_releases, read_files, straggler_length
 from tillbook.storage import checkpointed
 
+WHOLE_FILE_BYTES = 128 << 20
+_WORTH_SHARING_BYTES = 1 << 20
+_SHARES = 16
+
 _DECODED = (
     "workbook bigint, sheet string, row_idx int, cells array<string>, is_numeric array<boolean>, error string"
 )
@@ -50,15 +54,15 @@ _DAMAGE = (
 
 
 class DecodedWorkbooks:
-    """The cells of many workbooks, decoded once. ``files`` needs ``release_id`` and ``content``."""
+    """The cells of many workbooks, decoded once. ``files`` needs ``release_id``, ``length`` and ``content``."""
 
-    def __init__(self, files: DataFrame) -> None:
-        self._rows = checkpointed(files.select(RELEASE, "content").mapInArrow(_decode_batches, _DECODED))
+    def __init__(self, files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
+        self._rows = checkpointed(_shared_out(files, whole_file_bytes).mapInArrow(_decode_batches, _DECODED))
 
     @property
     def unreadable(self) -> DataFrame:
         """The ``workbook`` and ``error`` of each file that is not a whole xlsx file."""
-        return self._rows.where(F.col("error").isNotNull()).select("workbook", "error")
+        return self._rows.where(F.col("error").isNotNull()).groupBy("workbook").agg(F.min("error").alias("error"))
 
     @property
     def grid(self) -> DataFrame:
@@ -94,18 +98,26 @@ def read_cells(spark: SparkSession, folder: str, report_folder: str) -> DataFram
     return decoded.cells
 
 
+def _shared_out(files: DataFrame, whole_file_bytes: int) -> DataFrame:
+    """Units of work: a file, and the ``first`` of its sheets and the ``step`` to the next that the task is to read."""
+    whole = files.select(RELEASE, "content", F.lit(0).alias("first"), F.lit(1).alias("step"))
+    limit = straggler_length(files, _WORTH_SHARING_BYTES, whole_file_bytes)
+    if limit is None:
+        return whole
+    shares = {"first": F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))), "step": F.lit(_SHARES)}
+    tasks = max(_SHARES, files.sparkSession.sparkContext.defaultParallelism)
+    large = whole.where(F.col("length") > limit).withColumns(shares).repartition(tasks, RELEASE, "first")
+    return large.unionByName(whole.where(F.col("length") <= limit))
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for workbook, content in zip(*batch.columns)
-        for row in _decode_file(workbook.as_py(), content.as_py())
-    )
+    units = (unit for batch in batches for unit in zip(*batch.columns))
+    rows = (row for unit in units for row in _decode_file(*(value.as_py() for value in unit)))
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_ARROW_DECODED)
 
 
-def _decode_file(workbook: int, content: bytes) -> Iterator[tuple]:
+def _decode_file(workbook: int, content: bytes, first: int, step: int) -> Iterator[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             [book] = _linked_parts(archive, "", "officeDocument").values()
@@ -115,7 +127,7 @@ def _decode_file(workbook: int, content: bytes) -> Iterator[tuple]:
                 for item in _elements(archive, part, "si")
             ]
             worksheets = _linked_parts(archive, book, "sheet")
-            for tab in _elements(archive, book, "sheet"):
+            for tab in islice(_elements(archive, book, "sheet"), first, None, step):
                 [link] = (value for name, value in tab.items() if name.endswith("}id"))
                 for row in _sheet_rows(archive, worksheets[link], strings):
                     yield workbook, tab.attrib["name"], *row, None

@@ -55,5 +55,4 @@ class RollingTrend:
         touched = revisions.select(*SERIES).distinct()
         figures = spread_join(self._figures.read(parts), touched, SERIES, [CODE, DATE], "left_semi", NARROW_FAN_OUT)
         unchanged = self.table.read(parts).join(touched, list(SERIES), "left_anti")
-        refreshed = self.table.clustered(latest_means(figures, self._lengths))
-        self.table.replace(unchanged.unionByName(refreshed), parts)
+        self.table.replace(self.table.clustered(unchanged.unionByName(latest_means(figures, self._lengths))), parts)

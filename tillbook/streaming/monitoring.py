@@ -109,7 +109,7 @@ class ReleaseSessions:
             .withColumn("after_pause", after_pause)
             .withColumn("span", F.count_if("after_pause").over(in_order))
         )
-        self.table.replace(_combined(bursts), parts, step=step)
+        self.table.replace(self.table.clustered(_combined(bursts)), parts, step=step)
 
 
 def _combined(spans: DataFrame) -> DataFrame:
