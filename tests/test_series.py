@@ -47,6 +47,12 @@ def test_a_value_is_exact_over_many_codes_of_any_size_and_sign(spark):
     assert rows(values, "sales_date", "sales") == [(month(n), value) for n, value in enumerate(expected)]
 
 
+def test_sales_stored_as_doubles_keep_their_cents(spark):
+    sales = published(spark, line("A", [0.29]))
+    values = series.series_values(sales.withColumn("sales", sales.sales.cast("double")))
+    assert rows(values, "sales") == [(money(0.29),)]
+
+
 def test_skipped_years_are_gaps_in_a_timeline(spark):
     sales = published(spark, line("A", [1], year=1700), line("A", [2], year=2022), line("A", [4, *[...] * 11, 8]))
     assert column(changes.yearly_changes(sales), "prior_sales", "A") == [None, None, None, 4]

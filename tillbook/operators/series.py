@@ -17,7 +17,7 @@ from tillbook.functions.months import distinct_months, index_date, month_mask
 from tillbook.functions.ratios import cents
 from tillbook.functions.timelines import Timeline, chained_timeline, year_timeline
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
-from tillbook.schema import AREA, DATE, LABEL, SERIES
+from tillbook.schema import AMOUNT_TYPE, AREA, DATE, LABEL, SERIES
 
 MONTH_NO = "month_no"
 VALUE_COLUMNS = (*SERIES, DATE, "sales")
@@ -42,10 +42,10 @@ def select_labels(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series and ``year`` with a value: its timeline, month ``mask`` and number of ``figures``."""
-    parts = {"year": F.year(DATE), "month": F.month(DATE), "cents": cents("sales").cast("bigint")}
+    whole_cents = cents(F.col("sales").cast(AMOUNT_TYPE)).cast("bigint")
     return (
         valued(sales)
-        .withColumns(parts)
+        .withColumns({"year": F.year(DATE), "month": F.month(DATE), "cents": whole_cents})
         .groupBy(*keys, "year")
         .agg(
             year_timeline("year", "month", "cents").alias(OWN.name),

@@ -1,7 +1,7 @@
 """The three standing analyses: trend, percentage change and rolling windows.
 
 Each compares a few named labels within every area and writes chart-ready tables to subfolders of an
-output folder. The label filter reaches the scan, which runs once and leaves one timeline per area and
+output folder. The label filter reaches the scan of the figures, which leaves one timeline per area and
 label; every table is unpacked from those. An area that cannot be analysed is listed in ``refused`` and
 does not hold up the others.
 """
