@@ -41,6 +41,13 @@ def test_replacing_a_part_leaves_other_files_and_open_readers_alone(spark, table
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=2024"]
 
 
+def test_rows_of_many_parts_are_gathered_into_few_files(spark, table):
+    scattered = spark.range(400, numPartitions=4).selectExpr("int(1900 + id % 40) AS year", "string(id) AS value")
+    table.replace(table.clustered(scattered, table.parts_of(scattered)))
+    assert len(table.read().inputFiles()) == 40
+    assert rows(table.read()) == rows(scattered)
+
+
 def test_a_failed_audit_or_a_stray_row_changes_nothing(spark, table):
     def refuse(written):
         raise RuntimeError(f"{written.count()} is too few")

@@ -50,11 +50,8 @@ def merge_revisions(target: Table, revisions: DataFrame) -> Merge:
     )
     change, last_id = Change.measure(target, _with_calendar(winners)), last_sales_id(target)
     version = target.version().number + 1
-    known_keys = change.join_stored(winners.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi")
-    inserts = _with_calendar(null_safe_join(winners, known_keys, BUSINESS_KEY, "left_anti"))
-    paired = change.combine(change.join_stored(winners, BUSINESS_KEY, "left"), inserts)
     audit = partial(require_unique_keys, place="the target")
-    target.replace(stamped(_revised(paired, version), last_id), change.parts, audit)
+    target.replace(stamped(_revised(_paired(change, winners), version), last_id), change.parts, audit)
 
     outcome = F.when(F.col("sales_id") > last_id, INSERTED).when(F.col("revised_in") == version, UPDATED)
     rows = target.read().withColumn("outcome", outcome.otherwise(KEPT))
@@ -63,6 +60,15 @@ def merge_revisions(target: Table, revisions: DataFrame) -> Merge:
     return Merge(rows, counts)
 
 
+def _paired(change: Change, winners: DataFrame) -> DataFrame:
+    """The full outer join of stored rows and ``winners``. Spark cannot broadcast one, so a small one is split."""
+    if not change.is_small:
+        return change.table.clustered(_with_calendar(change.join_stored(winners, BUSINESS_KEY, "full")), change.parts)
+    known_keys = change.join_stored(winners.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi")
+    inserts = _with_calendar(null_safe_join(winners, known_keys, BUSINESS_KEY, "left_anti"))
+    return change.combine(change.join_stored(winners, BUSINESS_KEY, "left"), inserts)
+
+
 def _revised(paired: DataFrame, version: int) -> DataFrame:
     """Apply to each row the revision in ``new``, if it is newer; a row without an id is being inserted."""
     published_at, revised_at = F.col("new.published_at"), F.col("revised_at")

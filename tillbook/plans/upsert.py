@@ -19,7 +19,7 @@ class Change:
     """The ``parts`` of a ``table`` in which some new rows belong, and whether those rows are few.
 
     A small change is broadcast, and the stored rows stream from their old files to new ones unshuffled.
-    A large one is joined by a shuffle, after which the rows have to be gathered by part again.
+    A large one is joined by a shuffle, after which the rows of many parts are gathered by part again.
     """
 
     table: Table
@@ -40,8 +40,8 @@ class Change:
     def combine(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         """The parts' new content, arranged for writing: rows from ``join_stored`` and any others."""
         if self.is_small:
-            return stored.unionByName(self.table.clustered(added), allowMissingColumns=True)
-        return self.table.clustered(stored.unionByName(added, allowMissingColumns=True))
+            return stored.unionByName(self.table.clustered(added, self.parts), allowMissingColumns=True)
+        return self.table.clustered(stored.unionByName(added, allowMissingColumns=True), self.parts)
 
 
 def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> set[int]:

@@ -23,6 +23,8 @@ UNSPLIT = "0"
 BY_YEAR = "year"
 BY_SALES_YEAR = "year(sales_date)"
 
+_FILES_PER_TASK = 32
+
 
 def by_hash(*columns: str, buckets: int) -> str:
     """Split a table into ``buckets`` parts by a hash of ``columns``."""
@@ -102,11 +104,14 @@ class Table:
         """The parts in which ``rows`` belong."""
         return {part for (part,) in rows.select(self.part()).distinct().collect()}
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame, parts: Collection[int] | None = None) -> DataFrame:
         """``rows`` gathered by part, so that a task writes a few large files and not a small one for every part.
 
-        Adaptive execution spreads a part that is too large for one task over several.
+        Adaptive execution spreads a part that is too large for one task over several. Rows that are known
+        to lie in only a few ``parts`` are not worth the shuffle and stay where they are.
         """
+        if parts is not None and len(parts) <= _FILES_PER_TASK:
+            return rows
         return rows.withColumn("_part", self.part()).hint("rebalance", "_part").drop("_part")
 
     def replace(
