@@ -38,6 +38,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a compressed table in the shared folder.
+
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its size when it plans a join.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 class ControlFolder:
     """A folder of small text files, each of which appears whole or not at all."""
 
