@@ -6,11 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.exact_dedup import copy_groups
+from tillbook.llm.jaccard import similarity_classes
+from tillbook.llm.language_model import score_documents
+from tillbook.llm.mixing import Margin, Recipe, mix, vocabulary_topic, word_count
+from tillbook.llm.neighbours import nearest_neighbours
 from tillbook.llm.packing import pack
+from tillbook.llm.personal_data import KINDS, sanitise
 from tillbook.llm.token_counts import count_tokens
+from tillbook.llm.toxicity import fit_toxicity, score_toxicity
+from tillbook.llm.words import text_or_empty
+from tillbook.storage import stored
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
+TOPICS = 8
 
 # What ``exact_copies`` returns, for DuckDB.
 EXACT_COPIES_SQL = """
@@ -34,17 +43,72 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def training_recipe(topic: Column, tokens: Column) -> Recipe:
+    """Half of the tokens, with small sources, languages and topics raised towards the large ones."""
+    levels = (F.col("source"), F.col("lang"), topic)
+    return Recipe([Margin(level, exponent=0.7) for level in levels], tokens, fraction=0.5)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the context."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), CONTEXT_TOKENS)
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that are linked by sharing 85 percent of their four-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of personal data, a digest of where these are, and all that sanitising replaces."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(joined(spans_of(*KINDS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+        F.sha2("text", 256).alias("sanitised_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's source, language, topic and words, its chance to be in the training mix, and whether it is."""
+    topic, tokens = vocabulary_topic(text_or_empty(), TOPICS), word_count(text_or_empty())
+    docs = read_table(spark, data_dir, "documents")
+    classed = stored(docs.select("doc_id", "source", "lang", topic.alias("topic"), tokens.alias("n_tokens")), "classed")
+    return mix(classed, training_recipe(F.col("topic"), F.col("n_tokens")))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of identical texts, and whether it is the one that stays."""
     return copy_groups(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and code length under a model of the corpus without a held-out tenth."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(0, 10))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_file(), END_OF_DOCUMENT, CONTEXT_TOKENS)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

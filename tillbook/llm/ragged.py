@@ -23,8 +23,8 @@ class Ragged:
         return cls(values, offsets_of(lengths))
 
     @classmethod
-    def of_lists(cls, lists: pa.ListArray) -> Self:
-        return cls.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+    def of_lists(cls, lists: pa.ListArray | pa.ChunkedArray) -> Self:
+        return cls.of_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
 
     @classmethod
     def of_bytes(cls, strings: pa.Array) -> Self:
