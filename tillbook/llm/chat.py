@@ -137,8 +137,10 @@ def assemble(conversations: pa.ListArray, template: Template) -> pa.StructArray:
     texts = pa.Array.from_buffers(pa.large_string(), len(conversations), [None, text_offsets, buffer])
 
     trained = np.flatnonzero(pc.equal(turns.field("role"), template.trained_role))
-    text_ends = (trained + 1) * width - 1
-    spans = pa.StructArray.from_arrays([char_offsets[text_ends - 1], char_offsets[text_ends]], ["start", "end"])
+    origins = np.repeat(char_offsets[first_turns[:-1] * width], np.diff(first_turns))[trained]
+    closings = (trained + 1) * width - 1
+    bounds = [char_offsets[closings - 1] - origins, char_offsets[closings] - origins]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     loss_spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(trained, first_turns), pa.int32()), spans)
     return pa.StructArray.from_arrays([texts.cast(pa.string()), loss_spans], ["text", "loss_spans"])
 
