@@ -6,7 +6,8 @@ import pytest
 from tests.builders import frame, line, month, published
 from tests.compare import assert_rows, rows
 from tillbook.models import adjustment, clusters, factors, forecasts, imputation, reconciliation, sectors, similarity
-from tillbook.schema import CATEGORIES
+from tillbook.schema import CATEGORIES, SERIES
+from tillbook.storage import checkpointed
 
 SEASON = np.array([0.8, 0.8, 0.9, 1.0, 1.0, 1.1, 1.1, 1.0, 0.9, 1.0, 1.0, 1.4])
 
@@ -37,7 +38,15 @@ def test_adjustment_recovers_drift_calendar_outlier_and_shift(spark):
     factor = array(found, "seasonal_factor")
     assert factor[50] == pytest.approx(SEASON[2], rel=0.02)
     assert factor[-1] / factor[11] > 1.08
-    assert list(array(found, "adjusted_sales", "short")) == [None] * 3
+    assert list(array(found, "adjusted_sales", "short")) == [1, 0, -1]
+
+
+def test_the_factors_of_short_series_shrink_towards_one(spark):
+    lines = [line(str(years), seasonal(years, noise=0.001)) for years in (1, 2, 3)]
+    found = adjustment.seasonally_adjust(published(spark, *lines, line("never positive", [0, -2])))
+    assert found.where("adjusted_sales IS NULL").isEmpty()
+    decembers = rows(found.where(found.sales_date == month(11)), "evidence", "seasonal_factor")
+    np.testing.assert_allclose(decembers, [(0, 1), (0.5, 1.4**0.5), (1, 1.4)], atol=0.03)
 
 
 def test_held_back_months_do_not_reach_any_backtest_forecast(spark):
@@ -85,27 +94,47 @@ def test_hidden_values_do_not_reach_any_estimate(spark):
     np.testing.assert_allclose([own[month(n)] for n in range(20, 40)], seasonal(6)[20:40], rtol=0.1)
 
 
-def test_children_that_always_made_up_their_parent_still_do(spark):
+def test_every_series_is_forecast_even_one_that_ended_or_was_never_positive(spark):
     tree = [(1, None, None, "total"), (2, 1, "1", "unreported"), (3, 2, "11", "A")]
     tree += [(4, 1, "2", "B"), (5, 1, "3", "old")]
     a, b = seasonal(4, noise=0.1).round(), seasonal(4, seed=1, noise=0.1)[::-1].round()
-    lines = [line("total", a + b), line("A", a), line("B", b), line("old", [5] * 12), line("outside", a)]
-    sales = published(spark, *lines, line("A", [3], area=2))
+    lines = [line("total", a + b + 5), line("A", a), line("B", b), line("old", [5] * 12), line("outside", a)]
+    sales = published(spark, *lines, line("A", [3], area=2), line("total", [0, -1], area=2))
     found = reconciliation.coherent_forecast(sales, frame(spark, CATEGORIES, tree))
-    assert rows(found.where("horizon = 1"), "area_id", "kind_of_business", "parent_label", "sales_date") == [
-        (1, "A", "total", month(48)),
-        (1, "B", "total", month(48)),
-        (1, "outside", None, month(48)),
-        (1, "total", None, month(48)),
-        (2, "A", None, month(1)),
+    assert rows(found.where("horizon = 1"), *SERIES, "parent_label", "sales_date", "silent_months") == [
+        (1, "A", "total", month(48), 0),
+        (1, "B", "total", month(48), 0),
+        (1, "old", "total", month(48), 36),
+        (1, "outside", None, month(48), 0),
+        (1, "total", None, month(48), 0),
+        (2, "A", "total", month(2), 1),
+        (2, "total", None, month(2), None),
     ]
     area = found.where("area_id = 1")
-    gaps = {
-        name: array(area, name, "total") - array(area, name, "A") - array(area, name, "B")
-        for name in ("base_forecast", "forecast")
-    }
-    assert np.abs(gaps["base_forecast"]).max() > 1
-    np.testing.assert_allclose(gaps["forecast"], 0, atol=1e-6)
+    gaps = array(area, "forecast", "total") - sum(array(area, "forecast", child) for child in ("A", "B", "old"))
+    assert gaps.min() > -1e-9
+    np.testing.assert_allclose(rows(found.where("area_id = 2"), "forecast"), 3, rtol=0.01)
+
+
+def test_parents_keep_their_usual_remainder_unless_it_is_negative(spark):
+    tree = frame(spark, CATEGORIES, [(1, None, None, "total"), (2, 1, "1", "A"), (3, 1, "2", "B")])
+    a, b = seasonal(4, noise=0.1).round(), seasonal(4, seed=1, noise=0.1)[::-1].round()
+    totals = {1: a + b, 2: 2 * (a + b), 3: (a + b) / 2}
+    lines = [line(*series, area) for area in totals for series in [("total", totals[area]), ("A", a), ("B", b)]]
+    found = checkpointed(reconciliation.coherent_forecast(published(spark, *lines), tree))
+    assert rows(found.where("horizon = 1").dropna(subset="remainder"), "area_id", "consistent_history") == [
+        (1, True),
+        (2, True),
+        (3, False),
+    ]
+    for area, expected in {1: 1, 2: 2, 3: 1}.items():
+        family = found.where(found.area_id == area)
+        before, after = (
+            array(family, name, "total") / (array(family, name, "A") + array(family, name, "B"))
+            for name in ("base_forecast", "forecast")
+        )
+        assert np.abs(before - expected).max() > 0.01
+        np.testing.assert_allclose(after, expected, rtol=1e-9 if expected == 1 else 0.05)
 
 
 def test_six_shapes_make_six_clusters_however_rare(spark):
@@ -116,6 +145,12 @@ def test_six_shapes_make_six_clusters_however_rare(spark):
     assert clustering.members.where("distance > 1e-12").isEmpty()
 
 
+def test_a_search_whose_blocks_are_too_small_widens_them(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    table = frame(spark, "id bigint, shape array<double>", enumerate(np.eye(6).tolist()))
+    assert similarity.nearest_neighbours(table, similarity.Search(neighbours=1)).count() == 6 * 5
+
+
 def test_the_search_goes_on_until_recall_is_reached_despite_many_identical_series(spark):
     shapes = np.random.default_rng(0).normal(size=(900, 8))
     shapes[:300] = shapes[0]

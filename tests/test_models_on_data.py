@@ -13,9 +13,15 @@ from tillbook.operators.sampling import stratified_sample
 from tillbook.queries import modelling, quality, trends
 from tillbook.sources.dataset import read_sales
 
+LATEST_JANUARY = "SELECT 12 * max(year) FROM monthly_sales"
+
 
 @pytest.fixture(scope="module")
 def values(data_dir):
+    return series_values(data_dir)
+
+
+def series_values(data_dir):
     """Each series' values by month number."""
     found = defaultdict(dict)
     sums = "SELECT area_id, kind_of_business, year * 12 + month - 1, sum(sales) FROM monthly_sales GROUP BY ALL"
@@ -32,7 +38,7 @@ def positives(values):
 
 @pytest.fixture(scope="module")
 def latest_january(data_dir):
-    return fetch(data_dir, "SELECT max(year) FROM monthly_sales")[0][0] * 12
+    return fetch(data_dir, LATEST_JANUARY)[0][0]
 
 
 def day(month):
@@ -144,8 +150,11 @@ def test_clusters_are_tight_and_settled(spark, data_dir, positives):
     assert unexplained <= 0.4
 
 
-def test_similar_series_are_nearly_those_of_an_exhaustive_search(spark, data_dir, values, latest_january):
-    window = unbroken(values, range(latest_january - 24, latest_january))
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"], ids=["one block", "many blocks"])
+def test_similar_series_are_nearly_those_of_an_exhaustive_search(spark, data_root, dataset):
+    data_dir = str(data_root / dataset)
+    latest_january = fetch(data_dir, LATEST_JANUARY)[0][0]
+    window = unbroken(series_values(data_dir), range(latest_january - 24, latest_january))
     moving = {key: series for key, series in window.items() if len(set(series)) > 1}
     places = {key: place for place, key in enumerate(moving)}
     correlations = np.corrcoef(list(moving.values()))
@@ -199,7 +208,8 @@ def test_sectors_are_learned_from_labels(spark, data_root):
 def test_adjustment_keeps_every_value_and_smooths_the_series(spark, data_dir, values):
     found = modelling.model_based_seasonal_adjustment(spark, data_dir).toArrow().to_pandas()
     assert len(found) == sum(map(len, values.values()))
-    found = found.astype({"sales": float}).query("sales > 0 and seasonal_factor > 0")
+    assert np.isfinite(found.adjusted_sales).all()
+    found = found.astype({"sales": float}).query("sales > 0")
     product = found.trend * found.seasonal_factor * found.calendar_factor * found.irregular
     np.testing.assert_allclose(product, found.sales)
     logs = np.log(found.set_index(["area_id", "kind_of_business", "sales_date"])[["sales", "adjusted_sales"]])
@@ -207,14 +217,16 @@ def test_adjustment_keeps_every_value_and_smooths_the_series(spark, data_dir, va
     assert steps.adjusted_sales < 0.7 * steps.sales
 
 
-def test_tree_forecasts_add_up(spark, data_dir):
+def test_tree_forecasts_cover_every_series_and_add_up(spark, data_dir, values):
     found = modelling.coherent_tree_forecast(spark, data_dir).toArrow().to_pandas()
+    assert found.groupby(["area_id", "kind_of_business"]).size().to_dict() == dict.fromkeys(values, 12)
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()
     assert (found.groupby(["area_id", "horizon"]).sales_date.nunique() == 1).all()
     children = found.groupby(["area_id", "parent_label", "horizon"]).forecast.sum()
     parents = found.dropna(subset="remainder").set_index(["area_id", "kind_of_business", "horizon"]).sort_index()
     assert list(parents.index) == list(children.index)
     np.testing.assert_allclose(parents.forecast.values, children.values + parents.remainder.values, atol=1e-6)
+    assert (parents.remainder >= 0).all()
     moves = (found.forecast / found.base_forecast - 1).abs()
     assert moves.median() < 0.05
 

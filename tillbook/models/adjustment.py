@@ -27,26 +27,30 @@ _SHIFT_MONTHS = 6
 _EASTER_SHOPPING_DAYS = 8
 _SIGNIFICANT_T = 2.5
 _SWEEPS = 3
+# A month shows a pattern only by coming again. Three whole years have so many repeats.
+_REPEATS_FOR_FULL_EVIDENCE = 24
 
 
-def seasonally_adjust(sales: DataFrame, min_observations: int = 36) -> DataFrame:
+def seasonally_adjust(sales: DataFrame) -> DataFrame:
     """Split every value into ``trend``, ``seasonal_factor``, ``calendar_factor`` and ``irregular``.
 
     ``adjusted_sales`` is sales without the seasonal and calendar factors. Outliers and level shifts are
-    kept out of the factors but stay in the adjusted figures, and ``outlier`` names them. A series with
-    too few positive values keeps its rows, with nulls.
+    kept out of the factors but stay in the adjusted figures, and ``outlier`` names them.
+
+    Every value is adjusted. The fewer months of the year a series has repeated with positive values, the further
+    its factors shrink towards 1; ``evidence`` is the weight left to them, from 0 to 1.
     """
     month = F.col(MONTH_NO)
     effects = ("trend", "seasonal_factor", "calendar_factor")
-    is_modelled = F.col("observations") >= min_observations
     is_extreme = F.abs(at_month("score", month)) > _OUTLIER_BEYOND
     outlier = F.when(at_month("shift", month) != 0, "level_shift").when(is_extreme, "additive")
     return (
-        unpack(fit(histories(sales), _decompose, [*effects, "shift", "score"]))
+        unpack(fit(histories(sales), _decompose, [*effects, "shift", "score", "evidence"]))
         .select(
             *VALUE_COLUMNS,
-            *(F.when(is_modelled, from_log(at_month(effect, month))).alias(effect) for effect in effects),
-            F.when(is_modelled, outlier).alias("outlier"),
+            *(from_log(at_month(effect, month)).alias(effect) for effect in effects),
+            outlier.alias("outlier"),
+            F.col("evidence")[0].alias("evidence"),
         )
         .withColumn("adjusted_sales", ratio("sales", F.col("seasonal_factor") * F.col("calendar_factor")))
         .withColumn("irregular", ratio("adjusted_sales", "trend"))
@@ -55,6 +59,8 @@ def seasonally_adjust(sales: DataFrame, min_observations: int = 36) -> DataFrame
 
 def _decompose(logs: np.ndarray, series: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     regressors = _calendar_regressors(series["start"].to_numpy()[:, None] + np.arange(logs.shape[1]))
+    years_seen = np.sum(~np.isnan(by_year(logs)), axis=1)
+    evidence = np.minimum(np.maximum(years_seen - 1, 0).sum(axis=1, keepdims=True) / _REPEATS_FOR_FULL_EVIDENCE, 1)
     usual = fixed_season(logs)
     season, calendar = usual, np.zeros_like(logs)
     for _ in range(_SWEEPS):
@@ -72,7 +78,8 @@ def _decompose(logs: np.ndarray, series: pa.RecordBatch) -> tuple[np.ndarray, ..
         pattern = by_year(usual) + np.nan_to_num(drift)
         # Factors that average 1 leave the year's total about where it was.
         season = (pattern - np.log(np.exp(pattern).mean(axis=2, keepdims=True))).reshape(logs.shape)
-    return trend + steps, season, calendar, shifts, (logs - trend - steps - season - calendar) / sigma
+    score = (logs - trend - steps - season - calendar) / sigma
+    return trend + steps, evidence * season, evidence * calendar, evidence * shifts, evidence * score, evidence
 
 
 def _level_shifts(adjusted: np.ndarray, sigma: np.ndarray) -> np.ndarray:

@@ -143,7 +143,7 @@ def adaptive_path(logs: np.ndarray, series: pa.RecordBatch, months: int) -> tupl
     """A ``fit`` routine: each series' log forecasts for the ``months`` after its ``origin``, and its noise.
 
     The model is a fixed season, a steady drift and a level that ignores outliers but follows shifts. It
-    sees nothing after the origin, and needs at least one positive value up to there.
+    sees nothing after the origin, and gives NaN without a positive value up to there.
     """
     origin = (series["origin"].to_numpy() - series["start"].to_numpy())[:, None]
     logs = np.where(np.arange(logs.shape[1]) <= origin, logs, np.nan)
@@ -165,7 +165,7 @@ def adaptive_path(logs: np.ndarray, series: pa.RecordBatch, months: int) -> tupl
         loss += ordinary**2
 
     rows, best = np.arange(len(logs)), loss.argmin(axis=1)
-    noise = np.fmax(np.sqrt(loss[rows, best] / np.sum(~np.isnan(logs), axis=1)), MIN_NOISE)
+    noise = np.fmax(np.sqrt(loss[rows, best] / np.sum(~np.isnan(logs), axis=1).clip(1)), MIN_NOISE)
     ahead = origin + np.arange(1, months + 1)
     return level[rows, best, None] + drift * ahead + season[rows[:, None], ahead % 12], noise[:, None]
 

@@ -9,48 +9,62 @@ from tillbook.functions.months import index_date, month_index
 from tillbook.models.forecasts import adaptive_path
 from tillbook.models.histories import fit, from_log, histories
 from tillbook.models.matrices import to_lists, to_matrix
-from tillbook.models.smoothers import MAD_TO_SIGMA, median
+from tillbook.models.smoothers import MAD_TO_SIGMA
 from tillbook.operators.hierarchy import category_paths
 from tillbook.operators.joins import spread_join
 from tillbook.operators.series import OWN, valued
 from tillbook.schema import AREA, DATE, LABEL, SERIES
 from tillbook.storage import checkpointed
 
-_RECENT_MONTHS = 24
+# A month counts half as much towards a parent's usual remainder as one so many months later.
+_HALF_LIFE_MONTHS = 12
 _MIN_MONTHS_FOR_REMAINDER = 3
+# What each month without a positive value adds to the relative uncertainty of a series' own forecast.
+_DOUBT_PER_SILENT_MONTH = 0.05
+# Children may exceed their parent by this share through rounding alone.
+_ROUNDING = 1e-3
+_CENT = 0.01
 
 _RECONCILED = (
-    "area_id bigint, kind_of_business string, origin int, category_id bigint, base_forecast array<double>, "
-    "parent_label string, forecast array<double>, remainder array<double>"
+    "area_id bigint, kind_of_business string, origin int, category_id bigint, silent_months int, "
+    "base_forecast array<double>, parent_label string, forecast array<double>, remainder array<double>, "
+    "consistent_history boolean"
 )
 
 
-def coherent_forecast(
-    sales: DataFrame, categories: DataFrame, months: int = 12, ended_after: int = 12
-) -> DataFrame:
-    """Forecast all of an area's series for the ``months`` after its last figure, so that they add up.
+def coherent_forecast(sales: DataFrame, categories: DataFrame, months: int = 12) -> DataFrame:
+    """Forecast every series that has a value for the ``months`` after its area's last figure, so that they add up.
 
     A series hangs under the nearest ancestor that its area also reports, its ``parent_label``. Areas
-    report only some categories, so a parent's ``forecast`` equals the sum of its children's plus a
-    ``remainder`` for the unreported rest. Each series' own ``base_forecast`` is moved as little as its
-    noise suggests to achieve that (weighted least squares). Labels outside the classification keep their
-    base forecast, and a series without a positive value in the last ``ended_after`` months has ended.
+    report only some categories, so a parent's ``forecast`` is the sum of its children's plus a ``remainder``
+    for the unreported rest, which is never negative. Each series' own ``base_forecast`` is moved as little as
+    its noise suggests to achieve that (weighted least squares). Labels outside the classification keep theirs.
+
+    A series gives way the more, the more ``silent_months`` have passed since its last positive value; one that
+    never had any starts from zero. ``consistent_history`` is false for a parent that its children usually
+    exceeded, whose family therefore cannot both add up and continue its past.
 
     Series are fitted wherever they lie. Only one row per category then goes to the area's task.
     """
 
     def look_both_ways(logs: np.ndarray, series: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        lately = (series["origin"].to_numpy() - series["start"].to_numpy())[:, None] - np.arange(_RECENT_MONTHS)
-        inside = lately.clip(0, logs.shape[1] - 1)
-        recent = np.where(lately == inside, np.exp(np.take_along_axis(logs, inside, axis=1)), np.nan)
-        return recent, *adaptive_path(logs, series, months)
+        latest = (series["origin"].to_numpy() - series["start"].to_numpy())[:, None]
+        backwards = latest - np.arange(latest.max() + 1)
+        inside = backwards.clip(0, logs.shape[1] - 1)
+        past = np.where(backwards == inside, np.exp(np.take_along_axis(logs, inside, axis=1)), np.nan)
+        return past, *adaptive_path(logs, series, months)
 
     origin = F.col("origin")
     origins = valued(sales).groupBy(AREA).agg(month_index(F.max(DATE)).alias("origin"))
     packed = spread_join(histories(sales).drop(OWN.name), origins, [AREA], spread_by=[LABEL])
-    active = packed.where(F.col("last_month") > origin - ended_after)
-    base = fit(active, look_both_ways, ["recent", "path", "noise"]).select(
-        *SERIES, origin, "recent", "noise", F.transform("path", from_log).alias("base_forecast")
+    silent_months = origin - F.col("last_month")
+    base = fit(packed, look_both_ways, ["past", "path", "noise"]).select(
+        *SERIES,
+        origin,
+        "past",
+        silent_months.alias("silent_months"),
+        (F.col("noise")[0] + _DOUBT_PER_SILENT_MONTH * silent_months).alias("doubt"),
+        F.transform("path", lambda log: F.coalesce(from_log(log), F.lit(0.0))).alias("base_forecast"),
     )
     placed = checkpointed(spread_join(base, category_paths(categories), [LABEL], [AREA], "left"))
     is_classified = F.col("category_id").isNotNull()
@@ -69,51 +83,82 @@ def coherent_forecast(
             F.col("base").alias("base_forecast"),
             F.get("forecast", place).alias("forecast"),
             F.get("remainder", place).alias("remainder"),
+            "silent_months",
+            "consistent_history",
         )
     )
 
 
 def _reconcile_area(series: pa.Table) -> pa.Table:
-    base, recent, noise = (to_matrix(series[name].combine_chunks()) for name in ("base_forecast", "recent", "noise"))
+    base, past = (to_matrix(series[name].combine_chunks()) for name in ("base_forecast", "past"))
     place_of = {category: place for place, category in enumerate(series["category_id"].to_pylist())}
     parent_of = [
         next((place_of[ancestor] for ancestor in ancestors if ancestor in place_of), None)
         for ancestors in series["ancestors"].to_pylist()
     ]
-    parents = sorted(set(parent_of) - {None})
-    # One row per parent, saying "the parent minus its children".
-    balances = np.eye(len(base))[parents] - np.equal.outer(parents, parent_of).astype(float)
-
-    expected, spread = _remainders(balances, recent, recent[parents], base[parents], balances @ base)
-    forecast = base.copy()
-    for month, variance in enumerate((noise * base).T ** 2):
-        covariance = (balances * variance) @ balances.T + np.diag(spread[:, month] ** 2)
-        # Keeps the system solvable when one series dwarfs the rest of its family.
-        covariance += 1e-12 * np.diag(np.diag(covariance))
-        imbalance = balances @ base[:, month] - expected[:, month]
-        forecast[:, month] -= variance * (balances.T @ np.linalg.solve(covariance, imbalance))
-    forecast = np.maximum(forecast, 0.0)
-
-    remainder = np.full_like(base, np.nan)
-    remainder[parents] = balances @ forecast
+    children = np.equal.outer(np.arange(len(base)), parent_of).astype(float)
+    # One row per series, saying "the series minus its children".
+    balances, is_parent = np.eye(len(base)) - children, children.any(axis=1)
+
+    share, spread = _remainder_shares(balances, past)
+    doubt = series["doubt"].to_numpy()[:, None]
+    # A parent that never had a positive value follows its children.
+    errors = np.where(np.isnan(doubt), is_parent[:, None] * 100 * base.max(axis=0), doubt * base) + _CENT
+    expected, leeway = np.maximum(share, 0) * base, np.where(is_parent[:, None], spread * base, np.nan)
+    by_month = zip(base.T, errors.T, expected.T, leeway.T)
+    own_parts = np.column_stack([_own_parts(balances, *month) for month in by_month])
+
+    is_consistent = pa.array(share[:, 0] >= -_ROUNDING, mask=~is_parent | np.isnan(share[:, 0]))
     return (
-        series.select([*SERIES, "origin", "category_id", "base_forecast"])
+        series.select([*SERIES, "origin", "category_id", "silent_months"])
+        .append_column("base_forecast", to_lists(base))
         .append_column("parent_label", series[LABEL].take(pa.array(parent_of, pa.int32())))
-        .append_column("forecast", to_lists(forecast))
-        .append_column("remainder", to_lists(remainder))
+        .append_column("forecast", to_lists(np.linalg.inv(balances).round() @ own_parts))
+        .append_column("remainder", to_lists(np.where(is_parent[:, None], own_parts, np.nan)))
+        .append_column("consistent_history", is_consistent)
     )
 
 
-def _remainders(
-    balances: np.ndarray, recent: np.ndarray, parent_recent: np.ndarray, parent_base: np.ndarray, implied: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each parent's expected remainder, from its recent share of the parent, and how uncertain that is.
+def _own_parts(
+    balances: np.ndarray, base: np.ndarray, errors: np.ndarray, expected: np.ndarray, leeway: np.ndarray
+) -> np.ndarray:
+    """For one month, what each series has beyond its children.
+
+    These parts are drawn towards ``expected``, unless their ``leeway`` is NaN. Whichever comes out lowest
+    below zero is held at zero and the others are solved again, until none is negative.
+    """
+    held = np.zeros(len(base), bool)
+    while True:
+        bound = held | ~np.isnan(leeway)
+        weighted = balances[bound] * errors**2
+        covariance = weighted @ balances[bound].T + np.diag(np.where(held, 0, leeway)[bound] ** 2)
+        # Keeps the system solvable when one series dwarfs the rest of its family.
+        covariance += 1e-12 * np.diag(np.diag(covariance))
+        imbalance = (balances @ base - np.where(held, 0, expected))[bound]
+        parts = np.where(held, 0, balances @ (base - weighted.T @ np.linalg.solve(covariance, imbalance)))
+        if not (parts < 0).any():
+            return parts
+        held[np.nanargmin(parts)] = True
+
+
+def _remainder_shares(balances: np.ndarray, past: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each series that its children usually left over, and how uncertain that is now.
 
-    Without enough months in which the whole family reported, it is whatever the base forecasts imply.
+    All months in which the whole family reported count, the latest most. With too few, both are NaN.
     """
-    is_complete = (np.abs(balances) @ np.isnan(recent) == 0) & (parent_recent > 0)
-    shares = balances @ np.nan_to_num(recent) / np.where(is_complete, parent_recent, np.nan)
-    share = median(shares)[:, None]
-    spread = MAD_TO_SIGMA * median(np.abs(shares - share))[:, None]
-    is_known = is_complete.sum(axis=1, keepdims=True) >= _MIN_MONTHS_FOR_REMAINDER
-    return np.where(is_known, share * parent_base, implied), np.where(is_known, spread, 1.0) * parent_base
+    is_complete = np.abs(balances) @ np.isnan(past) == 0
+    is_complete &= is_complete.sum(axis=1, keepdims=True) >= _MIN_MONTHS_FOR_REMAINDER
+    shares = balances @ np.nan_to_num(past) / np.where(is_complete, past, np.nan)
+    months_since = is_complete.argmax(axis=1, keepdims=True)
+    weights = is_complete * 0.5 ** ((np.arange(past.shape[1]) - months_since).clip(0) / _HALF_LIFE_MONTHS)
+    share = _weighted_median(shares, weights)
+    spread = MAD_TO_SIGMA * _weighted_median(np.abs(shares - share), weights)
+    return share, spread + _DOUBT_PER_SILENT_MONTH * months_since
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each row's, as a column."""
+    order = np.argsort(values, axis=1)
+    reached = np.take_along_axis(weights, order, axis=1).cumsum(axis=1)
+    middle = (reached >= reached[:, -1:] / 2).argmax(axis=1, keepdims=True)
+    return np.take_along_axis(values, np.take_along_axis(order, middle, axis=1), axis=1)

@@ -6,12 +6,13 @@ for matches among its neighbours in several such orderings. The cost is linear i
 and even a third of them being identical only makes a long run that is cut like any other.
 
 How many orderings it takes is measured, not assumed: a sample is searched exhaustively, and the search
-goes on until the sample's matches are as good as asked for.
+goes on until the sample's matches are as good as asked for. A pass that gains nothing doubles the
+neighbourhoods, so at worst the search ends as an exhaustive one.
 """
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
@@ -31,6 +32,7 @@ logger = logging.getLogger(__name__)
 _MATCHES = "id bigint, match_id bigint, correlation double"
 _SIGNATURE_BITS = 48
 _ROWS_PER_TASK = 500_000
+_SEEKERS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,18 @@ def nearest_neighbours(shapes: DataFrame, search: Search = Search()) -> DataFram
     standard = checkpointed(exhaustive.select("id", "match_rank", F.col("correlation").alias("attainable")))
     is_good = F.col("correlation") >= F.col("attainable") - search.tolerance
 
+    progress = (0.0, 0)
     for number in count():
         orderings = range(number * search.orderings_per_pass, (number + 1) * search.orderings_per_pass)
         found = _search_orderings(shapes, size, to_matrix(sample["shape"]), orderings, search)
         best = checkpointed(_top(best.drop("match_rank").unionByName(found), wanted))
         recall = best.join(standard, ["id", "match_rank"]).where(is_good).count() / (len(sample) * wanted)
         logger.info("Similarity search: recall %.3f after %d orderings", recall, orderings.stop)
-        if recall >= search.recall and best.count() == size * wanted:
+        before, progress = progress, (recall, best.count())
+        if recall >= search.recall and progress[1] == size * wanted:
             return best
+        if progress == before:
+            search = replace(search, neighbours=2 * search.neighbours)
 
 
 def _unit_shapes(sales: DataFrame, years: int) -> DataFrame:
@@ -121,20 +127,32 @@ def _search_orderings(
                 signature = sides @ (1 << np.arange(_SIGNATURE_BITS)) + (ordering << _SIGNATURE_BITS)
                 yield batch.append_column("signature", pa.array(signature))
 
-    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Neighbours within one ordering. A batch's last block waits for the next batch, which may continue it."""
+        waiting = []
         for batch in filter(len, batches):
+            batch = pa.concat_batches([*waiting, batch])
             seams = np.flatnonzero(np.diff(batch["signature"].to_numpy() >> _SIGNATURE_BITS)) + 1
-            for run in np.split(np.arange(len(batch)), seams):
-                for places in np.array_split(run, -(-len(run) // search.neighbours)):
-                    block = batch.slice(places[0], len(places))
-                    yield _best_matches(block, block, search.matches)
+            *whole, last = (
+                batch.slice(places[0], len(places))
+                for run in np.split(np.arange(len(batch)), seams)
+                for places in np.array_split(run, -(-len(run) // search.neighbours))
+            )
+            yield from whole
+            waiting = [last]
+        yield from waiting
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            for start in range(0, len(block), _SEEKERS_AT_ONCE):
+                yield _best_matches(block.slice(start, _SEEKERS_AT_ONCE), block, search.matches)
 
     rows = size * len(orderings)
     busy = min(shapes.sparkSession.sparkContext.defaultParallelism, rows // (4 * search.neighbours))
     order = ["signature", F.xxhash64("id", "signature")]
     return (
         shapes.mapInArrow(sign, "id bigint, shape array<double>, signature bigint")
-        .repartitionByRange(max(1, busy, rows // _ROWS_PER_TASK), *order)
+        .repartitionByRange(max(1, busy, rows // max(_ROWS_PER_TASK, 4 * search.neighbours)), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(look_around, _MATCHES)
     )
