@@ -161,7 +161,11 @@ def test_the_change_report(report_sales, tmp_path):
     assert rows(report.tables["average_share"]) == [(1, "A", 50.0), (1, "B", 57.14)]
     assert rows(report.tables["correlation"]) == [(1, "A", "B", -0.641)]
     assert rows(report.tables["share"])[2] == (1, month(2), None, 100.0)
-    assert rows(report.tables["refused"]) == [(2, "absent_label"), (3, "two_values_on_one_date"), (4, "absent_label")]
+    assert rows(report.tables["refused"]) == [
+        (2, "absent_label", ["B"]),
+        (3, "two_values_on_one_date", ["A"]),
+        (4, "absent_label", ["A", "B"]),
+    ]
     assert {folder.name for folder in tmp_path.iterdir()} == set(report.tables)
 
 
@@ -177,7 +181,20 @@ def test_the_trend_report_allows_absent_labels_and_orders_growth(spark, report_s
     later = published(spark, line("A", [75], year=2025), line("B", [360], year=2025), line("0. new", [1], year=2025))
     sales = report_sales.union(later).union(published(spark, line("T", range(13))))
     report = trend_report(sales, "T", ["0. new", "A", "B"], str(tmp_path))
-    assert rows(report.tables["refused"]) == [(3, "two_values_on_one_date")]
+    assert rows(report.tables["refused"]) == [(3, "two_values_on_one_date", ["A"])]
     assert column(report.tables["total"], "rolling_12", "T") == [None] * 11 + [5.5, 6.5]
     written = [(row.kind_of_business, row.growth_pct) for row in report.tables["growth"].where("area_id = 1").collect()]
     assert written == [("B", 100), ("A", -50), ("0. new", None)]
+
+
+def test_labels_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path):
+    sales = published(spark, line("shoes", [1, 2]), line("Shoes", [3, 2]), line("AREA_ID", [0, 0]))
+    wide = change_report(sales, ["shoes", "Shoes", "AREA_ID"], str(tmp_path)).tables["share"]
+    assert wide.columns == ["area_id", "sales_date", "shoes", "Shoes (2)", "AREA_ID (2)"]
+    assert rows(wide) == [(1, month(0), 25, 75, 0), (1, month(1), 50, 50, 0)]
+
+
+def test_labels_can_be_selected_in_any_case_and_without_accents(spark):
+    sales = published(spark, line("CAFE ", [1]), line("café", [2], area=2), line(" cafe", [4]), line("tea", [8]))
+    chosen = series.select_labels(series.respelled(sales, ["Café"]), ["Café"])
+    assert rows(chosen, "kind_of_business", "sales") == [("Café", 1), ("Café", 2)]

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its SQL does, without a cross join or row-wise Python."""
+"""Every query that SQL can state returns what its SQL does, without a needless cross join or row-wise Python."""
 
 import re
 
@@ -8,10 +8,13 @@ from tests.compare import assert_matches_sql, plan
 from tillbook.queries.catalog import all_queries, sql_definitions
 
 DEFINITIONS = sql_definitions()
+# Its result is about every pair of an area and a list entry.
+PAIRS_EVERYTHING = "missing_categories"
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(spark, data_dir, name):
     result = all_queries()[name](spark, data_dir)
     assert_matches_sql(result, data_dir, DEFINITIONS[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
+    assert "BatchEvalPython" not in plan(result)
+    assert bool(re.search("CartesianProduct|NestedLoopJoin", plan(result))) == (name == PAIRS_EVERYTHING)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import total
 from tillbook.functions.ratios import percent, percent_change
 from tillbook.functions.timelines import Timeline
-from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, only_values, spread_join
 from tillbook.operators.labels import LIST, list_entries
 from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, select_labels, timelines, unpack
 from tillbook.schema import AREA, DATE, LABEL, SERIES, TOTAL_TYPE
@@ -42,7 +42,8 @@ def average_shares(shares: DataFrame) -> DataFrame:
 
 def listed_timelines(sales: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``timelines`` of the labels that any list names."""
-    return timelines(spread_join(sales, entries.select(LABEL), [LABEL], [AREA, "year"], "left_semi"))
+    labels = entries.select(LABEL)
+    return timelines(spread_join(only_values(sales, labels), labels, [LABEL], [AREA, "year"], "left_semi"))
 
 
 def list_shares(sales: DataFrame, lists: DataFrame) -> DataFrame:

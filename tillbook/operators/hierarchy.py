@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
 from tillbook.functions.months import index_date
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import only_values, spread_join
 from tillbook.operators.series import MONTH_NO, OWN, valued, year_timelines
 from tillbook.schema import AREA, CODE, DATE, LABEL, TOTAL_TYPE
 from tillbook.storage import checkpointed
@@ -72,7 +72,7 @@ def sector_panel(sales: DataFrame, categories: DataFrame, codes: Sequence[str])
     sectors = categories.where(F.col(CODE).isin(*codes)).select(LABEL, F.col(CODE).alias("sector"))
     periods = F.create_map(F.lit("month"), DATE, F.lit("year"), F.trunc(DATE, "year"))
     return (
-        spread_join(valued(sales), sectors, [LABEL], spread_by=[AREA, DATE])
+        spread_join(only_values(valued(sales), sectors.select(LABEL)), sectors, [LABEL], spread_by=[AREA, DATE])
         .select(AREA, "sector", "sales", F.explode(periods).alias("grain", "period"))
         .groupBy(AREA, "grain", "period")
         .agg(*(total(F.when(F.col("sector") == code, F.col("sales"))).alias(f"sector_{code}") for code in codes))

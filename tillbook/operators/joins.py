@@ -11,6 +11,8 @@ DEFAULT_FAN_OUT = 16
 # For facts that are not much smaller than the rows, whose copies would otherwise dominate the shuffle.
 NARROW_FAN_OUT = 4
 
+MAX_FILTER_VALUES = 200
+
 _SALT = "_salt"
 
 
@@ -31,11 +33,21 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched facts")
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), fan_out).cast("int"))
+    # A salt that could be null would make Spark compute it once more, as a filter on the scan.
+    salted = rows.withColumn(_SALT, F.coalesce(F.pmod(F.xxhash64(*spread_by), fan_out).cast("int"), F.lit(0)))
     copied = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def only_values(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Narrow ``rows`` ahead of a join with ``values``, a single column of the same name, if these are few.
+
+    Unlike a join, a filter reaches the scan. With over ``MAX_FILTER_VALUES`` values, or a null, all rows stay.
+    """
+    few = [value for (value,) in values.distinct().limit(MAX_FILTER_VALUES + 1).collect()]
+    return rows if len(few) > MAX_FILTER_VALUES or None in few else rows.where(F.col(values.columns[0]).isin(few))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, but null equals null, as it does in a business key."""
     twins = {key: f"_right_{key}" for key in keys}

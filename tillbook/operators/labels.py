@@ -27,7 +27,7 @@ def missing_labels(sales: DataFrame, lists: DataFrame) -> DataFrame:
     )
     spellings = series.where("has_values").select(AREA, "fold", F.lit(True).alias("has_spelling")).distinct()
     # The answer is about every area and entry, and most are absent, so this is about as large as the result.
-    requests = spread_join(series.select(AREA).distinct(), entries, keys=[], spread_by=[AREA], fan_out=256)
+    requests = series.select(AREA).distinct().crossJoin(entries)
     reason = (
         F.when(F.col("has_values").isNotNull(), "only_nulls")
         .when(F.col("has_spelling"), "other_spelling")

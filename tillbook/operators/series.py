@@ -6,6 +6,7 @@ carries each label once for twelve months, and a series with any number of codes
 the calendar. The years are then chained into one timeline per series, which ``walk`` unpacks in place.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +16,7 @@ from tillbook.functions.amounts import total
 from tillbook.functions.evaluation import computed_once
 from tillbook.functions.months import distinct_months, index_date, month_mask
 from tillbook.functions.ratios import cents
+from tillbook.functions.text import folded
 from tillbook.functions.timelines import Timeline, chained_timeline, year_timeline
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.schema import AMOUNT_TYPE, AREA, DATE, LABEL, SERIES
@@ -40,6 +42,15 @@ def select_labels(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     return valued(sales).where(F.col(LABEL).isin(*labels))
 
 
+def respelled(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Give every label that differs from one of ``labels`` only in case, accents or trailing spaces that spelling.
+
+    Selections on the result are blind to those differences, but their filters no longer reach the scan.
+    """
+    place = F.array_position(F.array(*(folded(F.lit(label)) for label in labels)), folded(F.col(LABEL)))
+    return sales.withColumn(LABEL, computed_once(F.coalesce(F.get(F.lit(list(labels)), place.cast("int") - 1), LABEL)))
+
+
 def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series and ``year`` with a value: its timeline, month ``mask`` and number of ``figures``."""
     whole_cents = cents(F.col("sales").cast(AMOUNT_TYPE)).cast("bigint")
@@ -57,14 +68,18 @@ def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def timelines(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with a value: its timeline, and the number of ``figures`` behind it."""
-    by_year = F.map_from_entries(F.collect_list(F.struct("year", OWN.name)))
-    return (
-        year_timelines(sales)
-        .repartition(*partition_by)
-        .groupBy(*SERIES)
-        .agg(by_year.alias("by_year"), F.sum("figures").alias("figures"))
-        .select(*SERIES, "figures", computed_once(chained_timeline(F.col("by_year"))).alias(OWN.name))
-    )
+    return _chained(_years_by_series(sales, partition_by))
+
+
+def _years_by_series(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
+    years = F.collect_list(F.struct("year", "mask", OWN.name)).alias("years")
+    by_series = year_timelines(sales).repartition(*partition_by).groupBy(*SERIES)
+    return by_series.agg(years, F.sum("figures").alias("figures"))
+
+
+def _chained(series: DataFrame) -> DataFrame:
+    by_year = series.select(*SERIES, "figures", F.map_from_arrays("years.year", f"years.{OWN.name}").alias("by_year"))
+    return by_year.select(*SERIES, "figures", computed_once(chained_timeline(F.col("by_year"))).alias(OWN.name))
 
 
 def walk(series: DataFrame, months: Column) -> DataFrame:
@@ -113,20 +128,20 @@ def complete_years(sales: DataFrame) -> DataFrame:
 
 def area_spines(sales: DataFrame) -> DataFrame:
     """Each area's ``spine``: the ascending numbers of the months in which any of its series has a value."""
-    january = F.col("year") * 12
-    months = F.filter(F.sequence(january, january + 11), lambda _, place: F.getbit("mask", place + 1) == 1)
-    return (
-        valued(sales)
-        .groupBy(AREA, F.year(DATE).alias("year"))
-        .agg(month_mask(F.month(DATE)).alias("mask"))
-        .groupBy(AREA)
-        .agg(F.sort_array(F.flatten(F.collect_list(months))).alias("spine"))
-    )
+    return _spines(valued(sales).groupBy(AREA, F.year(DATE).alias("year")).agg(month_mask(F.month(DATE)).alias("mask")))
 
 
 def with_spines(sales: DataFrame) -> DataFrame:
-    """``timelines``, each with its area's ``spine``."""
-    return spread_join(timelines(sales), area_spines(sales), [AREA], [LABEL], fan_out=NARROW_FAN_OUT)
+    """``timelines``, each with its area's ``spine``. Both are read from one shuffle, so ``sales`` is scanned once."""
+    series = _years_by_series(sales)
+    masks = series.select(AREA, F.inline("years")).groupBy(AREA, "year").agg(F.bit_or("mask").alias("mask"))
+    return spread_join(_chained(series), _spines(masks), [AREA], [LABEL], fan_out=NARROW_FAN_OUT)
+
+
+def _spines(masks: DataFrame) -> DataFrame:
+    january = F.col("year") * 12
+    months = F.filter(F.sequence(january, january + 11), lambda _, place: F.getbit("mask", place + 1) == 1)
+    return masks.groupBy(AREA).agg(F.sort_array(F.flatten(F.collect_list(months))).alias("spine"))
 
 
 def align(sales: DataFrame) -> DataFrame:
@@ -135,13 +150,19 @@ def align(sales: DataFrame) -> DataFrame:
 
 
 def pivot_labels(rows: DataFrame, index: Sequence[str], value: str, labels: Sequence[str]) -> DataFrame:
-    """One row per ``index`` and one column of ``value`` per label. Two rows for one cell are an error."""
-    cells = []
+    """One row per ``index`` and one column of ``value`` per label. Two rows for one cell are an error.
+
+    Column names ignore case, so a label whose name is taken gets a number, as in ``shoes (2)``.
+    """
+    cells, taken = [], {name.lower() for name in index}
     for label in dict.fromkeys(labels):
+        names = itertools.chain([label], (f"{label} ({number})" for number in itertools.count(2)))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
         is_label = F.col(LABEL) == label
         repeated = F.raise_error(F.lit(f"Cannot pivot: {label!r} has two rows for one period"))
         cell = F.when(F.count_if(is_label) > 1, repeated).otherwise(F.max(F.when(is_label, F.col(value))))
-        cells.append(cell.alias(label))
+        cells.append(cell.alias(name))
     return rows.where(F.col(LABEL).isin(*labels)).groupBy(*index).agg(*cells)
 
 

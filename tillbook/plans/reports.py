@@ -80,7 +80,8 @@ def change_report(sales: DataFrame, labels: Sequence[str], output_folder: str) -
         raise ValueError("A percentage-change report needs at least two labels")
     series, refused = _screened(sales, labels, all_required=True)
     changes = _on_shared_dates(series, change_since(month_before()).alias("change_pct"))
-    panel = with_shares(changes, [AREA]).withColumn("avg_share_pct", F.bround("avg_share_pct", 2))
+    shares = with_shares(changes, [AREA]).withColumn("avg_share_pct", F.bround("avg_share_pct", 2))
+    panel = checkpointed(shares).repartition(AREA)
     wide = {
         name: pivot_labels(panel, [AREA, DATE], value, labels)
         for name, value in (("sales", "sales"), ("change", "change_pct"), ("share", "share_pct"))
@@ -115,21 +116,25 @@ def rolling_report(
 def _screened(sales: DataFrame, labels: Sequence[str], all_required: bool) -> tuple[DataFrame, DataFrame]:
     """The labels' timelines in the areas that can be analysed, and the other areas with a ``reason``.
 
+    A refusal also names the ``labels`` that are absent, or that have two values on one date.
     The timelines come partitioned by area, so no later window or pivot has to shuffle their months.
     """
     area = Window.partitionBy(AREA)
-    has_two_values = F.bool_or(F.col("figures") > F.size(OWN.observed())).over(area)
+    is_ambiguous = F.col("figures") > F.size(OWN.observed())
+    has_two_values = F.bool_or(is_ambiguous).over(area)
     lacks_label = F.lit(all_required) & (F.count("*").over(area) < len(set(labels)))
     facts = {
         "reason": F.when(has_two_values, "two_values_on_one_date").when(lacks_label, "absent_label"),
         "spine": F.sort_array(F.array_distinct(F.flatten(F.collect_list(OWN.observed()).over(area)))),
     }
     judged = checkpointed(timelines(select_labels(sales, labels), partition_by=[AREA]).withColumns(facts))
-    verdicts = judged.select(AREA, "reason", "figures")
+    verdicts = judged.select(AREA, "reason", LABEL, F.when(is_ambiguous, F.col(LABEL)).alias("ambiguous"))
     if all_required:
         verdicts = verdicts.unionByName(sales.select(AREA).distinct(), allowMissingColumns=True)
-    reason = F.when(F.count("figures") == 0, "absent_label").otherwise(F.max("reason"))
-    refused = verdicts.groupBy(AREA).agg(reason.alias("reason")).dropna()
+    reason = F.when(F.count(LABEL) == 0, "absent_label").otherwise(F.max("reason"))
+    absent = F.array_except(F.lit(list(labels)), F.collect_list(LABEL))
+    culprits = F.sort_array(F.when(reason == "absent_label", absent).otherwise(F.collect_list("ambiguous")))
+    refused = verdicts.groupBy(AREA).agg(reason.alias("reason"), culprits.alias("labels")).dropna()
     return judged.where(F.col("reason").isNull()).repartition(AREA), refused
 
 
