@@ -3,10 +3,12 @@
 import math
 from collections.abc import Iterable
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillbook.sources.dataset import TABLES
@@ -58,6 +60,11 @@ def rows_shuffled(frame: DataFrame) -> list[int]:
     return counts
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files under ``folder``, whether or not a table still uses them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or those columns of them, as sorted tuples with nulls first and times in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

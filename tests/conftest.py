@@ -65,5 +65,4 @@ def any_change_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPa
     """Runs a test as it is, and again as if every change to a table were too large to broadcast."""
     if request.param == "shuffled":
         monkeypatch.setattr("tillbook.plans.upsert.MAX_BROADCAST_BYTES", -1)
-        monkeypatch.setattr("tillbook.plans.publish.MAX_BROADCAST_AREAS", -1)
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

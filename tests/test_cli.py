@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import CSV_HEADER, at, line, revision, revisions, send, staged, xlsx, year_sheet
+from tests.builders import CSV_HEADER, at, line, published, revision, revisions, send, staged, xlsx, year_sheet
 from tests.compare import rows
 from tillbook.cli import main
 from tillbook.sources.database import embedded_database
@@ -23,6 +23,7 @@ def test_separate_commands_chain_through_their_folders(spark, tmp_path, capsys):
     run("publish", input=tmp_path / "offers", warehouse=warehouse)
     revisions(spark, revision(1, 9, at(), area=9, label="Ann's")).write.parquet(str(tmp_path / "revisions"))
     run("revise", input=tmp_path / "revisions", warehouse=warehouse)
+    run("compact", warehouse=warehouse)
 
     run("change", "--labels", "Pots, pans", "Ann's", table=table, output=tmp_path / "change")
     assert "|absent_label|2" in capsys.readouterr().out
@@ -42,6 +43,23 @@ def test_a_strict_load_fails_on_a_rejected_release_but_publishes_the_others(spar
     assert rows(spark.read.jdbc(url, "monthly_sales"), "area_id", "sales") == [(1, 5)]
 
 
+def test_strict_transforms_diagnoses_reports_and_lookups_fail_and_say_why(spark, tmp_path, capsys):
+    send(tmp_path / "in", 1, 1, b"damaged on purpose")
+    inbox = send(tmp_path / "in", 1, 2, CSV_HEADER + "2024,SEPT,1,A,6")
+    for command, advice in [("transform", "unreadable"), ("diagnose", "|Sept")]:
+        with pytest.raises(SystemExit, match="rejected: 1"):
+            run(command, "--strict", input=inbox, output=tmp_path / command)
+        assert advice in capsys.readouterr().out
+
+    published(spark, line("Café", [1, 2])).write.parquet(str(tmp_path / "sales"))
+    for command in ("rolling", "lookup"):
+        folders = {"table": tmp_path / "sales", "output": tmp_path / command}
+        with pytest.raises(SystemExit, match=": 1"):
+            run(command, "--strict", "--labels", "CAFE", **folders)
+        assert "CAFE" in capsys.readouterr().out
+        run(command, "--strict", "--fold", "--labels", "CAFE", **folders)
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     revisions(spark, revision(1, 5, at())).write.parquet(str(tmp_path / "feed"))
     run("stream", "latest-figures", input=tmp_path / "feed", warehouse=tmp_path, progress=tmp_path / "progress")

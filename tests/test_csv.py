@@ -11,6 +11,7 @@ from tests.compare import assert_rows, rows
 from tillbook.functions.text import MISSING_TOKENS
 from tillbook.schema import CSV_FIELDS
 from tillbook.sources import long_csv, received_csv
+from tillbook.sources.inbox import Inbox
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 AWKWARD = ["a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "\n\n", " padded ", "it's", "市場 🛒", "#x"]
@@ -84,7 +85,7 @@ def test_random_files_parse_as_pythons_reader_does(spark, tmp_path, configure, w
     files = [random_file(rng, records) for records in (0, 1, 30, 60, 90, 120)]
     for release, content in enumerate([*files, files[-1] + '\n"never closed' + "\n1,2" * 50]):
         folder = send(tmp_path / "in", 1, release, content)
-    scan = received_csv.scan_folder(spark, folder, whole_file_bytes, lines_per_piece=3)
+    scan = received_csv.scan_inbox(Inbox(spark, folder, "csv"), whole_file_bytes, lines_per_piece=3)
     found = rows(scan, "release_id", *CSV_FIELDS.values(), "is_record", "problem")
     assert {(row[0], row[-1]) for row in found if row[-1]} == {(6, "malformed: a quote is never closed")}
     assert_rows(
@@ -93,6 +94,38 @@ def test_random_files_parse_as_pythons_reader_does(spark, tmp_path, configure, w
     )
 
 
+def test_whole_and_cut_files_agree_whatever_precedes_the_header(spark, tmp_path):
+    rng = random.Random(2)
+    bodies = [random_file(rng, rng.randrange(6)) for _ in range(60)]
+    preambles = ["\n\n\n\n" + BOM + "\n", *("".join(rng.choices([BOM, "\n", "\r\n"], k=n % 12)) for n in range(59))]
+    junk = ["".join(rng.choices([BOM, "\n", "\r", '"', ",", "x", CSV_HEADER], k=n % 9 + 1)) for n in range(90)]
+    for release, content in enumerate([*map(str.__add__, preambles, bodies), *junk]):
+        inbox = Inbox(spark, send(tmp_path / "in", 1, release, content), "csv")
+
+    def outcome(whole_file_bytes):
+        scan = received_csv.scan_inbox(inbox, whole_file_bytes, lines_per_piece=2)
+        problems = received_csv.judge_files(inbox.releases(), scan).select("release_id", "problem")
+        sound = scan.where("is_record").join(problems.dropna(), "release_id", "left_anti")
+        return rows(sound, "release_id", *CSV_FIELDS.values()), rows(problems)
+
+    whole = outcome(received_csv.WHOLE_FILE_BYTES)
+    for found, expected in zip(outcome(len(BOM.encode())), whole):
+        assert found == expected
+    expected = [(release, *record) for release, body in enumerate(bodies) for record in parsed_by_python(body)]
+    assert_rows([record for record in whole[0] if record[0] < len(bodies)], expected)
+
+
+def test_files_are_found_in_any_case_and_at_any_depth_even_if_empty(spark, tmp_path):
+    contents = {"a/{}.CSV": CSV_HEADER + "2024", "a/b c/{}.Csv": "", "{}.csv": "", "{}.txt": "", "_hidden/{}.csv": ""}
+    for release, (name, content) in enumerate(contents.items()):
+        file = tmp_path / "in" / name.format(f"area1_release{release}_20250101T000000Z")
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(content)
+    records = received_csv.read_records(spark, str(tmp_path / "in"), str(tmp_path / "report"))
+    assert rows(records, "release_id", "year_text") == [(0, "2024")]
+    assert rows(spark.read.parquet(str(tmp_path / "report")), "release_id") == [(1,), (2,)]
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     label = 'x"\n,' * 100_000
     records, _ = read(spark, tmp_path, CSV_HEADER + '2024,Jan,1,"' + label.replace('"', '""') + '",5')

@@ -1,19 +1,22 @@
 """Loading and publishing made-up releases, with failures injected on purpose."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import CSV_HEADER, LOADED_AT, at, frame, line, published, send, staged, xlsx, year_sheet
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, rows, rows_on_disk
 from tillbook.plans.audits import AuditError
-from tillbook.plans.load import Load, load_batches, load_csv_folder
+from tillbook.plans.load import Load, diagnose_csv_folder, load_batches, load_csv_folder
 from tillbook.plans.pipeline import run_pipeline
 from tillbook.plans.publish import BY_AREA, import_rows, install_target, publish_offers
 from tillbook.plans.validate import validate_table
 from tillbook.queries import publishing
 from tillbook.queries.catalog import sql_definitions
 from tillbook.schema import LONG_RECORDS
+from tillbook.sources import received_csv
 from tillbook.sources.warehouse import BY_YEAR
 
 
@@ -103,7 +106,6 @@ def test_rows_lost_from_staging_fail_the_run_and_leave_the_target(spark, warehou
 
 
 @pytest.mark.parametrize("split", [BY_AREA, BY_YEAR])
-@pytest.mark.usefixtures("any_change_size")
 def test_only_sound_offers_replace_their_areas(spark, warehouse, split):
     old = published(spark, *(line("old", [1], area, year=2020) for area in (1, 2, 3)))
     import_rows(install_target(warehouse, split=split), old)
@@ -117,20 +119,82 @@ def test_only_sound_offers_replace_their_areas(spark, warehouse, split):
         assert_ids_are_unique_and_positive(publication.rows)
 
 
-def test_publishing_the_staged_dataset(spark, data_dir):
-    result = publishing.stage_and_publish(spark, data_dir)
+def test_a_publish_writes_only_its_areas_in_lookup_order_and_reads_no_other(spark, warehouse):
+    old = published(spark, *(line("old", range(12), area) for area in range(50)))
+    target = import_rows(install_target(warehouse), old)
+    # The stored files are spoilt on purpose while the publish runs: it must not open them.
+    contents = {file: file.read_bytes() for file in Path(target.path).rglob("*.parquet")}
+    for file in contents:
+        file.write_bytes(b"spoilt")
+    for _ in range(2):
+        publish_offers(staged(spark, line("B", [1, 2])[::-1], line("A", [3])).coalesce(1), warehouse)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert rows_on_disk(target.path) == 600 + 2 * (3 + 1)
+    assert rows(target.read().where("area_id = 1"), "sales_id") == [(604,), (605,), (606,)]
+    assert rows(target.read().where("area_id <> 1"), *old.columns) == rows(old.where("area_id <> 1"))
+    for folder in target.version().row_folders():
+        for file in Path(target.path, folder).glob("*.parquet"):
+            keys = [(row["kind_of_business"], row["sales_date"]) for row in pq.ParquetFile(file).read().to_pylist()]
+            assert keys == sorted(keys)
+
+
+def test_a_rerun_parses_only_the_files_that_are_new(spark, warehouse, tmp_path, monkeypatch):
+    def watched_scan(inbox):
+        parsed.append(rows(scan_inbox(inbox).select("release_id").distinct()))
+        return scan_inbox(inbox)
+
+    parsed, scan_inbox = [], received_csv.scan_inbox
+    monkeypatch.setattr(received_csv, "scan_inbox", watched_scan)
+    for release in (1, 1, 2):
+        load = load_csv_folder(spark, send(tmp_path / "in", release, release, CSV_HEADER + "2024,Jan,1,A,1"), warehouse)
+    assert parsed == [[(1,)], [(2,)]]
+    assert rows(load.target.read(), "sales_id", "release_id") == [(1, 1), (2, 2)]
+
+
+def test_rejections_say_what_to_fix(spark, warehouse, tmp_path):
+    long = "x" * 256
+    cases = {
+        CSV_HEADER: ("ok", 0, None),
+        'Year,"Month': ("malformed", None, None),
+        "": ("missing_columns", 5, "Kind of Business|Month|NAICS Code|Sales|Year"),
+        "Year,Month,Sales": ("missing_columns", 2, "Kind of Business|NAICS Code"),
+        CSV_HEADER + "24,Sept,1,A\n,Jan,1,A": ("bad_year", 2, None),
+        CSV_HEADER + "2024,SEPT ,1,A\n2024,sept,1,\n2024, ,1,A\n2024,mid-may,1,A": ("bad_month", 4, "|Mid-May|Sept"),
+        CSV_HEADER + "2024,NA,1, ": ("blank_label", 1, None),
+        CSV_HEADER + "2024,NA,1,A": ("missing_month", 1, None),
+        CSV_HEADER + f"2024,Jan,,{long}\n" * 3: ("duplicates", 2, None),
+        CSV_HEADER + f"2024,Jan,{long},{long},1e17\n2024,Jan,1,A\n2024,Jan,1,a": ("too_large", 1, None),
+        CSV_HEADER + "2024,Jan,1,A\n2024,Jan,1,a\n2024,Jan,1,á": ("clash", 2, None),
+    }
+    for release, content in enumerate(cases):
+        folder = send(tmp_path / "in", 1, release, content)
+    expected = [(release, 1, *advice) for release, advice in enumerate(cases.values())]
+    assert rows(diagnose_csv_folder(spark, folder, str(tmp_path / "out"))) == expected
+    ledger = load_csv_folder(spark, folder, warehouse).ledger.read().where("status = 'rejected'")
+    assert rows(ledger, "release_id", "area_id", "fault", "offenders", "offending_values") == expected[1:]
+
+
+@pytest.mark.parametrize("query", [publishing.stage_and_publish, publishing.database_publish])
+def test_publishing_the_staged_dataset(spark, data_dir, query):
+    result = query(spark, data_dir)
     assert_ids_are_unique_and_positive(result)
     assert result.where("created_at IS NULL").isEmpty()
+    figures = result.drop("sales_id", "created_at")
     assert_matches_sql(
-        result.drop("sales_id", "created_at"),
+        figures,
         data_dir,
         f"""
         WITH sound AS (
             SELECT area_id FROM ({sql_definitions()["staging_constraint_check"]})
             GROUP BY ALL HAVING sum(violations) = 0
+        ),
+        target AS (
+            SELECT *, 'staged' AS origin FROM staged_sales SEMI JOIN sound USING (area_id)
+            UNION ALL SELECT * EXCLUDE (sales_id, created_at), 'kept' FROM monthly_sales ANTI JOIN sound USING (area_id)
         )
-        SELECT *, 'staged' AS origin FROM staged_sales SEMI JOIN sound USING (area_id)
-        UNION ALL SELECT * EXCLUDE (sales_id, created_at), 'kept' FROM monthly_sales ANTI JOIN sound USING (area_id)
+        SELECT {", ".join(figures.columns)} FROM target
         """,
     )
 

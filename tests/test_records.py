@@ -62,7 +62,11 @@ def test_spellings_clash_only_under_a_code(spark):
 
     texts = batches(spark, pair(None, None, "CAFE"), pair("1a", "1A ", "CAFE"), pair(None, None, "Caf\xe9"))
     verdicts = records.judge_releases(records.typed(texts), ["batch_id"])
-    assert rows(verdicts) == [(0, 2, None), (1, 2, "repeated_key"), (2, 2, "repeated_key")]
+    assert rows(verdicts) == [
+        (0, 2, None, None, None, None),
+        (1, 2, "repeated_key", "clash", 1, None),
+        (2, 2, "repeated_key", "duplicates", 1, None),
+    ]
 
 
 def test_a_null_breaks_only_its_own_constraint(spark):

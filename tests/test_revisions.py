@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, line, month, published, revision, revisions, staged
-from tests.compare import assert_matches_sql, assert_rows, rows
+from tests.compare import assert_matches_sql, assert_rows, rows, rows_on_disk
 from tillbook.operators import revisions as operators
 from tillbook.operators.alerts import revision_alerts
 from tillbook.plans.audits import AuditError
@@ -116,6 +116,8 @@ def test_merging_is_repeatable_and_ignores_older_revisions(spark, warehouse, spl
     changed = merge.rows.where("outcome <> 'kept'")
     assert rows(changed, "year", "month_name", "sales", "revision_id") == [(2024, "Jan", None, 2), (2025, "Mar", 40, 4)]
     assert rows(merge.rows.drop("outcome")) == rows(target.read())
+    assert rows(changed, "sales_id") == [(1,), (5,)]
+    assert rows_on_disk(target.path) == 4 + 2 + 1
 
     assert merge_revisions(target, feed).counts == {"inserted": 0, "updated": 0, "kept": 5}
     late = revisions(spark, revision(5, 0, at(days=1)), revision(6, 41, at(days=-49), day=month(14), code="new"))
@@ -162,12 +164,13 @@ def test_increments_rewrite_only_their_years_and_apply_once(spark, warehouse):
     totals.build()
     untouched = totals.table.read([2010]).inputFiles()
 
-    totals.apply("first", revisions(spark, revision(1, 10, at(days=5)), revision(2, None, at(days=1), label="B")))
+    first = revision(1, 10, at(days=5)), revision(2, None, at(days=1), label="B")
+    totals.apply("first", revisions(spark, *first))
     late = revision(3, 99, at(days=4)), revision(4, 99, at(), day=month(1)), revision(5, 7, at(days=-1), day=month(12))
     totals.apply("second", revisions(spark, *late))
     totals.apply("empty", revisions(spark))
     version = totals.table.version()
-    AnnualTotals(warehouse, sales).apply("first", revisions(spark, revision(1, 10, at(days=5))))
+    AnnualTotals(warehouse, sales).apply("first", revisions(spark, *reversed(first)))
 
     assert totals.table.version() == version
     assert totals.table.read([2010]).inputFiles() == untouched
@@ -177,3 +180,10 @@ def test_increments_rewrite_only_their_years_and_apply_once(spark, warehouse):
         ("A", 2025, 7, 1),
         ("C", 2024, 8, 1),
     ]
+
+
+def test_a_year_of_arrivals_that_has_grown_is_applied_again(spark, warehouse):
+    totals, first = AnnualTotals(warehouse, published(spark, line("A", [1, 2]))), revision(1, 10, at(days=1))
+    totals.apply_by_year_received(revisions(spark, first))
+    totals.apply_by_year_received(revisions(spark, first, revision(2, 500, at(days=2))))
+    assert rows(totals.table.read(), "yearly_sales") == [(502,)]

@@ -10,7 +10,7 @@ from tests.compare import plan, rows, rows_shuffled
 from tillbook.operators import series
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordering import SLICE, numbered, sliced
-from tillbook.queries import quality, reports, trends
+from tillbook.queries import publishing, quality, reports, trends
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -57,10 +57,20 @@ def test_a_hot_group_is_numbered_by_many_tasks_as_a_window_would(skewed):
     assert rows(numbered(skewed, ["key"], order), "id", "position", "group_size") == rows(expected)
 
 
-@pytest.mark.parametrize("query", [reports.monthly_pivot, reports.parameterized_series_query, reports.total_growth])
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.monthly_pivot,
+        reports.parameterized_series_query,
+        reports.total_growth,
+        reports.list_contribution_shares,
+        reports.sector_wide_panel,
+        publishing.published_label_lookup,
+    ],
+)
 def test_label_filters_and_column_choice_reach_the_scan(spark, data_dir, configure, query):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    scans = re.findall(r"FileScan .*", plan(query(spark, data_dir)))
+    scans = re.findall(r"FileScan .*sales_date.*", plan(query(spark, data_dir)))
     assert scans and all(re.search(r"PushedFilters: .*In\(kind_of_business", scan) for scan in scans)
     assert not any("created_at" in scan for scan in scans)
 
@@ -86,6 +96,13 @@ def test_no_filter_builds_a_timeline_again(spark, data_dir, query):
     assert plan(query(spark, data_dir)).count("flatten(transform(") == len(["high", "low"])
 
 
+@pytest.mark.parametrize("query", [trends.rolling_windows_all_series, trends.percent_change_all_series])
+def test_spines_come_from_the_same_scan_as_their_series(spark, data_dir, query):
+    result = query(spark, data_dir)
+    result.collect()
+    assert plan(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_series_with_very_many_codes_shrinks_before_the_first_shuffle(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     tasks, years = 4, 10

@@ -10,11 +10,11 @@ from pyspark.errors import AnalysisException
 
 from tests.builders import frame, line, published
 from tests.compare import rows
-from tillbook.plans.publish import publish_to_database
+from tillbook.plans.publish import publish_offers_to_database, publish_to_database
 from tillbook.schema import STAGING_COLUMNS
 from tillbook.sources.adhoc import run_sql
-from tillbook.sources.database import StagingTable, embedded_database
-from tillbook.sources.exports import export_by_year, write_report
+from tillbook.sources.database import PublishedTable, StagingTable, embedded_database
+from tillbook.sources.exports import export_by_year, replacing, write_report
 from tillbook.sources.warehouse import BY_YEAR, Step, Warehouse
 from tillbook.storage import scratch_folder, shared_folder
 
@@ -41,6 +41,21 @@ def test_replacing_a_part_leaves_other_files_and_open_readers_alone(spark, table
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=2024"]
 
 
+def test_appends_retire_only_older_rows_and_compaction_changes_no_result(spark, tmp_path, monkeypatch):
+    table = Warehouse(spark, str(tmp_path), database="append_test").install("things", LAYOUT, BY_YEAR)
+    table.replace(frame(spark, LAYOUT, [(2023, "a"), (2023, None), (2024, "b")]))
+    table.append(frame(spark, LAYOUT, [(2024, "c")]), retiring=frame(spark, "year int", [(2024,)]))
+    table.append(frame(spark, LAYOUT, [(2025, None)]), retiring=frame(spark, "value string", [(None,)]))
+    table.append(frame(spark, LAYOUT, [(2024, "d")]))
+    expected = [(2023, "a"), (2024, "c"), (2024, "d"), (2025, None)]
+    assert rows(table.read()) == rows(spark.table("append_test.things")) == expected
+
+    monkeypatch.setattr("tillbook.sources.warehouse.MAX_APPENDS", 3)
+    table.append(frame(spark, LAYOUT, []))
+    assert rows(table.read()) == rows(spark.table("append_test.things")) == expected
+    assert not table.version().retired and len(table.version().row_folders()) == 3
+
+
 def test_rows_of_many_parts_are_gathered_into_few_files(spark, table):
     scattered = spark.range(400, numPartitions=4).selectExpr("int(1900 + id % 40) AS year", "string(id) AS value")
     table.replace(table.clustered(scattered, table.parts_of(scattered)))
@@ -142,11 +157,42 @@ def test_a_relational_target_changes_all_at_once_or_not_at_all(spark, tmp_path):
     with pytest.raises(RuntimeError, match="would hold 1 rows, not 2"):
         target.refresh_from(staging, staging.load(published(spark, line("short", [1]))) + 1)
 
-    assert rows(target.read()) == rows(sales, *STAGING_COLUMNS)
+    assert rows(target.read(), *STAGING_COLUMNS) == rows(sales, *STAGING_COLUMNS)
     stamped = spark.read.jdbc(database.url, "target").dropna(subset="created_at")
     assert len(set(rows(stamped, "sales_id"))) == 3
 
 
+def test_a_database_is_loaded_and_read_through_several_connections(spark, tmp_path):
+    table = StagingTable(spark, embedded_database(spark, str(tmp_path / "db"), connections=3), "staging")
+    context = spark.sparkContext
+    context.setJobGroup("database load", "")
+    table.load(published(spark, line("A", range(48))).coalesce(1))
+    context.setJobGroup("", "")
+    tracker = context.statusTracker()
+    stages = [max(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("database load")]
+    assert 3 in [tracker.getStageInfo(stage).numTasks for stage in stages]
+    assert rows(table.read().selectExpr("spark_partition_id()").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_offers_replace_only_their_own_areas_in_a_database(spark, tmp_path):
+    database = embedded_database(spark, str(tmp_path / "db"))
+    tables = StagingTable(spark, database, "staging"), PublishedTable(spark, database, "target")
+    publish_offers_to_database(published(spark, *(line("old", [1], area) for area in (1, 2, 3))), *tables)
+    refused = publish_offers_to_database(published(spark, line("new", [5]), line("twice", [1], area=2) * 2), *tables)
+    assert rows(refused, "area_id", "reason") == [(2, "repeated_key")]
+    assert rows(tables[1].read(), "area_id", "kind_of_business") == [(1, "new"), (2, "old"), (3, "old")]
+
+
+def test_a_run_that_stops_right_after_its_write_can_be_repeated(spark, tmp_path):
+    table, folder = frame(spark, LAYOUT, [(2024, "a")]), str(tmp_path / "report")
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt), replacing(table, folder) as writer:
+            writer.save(format="parquet")
+            raise KeyboardInterrupt
+        assert rows(write_report(table, folder)) == [(2024, "a")]
+    assert [path.name for path in tmp_path.iterdir()] == ["report"]
+
+
 def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
     table = frame(spark, LAYOUT, [(2024, "a")])
     table.write.parquet(str(tmp_path / "theirs"))

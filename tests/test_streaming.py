@@ -3,15 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, frame, month, revision, revisions, send, xlsx, year_sheet
-from tests.compare import assert_rows, rows
+from tests.compare import assert_rows, rows, rows_on_disk
 from tillbook.schema import LONG_RECORDS, SALES_REVISIONS
-from tillbook.sources.inbox import watch_files
+from tillbook.sources.inbox import Inbox
 from tillbook.streaming.figures import LatestFigures, RollingTrend
 from tillbook.streaming.ingest import RecordValidation, WorkbookIngest
 from tillbook.streaming.monitoring import DailyPublications, ReleaseSessions, RevisionAlerts
-from tillbook.streaming.runtime import StreamRunner, read_feed
+from tillbook.streaming.runtime import StreamRunner, await_all, read_feed
 
 
 @pytest.fixture
@@ -106,13 +107,42 @@ def test_workbooks_merge_by_time_received(spark, warehouse, tmp_path, catch_up):
     job, inbox = WorkbookIngest(warehouse), tmp_path / "in"
     send(inbox, 1, 1, xlsx({"2024": year_sheet(2024, [1, "A", "(S)", 2])}), day=5)
     send(inbox, 1, 2, b"damaged on purpose", day=6)
-    catch_up(job, watch_files(spark, str(inbox), "xlsx", 10))
+    catch_up(job, Inbox(spark, str(inbox), "xlsx"))
     send(inbox, 1, 3, xlsx({"2024": year_sheet(2024, [1, "A", 9, 9], [2, "B", 3])}), day=1)
-    catch_up(job, watch_files(spark, str(inbox), "xlsx", 10))
+    catch_up(job, Inbox(spark, str(inbox), "xlsx"))
     figures = job.figures.read()
     assert figures.count() == 24
     assert rows(figures.dropna(), "kind_of_business", "sales", "release_id") == [("A", 2, 1), ("B", 3, 3)]
     assert rows(job.quarantine.read(), "release_id", "outcome") == [(2, "unreadable")]
+    assert rows_on_disk(warehouse.folder) == 24 + 1
+
+
+def test_an_empty_workbook_is_quarantined_even_if_it_comes_alone(spark, warehouse, tmp_path, catch_up):
+    job = WorkbookIngest(warehouse)
+    catch_up(job, Inbox(spark, send(tmp_path / "in", 1, 1, b""), "xlsx"))
+    assert rows(job.quarantine.read(), "release_id", "outcome") == [(1, "unreadable")]
+
+
+@pytest.mark.parametrize("stream", [LatestFigures, RollingTrend, DailyPublications, ReleaseSessions, RevisionAlerts])
+def test_a_batch_of_one_row_writes_a_handful_of_rows(warehouse, feed, stream):
+    history = [
+        revision(2 * n + later, 1 + later, at(days=n, minutes=later), label=str(n), status=status)
+        for n in range(100)
+        for later, status in enumerate(["preliminary", "revised"])
+    ]
+    job = feed(stream(warehouse), history)
+    before = rows_on_disk(warehouse.folder)
+    feed(job, [revision(1000, 9, at(minutes=2), label="0")])
+    assert before >= 100 and 0 < rows_on_disk(warehouse.folder) - before <= 4
+
+
+@pytest.mark.parametrize("stream", [ReleaseSessions, RevisionAlerts, DailyPublications])
+def test_a_stream_that_starts_afresh_cannot_continue_a_table_of_counts(spark, warehouse, tmp_path, feed, stream):
+    job = feed(stream(warehouse), [revision(1, 1, at())])
+    revisions(spark, revision(2, 1, at(days=1))).write.parquet(str(tmp_path / "other feed"))
+    other = read_feed(spark, str(tmp_path / "other feed"), SALES_REVISIONS)
+    with pytest.raises(StreamingQueryException, match="restart that from its progress folder"):
+        await_all(job.start(other, StreamRunner(str(tmp_path / "other progress"), state_partitions=2)))
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, warehouse, feed):

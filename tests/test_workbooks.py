@@ -12,7 +12,7 @@ from tests.builders import at, frame, send, xlsx, year_sheet
 from tests.compare import rows
 from tillbook.plans.transform import transform_folder
 from tillbook.sources import inbox
-from tillbook.sources.workbooks import DecodedWorkbooks, read_cells
+from tillbook.sources.workbooks import DecodedWorkbooks, read_cells, shared_out
 
 GOOD = {"Notes": [["Read me"]], "2024": year_sheet(2024, [631.0, 'Pots, "pans"', 1.5, "(S)"]), "2023": year_sheet(2023)}
 
@@ -57,13 +57,19 @@ def test_unreadable_files_give_no_cells_and_are_reported(spark, tmp_path):
 def test_the_sheets_of_a_large_workbook_are_shared_among_tasks(spark, tmp_path):
     many = {str(year): year_sheet(year, [1, "A", year]) for year in range(1990, 2025)}
     for release, book in enumerate([many, GOOD, {**many, "damaged": "<row><c>", "too": "<row>"}]):
-        files = inbox.read_files(spark, send(tmp_path, 1, release, xlsx(book)), "xlsx")
+        files = inbox.Inbox(spark, send(tmp_path, 1, release, xlsx(book)), "xlsx").files()
     whole, shared = DecodedWorkbooks(files), DecodedWorkbooks(files, whole_file_bytes=len(xlsx(GOOD)))
     assert rows(shared.cells) == rows(whole.cells)
     assert rows(shared.unreadable, "workbook") == [(2,)]
     assert shared.grid.where("workbook = 0").select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_a_large_workbook_is_copied_no_more_often_than_it_has_sheets(spark, tmp_path):
+    for release, content in enumerate([xlsx({"only": [[1]]}), xlsx(GOOD), b"not a workbook"]):
+        files = inbox.Inbox(spark, send(tmp_path, 1, release, content), "xlsx").files()
+    assert rows(shared_out(files, whole_file_bytes=0).groupBy("release_id").count()) == [(0, 1), (1, 3), (2, 1)]
+
+
 def test_each_workbook_is_judged_alone(spark, tmp_path):
     twins = {"2024": year_sheet(2024, [None, "A"]), " 2024": year_sheet(2024, [None, "A "], [1, "A"])}
     books = [

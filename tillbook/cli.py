@@ -4,12 +4,16 @@ import logging
 import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schema
+from tillbook.operators.series import respelled
 from tillbook.plans import reports
-from tillbook.plans.load import Load, load_csv_folder
+from tillbook.plans.load import SOUND, Load, diagnose_csv_folder, load_csv_folder
+from tillbook.plans.lookup import look_up
 from tillbook.plans.pipeline import run_pipeline
 from tillbook.plans.publish import (
     DEFAULT_BUCKETS,
@@ -20,7 +24,7 @@ from tillbook.plans.publish import (
     publish_to_database,
 )
 from tillbook.plans.revise import merge_revisions
-from tillbook.plans.transform import transform_folder
+from tillbook.plans.transform import ACCEPTED, transform_folder
 from tillbook.plans.validate import validate_table
 from tillbook.queries import selections
 from tillbook.queries.catalog import all_queries
@@ -29,7 +33,7 @@ from tillbook.sources import long_csv
 from tillbook.sources.adhoc import run_sql
 from tillbook.sources.database import DEFAULT_BATCH_SIZE, Database
 from tillbook.sources.exports import export_by_year, write_report
-from tillbook.sources.inbox import watch_files
+from tillbook.sources.inbox import Inbox
 from tillbook.sources.warehouse import Table, Warehouse, by_hash
 from tillbook.streaming.figures import LatestFigures, RollingTrend
 from tillbook.streaming.ingest import RecordValidation, WorkbookIngest
@@ -66,7 +70,15 @@ def install(spark: SparkSession, options: Namespace) -> None:
 
 def transform(spark: SparkSession, options: Namespace) -> None:
     """Turn a folder of xlsx workbooks into long-format CSV."""
-    transform_folder(spark, options.input, options.output).workbooks.groupBy("outcome").count().show()
+    workbooks = transform_folder(spark, options.input, options.output).workbooks
+    workbooks.groupBy("outcome").count().show()
+    _complain(workbooks.where(F.col("outcome") != ACCEPTED), "Workbooks that were rejected", options)
+
+
+def diagnose(spark: SparkSession, options: Namespace) -> None:
+    """Tell which CSV files a load would reject, and what to fix in each."""
+    report = diagnose_csv_folder(spark, options.input, options.output)
+    _complain(report.where(F.col("outcome") != SOUND), "Files that would be rejected", options)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
@@ -95,6 +107,19 @@ def revise(spark: SparkSession, options: Namespace) -> None:
     merge_revisions(install_target(_warehouse(spark, options), options.target), revisions)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold the changes that were appended to a warehouse table into it, while no other job writes to it."""
+    _warehouse(spark, options).table(options.name).compact()
+
+
+def lookup(spark: SparkSession, options: Namespace) -> None:
+    """Fetch the figures of some labels and months from a published table."""
+    request = spark.createDataFrame([("request", label) for label in options.labels], schema.LABEL_LISTS)
+    found = look_up(_read(spark, options.table), request, options.first, options.last, options.fold)
+    _deliver(found.figures.drop("list_name"), options)
+    _complain(found.absent.drop("list_name"), "Requested labels without a value in an area", options)
+
+
 def validate(spark: SparkSession, options: Namespace) -> None:
     """Show a published table's summary and the coverage of its latest year."""
     validation = validate_table(_read(spark, options.table))
@@ -104,17 +129,20 @@ def validate(spark: SparkSession, options: Namespace) -> None:
 
 def trend(spark: SparkSession, options: Namespace) -> None:
     """Write the trend report."""
-    _show_refusals(reports.trend_report(_read(spark, options.table), options.total, options.labels, options.output))
+    sales = _read_for(spark, options, [options.total, *options.labels])
+    _show_refusals(reports.trend_report(sales, options.total, options.labels, options.output), options)
 
 
 def change(spark: SparkSession, options: Namespace) -> None:
     """Write the percentage-change report."""
-    _show_refusals(reports.change_report(_read(spark, options.table), options.labels, options.output))
+    sales = _read_for(spark, options, options.labels)
+    _show_refusals(reports.change_report(sales, options.labels, options.output), options)
 
 
 def rolling(spark: SparkSession, options: Namespace) -> None:
     """Write the rolling-window report."""
-    _show_refusals(reports.rolling_report(_read(spark, options.table), options.labels, options.output, options.lengths))
+    sales = _read_for(spark, options, options.labels)
+    _show_refusals(reports.rolling_report(sales, options.labels, options.output, options.lengths), options)
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -145,11 +173,11 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job, layout = STREAMS[options.name]
+    running, runner = job(_warehouse(spark, options)), StreamRunner(options.progress, options.interval)
     if layout is None:
-        source = watch_files(spark, options.input, "xlsx", options.files_per_batch)
+        await_all(running.start(Inbox(spark, options.input, "xlsx"), runner, options.files_per_batch))
     else:
-        source = read_feed(spark, options.input, layout, options.files_per_batch)
-    await_all(job(_warehouse(spark, options)).start(source, StreamRunner(options.progress, options.interval)))
+        await_all(running.start(read_feed(spark, options.input, layout, options.files_per_batch), runner))
 
 
 def _parser() -> ArgumentParser:
@@ -175,8 +203,10 @@ def _parser() -> ArgumentParser:
 
     command = add(install, "warehouse")
     command.add_argument("--target", default=DEFAULT_TARGET)
-    command.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="a refresh rewrites those it touches")
-    add(transform, "input", "output")
+    command.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="the table's number of folders")
+    add(compact, "warehouse").add_argument("name", nargs="?", default=DEFAULT_TARGET, help="the table to compact")
+    for run in (transform, diagnose):
+        add(run, "input", "output").add_argument("--strict", action="store_true", help="fail if a file is rejected")
     loads = [add(load, "input", "warehouse"), add(pipeline, "input", "output", "warehouse")]
     for command in loads:
         command.add_argument("--strict", action="store_true", help="fail if an area's newest release is rejected")
@@ -191,13 +221,21 @@ def _parser() -> ArgumentParser:
     add(revise, "input", "warehouse").add_argument("--target", default=DEFAULT_TARGET)
     add(validate, "table")
 
-    command = add(trend, "table", "output")
-    command.add_argument("--total", default=selections.TOTAL)
-    command.add_argument("--labels", nargs="+", default=selections.PASTIMES)
-    add(change, "table", "output").add_argument("--labels", nargs="+", default=selections.HATS)
-    command = add(rolling, "table", "output")
-    command.add_argument("--labels", nargs="+", default=selections.ESSENTIALS)
+    def add_by_label(run: Callable, labels: Sequence[str] | None, *needs: str) -> ArgumentParser:
+        command = add(run, "table", *needs)
+        command.add_argument("--labels", nargs="+", default=labels, required=labels is None)
+        command.add_argument("--fold", action="store_true", help="match labels in any case, with or without accents")
+        command.add_argument("--strict", action="store_true", help="fail if an area cannot be served")
+        return command
+
+    add_by_label(trend, selections.PASTIMES, "output").add_argument("--total", default=selections.TOTAL)
+    add_by_label(change, selections.HATS, "output")
+    command = add_by_label(rolling, selections.ESSENTIALS, "output")
     command.add_argument("--lengths", nargs="+", type=int, default=reports.DEFAULT_LENGTHS)
+    command = add_by_label(lookup, None)
+    command.add_argument("--output", help=folders["output"])
+    for end in ("first", "last"):
+        command.add_argument(f"--{end}", type=date.fromisoformat, help=f"the {end} month, such as 2024-01-01")
     add(export, "table", "output").add_argument("--format", choices=["csv", "parquet"], default="csv")
 
     command = add(sql, "table")
@@ -226,16 +264,30 @@ def _read(spark: SparkSession, folder: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(folder)
 
 
+def _read_for(spark: SparkSession, options: Namespace, labels: Sequence[str]) -> DataFrame:
+    sales = _read(spark, options.table)
+    return respelled(sales, labels) if options.fold else sales
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     (write_report(result, options.output) if options.output else result).show(truncate=False)
 
 
 def _conclude(tables: Load, options: Namespace) -> None:
     tables.ledger.read().groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
-    if options.strict and (areas := tables.held_back().count()):
-        raise SystemExit(f"Areas whose newest release was rejected: {areas}")
+    _complain(tables.held_back().drop("status"), "Areas whose newest release was rejected", options)
 
 
-def _show_refusals(report: reports.Report) -> None:
+def _show_refusals(report: reports.Report, options: Namespace) -> None:
     logger.info("Wrote the tables %s", ", ".join(report.tables))
     report.tables["refused"].groupBy("reason").count().show(truncate=False)
+    _complain(report.tables["refused"], "Areas that were refused", options)
+
+
+def _complain(findings: DataFrame, subject: str, options: Namespace) -> None:
+    """Show the first findings, and with ``--strict`` end with a failure if there are any."""
+    if count := findings.count():
+        logger.warning("%s: %d", subject, count)
+        findings.show(truncate=False)
+        if options.strict:
+            raise SystemExit(f"{subject}: {count}")

@@ -49,6 +49,11 @@ def non_blank(text: Column) -> Column:
     return F.when(has_content(text), trimmed(text))
 
 
+def title_case(text: Column) -> Column:
+    """Every run of letters with a capital first and the rest in lower case."""
+    return F.array_join(F.transform(F.split(text, r"(?<!\p{L})(?=\p{L})"), lambda piece: F.initcap(piece)), "")
+
+
 def marker_form(text: Column) -> Column:
     """The form in which section markers are compared: upper case, no white space, empty if missing."""
     return F.when(is_missing(text), "").otherwise(F.upper(F.regexp_replace(text, r"(?U)\s+", "")))

@@ -6,6 +6,7 @@ becomes several consecutive *slices*, and only one summary row per slice has to
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,3 +48,16 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
         .withColumn("position", F.col(SLOT) + F.col("_offset"))
         .drop(SLICE, SLOT, "_offset")
     )
+
+
+def counted_off(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Add a ``position`` from 1 without holes, in no particular order and without a shuffle; give the count too.
+
+    The rows are checkpointed, so no retried task can change a position. One offset per task is broadcast.
+    """
+    slices = checkpointed(rows.withColumns({SLICE: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()}))
+    sizes = slices.groupBy(SLICE).agg(F.count("*").alias("rows"), F.max(SLOT).alias("last_slot")).toArrow()
+    ends = sizes["rows"].to_numpy().cumsum()
+    offsets = pa.table({SLICE: sizes[SLICE], "_offset": ends - sizes["last_slot"].to_numpy()})
+    joined = slices.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), SLICE)
+    return joined.select(*rows.columns, (F.col(SLOT) + F.col("_offset")).alias("position")), int(ends.max(initial=0))

@@ -6,7 +6,7 @@ A text record has the columns ``year_text``, ``month_text``, ``code_text``, ``la
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import amount, is_number, is_oversized
@@ -14,7 +14,7 @@ from tillbook.functions.evaluation import computed_once
 from tillbook.functions.months import month_name, month_number, month_start, strict_year
 from tillbook.functions.ratios import percent
 from tillbook.functions.rules import RuleSet
-from tillbook.functions.text import is_missing, non_blank, present, trimmed
+from tillbook.functions.text import is_missing, non_blank, present, title_case, trimmed
 from tillbook.operators.constraints import release_verdicts
 from tillbook.schema import AREA, CODE, DATE, LABEL, MAX_CODE_LENGTH, MAX_LABEL_LENGTH
 
@@ -28,14 +28,28 @@ RULE_FIELDS = {
     "long_code": "code_text",
     "oversized_sales": "sales_text",
 }
+# Faults in the order in which to fix them, with the count behind each. Once years, months and labels can be read,
+# a record can be faulty only by the size of a field.
+_FAULTS = {
+    "bad_year": "bad_year",
+    "bad_month": "bad_month",
+    "blank_label": "blank_label",
+    "missing_month": "missing_month",
+    "duplicates": "duplicate_key",
+    "too_large": "faulty_rows",
+    "clash": "folded_key",
+}
+
+
+def _is_bad_month() -> Column:
+    return ~is_missing(F.col("month_text")) & F.col("month").isNull()
 
 
 def _rules() -> RuleSet:
-    no_month = is_missing(F.col("month_text"))
     return RuleSet(
         bad_year=F.col("year").isNull(),
-        missing_month=no_month,
-        bad_month=~no_month & F.col("month").isNull(),
+        missing_month=is_missing(F.col("month_text")),
+        bad_month=_is_bad_month(),
         blank_label=F.col(LABEL).isNull(),
         long_label=F.length(LABEL) > MAX_LABEL_LENGTH,
         long_code=F.length(CODE) > MAX_CODE_LENGTH,
@@ -89,8 +103,18 @@ def invalid_months(faulty: DataFrame, release: Sequence[str]) -> DataFrame:
 
 
 def judge_releases(typed_records: DataFrame, release: Sequence[str]) -> DataFrame:
-    """One row per release of ``typed`` records: ``input_rows``, and a ``reason`` if it must be rejected."""
-    return release_verdicts(typed_records, release, _rules())
+    """One row per release of ``typed`` records: ``input_rows``, and a ``reason`` if it must be rejected.
+
+    For its sender, ``fault`` is what to fix first and ``offenders`` how many records have it; of repeated keys
+    only the surplus counts. For unknown months, ``offending_values`` lists them.
+    """
+    faults = [F.struct(F.lit(name).alias("fault"), F.col(count).alias("offenders")) for name, count in _FAULTS.items()]
+    first = F.get(F.filter(F.array(*faults), lambda one: one["offenders"] > 0), 0)
+    verdicts = release_verdicts(typed_records, release, _rules(), first.alias("first"))
+    names = F.array_join(F.sort_array(F.collect_set(title_case(trimmed(F.col("month_text"))))), "|")
+    months = typed_records.where(_is_bad_month()).groupBy(*release).agg(names.alias("months"))
+    values = F.when(F.col("first.fault") == "bad_month", F.col("months")).alias("offending_values")
+    return verdicts.join(months, list(release), "left").select(*release, "input_rows", "reason", "first.*", values)
 
 
 def duplicate_keys(rows: DataFrame, release: Sequence[str]) -> DataFrame:

@@ -21,20 +21,22 @@ from tillbook.plans.publish import (
     install_target,
     replace_areas,
 )
-from tillbook.schema import AREA, DATE, LABEL, RELEASE
+from tillbook.schema import AREA, CSV_FIELDS, DATE, LABEL, RELEASE
 from tillbook.sources import received_csv
 from tillbook.sources.exports import write_report
-from tillbook.sources.inbox import RELEASE_COLUMNS, RELEASE_ORDER
+from tillbook.sources.inbox import RELEASE_COLUMNS, RELEASE_ORDER, Inbox
 from tillbook.sources.warehouse import Warehouse
 from tillbook.storage import checkpointed
 
 logger = logging.getLogger(__name__)
 
 REJECTED, STAGED, PUBLISHED, SUPERSEDED = "rejected", "staged", "published", "superseded"
+SOUND = "ok"
 RELEASE_KEY = [AREA, RELEASE]
 
 _LEDGER = (
-    "area_id bigint, release_id bigint, received_at timestamp, status string, input_rows bigint, reason string"
+    "area_id bigint, release_id bigint, received_at timestamp, status string, input_rows bigint, reason string, "
+    "fault string, offenders bigint, offending_values string"
 )
 
 
@@ -46,6 +48,13 @@ class Load:
         self.target = install_target(warehouse, target)
         self.ledger = warehouse.install(f"{target}_releases", _LEDGER)
 
+    def unseen(self, inbox: Inbox) -> Inbox | None:
+        """The inbox narrowed to the releases that the ledger lacks, or None without any. No file is opened."""
+        if self.ledger.is_empty():
+            return inbox
+        arrivals = inbox.narrowed_to(inbox.releases().join(self.ledger.read(), RELEASE_KEY, "left_anti"))
+        return None if arrivals.chosen == frozenset() else arrivals
+
     def run(self, rows: DataFrame, verdicts: DataFrame) -> None:
         """``stage``, then ``publish``."""
         self.stage(rows, verdicts)
@@ -54,9 +63,8 @@ class Load:
     def stage(self, rows: DataFrame, verdicts: DataFrame) -> None:
         """Enter new releases in the ledger and fill staging with those that are now their area's newest.
 
-        ``rows`` are typed and carry their release. ``verdicts`` has one row per release, with
-        ``received_at``, ``input_rows`` and the ``reason`` to reject it, if any. Whatever an earlier run
-        left staged is published first, as staging is about to be emptied.
+        ``rows`` are typed and carry their release. ``verdicts`` has one row per release, as ``judged``
+        gives them. Whatever an earlier run left staged is published first, as staging is about to be emptied.
         """
         self.publish()
         known = self.ledger.read()
@@ -115,11 +123,45 @@ class Load:
 
 def judged(rows: DataFrame, releases: DataFrame) -> DataFrame:
     """Verdicts for ``Load.stage``. A ``problem`` in ``releases`` comes before any fault of their ``rows``."""
-    return (
-        releases.join(records.judge_releases(rows, RELEASE_KEY), RELEASE_KEY, "left")
-        .select(*RELEASE_COLUMNS, "input_rows", F.coalesce("problem", "reason").alias("reason"))
-        .fillna(0, ["input_rows"])
+    problem = F.col("problem")
+    kind = F.when(problem == "empty_file", "missing_columns").otherwise(F.substring_index(problem, ":", 1))
+    named = F.split(F.substring_index(problem, ": ", -1), r"\|")
+    absent = F.when(problem == "empty_file", F.lit(sorted(CSV_FIELDS))).when(kind == "missing_columns", named)
+    of_file = {
+        "reason": problem,
+        "fault": kind,
+        "offenders": F.array_size(absent),
+        "offending_values": F.array_join(absent, "|"),
+    }
+    return releases.join(records.judge_releases(rows, RELEASE_KEY), RELEASE_KEY, "left").select(
+        *RELEASE_COLUMNS,
+        F.coalesce("input_rows", F.lit(0)).alias("input_rows"),
+        *(F.when(problem.isNull(), F.col(name)).otherwise(value).alias(name) for name, value in of_file.items()),
+    )
+
+
+def diagnose_csv_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Tell for each CSV file whether a load would accept it and, if not, what to fix first; nothing is loaded.
+
+    The report, returned as written to ``output_folder``, has each release's ``outcome``, 'ok' or a fault, the
+    number of ``offenders``, and as ``offending_values`` the absent columns or the unknown months.
+    """
+    _, verdicts = _read_and_judged(Inbox(spark, input_folder, "csv"))
+    is_sound = F.col("fault").isNull()
+    report = verdicts.select(
+        RELEASE,
+        AREA,
+        F.when(is_sound, SOUND).otherwise(F.col("fault")).alias("outcome"),
+        F.when(is_sound, 0).otherwise(F.col("offenders")).alias("offenders"),
+        "offending_values",
     )
+    return write_report(report, output_folder)
+
+
+def _read_and_judged(inbox: Inbox) -> tuple[DataFrame, DataFrame]:
+    scan = checkpointed(records.typed(received_csv.scan_inbox(inbox)))
+    rows = scan.where("is_record")
+    return rows, judged(rows, received_csv.judge_files(inbox.releases(), scan))
 
 
 def load_csv_folder(
@@ -132,12 +174,13 @@ def load_csv_folder(
     """Load the CSV files in ``input_folder``, each a full release of its area.
 
     A file is rejected whole, with its reason in the ledger, if it is malformed, lacks a column, has a
-    faulty record or repeats a key. A good file without records empties its area.
+    faulty record or repeats a key. A good file without records empties its area. Files that the ledger
+    knows are not opened again.
     """
-    scan = checkpointed(records.typed(received_csv.scan_folder(spark, input_folder)))
-    rows = scan.where("is_record")
     load = Load(warehouse, staging, target)
-    load.run(rows, judged(rows, received_csv.judge_files(spark, input_folder, scan)))
+    if arrivals := load.unseen(Inbox(spark, input_folder, "csv")):
+        load.stage(*_read_and_judged(arrivals))
+    load.publish()
     return load
 
 

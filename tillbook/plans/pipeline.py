@@ -9,10 +9,10 @@ from tillbook.operators.records import typed
 from tillbook.operators.sheets import DEFAULT_FORMAT, SheetFormat
 from tillbook.plans.audits import reconcile_counts
 from tillbook.plans.load import REJECTED, RELEASE_KEY, Load, judged
-from tillbook.plans.transform import ACCEPTED, records_folder, transform_folder
+from tillbook.plans.transform import ACCEPTED, REJECTIONS, records_folder, transform_inbox
 from tillbook.plans.validate import Validation, validate_areas
 from tillbook.sources.exports import write_report
-from tillbook.sources.inbox import RELEASE_COLUMNS
+from tillbook.sources.inbox import RELEASE_COLUMNS, Inbox
 from tillbook.sources.long_csv import read_releases
 from tillbook.storage import checkpointed
 
@@ -24,24 +24,31 @@ def run_pipeline(
 ) -> Validation:
     """Take the workbooks in ``input_folder`` to the target of ``load``, by way of long CSV.
 
-    A bad workbook is rejected and the rest go on; a stage that fails raises, and no later one runs.
-    Besides the transform's output, ``output_folder`` gets ``rejections``, which names the stage and
-    reason for each rejected workbook, and the per-area ``summary`` and ``coverage`` that are returned.
+    Workbooks that the ledger knows are not opened again. A bad one is rejected and the rest go on; a stage
+    that fails raises, and no later one runs. Besides the transform's output for the new workbooks,
+    ``output_folder`` gets ``rejections``, which names the stage and reason for every release rejected so far,
+    and the per-area ``summary`` and ``coverage`` that are returned.
     """
-    logger.info("Transforming %s", input_folder)
-    workbooks = transform_folder(spark, input_folder, output_folder, form).workbooks
+    load.publish()
+    if arrivals := load.unseen(Inbox(spark, input_folder, "xlsx")):
+        _take_in(arrivals, output_folder, load, form)
+
+    stage = F.when(F.col("reason").isin(*REJECTIONS), "transform").otherwise("load")
+    rejections = load.ledger.read().where(F.col("status") == REJECTED)
+    write_report(rejections.select(*RELEASE_KEY, stage.alias("stage"), "reason"), f"{output_folder}/rejections")
+
+    logger.info("Validating %s", load.target.path)
+    return validate_areas(load.target.read()).write(output_folder)
+
+
+def _take_in(inbox: Inbox, output_folder: str, load: Load, form: SheetFormat) -> None:
+    logger.info("Transforming %s", inbox.folder)
+    workbooks = transform_inbox(inbox, output_folder, form).workbooks
     is_accepted = F.col("outcome") == ACCEPTED
 
     logger.info("Loading %s", load.target.path)
-    rows = checkpointed(typed(read_releases(spark, records_folder(output_folder))))
+    rows = checkpointed(typed(read_releases(inbox.spark, records_folder(output_folder))))
     written = workbooks.where(is_accepted).withColumnRenamed("records", "input_rows")
     reconcile_counts(rows, written, RELEASE_KEY, "the CSV")
     releases = workbooks.select(*RELEASE_COLUMNS, F.when(~is_accepted, F.col("outcome")).alias("problem"))
     load.run(rows, judged(rows, releases))
-
-    stages = workbooks.select(*RELEASE_KEY, F.when(is_accepted, "load").otherwise("transform").alias("stage"))
-    rejections = load.ledger.read().where(F.col("status") == REJECTED).join(stages, RELEASE_KEY)
-    write_report(rejections.select(*RELEASE_KEY, "stage", "reason"), f"{output_folder}/rejections")
-
-    logger.info("Validating %s", load.target.path)
-    return validate_areas(load.target.read()).write(output_folder)

@@ -1,11 +1,7 @@
-"""Applying announced figures to stored tables without a full refresh.
-
-Revisions concern recent years, so tables that are split by year keep most of their files.
-"""
+"""Applying announced figures to stored tables without a full refresh."""
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +13,7 @@ from tillbook.operators.revisions import REVISION_ORDER, latest_revisions
 from tillbook.operators.series import valued
 from tillbook.plans.audits import require_unique_keys
 from tillbook.plans.publish import last_sales_id, stamped
-from tillbook.plans.upsert import Change, upsert_newest
+from tillbook.plans.upsert import stored_matches, upsert_newest
 from tillbook.schema import BUSINESS_KEY, CODE, DATE, SALES_REVISIONS, SERIES
 from tillbook.sources.warehouse import BY_SALES_YEAR, BY_YEAR, Step, Table, Warehouse
 from tillbook.storage import checkpointed
@@ -42,16 +38,20 @@ def merge_revisions(target: Table, revisions: DataFrame) -> Merge:
 
     A new key is inserted. A row is updated if the revision was published after the row was loaded or,
     once the row has been revised, after that revision. So merging again, or out of order, is harmless.
+    Only the inserted and updated rows are written.
     """
     winners = checkpointed(
         latest_revisions(revisions.select(*BUSINESS_KEY, *REVISION_ORDER, "sales")).select(
             *BUSINESS_KEY, F.struct(*REVISION_ORDER, "sales").alias("new")
         )
     )
-    change, last_id = Change.measure(target, _with_calendar(winners)), last_sales_id(target)
-    version = target.version().number + 1
-    audit = partial(require_unique_keys, place="the target")
-    target.replace(stamped(_revised(_paired(change, winners), version), last_id), change.parts, audit)
+    last_id, version = last_sales_id(target), target.version().number + 1
+    stored = stored_matches(target, winners.select(*BUSINESS_KEY), target.parts_of(_with_calendar(winners)))
+    paired = checkpointed(_with_calendar(null_safe_join(winners, stored, BUSINESS_KEY, "left")))
+    require_unique_keys(paired, "the target")
+    changed, is_new = _revised(paired, version), F.col("sales_id").isNull()
+    updates, (inserts, new_last_id) = changed.where(~is_new), stamped(changed.where(is_new), last_id)
+    target.append(target.clustered(updates.unionByName(inserts)), updates.select("sales_id"), last_id=new_last_id)
 
     outcome = F.when(F.col("sales_id") > last_id, INSERTED).when(F.col("revised_in") == version, UPDATED)
     rows = target.read().withColumn("outcome", outcome.otherwise(KEPT))
@@ -60,17 +60,8 @@ def merge_revisions(target: Table, revisions: DataFrame) -> Merge:
     return Merge(rows, counts)
 
 
-def _paired(change: Change, winners: DataFrame) -> DataFrame:
-    """The full outer join of stored rows and ``winners``. Spark cannot broadcast one, so a small one is split."""
-    if not change.is_small:
-        return change.table.clustered(_with_calendar(change.join_stored(winners, BUSINESS_KEY, "full")), change.parts)
-    known_keys = change.join_stored(winners.select(*BUSINESS_KEY), BUSINESS_KEY, "left_semi")
-    inserts = _with_calendar(null_safe_join(winners, known_keys, BUSINESS_KEY, "left_anti"))
-    return change.combine(change.join_stored(winners, BUSINESS_KEY, "left"), inserts)
-
-
 def _revised(paired: DataFrame, version: int) -> DataFrame:
-    """Apply to each row the revision in ``new``, if it is newer; a row without an id is being inserted."""
+    """The rows whose revision in ``new`` is newer, with it applied; a row without an id is being inserted."""
     published_at, revised_at = F.col("new.published_at"), F.col("revised_at")
     wins_tie = (published_at == revised_at) & (F.col("new.revision_id") > F.col("revision_id"))
     applies = F.col("sales_id").isNull() | (published_at > F.coalesce(revised_at, "created_at")) | wins_tie
@@ -80,7 +71,7 @@ def _revised(paired: DataFrame, version: int) -> DataFrame:
         "revised_at": published_at,
         "revised_in": F.lit(version),
     }
-    return paired.withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in updates.items()})
+    return paired.where(applies).withColumns(updates)
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:
@@ -99,7 +90,7 @@ class AnnualTotals:
 
     def __init__(self, warehouse: Warehouse, published: DataFrame, name: str = "annual_totals") -> None:
         self.table = warehouse.install(name, _TOTALS, BY_YEAR)
-        self._in_force = warehouse.install(f"{name}_revisions", SALES_REVISIONS, BY_SALES_YEAR)
+        self._in_force = warehouse.install(f"{name}_revisions", SALES_REVISIONS, BY_SALES_YEAR, BUSINESS_KEY)
         self._published = published
 
     def build(self) -> None:
@@ -109,8 +100,12 @@ class AnnualTotals:
             self.table.replace(self.table.clustered(_annual_totals(self._published)), step=step)
 
     def apply(self, increment: str, revisions: DataFrame) -> None:
-        """Recompute the series and years that ``revisions`` touch, once per ``increment`` name."""
-        step = Step(f"increment {increment}")
+        """Recompute the series and years that ``revisions`` touch, unless this very increment has been applied.
+
+        It is known by its name and its revisions' ids, so one that has grown since is applied again.
+        """
+        checksum = revisions.agg(F.sum(F.xxhash64("revision_id").cast("decimal(38,0)"))).first()[0]
+        step = Step(f"increment {increment} with checksum {checksum}")
         if self.table.has_applied(step):
             return
         self.build()
@@ -132,7 +127,7 @@ class AnnualTotals:
         self.table.replace(self.table.clustered(totals), years, step=step)
 
     def apply_by_year_received(self, revisions: DataFrame) -> None:
-        """Catch up on a backlog of whole years, in one increment per year of arrival, oldest first."""
+        """Catch up on a backlog, in one increment per year of arrival, oldest first."""
         self.build()
         year = F.year(utc_day("received_at"))
         for (received,) in sorted(revisions.select(year).distinct().collect()):

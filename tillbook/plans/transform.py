@@ -13,12 +13,14 @@ from tillbook.operators.sheets import DEFAULT_FORMAT, SheetFormat
 from tillbook.schema import CODE, DATE, LABEL, RELEASE, STAGING_COLUMNS
 from tillbook.session import concurrently
 from tillbook.sources.exports import write_reports
-from tillbook.sources.inbox import RELEASE_COLUMNS, list_releases, read_files
+from tillbook.sources.inbox import RELEASE_COLUMNS, Inbox
 from tillbook.sources.long_csv import write_releases
 from tillbook.sources.workbooks import DecodedWorkbooks
-from tillbook.storage import checkpointed
+from tillbook.storage import checkpointed, stored
 
 ACCEPTED = "ok"
+# Why a workbook can be rejected; the first that applies counts.
+REJECTIONS = ("unreadable", "no_year_sheet", "unsound_sheet", "oversized", "duplicate_keys")
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,14 @@ def transform_folder(
     ``output_folder`` gets the CSV in ``records``, one subfolder per accepted workbook, and the reports
     ``workbooks`` and ``sheets``. A rejected workbook writes no record and affects no other.
     """
-    files = read_files(spark, input_folder, "xlsx")
-    found = extract(files, list_releases(files), form)
+    return transform_inbox(Inbox(spark, input_folder, "xlsx"), output_folder, form)
+
+
+def transform_inbox(inbox: Inbox, output_folder: str, form: SheetFormat = DEFAULT_FORMAT) -> Extraction:
+    """``transform_folder`` for an inbox that may be narrowed to some releases."""
+    found = extract(inbox.files(), inbox.releases(), form)
     _, reports = concurrently(
-        spark,
+        inbox.spark,
         [
             partial(write_releases, found.records, records_folder(output_folder)),
             partial(write_reports, {"workbooks": found.workbooks, "sheets": found.sheets}, output_folder),
@@ -63,7 +69,7 @@ def extract(files: DataFrame, releases: DataFrame, form: SheetFormat = DEFAULT_F
     """Decode and judge ``files``. ``releases`` lists those that are expected, with or without content."""
     decoded = DecodedWorkbooks(files)
     layouts = checkpointed(sheets.sheet_layouts(decoded.grid, form))
-    records = sheets.unpivot(sheets.section_lines(decoded.grid, layouts))
+    records = stored(sheets.unpivot(sheets.section_lines(decoded.grid, layouts)), "records")
     outcomes = checkpointed(_outcomes(releases, decoded.unreadable, layouts, records))
     accepted = outcomes.where(F.col("outcome") == ACCEPTED).select(*RELEASE_COLUMNS)
     rows = (
@@ -93,14 +99,14 @@ def _outcomes(releases: DataFrame, unreadable: DataFrame, layouts: DataFrame, re
             F.max("oversized").alias("oversized"),
         )
     )
-    outcome = (
-        F.when(F.col("error").isNotNull() | F.col("worksheets").isNull(), "unreadable")
-        .when(F.col("worksheets") == 0, "no_year_sheet")
-        .when(F.col("unsound"), "unsound_sheet")
-        .when(F.col("oversized"), "oversized")
-        .when(F.col("surplus_records") > 0, "duplicate_keys")
-        .otherwise(ACCEPTED)
+    faults = (
+        F.col("error").isNotNull() | F.col("worksheets").isNull(),
+        F.col("worksheets") == 0,
+        F.col("unsound"),
+        F.col("oversized"),
+        F.col("surplus_records") > 0,
     )
+    outcome = F.coalesce(*map(F.when, faults, REJECTIONS), F.lit(ACCEPTED))
     statistics = ("worksheets", "records", "null_sales", "earliest_year", "latest_year")
     keys_checked = F.col("outcome").isin(ACCEPTED, "duplicate_keys")
     return (

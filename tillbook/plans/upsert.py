@@ -1,59 +1,46 @@
 """Merging rows into a stored table by key."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import newest, null_safe_join
-from tillbook.sources.warehouse import Table
+from tillbook.operators.joins import greatest_by, null_safe_join, only_values
+from tillbook.sources.warehouse import Step, Table
+from tillbook.storage import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
 # What a field takes in a broadcast row besides its text.
 _FIELD_BYTES = 16
 
 
-@dataclass(frozen=True)
-class Change:
-    """The ``parts`` of a ``table`` in which some new rows belong, and whether those rows are few.
+def stored_matches(table: Table, keys: DataFrame, parts: Collection[int]) -> DataFrame:
+    """The rows in ``parts`` of the table that equal a row of ``keys`` in its columns, nulls too.
 
-    A small change is broadcast, and the stored rows stream from their old files to new ones unshuffled.
-    A large one is joined by a shuffle, after which the rows of many parts are gathered by part again.
+    A few values in the first column become a filter, with which the scan skips files and pages. Keys that measure
+    small are broadcast, so the stored rows are not shuffled for them; more are joined by a shuffle.
     """
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+    size = keys.agg(F.sum(F.octet_length(text) + _FIELD_BYTES * len(keys.columns))).first()[0] or 0
+    wanted = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()
+    stored = only_values(table.read(parts), keys.select(keys.columns[0]))
+    return null_safe_join(stored, wanted, keys.columns, "left_semi")
 
-    table: Table
-    parts: set[int]
-    is_small: bool
 
-    @classmethod
-    def measure(cls, table: Table, rows: DataFrame) -> "Change":
-        text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-        size = F.sum(F.octet_length(text) + _FIELD_BYTES * len(rows.columns))
-        sizes = dict(rows.groupBy(table.part()).agg(size).collect())
-        return cls(table, set(sizes), sum(sizes.values()) <= MAX_BROADCAST_BYTES)
+def upsert_newest(
+    table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step | None = None
+) -> set[int]:
+    """Keep, per key, whichever stored or new row is greatest in ``order``; return the parts of ``rows``.
 
-    def join_stored(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        """The stored rows of the parts joined to the measured ``rows``, or to fewer of their rows and columns."""
-        return null_safe_join(self.table.read(self.parts), F.broadcast(rows) if self.is_small else rows, keys, how)
-
-    def combine(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The parts' new content, arranged for writing: rows from ``join_stored`` and any others."""
-        if self.is_small:
-            return stored.unionByName(self.table.clustered(added, self.parts), allowMissingColumns=True)
-        return self.table.clustered(stored.unionByName(added, allowMissingColumns=True), self.parts)
-
-
-def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> set[int]:
-    """Keep, per key, whichever stored or new row is greatest in ``order``; return the parts rewritten.
-
-    Taking a maximum can be repeated and reordered at will, so copies, late rows and replayed batches all
-    end in the same table. The table must be split by a function of ``keys``.
+    Only the new rows that win are written. Taking a maximum can be repeated and reordered at will, so copies,
+    late rows and replayed batches write nothing. The table must be split by a function of ``keys``.
     """
-    rows = rows.select(*table.columns())
-    change = Change.measure(table, rows)
-    if change.parts:
-        new_keys = rows.select(*keys).distinct()
-        contested, kept = (change.join_stored(new_keys, keys, how) for how in ("left_semi", "left_anti"))
-        table.replace(change.combine(kept, newest(contested.unionByName(rows), keys, order)), change.parts)
-    return change.parts
+    columns = table.columns()
+    parts, contenders = table.parts_of(rows), rows.select(*columns, F.lit(False).alias("is_stored"))
+    if table.version().row_folders(parts):
+        contenders = contenders.union(stored_matches(table, rows.select(*keys), parts).select(*columns, F.lit(True)))
+    best = greatest_by([*order, "is_stored"], [name for name in columns if name not in keys])
+    judged = contenders.groupBy(*keys).agg(best.alias("best"), F.bool_or("is_stored").alias("replaces"))
+    winners = checkpointed(judged.where(~F.col("best.is_stored")).select(*keys, "best.*", "replaces"))
+    table.append(winners, retiring=winners.where("replaces").select(*keys), step=step)
+    return parts

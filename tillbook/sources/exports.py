@@ -1,5 +1,6 @@
 """Parquet output for people and other systems to read."""
 
+import posixpath
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -18,13 +19,21 @@ def replacing(table: DataFrame, folder: str) -> Iterator[DataFrameWriter]:
     """A writer of ``table`` whose ``save()`` replaces earlier output in ``folder``, and nothing else.
 
     Output is marked as the library's own. A folder that holds anything without that mark is refused, so
-    a mistyped path cannot wipe an inbox or a table.
+    a mistyped path cannot wipe an inbox or a table. During the write the mark waits beside the folder, so
+    a run that stops at any point can be repeated.
     """
-    target = ControlFolder(table.sparkSession, folder)
-    if not target.has(_MARKER) and set(target.names()) - {"_temporary"}:
-        raise FileExistsError(f"{folder} holds something other than earlier output")
+    location, name = posixpath.split(folder.rstrip("/"))
+    parent = ControlFolder(table.sparkSession, f"{location}/" if location else ".")
+    inside, beside = f"{name}/{_MARKER}", f".{name}{_MARKER}"
+    if not parent.has(beside):
+        if parent.has(inside):
+            parent.rename(inside, beside)
+        elif ControlFolder(table.sparkSession, folder).names():
+            raise FileExistsError(f"{folder} holds something other than earlier output")
+        else:
+            parent.create(beside, "")
     yield table.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static")
-    target.create(_MARKER, "")
+    parent.rename(beside, inside)
 
 
 def export_by_year(sales: DataFrame, folder: str) -> DataFrame:

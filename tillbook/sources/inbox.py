@@ -6,19 +6,30 @@ without a tag is a release of its own, from area 0, received when it was last mo
 file over it makes a new release.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice
+from typing import Self
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schema import AREA, RELEASE
+from tillbook.storage import ControlFolder
 
 RELEASE_COLUMNS = (RELEASE, AREA, "received_at")
 # Of two releases of an area, the one that is greater in these columns is the newer.
 RELEASE_ORDER = ("received_at", RELEASE)
 UNTAGGED_AREA = 0
+MAX_CHOSEN_RELEASES = 20_000
 
 _TAG = r".*area(-?[0-9]+)_release(-?[0-9]+)_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?Z)"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = "path string, modified_at timestamp, is_folder boolean"
+_ARROW_ENTRIES = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 
 
 def release_tag() -> Column:
@@ -41,41 +52,68 @@ def release_of(path: Column, modified_at: Column) -> list[Column]:
 
 
 def listing_options(extension: str) -> dict[str, str]:
-    """Reader options that select the files with this extension at any depth."""
-    return {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
+    """Reader options that select the files with this extension, in any case and at any depth."""
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
 
 
-def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """One row per non-empty file: its release, ``path``, ``length`` and ``content``.
+@dataclass(frozen=True)
+class Inbox:
+    """The files with an ``extension`` under ``folder``, or only those of the ``chosen`` release ids.
 
-    ``folder`` may also name a single file. It is an error if it does not exist.
+    ``folder`` may also name a single file. It is an error to read one that does not exist.
     """
-    return _identified(spark.read.format("binaryFile").options(**listing_options(extension)).load(folder))
-
-
-def watch_files(spark: SparkSession, folder: str, extension: str, files_per_batch: int) -> DataFrame:
-    """``read_files`` as a stream."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _identified(reader.load(folder, maxFilesPerTrigger=files_per_batch, **listing_options(extension)))
-
-
-def list_releases(files: DataFrame) -> DataFrame:
-    """One row per release among ``read_files``, without reading any content.
 
-    A scan passes over files of zero bytes. They are taken from Spark's file listing so that they can be
-    reported rather than lost.
-    """
-    listing = files.sparkSession.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    received_at = F.max("received_at").alias("received_at")
-    return (
-        files.select("path", "received_at")
-        .unionByName(listing, allowMissingColumns=True)
-        .groupBy(_without_scheme(F.col("path")).alias("path"))
-        .agg(received_at)
-        .select(*release_of(F.col("path"), F.col("received_at")))
-        .groupBy(RELEASE, AREA)
-        .agg(received_at)
-    )
+    spark: SparkSession
+    folder: str
+    extension: str
+    chosen: frozenset[int] | None = None
+
+    def files(self) -> DataFrame:
+        """One row per non-empty file: its release, ``path``, ``length`` and ``content``."""
+        return _identified(self.scan("binaryFile"))
+
+    def scan(self, source: str, **options: str) -> DataFrame:
+        """The files through one of Spark's sources. Those of other releases than the chosen are not opened."""
+        rows = self.spark.read.load(self.folder, source, **options, **listing_options(self.extension))
+        if self.chosen is None:
+            return rows
+        release, *_ = release_of(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+        return rows.where(release.isin(*self.chosen))
+
+    def watch(self, files_per_batch: int) -> DataFrame:
+        """``files`` as a stream."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, **listing_options(self.extension))
+        return _identified(reader.load(self.folder))
+
+    def releases(self) -> DataFrame:
+        """One row per release, also one of an empty file, without reading any content."""
+        return distinct_releases(self.files().select(*RELEASE_COLUMNS).union(self.empty_files()))
+
+    def empty_files(self) -> DataFrame:
+        """The release of each file of zero bytes.
+
+        Spark's scans pass over such files. So that they are reported and not lost, tasks look for them: one lists
+        the top folder, and its subfolders are dealt out to the others.
+        """
+        storage, path = FileSystem.from_uri(ControlFolder(self.spark, self.folder).uri().replace("s3a:", "s3:", 1))
+        search = partial(_empty_files, storage, f".{self.extension.lower()}")
+        top = self.spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
+        below = top.mapInArrow(partial(search, False), _ENTRIES).repartition("path")
+        files = below.mapInArrow(partial(search, True), _ENTRIES)
+        found = files.select(*release_of(F.col("path"), F.col("modified_at")))
+        return found if self.chosen is None else found.where(F.col(RELEASE).isin(*self.chosen))
+
+    def narrowed_to(self, releases: DataFrame) -> Self:
+        """The inbox with these ``releases`` chosen. If they are too many to name in a filter, it stays whole."""
+        ids = releases.select(RELEASE).limit(MAX_CHOSEN_RELEASES + 1).toArrow()[RELEASE].to_pylist()
+        return self if len(ids) > MAX_CHOSEN_RELEASES else replace(self, chosen=frozenset(ids))
+
+
+def distinct_releases(files: DataFrame) -> DataFrame:
+    """One row per release among ``files``, received when its last file was."""
+    return files.groupBy(RELEASE, AREA).agg(F.max("received_at").alias("received_at"))
 
 
 def straggler_length(files: DataFrame, at_least: int, at_most: int) -> int | None:
@@ -85,8 +123,29 @@ def straggler_length(files: DataFrame, at_least: int, at_most: int) -> int | Non
     return limit if largest > limit else None
 
 
+def _empty_files(
+    storage: FileSystem, suffix: str, descend: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The empty files at or in each ``path``; its subfolders are searched too, or else passed on."""
+
+    def entries(path: str) -> Iterator[dict]:
+        itself = storage.get_file_info(path)
+        for entry in [itself] if itself.is_file else storage.get_file_info(FileSelector(path, allow_not_found=True)):
+            name = entry.base_name
+            if name.startswith(".") or (name.startswith("_") and "=" not in name):
+                continue
+            if descend and not entry.is_file:
+                yield from entries(entry.path)
+            elif not entry.is_file or (entry.size == 0 and name.lower().endswith(suffix)):
+                yield {"path": entry.path, "modified_at": entry.mtime, "is_folder": not entry.is_file}
+
+    found = (entry for batch in batches for path in batch["path"].to_pylist() for entry in entries(path))
+    while some := list(islice(found, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, _ARROW_ENTRIES)
+
+
 def _without_scheme(uri: Column) -> Column:
-    """Spark's listing and its scans spell the start of a URI differently."""
+    """The start of one file's URI can be spelt in several ways."""
     return F.regexp_replace(uri, r"\A\w+:/+", "")
 
 

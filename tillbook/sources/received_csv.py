@@ -12,14 +12,7 @@ from tillbook.functions.text import present
 from tillbook.operators.joins import spread_join
 from tillbook.schema import AREA, CSV_FIELDS, RELEASE
 from tillbook.sources.exports import write_report
-from tillbook.sources.inbox import (
-    RELEASE_COLUMNS,
-    list_releases,
-    listing_options,
-    read_files,
-    release_of,
-    straggler_length,
-)
+from tillbook.sources.inbox import RELEASE_COLUMNS, Inbox, release_of, straggler_length
 from tillbook.storage import checkpointed
 
 WHOLE_FILE_BYTES = 32 << 20
@@ -30,7 +23,8 @@ LINES_PER_PIECE = 20_000
 _ENCLOSED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_ENCLOSED}"?+)?+[^,\n]*+'
 _RECORD = rf'((?:[^"\n]++|(?<![^,\n])"{_ENCLOSED}"?+|")*+)(?:\n|\z)'
-_PREAMBLE = r"\A\ufeff?+(?:\r?\n)*+"
+# Byte order marks and empty lines in any order, so it does not matter that Spark's text source drops a first mark.
+_PREAMBLE = r"\A(?:\ufeff|\r?\n|\r\z)*+"
 _ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<![^,\n])"{_ENCLOSED}"|(?<=[^,\n])")*+\z'
 
 
@@ -47,38 +41,32 @@ def header_check(files: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def scan_folder(
-    spark: SparkSession,
-    folder: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
+def scan_inbox(
+    inbox: Inbox, whole_file_bytes: int = WHOLE_FILE_BYTES, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
-    """Read the CSV files under ``folder`` into text records and notes, each with its release.
+    """Read CSV files into text records and notes, each with its release.
 
     ``is_record`` is false on notes. Every file that has content gives at least one note, and a row's
     ``problem``, if any, says why its file is malformed or which columns it lacks. Files above
     ``whole_file_bytes`` are cut, and so are smaller ones that would keep one task busy long after the others.
     """
-    files = read_files(spark, folder, "csv")
+    files, text = inbox.files(), F.col("text")
     limit = straggler_length(files, _WORTH_CUTTING_BYTES, whole_file_bytes)
     pieces = (
         (files if limit is None else files.where(F.col("length") <= limit))
-        .select(*RELEASE_COLUMNS, F.regexp_replace(F.col("content").cast("string"), _PREAMBLE, "").alias("text"))
-        .withColumns(
-            {"header": _header(F.col("text")), "is_first": F.lit(True), "unclosed": _ends_open(F.col("text"))}
-        )
+        .select(*RELEASE_COLUMNS, F.col("content").cast("string").alias("text"))
+        .withColumns({"header": _header(text), "is_first": F.lit(True), "unclosed": _ends_open(_body(text))})
     )
     if limit is not None:
-        pieces = pieces.unionByName(_cut_large_files(spark, folder, limit, lines_per_piece))
+        pieces = pieces.unionByName(_cut_large_files(inbox, limit, lines_per_piece))
     return _split_pieces(pieces)
 
 
-def judge_files(spark: SparkSession, folder: str, scan: DataFrame) -> DataFrame:
-    """One row per release under ``folder`` with the ``problem`` that ``scan`` found in it, or null."""
+def judge_files(releases: DataFrame, scan: DataFrame) -> DataFrame:
+    """Each of the ``releases`` with the ``problem`` that ``scan`` found in it, or null."""
     findings = scan.groupBy(RELEASE, AREA).agg(F.min("problem").alias("problem"), F.count("*").alias("rows"))
     return (
-        list_releases(read_files(spark, folder, "csv"))
-        .join(findings, [RELEASE, AREA], "left")
+        releases.join(findings, [RELEASE, AREA], "left")
         .withColumn("problem", F.when(F.col("rows").isNull(), "empty_file").otherwise(F.col("problem")))
         .drop("rows")
     )
@@ -86,8 +74,9 @@ def judge_files(spark: SparkSession, folder: str, scan: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:
     """The text records of the sound CSV files under ``folder``; the others are listed in ``report_folder``."""
-    scan = checkpointed(scan_folder(spark, folder))
-    troubled = write_report(judge_files(spark, folder, scan).where(F.col("problem").isNotNull()), report_folder)
+    inbox = Inbox(spark, folder, "csv")
+    scan = checkpointed(scan_inbox(inbox))
+    troubled = write_report(judge_files(inbox.releases(), scan).where(F.col("problem").isNotNull()), report_folder)
     records = scan.where("is_record").drop("is_record", "problem")
     return spread_join(records, troubled, [RELEASE, AREA], list(CSV_FIELDS.values()), "left_anti")
 
@@ -99,7 +88,7 @@ def _split_pieces(pieces: DataFrame) -> DataFrame:
     lines = pieces.select(
         *RELEASE_COLUMNS,
         "is_first",
-        "text",
+        F.when(F.col("is_first"), _body(F.col("text"))).otherwise(F.col("text")).alias("text"),
         F.size(header).alias("width"),
         F.transform(F.lit(list(CSV_FIELDS)), lambda name: F.array_position(header, name) - 1).alias("places"),
         F.when(F.col("unclosed"), "malformed: a quote is never closed")
@@ -114,7 +103,7 @@ def _split_pieces(pieces: DataFrame) -> DataFrame:
         .select(
             *RELEASE_COLUMNS,
             "is_record",
-            F.coalesce("problem", too_wide).alias("problem"),
+            F.least("problem", too_wide).alias("problem"),
             *(
                 F.get("fields", F.col("places")[place].cast("int")).alias(name)
                 for place, name in enumerate(CSV_FIELDS.values())
@@ -125,19 +114,20 @@ def _split_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut_large_files(spark: SparkSession, folder: str, min_bytes: int, lines_per_piece: int) -> DataFrame:
+def _cut_large_files(inbox: Inbox, min_bytes: int, lines_per_piece: int) -> DataFrame:
     """Pieces of whole records from the files above ``min_bytes``.
 
     A run of lines cannot tell whether it starts inside a quoted field, so it works out how it would end
     in either case. Chaining those two flags per file finds the runs that start at a record boundary, and
     each of the others is glued to the run before it.
     """
-    runs = _line_runs(spark, folder, min_bytes, lines_per_piece)
+    runs = _line_runs(inbox, min_bytes, lines_per_piece)
     text = F.col("text")
     flags = runs.select(
         "path",
         "run",
         _ends_open(text).alias("opens"),
+        F.when(text.contains("\ufeff"), _ends_open(_body(text))).alias("opens_after_mark"),
         _ends_open(F.concat(F.lit('"'), text)).alias("stays_open"),
         text.rlike(rf"{_PREAMBLE}\z").alias("is_blank"),
     )
@@ -146,21 +136,24 @@ def _cut_large_files(spark: SparkSession, folder: str, min_bytes: int, lines_per
     # A run whose flags agree settles the state by itself; after it, each run that opens a quote flips it.
     since_settled = Window.partitionBy("path", "settled_at").orderBy("run")
     starts_closed = ~F.lag("ends_open", 1, False).over(so_far)
+    first_filled = F.min(F.when(~F.col("is_blank"), F.col("run"))).over(in_file)
+    has_header = F.col("run") == F.col("header_run")
     plan = (
-        flags.withColumn(
-            "settled_at", F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("run"))).over(so_far)
-        )
+        flags.withColumn("header_run", F.coalesce(first_filled, F.max("run").over(in_file)))
+        .where(F.col("run") >= F.col("header_run"))
+        .withColumn("opens", F.coalesce(F.when(has_header, F.col("opens_after_mark")), "opens"))
+        .withColumn("settled_at", F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("run"))).over(so_far))
         .withColumn("ends_open", F.count_if("opens").over(since_settled) % 2 == 1)
         .withColumn("starts_closed", starts_closed)
         .select(
             "path",
             "run",
             F.max(F.when(F.col("starts_closed"), F.col("run"))).over(so_far).alias("piece"),
-            F.min_by("run", F.struct("is_blank", "run")).over(in_file).alias("header_run"),
+            "header_run",
             F.max_by("ends_open", "run").over(in_file).alias("unclosed"),
         )
         # A quote left open would glue the rest of the file together. Its header run suffices to reject it.
-        .where(~F.col("unclosed") | (F.col("run") == F.col("header_run")))
+        .where(~F.col("unclosed") | has_header)
     )
     pieces = (
         runs.join(plan, ["path", "run"])
@@ -169,18 +162,13 @@ def _cut_large_files(spark: SparkSession, folder: str, min_bytes: int, lines_per
         .agg(_joined_in_order("run", text).alias("text"))
     )
     headers = pieces.where("is_first").select("path", _header(text).alias("header"))
-    return (
-        spread_join(pieces, headers, ["path"], spread_by=["piece"])
-        .withColumn("text", F.when(F.col("is_first"), F.regexp_replace(text, _PREAMBLE, "")).otherwise(text))
-        .drop("path", "piece")
-    )
+    return spread_join(pieces, headers, ["path"], spread_by=["piece"]).drop("path", "piece")
 
 
-def _line_runs(spark: SparkSession, folder: str, min_bytes: int, lines_per_run: int) -> DataFrame:
+def _line_runs(inbox: Inbox, min_bytes: int, lines_per_run: int) -> DataFrame:
     """Consecutive lines of each large file as one ``text``; ``run`` orders them within their file."""
     lines = (
-        spark.read.options(**listing_options("csv"))
-        .text(folder, lineSep="\n")
+        inbox.scan("text", lineSep="\n")
         .where(F.col("_metadata.file_size") > min_bytes)
         .select("_metadata.*", "value", F.monotonically_increasing_id().alias("line"))
     )
@@ -197,6 +185,11 @@ def _joined_in_order(order: str, text: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
 
 
+def _body(text: Column) -> Column:
+    """The start of a file without what may precede its header."""
+    return F.regexp_replace(text, _PREAMBLE, "")
+
+
 def _ends_open(text: Column) -> Column:
     return ~text.rlike(_ALL_QUOTES_CLOSED)
 

@@ -4,18 +4,23 @@ Overwriting a Parquet folder is not atomic, so jobs write, audit and then publis
 folder, are checked as read back, and become visible when one small commit file names that folder. A job
 that fails before the commit leaves the table as it was, and readers never see a mix of two versions.
 A table has one writer at a time; a second one fails at its commit.
+
+A small change rewrites nothing. Its rows are appended, with the keys of the older rows that they replace,
+and readers leave those out by an anti join. Compacting folds such changes into the table.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.session import concurrently
 from tillbook.storage import ControlFolder
 
 # Ways to split a table into parts. Each is a SQL expression with a bounded number of integer values.
@@ -23,7 +28,14 @@ UNSPLIT = "0"
 BY_YEAR = "year"
 BY_SALES_YEAR = "year(sales_date)"
 
+# After so many appends, a table is compacted before the next, which bounds what readers must list and join.
+MAX_APPENDS = 200
+
 _FILES_PER_TASK = 32
+# In every file: the number of the commit that wrote the row.
+_WRITTEN_IN = "written_in"
+
+Audit = Callable[[DataFrame], None]
 
 
 def by_hash(*columns: str, buckets: int) -> str:
@@ -40,13 +52,31 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each part, and the last step that each writer applied."""
+    """One state of a table.
+
+    Its rows lie in one of the ``folders`` per part and in the ``appended`` ones, each file in the ``order`` of some
+    columns. ``retired`` has the folders of replaced keys by the keys' schema. ``steps`` has the last step that
+    each writer applied, and ``last_id`` the greatest surrogate key handed out, if anyone said so.
+    """
 
     number: int
     schema: str
     split: str
+    order: Sequence[str] = ()
     folders: dict[str, str] = field(default_factory=dict)
+    appends: int = 0
+    appended: list[str] = field(default_factory=list)
+    retired: dict[str, list[str]] = field(default_factory=dict)
     steps: dict[str, int] = field(default_factory=dict)
+    last_id: int | None = None
+
+    def row_folders(self, parts: Collection[int] | None = None) -> list[str]:
+        return [one for one in (*self.folders.values(), *self.appended) if parts is None or _part_of(one) in parts]
+
+    def followed(self, step: Step | None, last_id: int | None) -> "Version":
+        """The next version, as yet with the same rows."""
+        steps = self.steps | ({step.writer: step.number} if step else {})
+        return replace(self, number=self.number + 1, steps=steps, last_id=self.last_id if last_id is None else last_id)
 
 
 class Table:
@@ -61,10 +91,10 @@ class Table:
     def exists(self) -> bool:
         return self._commits.has(_commit_name(0))
 
-    def create_if_absent(self, schema: str, split: str = UNSPLIT) -> "Table":
-        """Create the table empty. An existing table keeps its rows, schema and split."""
+    def create_if_absent(self, schema: str, split: str = UNSPLIT, order: Sequence[str] = ()) -> "Table":
+        """Create the table empty. An existing table keeps its rows, schema, split and order."""
         if not self.exists():
-            self._commit(Version(0, schema, split))
+            self._commit(Version(0, schema, split, order))
         self._refresh_view()
         return self
 
@@ -82,7 +112,8 @@ class Table:
         return Version(**json.loads(self._commits.read(_commit_name(number))))
 
     def is_empty(self) -> bool:
-        return not self.version().folders
+        """Whether the table has no files of rows. One whose rows were all retired has them until it is compacted."""
+        return not self.version().row_folders()
 
     def has_applied(self, step: Step) -> bool:
         return self.version().steps.get(step.writer, -1) >= step.number
@@ -90,8 +121,10 @@ class Table:
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of ``parts``. Later commits do not change the result."""
         version = self.version()
-        folders = [folder for part, folder in version.folders.items() if parts is None or int(part) in parts]
-        return self._scan(version.schema, folders)
+        rows = self._scan(version.schema, version.row_folders(parts)).alias("stored")
+        for key_schema, folders in version.retired.items():
+            rows = rows.join(self._scan(key_schema, folders).alias("retired"), F.expr(_is_retired(key_schema)), "anti")
+        return rows.drop(_WRITTEN_IN)
 
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.version().schema).names
@@ -118,45 +151,93 @@ class Table:
         self,
         rows: DataFrame,
         parts: Collection[int] | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        audit: Audit | None = None,
         step: Step | None = None,
+        last_id: int | None = None,
     ) -> None:
         """Make ``rows`` the content of ``parts``, or of the whole table; other parts are not rewritten.
 
         ``audit`` gets the rows as read back from their new files and stops the change by raising.
-        ``step`` is recorded in the same commit as the rows.
+        ``step`` and ``last_id`` are recorded in the same commit as the rows.
         """
         base = self.version()
-        columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(base.schema)]
-        draft = f"data/{uuid.uuid4().hex}"
-        parted = rows.select(*columns).withColumn("part", self.part())
-        parted.write.partitionBy("part").parquet(f"{self.path}/{draft}")
-
-        names = ControlFolder(self.spark, f"{self.path}/{draft}").names()
-        written = {int(name[5:]): f"{draft}/{name}" for name in names if name.startswith("part=")}
-        if parts is not None and (strays := written.keys() - set(parts)):
+        written = self._write(base, rows, audit)
+        if parts is None:
+            base = replace(base, folders={}, appends=0, appended=[], retired={})
+        elif strays := set(map(_part_of, written)) - set(parts):
             raise ValueError(f"Rows belong in parts {sorted(strays)}, which are not being replaced")
-        if audit:
-            audit(self._scan(base.schema, written.values()))
-
-        kept = {} if parts is None else {p: folder for p, folder in base.folders.items() if int(p) not in parts}
-        steps = base.steps | ({step.writer: step.number} if step else {})
-        folders = kept | {str(part): folder for part, folder in written.items()}
-        self._commit(replace(base, number=base.number + 1, folders=folders, steps=steps))
+        gone = set(base.row_folders(parts))
+        folders = {str(_part_of(one)): one for one in (*base.folders.values(), *written) if one not in gone}
+        appended = [one for one in base.appended if one not in gone]
+        self._commit(replace(base.followed(step, last_id), folders=folders, appended=appended))
         self._refresh_view()
 
+    def append(
+        self,
+        rows: DataFrame,
+        retiring: DataFrame | None = None,
+        audit: Audit | None = None,
+        step: Step | None = None,
+        last_id: int | None = None,
+    ) -> None:
+        """Add ``rows`` in place of the stored rows that equal a row of ``retiring`` in its columns, nulls too.
+
+        Only those two are written, and no stored row is read. The other arguments are those of ``replace``.
+        """
+        if self.version().appends >= MAX_APPENDS:
+            self.compact()
+        base = self.version()
+        writes = [partial(self._write, base, rows, audit), partial(self._retire, base, retiring)]
+        added, retired = concurrently(self.spark, writes)
+        if added or step or retired != base.retired:
+            changes = {"appends": base.appends + 1, "appended": base.appended + added, "retired": retired}
+            self._commit(replace(base.followed(step, last_id), **changes))
+            self._refresh_view()
+
+    def compact(self) -> None:
+        """Rewrite the table without its retired rows, so that reading it is a plain scan again."""
+        if self.version().appends:
+            self.replace(self.clustered(self.read()))
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed runs. Nothing deletes them, as readers may still be at work."""
-        used = set(self.version().folders.values())
+        version = self.version()
+        used = set(version.row_folders()).union(*version.retired.values())
         return [
             f"{self.path}/{folder}"
             for draft in ControlFolder(self.spark, f"{self.path}/data").names()
-            for name in ControlFolder(self.spark, f"{self.path}/data/{draft}").names()
-            if name.startswith("part=") and (folder := f"data/{draft}/{name}") not in used
+            for folder in self._part_folders(f"data/{draft}")
+            if folder not in used
         ]
 
+    def _write(self, base: Version, rows: DataFrame, audit: Audit | None = None) -> list[str]:
+        """Write ``rows`` for the commit after ``base``, and return the new folder of each part that has any."""
+        columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(base.schema)]
+        marks = {_WRITTEN_IN: F.lit(base.number + 1).cast("bigint"), "part": F.expr(base.split).cast("int")}
+        parted, draft = rows.select(*columns).withColumns(marks), f"data/{uuid.uuid4().hex}"
+        if base.order:
+            parted = parted.sortWithinPartitions("part", *base.order)
+        parted.write.partitionBy("part").parquet(f"{self.path}/{draft}")
+        folders = self._part_folders(draft)
+        if audit:
+            audit(self._scan(base.schema, folders).drop(_WRITTEN_IN))
+        return folders
+
+    def _retire(self, base: Version, keys: DataFrame | None) -> dict[str, list[str]]:
+        """Write ``keys``, if there are rows that they could retire, and return all folders of retired keys."""
+        if keys is None or not base.row_folders():
+            return base.retired
+        schema = ", ".join(f"{name} {kind}" for name, kind in keys.dtypes)
+        folders = base.retired.get(schema, []) + self._write(Version(base.number, schema, UNSPLIT), keys)
+        return base.retired | {schema: folders} if folders else base.retired
+
+    def _part_folders(self, draft: str) -> list[str]:
+        names = ControlFolder(self.spark, f"{self.path}/{draft}").names()
+        return [f"{draft}/{name}" for name in names if name.startswith("part=")]
+
     def _scan(self, schema: str, folders: Collection[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(f"{schema}, {_WRITTEN_IN} bigint")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         # Saying that a table is empty lets the optimiser drop the joins and unions that involve it.
         return rows if folders else rows.limit(0)
 
@@ -166,11 +247,17 @@ class Table:
     def _refresh_view(self) -> None:
         if self._view is None:
             return
+
+        def files(folders: Collection[str]) -> str:
+            return f"parquet.{_quoted(self.path + '/{' + ','.join(folders) + '}')}"
+
         version = self.version()
-        if version.folders:
-            query = f"SELECT * FROM parquet.{_quoted(self.path + '/{' + ','.join(version.folders.values()) + '}')}"
+        fields = StructType.fromDDL(version.schema)
+        if version.row_folders():
+            query = f"SELECT {', '.join(map(_quoted, fields.names))} FROM {files(version.row_folders())} stored"
+            for key_schema, folders in version.retired.items():
+                query += f" ANTI JOIN {files(folders)} retired ON {_is_retired(key_schema)}"
         else:
-            fields = StructType.fromDDL(version.schema)
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in fields)
             query = f"SELECT {nulls} WHERE false"
         # Altering a view is one step for the catalog, whereas replacing it drops it first.
@@ -194,14 +281,24 @@ class Warehouse:
         view = f"{_quoted(self._database)}.{_quoted(name)}" if self._database else None
         return Table(self.spark, f"{self.folder}/{name}", view)
 
-    def install(self, name: str, schema: str, split: str = UNSPLIT) -> Table:
+    def install(self, name: str, schema: str, split: str = UNSPLIT, order: Sequence[str] = ()) -> Table:
         """The table of this name, created if absent."""
-        return self.table(name).create_if_absent(schema, split)
+        return self.table(name).create_if_absent(schema, split, order)
 
 
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _is_retired(key_schema: str) -> str:
+    """SQL: whether a ``stored`` row has a key that a later commit ``retired``."""
+    same = (f"stored.{name} <=> retired.{name}" for name in map(_quoted, StructType.fromDDL(key_schema).names))
+    return " AND ".join([*same, f"coalesce(stored.{_WRITTEN_IN}, 0) < retired.{_WRITTEN_IN}"])
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -22,12 +22,14 @@ from tillbook.functions.text import is_missing
 from tillbook.operators.joins import spread_join
 from tillbook.schema import RELEASE
 from tillbook.sources.exports import write_report
-from tillbook.sources.inbox import list_releases, read_files, straggler_length
+from tillbook.sources.inbox import Inbox, straggler_length
 from tillbook.storage import checkpointed
 
 WHOLE_FILE_BYTES = 128 << 20
 _WORTH_SHARING_BYTES = 1 << 20
 _SHARES = 16
+# A worksheet in the directory with which a zip archive ends.
+_SHEET_ENTRY = r"(?s)PK\x01\x02.{42}[^\x00]{0,16}?worksheets/[^/\x00]+?\.xml"
 
 _DECODED = (
     "workbook bigint, sheet string, row_idx int, cells array<string>, is_numeric array<boolean>, error string"
@@ -57,7 +59,7 @@ class DecodedWorkbooks:
     """The cells of many workbooks, decoded once. ``files`` needs ``release_id``, ``length`` and ``content``."""
 
     def __init__(self, files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
-        self._rows = checkpointed(_shared_out(files, whole_file_bytes).mapInArrow(_decode_batches, _DECODED))
+        self._rows = checkpointed(shared_out(files, whole_file_bytes).mapInArrow(_decode_batches, _DECODED))
 
     @property
     def unreadable(self) -> DataFrame:
@@ -90,21 +92,23 @@ class DecodedWorkbooks:
 
 def read_cells(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:
     """The ``cells`` of the xlsx files under ``folder``; unreadable files are listed in ``report_folder``."""
-    files = read_files(spark, folder, "xlsx")
-    decoded = DecodedWorkbooks(files)
-    empty = list_releases(files).join(files, RELEASE, "left_anti")
-    unreadable = decoded.unreadable.union(empty.select(RELEASE, F.lit("The file is empty")))
+    inbox = Inbox(spark, folder, "xlsx")
+    decoded = DecodedWorkbooks(inbox.files())
+    unreadable = decoded.unreadable.union(inbox.empty_files().select(RELEASE, F.lit("The file is empty")))
     write_report(unreadable, report_folder)
     return decoded.cells
 
 
-def _shared_out(files: DataFrame, whole_file_bytes: int) -> DataFrame:
+def shared_out(files: DataFrame, whole_file_bytes: int) -> DataFrame:
     """Units of work: a file, and the ``first`` of its sheets and the ``step`` to the next that the task is to read."""
     whole = files.select(RELEASE, "content", F.lit(0).alias("first"), F.lit(1).alias("step"))
     limit = straggler_length(files, _WORTH_SHARING_BYTES, whole_file_bytes)
     if limit is None:
         return whole
-    shares = {"first": F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))), "step": F.lit(_SHARES)}
+    # A wrong count would only share the sheets out less evenly.
+    sheets = F.regexp_count(F.decode(F.substring("content", -(1 << 16), 1 << 16), "ISO-8859-1"), F.lit(_SHEET_ENTRY))
+    step = F.least(F.greatest(sheets, F.lit(1)), F.lit(_SHARES))
+    shares = {"first": F.explode(F.sequence(F.lit(0), step - 1)), "step": step}
     tasks = max(_SHARES, files.sparkSession.sparkContext.defaultParallelism)
     large = whole.where(F.col("length") > limit).withColumns(shares).repartition(tasks, RELEASE, "first")
     return large.unionByName(whole.where(F.col("length") <= limit))

@@ -57,6 +57,10 @@ class ControlFolder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme and host that the session's defaults imply."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 
@@ -75,11 +79,16 @@ class ControlFolder:
 
     def create(self, name: str, text: str) -> None:
         """Write a new file under a hidden name and rename it into place; an existing one is an error."""
-        pending = self._path_type(self._path, f"_{uuid.uuid4().hex}")
-        stream = self._files.create(pending, False)
+        pending = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._path_type(self._path, pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(pending, self._path_type(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken. Names are relative to the folder."""
+        old, new = (self._path_type(self._path, one) for one in (name, new_name))
+        if self.has(new_name) or not self._files.rename(old, new):
+            raise FileExistsError(f"{self._path.toString()}/{new_name}")

@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.revisions import REVISION_ORDER
 from tillbook.operators.rolling import DEFAULT_LENGTHS, latest_means
-from tillbook.plans.upsert import upsert_newest
-from tillbook.schema import BUSINESS_KEY, CODE, DATE, SALES_REVISIONS, SERIES
-from tillbook.sources.warehouse import BY_SALES_YEAR, Warehouse, by_hash
+from tillbook.plans.upsert import stored_matches, upsert_newest
+from tillbook.schema import BUSINESS_KEY, SALES_REVISIONS, SERIES
+from tillbook.sources.warehouse import BY_SALES_YEAR, Step, Warehouse, by_hash
 from tillbook.streaming.runtime import StreamRunner
 
 
@@ -21,12 +20,12 @@ class LatestFigures:
     """Keeps the revision in force for every business key in ``table``, withdrawn ones included."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.install("latest_figures", SALES_REVISIONS, BY_SALES_YEAR)
+        self.table = warehouse.install("latest_figures", SALES_REVISIONS, BY_SALES_YEAR, BUSINESS_KEY)
 
     def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         return [runner.for_each_batch("latest_figures", revisions, self._merge)]
 
-    def _merge(self, revisions: DataFrame, _: int) -> None:
+    def _merge(self, revisions: DataFrame, _: Step) -> None:
         upsert_newest(self.table, revisions, BUSINESS_KEY, REVISION_ORDER)
 
 
@@ -34,7 +33,7 @@ class RollingTrend:
     """Keeps each series' newest value and the means of its latest observations in ``table``.
 
     A withdrawal can bring any older month back into a mean, so all figures are stored. Both tables are
-    split into the same ``buckets`` of series, and a batch recomputes only the series that it touches.
+    split into ``buckets`` of series, and a batch recomputes and writes only the series that it touches.
     """
 
     def __init__(self, warehouse: Warehouse, lengths: Sequence[int] = DEFAULT_LENGTHS, buckets: int = 4):
@@ -44,15 +43,16 @@ class RollingTrend:
         )
         split = by_hash(*SERIES, buckets=buckets)
         self.table = warehouse.install("rolling_trend", ", ".join(columns), split)
-        self._figures = warehouse.install("rolling_trend_figures", SALES_REVISIONS, self.table.version().split)
+        self._figures = warehouse.install("rolling_trend_figures", SALES_REVISIONS, split, SERIES)
         self._lengths = lengths
 
     def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         return [runner.for_each_batch("rolling_trend", revisions, self._refresh)]
 
-    def _refresh(self, revisions: DataFrame, _: int) -> None:
+    def _refresh(self, revisions: DataFrame, step: Step) -> None:
+        if self.table.has_applied(step):
+            return
         parts = upsert_newest(self._figures, revisions, BUSINESS_KEY, REVISION_ORDER)
         touched = revisions.select(*SERIES).distinct()
-        figures = spread_join(self._figures.read(parts), touched, SERIES, [CODE, DATE], "left_semi", NARROW_FAN_OUT)
-        unchanged = self.table.read(parts).join(touched, list(SERIES), "left_anti")
-        self.table.replace(self.table.clustered(unchanged.unionByName(latest_means(figures, self._lengths))), parts)
+        means = latest_means(stored_matches(self._figures, touched, parts), self._lengths)
+        self.table.append(means, retiring=touched, step=step)

@@ -1,5 +1,7 @@
 """Streams that take in workbooks and text records as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +13,8 @@ from tillbook.plans.transform import ACCEPTED, extract
 from tillbook.plans.upsert import upsert_newest
 from tillbook.schema import AREA, BUSINESS_KEY, DATE, LONG_RECORDS, RELEASE, STAGED_SALES, STAGING_COLUMNS
 from tillbook.session import concurrently
-from tillbook.sources.inbox import RELEASE_COLUMNS, RELEASE_ORDER
-from tillbook.sources.warehouse import BY_SALES_YEAR, Warehouse
+from tillbook.sources.inbox import RELEASE_COLUMNS, RELEASE_ORDER, Inbox, distinct_releases
+from tillbook.sources.warehouse import BY_SALES_YEAR, Step, Warehouse
 from tillbook.storage import checkpointed
 from tillbook.streaming.runtime import StreamRunner
 
@@ -28,16 +30,18 @@ class WorkbookIngest:
 
     def __init__(self, warehouse: Warehouse, form: SheetFormat = DEFAULT_FORMAT) -> None:
         figure = "sales_date date, naics_code string, kind_of_business string, sales decimal(18,2)"
-        self.figures = warehouse.install("workbook_figures", f"{_RELEASE}, {figure}", BY_SALES_YEAR)
+        self.figures = warehouse.install("workbook_figures", f"{_RELEASE}, {figure}", BY_SALES_YEAR, [AREA])
         self.quarantine = warehouse.install("workbook_quarantine", f"{_RELEASE}, outcome string, error string")
         self._form = form
 
-    def start(self, files: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
-        """Start on a stream of files, such as ``inbox.watch_files`` gives."""
-        return [runner.for_each_batch("workbook_ingest", files, self._merge)]
+    def start(self, inbox: Inbox, runner: StreamRunner, files_per_batch: int = 1000) -> list[StreamingQuery]:
+        """Start watching an inbox of xlsx files."""
+        return [runner.for_each_batch("workbook_ingest", inbox.watch(files_per_batch), partial(self._merge, inbox))]
 
-    def _merge(self, files: DataFrame, _: int) -> None:
-        found = extract(files, files.select(*RELEASE_COLUMNS).distinct(), self._form)
+    def _merge(self, inbox: Inbox, files: DataFrame, _: Step) -> None:
+        # An empty file starts a batch but is not in it. Those that were quarantined before change nothing.
+        releases = distinct_releases(files.select(*RELEASE_COLUMNS).union(inbox.empty_files()))
+        found = extract(files, releases, self._form)
         rejected = found.workbooks.where(F.col("outcome") != ACCEPTED)
         concurrently(
             files.sparkSession,

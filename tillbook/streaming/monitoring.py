@@ -5,23 +5,22 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.months import micros, period_number, utc_day
 from tillbook.operators.alerts import AlertRule, alert_candidates, revision_alerts
-from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.revisions import PRELIMINARY
-from tillbook.plans.upsert import upsert_newest
+from tillbook.plans.upsert import stored_matches, upsert_newest
 from tillbook.schema import AREA, DATE, SALES_REVISIONS, SERIES
 from tillbook.sources.warehouse import BY_SALES_YEAR, Step, Warehouse, by_hash
 from tillbook.storage import checkpointed
-from tillbook.streaming.runtime import StreamRunner
+from tillbook.streaming.runtime import StreamRunner, require_same_stream
 
 
-def without_copies(revisions: DataFrame) -> DataFrame:
-    """Each ``revision_id`` of a stream once; Spark remembers the ids in its state store.
+def without_copies(revisions: DataFrame, *columns: Column | str) -> DataFrame:
+    """These ``columns`` of each ``revision_id`` of a stream, once; Spark remembers the ids in its state store.
 
     That operator sends all copies to one task, so every task first drops those within each run of its rows.
     """
@@ -30,7 +29,8 @@ def without_copies(revisions: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["revision_id"].to_numpy(), return_index=True)[1])
 
-    return revisions.mapInArrow(thin_out, revisions.schema).dropDuplicates(["revision_id"])
+    needed = revisions.select("revision_id", *columns)
+    return needed.mapInArrow(thin_out, needed.schema).dropDuplicates(["revision_id"])
 
 
 class DailyPublications:
@@ -45,22 +45,28 @@ class DailyPublications:
         self._late_after = late_after
 
     def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
-        delay = F.unix_micros("received_at") - F.unix_micros("published_at")
+        facts = [
+            utc_day("published_at").alias("published_day"),
+            F.col("sales").isNull().alias("is_null"),
+            (F.unix_micros("received_at") - F.unix_micros("published_at")).alias("delay"),
+        ]
+        delay = F.col("delay")
         days = (
-            without_copies(revisions)
-            .groupBy(utc_day("published_at").alias("published_day"), "status")
+            without_copies(revisions, "status", *facts)
+            .groupBy("published_day", "status")
             .agg(
                 F.count("*").alias("figures"),
-                F.count_if(F.col("sales").isNull()).alias("null_figures"),
+                F.count_if("is_null").alias("null_figures"),
                 F.count_if(delay > micros(self._late_after)).alias("late_figures"),
                 period_number(F.max(delay), timedelta(seconds=1)).alias("max_delay_seconds"),
             )
         )
         return [runner.for_each_batch("daily_publications", days, self._store)]
 
-    def _store(self, changed_days: DataFrame, _: int) -> None:
+    def _store(self, changed_days: DataFrame, step: Step) -> None:
+        require_same_stream(self.table, step)
         # A day's count only grows, so its greatest count is its newest.
-        upsert_newest(self.table, checkpointed(changed_days), ["published_day", "status"], ["figures"])
+        upsert_newest(self.table, checkpointed(changed_days), ["published_day", "status"], ["figures"], step)
 
 
 class ReleaseSessions:
@@ -77,39 +83,43 @@ class ReleaseSessions:
             "area_id bigint, started_at timestamp, ended_at timestamp, figures bigint, "
             "preliminary_figures bigint, first_month date, last_month date",
             by_hash(AREA, buckets=buckets),
+            [AREA],
         )
         self._max_pause = max_pause
 
     def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
-        moments = without_copies(revisions).select(
+        preliminary = (F.col("status") == PRELIMINARY).cast("int").alias("preliminary_figures")
+        moments = without_copies(revisions, AREA, DATE, "published_at", preliminary).select(
             AREA,
             F.col("published_at").alias("started_at"),
             F.col("published_at").alias("ended_at"),
             F.lit(1).alias("figures"),
-            (F.col("status") == PRELIMINARY).cast("int").alias("preliminary_figures"),
+            "preliminary_figures",
             F.col(DATE).alias("first_month"),
             F.col(DATE).alias("last_month"),
         )
         return [runner.for_each_batch("release_sessions", moments, self._merge)]
 
-    def _merge(self, moments: DataFrame, batch_id: int) -> None:
-        # Counts are added, so a batch that comes again has to be recognised.
-        step = Step("release_sessions", batch_id)
+    def _merge(self, moments: DataFrame, step: Step) -> None:
+        require_same_stream(self.table, step)
         period = period_number(F.unix_micros("started_at"), self._max_pause)
         spans = checkpointed(_combined(moments.withColumn("span", period)))
+        # Counts are added, so a batch that comes again has to be recognised.
         if self.table.has_applied(step):
             return
-        parts = self.table.parts_of(spans)
         in_order = Window.partitionBy(AREA).orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_pause = F.unix_micros("started_at") - F.unix_micros(reached) > micros(self._max_pause)
-        bursts = (
-            self.table.read(parts)
-            .unionByName(spans)
+        changed = checkpointed(
+            stored_matches(self.table, spans.select(AREA), self.table.parts_of(spans))
+            .withColumn("is_new", F.lit(False))
+            .unionByName(spans.withColumn("is_new", F.lit(True)))
             .withColumn("after_pause", after_pause)
             .withColumn("span", F.count_if("after_pause").over(in_order))
+            .withColumn("changes", F.bool_or("is_new").over(Window.partitionBy(AREA, "span")))
+            .where("changes")
         )
-        self.table.replace(self.table.clustered(_combined(bursts)), parts, step=step)
+        self.table.append(_combined(changed), changed.where(~F.col("is_new")).select(AREA, "started_at"), step=step)
 
 
 def _combined(spans: DataFrame) -> DataFrame:
@@ -141,7 +151,8 @@ class RevisionAlerts:
             BY_SALES_YEAR,
         )
         by_period = f"unix_micros(published_at) div {micros(rule.within)}"
-        self._seen = warehouse.install("revision_alert_figures", f"{SALES_REVISIONS}, batch_no bigint", by_period)
+        layout = f"{SALES_REVISIONS}, seniority bigint"
+        self._seen = warehouse.install("revision_alert_figures", layout, by_period, [AREA])
         if self._seen.version().split != by_period:
             raise ValueError(f"{self._seen.path} was filled under another time limit")
         self._rule = rule
@@ -149,12 +160,14 @@ class RevisionAlerts:
     def start(self, revisions: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         return [runner.for_each_batch("revision_alerts", alert_candidates(revisions), self._match)]
 
-    def _match(self, revisions: DataFrame, batch_id: int) -> None:
-        arrivals = revisions.withColumn("batch_no", F.lit(batch_id))
-        periods = upsert_newest(self._seen, arrivals, ["revision_id", "published_at"], ["batch_no"])
-        nearby = self._seen.read({period + step for period in periods for step in (-1, 0, 1)})
-        touched = revisions.select(*SERIES, DATE).distinct()
-        figures = checkpointed(spread_join(nearby, touched, touched.columns, ["revision_id"], fan_out=NARROW_FAN_OUT))
-        alerts = checkpointed(revision_alerts(figures, self._rule, is_new=F.col("batch_no") >= batch_id))
-        # A copy or a replayed batch finds its alerts again, and they are then already there.
-        upsert_newest(self.table, alerts, ["preliminary_id", "revised_id", DATE], ["change_pct"])
+    def _match(self, revisions: DataFrame, step: Step) -> None:
+        require_same_stream(self._seen, step)
+        if self.table.has_applied(step):
+            return
+        # Earlier batches rank higher, so a copy does not displace the stored figure and is not matched again.
+        arrivals, key = revisions.withColumn("seniority", F.lit(-step.number)), [AREA, "revision_id", "published_at"]
+        periods = upsert_newest(self._seen, arrivals, key, ["seniority"], step)
+        nearby = {period + offset for period in periods for offset in (-1, 0, 1)}
+        figures = checkpointed(stored_matches(self._seen, revisions.select(*SERIES, DATE).distinct(), nearby))
+        alerts = revision_alerts(figures, self._rule, is_new=F.col("seniority") == -step.number)
+        self.table.append(alerts, step=step)

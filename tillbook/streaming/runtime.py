@@ -1,11 +1,15 @@
 """How streams are read and started."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.sources.warehouse import Step, Table
+from tillbook.storage import ControlFolder
+
 # State is never evicted, so it lives on disk, and a batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,11 +39,18 @@ class StreamRunner:
     state_partitions: int | None = None
 
     def for_each_batch(
-        self, name: str, stream: DataFrame, process: Callable[[DataFrame, int], None]
+        self, name: str, stream: DataFrame, process: Callable[[DataFrame, Step], None]
     ) -> StreamingQuery:
-        """Call ``process`` with each batch of new or updated rows. After a failure a batch may come again."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(process)
-        return self._start(name, stream.sparkSession, writer)
+        """Call ``process`` with each batch of new or updated rows. After a failure a batch may come again.
+
+        The step has the batch's number and the stream's id, which lasts as long as its progress folder.
+        """
+        progress = ControlFolder(stream.sparkSession, f"{self.progress_folder}/{name}")
+
+        def identified(batch: DataFrame, number: int) -> None:
+            process(batch, Step(f"stream {json.loads(progress.read('metadata'))['id']}", number))
+
+        return self._start(name, stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(identified))
 
     def append(self, name: str, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append the stream's rows to the Parquet table in ``folder``, each exactly once."""
@@ -59,6 +70,14 @@ class StreamRunner:
             _configure(spark, before)
 
 
+def require_same_stream(table: Table, step: Step) -> None:
+    """For tables that depend on batch numbers or on a stream's state, both of which a new stream starts afresh."""
+    if others := table.version().steps.keys() - {step.writer}:
+        raise RuntimeError(
+            f"{table.path} is kept by {min(others)}; restart that from its progress folder, or fill a new warehouse"
+        )
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all of a job's streams have ended. If one fails, stop the others and raise."""
     try:
