@@ -55,7 +55,7 @@ def test_the_layout_of_a_conversation(spark):
 def test_odd_rows_and_long_conversations_read_back_whole(spark):
     rng = random.Random(0)
     table = [
-        (conv_id, rng.choice([None, *range(turns)]), rng.choice([None, "user", "assistant"]), rng.choice([None, *HOSTILE]))
+        (conv_id, *(rng.choice([None, *values]) for values in (range(turns), ["user", "assistant"], HOSTILE)))
         for conv_id, size, turns in [(1, 500, 300), (2, 40, 1), (None, 25, 9), *((n, 5, 4) for n in range(3, 60))]
         for _ in range(size)
     ]

@@ -43,7 +43,8 @@ def test_sets_at_the_threshold_share_as_many_signatures_as_promised(threshold):
     scheme, rng = PartEnum(4, Fraction(threshold)), np.random.default_rng(0)
     for common in [*range(1, 300), 5000]:
         differing = int(common / scheme.threshold) - common
-        elements, only_first = rng.integers(2**64, size=common + differing, dtype=np.uint64), rng.integers(differing + 1)
+        elements = rng.integers(2**64, size=common + differing, dtype=np.uint64)
+        only_first = rng.integers(differing + 1)
         pair = [elements[: common + only_first], elements[only_first:]]
         sizes = np.array(list(map(len, pair)))
         owners, signatures = scheme.signatures(Ragged.of_lengths(np.concatenate(pair), sizes))

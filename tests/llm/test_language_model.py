@@ -57,7 +57,8 @@ def frequency_scores(table, is_held_out):
 
 @pytest.mark.parametrize(("depth", "shipped"), [(2, 1000), (4, 8), (6, 0)])
 def test_scores_are_the_textbook_ones_however_few_keys_are_shipped(spark, depth, shipped):
-    table = [(1, "Abab  ab\tab"), (2, None), (3, ""), *[(4, " é ba")] * 2, (None, "a\0"), (10, "ab AB zé"), (11, None)]
+    table = [(1, "Abab  ab\tab"), (2, None), (3, ""), *[(4, " é ba")] * 2, (None, "a\0")]
+    table += [(10, "ab AB zé"), (11, None)]
     found = score_documents(documents(spark, table), F.col("doc_id") >= 10, depth, shipped)
     training = [text for doc_id, text in table if (doc_id or 0) < 10]
     base = frequency_scores(table, lambda doc_id: (doc_id or 0) >= 10)
@@ -83,4 +84,5 @@ def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
 def test_the_datasets_word_frequencies(spark, data_dir):
     table = rows(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
     expected = frequency_scores(table, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0)
-    assert_rows(rows(queries.language_model_scores(spark, data_dir).drop("score", "n_bytes", "bits_per_byte")), expected)
+    found = queries.language_model_scores(spark, data_dir)
+    assert_rows(rows(found.drop("score", "n_bytes", "bits_per_byte")), expected)

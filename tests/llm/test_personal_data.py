@@ -54,7 +54,7 @@ def test_odd_rows_and_overlaps_are_rewritten(spark):
     cases = [
         (1, None, ""),
         (2, "", ""),
-        (3, "﻿🛒 a@b.c﻿, 1.2.3.4!", "﻿🛒 [EMAIL]﻿, [IP]!"),
+        (3, "\ufeff🛒 a@b.c\ufeff, 1.2.3.4!", "\ufeff🛒 [EMAIL]\ufeff, [IP]!"),
         (4, "to me@10.0.0.1 or +30569309025904.", "to [EMAIL] or [PHONE]."),
         (5, "version 1.2.3.400", "version 1.2.3.400"),
         (6, runs + "a@b" + ".c" * 100_000, runs + "[EMAIL]"),

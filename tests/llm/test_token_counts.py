@@ -20,7 +20,7 @@ from tillbook.llm.token_counts import count_tokens
 
 FRAGMENTS = [
     "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "it's", "'LL", "aaaaaaa", "!!!!!", "2024", " ", "\n", "\x1c",
-    "\x00", "\x85", "\xa0", "é", "İ", "ΟΔΟΣ", "市場", "🛒", "Straße",
+    "\x00", "\x85", "\xa0", "e\u0301", "İ", "ΟΔΟΣ", "市場", "🛒", "Straße",
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(max_codepoint=0x2FF)) | st.text()).map("".join)
 
