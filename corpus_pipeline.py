@@ -4,6 +4,8 @@ Every stage but the last returns rows of its input, unchanged and with all their
 empty, a null source or language is a class of its own, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.exact_dedup import drop_copies
@@ -13,6 +15,7 @@ from tillbook.llm.packing import pack
 from tillbook.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, TOPICS, read_table, tokenizer_file, training_recipe
 from tillbook.llm.toxicity import drop_toxic, fit_toxicity
 from tillbook.llm.words import text_or_empty
+from tillbook.session import build_session
 from tillbook.storage import stored
 
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("dataset", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.dataset).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
