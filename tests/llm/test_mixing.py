@@ -19,9 +19,9 @@ def classed(spark, table):
     return with_clashes(frame(spark, LAYOUT, table).repartition(3))
 
 
-@pytest.mark.parametrize("max_cells", [1000, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("max_cells", [1000, 0], ids=["few cells", "many cells"])
 def test_probabilities_are_those_of_plain_raking_and_the_sample_follows_them(spark, monkeypatch, max_cells):
-    monkeypatch.setattr("tillbook.llm.mixing.MAX_BROADCAST_CELLS", max_cells)
+    monkeypatch.setattr("tillbook.llm.mixing.FEW_CELLS", max_cells)
     rng, table = random.Random(0), []
     for number in range(20_000):
         source = rng.choice("aaaabbc")

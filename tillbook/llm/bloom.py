@@ -91,9 +91,10 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     """The rows that ``keys`` lists, and the others. ``keys`` has one column, named as in ``rows``.
 
     The result is exact, and null equals null. Only the rows that pass a Bloom filter of the keys are joined.
+    ``keys`` is read three times, so it should be stored.
     """
     (name,) = keys.columns
-    keys = stored(keys.select(F.col(name).cast(rows.schema[name].dataType).alias(name)), "keys")
+    keys = keys.select(F.col(name).cast(rows.schema[name].dataType).alias(name))
     likely, others = BloomFilter.of(keys, F.col(name)).split(rows, F.col(name))
     listed = likely[name].eqNullSafe(keys[name])
     return likely.join(keys, listed, "left_semi"), others.union(likely.join(keys, listed, "left_anti"))

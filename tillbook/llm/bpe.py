@@ -6,11 +6,11 @@ out, and its surviving symbols are its tokens.
 """
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from tillbook.llm.hashing import KeyIndex
 from tillbook.llm.pre_tokens import PreTokenizer, byte_alphabet
@@ -29,16 +29,16 @@ class BytePairEncoder:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        settings = json.loads(tokenizer.to_str())
+        settings = json.loads(Path(tokenizer_file).read_bytes())
         model = settings["model"]
-        if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
+        if "merges" not in model or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
             raise ValueError(f"{tokenizer_file} is not a plain BPE tokenizer")
-        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]], np.int64)
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = np.fromiter(((ids[left], ids[right], ids[left + right]) for left, right in pairs), (np.int64, 3))
         if len(np.unique(merges[:, 2])) < len(merges):
             raise ValueError(f"{tokenizer_file} makes a token in two ways, so its merges cannot run side by side")
-        self._pre_tokenizer = PreTokenizer(tokenizer, settings)
+        self._pre_tokenizer = PreTokenizer(settings)
         self._inner = np.array([ids[letter] for letter in byte_alphabet()], np.int32)
         self._final = np.array([ids[letter + word_end] for letter in byte_alphabet()], np.int32)
         self._pairs = KeyIndex(merges[:, 0] << 32 | merges[:, 1])

@@ -52,7 +52,7 @@ def similarity_classes(
 
     is_owner = F.col("doc_id") == F.col("owner")
     copies = members.groupBy("doc_id").agg(F.bool_or(is_owner).alias("owns")).where(~F.col("owns"))
-    _, distinct = split_by_keys(texts.where(F.col("doc_id").isNotNull()), copies.select("doc_id"))
+    _, distinct = split_by_keys(texts.where(F.col("doc_id").isNotNull()), stored(copies.select("doc_id"), "copies"))
     sizes = members.where(is_owner).select("doc_id", "n_shingles")
     neighbourhoods = component_roots(candidate_links(distinct, sizes, scheme))
     roots = _verified_roots(_candidate_sets(texts, neighbourhoods, width), scheme, block_shingles)
@@ -66,7 +66,8 @@ def similarity_classes(
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its ``similarity_classes``, with all their columns."""
     classes = similarity_classes(docs, width, threshold)
-    _, kept = split_by_keys(docs, classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    near_copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    _, kept = split_by_keys(docs, stored(near_copies, "near-copies"))
     return kept
 
 

@@ -8,15 +8,15 @@ very many cells, never shuffled.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.words import WORD
 from tillbook.operators.joins import spread_join
 from tillbook.storage import stored
 
-# A cell travels as a digest and a rate, so these make a few megabytes.
-MAX_BROADCAST_CELLS = 200_000
+# So many cells make a few megabytes, which one task can hold and a broadcast can carry.
+FEW_CELLS = 200_000
 
 
 @dataclass(frozen=True)
@@ -93,22 +93,19 @@ def sample_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _drawn(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    margins, tokens, fraction = recipe.margins, recipe.tokens, float(recipe.fraction)
-    levels = {f"level_{number}": margin.level.cast("string") for number, margin in enumerate(margins)}
-    # An array that holds a null equals another such array, so null levels join like any other.
-    cells = docs.select(*(F.array(level).alias(name) for name, level in levels.items()), tokens.alias("tokens"))
+    # An array that holds a null equals another such array, so null levels group and join like any other.
+    levels = {f"level_{number}": F.array(margin.level.cast("string")) for number, margin in enumerate(recipe.margins)}
+    cells = docs.select(*(level.alias(name) for name, level in levels.items()), recipe.tokens.alias("tokens"))
     cells = cells.groupBy(*levels).agg(F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens"))
-    cells = stored(cells.where(F.col("tokens") > 0), "cells")
-    size, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-    targets = {name: _targets(cells, name, margin, fraction * (total or 0)) for name, margin in zip(levels, margins)}
-    rates = cells.withColumn("rate", F.lit(fraction))
-    if size:
-        rates = _raked(rates, targets, recipe.tolerance, recipe.max_sweeps)
-
+    cells, whole = _measured(cells.where(F.col("tokens") > 0), size=F.count("*"), tokens=F.sum("tokens"))
+    are_few = whole["size"] <= FEW_CELLS
+    cells = _with_targets(cells, dict(zip(levels, recipe.margins)), recipe.fraction * whole["tokens"], are_few)
+    rates = _raked(cells, list(levels), recipe, are_few)
     rates = rates.select(_cell(map(F.col, levels)), F.least("rate", F.lit(1.0)).alias("probability"))
+
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(recipe.seed)), 11) / float(1 << 53)
-    rows = docs.select(F.struct("*").alias("row"), _cell(map(F.array, levels.values())), draw.alias("draw"))
-    if size <= MAX_BROADCAST_CELLS:
+    rows = docs.select(F.struct("*").alias("row"), _cell(levels.values()), draw.alias("draw"))
+    if are_few:
         rated = rows.join(F.broadcast(rates), "cell", "left")
     else:
         rated = spread_join(rows, rates, ["cell"], ["draw"], "left")
@@ -119,27 +116,43 @@ def _cell(levels: Iterable[Column]) -> Column:
     return F.md5(F.to_json(F.concat(*levels))).alias("cell")
 
 
-def _targets(cells: DataFrame, level: str, margin: Margin, budget: float) -> DataFrame:
-    """The ``target`` number of tokens of each level that occurs."""
-    weights = cells.groupBy(level).agg(margin.weight(F.col(level)[0], F.sum("tokens")).alias("weight"))
-    weights = stored(weights, "targets")
-    total = weights.agg(F.sum("weight")).first()[0] or 1.0
-    return weights.select(level, (F.col("weight") * budget / total).alias("target"))
+def _with_targets(cells: DataFrame, margins: Mapping[str, Margin], budget: float, are_few: bool) -> DataFrame:
+    """Add, as ``<level>_target``, the tokens that each of a cell's levels should yield."""
+    level_tokens, weight_sums = F.col("level_sum"), {}
+    for level, margin in margins.items():
+        weight = margin.weight(F.col(level)[0], level_tokens)
+        cells = _with_level_sum(cells, level, F.col("tokens"), are_few).withColumn(f"{level}_target", weight)
+        # Each cell adds its share of its level's weight, so that every level counts once.
+        cells = cells.withColumn(f"{level}_share", weight * F.col("tokens") / level_tokens).drop("level_sum")
+        weight_sums[f"{level}_target"] = F.sum(f"{level}_share")
+    cells, totals = _measured(cells, **weight_sums)
+    return cells.withColumns({name: F.col(name) * budget / (total or 1) for name, total in totals.items()})
 
 
-def _raked(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float, max_sweeps: int) -> DataFrame:
+def _raked(cells: DataFrame, levels: Sequence[str], recipe: Recipe, are_few: bool) -> DataFrame:
     """Scale each cell's ``rate`` by its level's target over what the level yields, margin by margin."""
     yielded = F.col("tokens") * F.least("rate", F.lit(1.0))
-    for _ in range(max_sweeps):
-        swept = cells.withColumn("before", yielded)
-        for level, wanted in targets.items():
-            reached = swept.groupBy(level).agg(F.sum(yielded).alias("reached"))
-            factor = F.coalesce(F.try_divide("target", "reached"), F.lit(0.0))
-            factors = stored(reached.join(wanted, level).select(level, factor.alias("factor")), "factors")
-            swept = swept.join(factors, level).withColumn("rate", F.col("rate") * F.col("factor")).drop("factor")
-        sweep = Observation()
-        moved = F.try_divide(F.sum(F.abs(yielded - F.col("before"))), F.sum("before"))
-        cells = stored(swept.observe(sweep, moved.alias("moved")).drop("before"), "rates")
-        if (sweep.get["moved"] or 0) < tolerance:
+    cells = cells.withColumn("rate", F.lit(float(recipe.fraction)))
+    for _ in range(recipe.max_sweeps):
+        cells = cells.withColumn("before", yielded)
+        for level in levels:
+            rate = F.col("rate") * F.coalesce(F.try_divide(f"{level}_target", "level_sum"), F.lit(0.0))
+            cells = _with_level_sum(cells, level, yielded, are_few).withColumn("rate", rate).drop("level_sum")
+        cells, sweep = _measured(cells, moved=F.sum(F.abs(yielded - F.col("before"))), sample=F.sum(yielded))
+        if sweep["moved"] <= recipe.tolerance * sweep["sample"]:
             break
     return cells
+
+
+def _with_level_sum(cells: DataFrame, level: str, value: Column, are_few: bool) -> DataFrame:
+    """Add ``level_sum``, the sum of ``value`` over the cell's level. Many cells are not gathered in one task."""
+    if are_few:
+        return cells.withColumn("level_sum", F.sum(value).over(Window.partitionBy(level)))
+    return cells.join(stored(cells.groupBy(level).agg(F.sum(value).alias("level_sum")), "margin"), level)
+
+
+def _measured(cells: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
+    """Store the cells, and take sums over them on the way; a sum over nothing is 0."""
+    seen = Observation()
+    cells = stored(cells.observe(seen, *(measure.alias(name) for name, measure in measures.items())), "cells")
+    return cells, {name: seen.get.get(name) or 0 for name in measures}

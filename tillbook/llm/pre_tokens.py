@@ -1,5 +1,7 @@
 """Cutting text into pre-tokens, the byte strings within which a byte-level BPE tokenizer merges."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,7 +35,7 @@ def byte_alphabet() -> list[str]:
 class PreTokenizer:
     """Finds special strings, normalises what is between them and splits it, all as a tokenizer file says."""
 
-    def __init__(self, tokenizer: Tokenizer, settings: dict) -> None:
+    def __init__(self, settings: dict) -> None:
         splitter = settings["pre_tokenizer"] or {}
         splitters = splitter.get("pretokenizers", [splitter])
         added = settings["added_tokens"]
@@ -44,7 +46,8 @@ class PreTokenizer:
         self.specials = {token["content"]: token["id"] for token in added}
         literals = "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True)))
         self._special_pattern = regex.compile(f"({literals or '(?!)'})")
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        steps = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
         self._bytes_of = {ord(letter): byte for byte, letter in enumerate(byte_alphabet())}
         self.by_word = (
             (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
