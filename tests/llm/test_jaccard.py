@@ -12,21 +12,30 @@ from tests.compare import assert_rows, rows
 from tests.llm.corpus import documents, plain_words, prose, words
 from tillbook.llm import queries
 from tillbook.llm.components import component_roots
-from tillbook.llm.jaccard import drop_near_copies, similarity_classes
+from tillbook.llm.jaccard import drop_near_copies, similar_pairs, similarity_classes
 from tillbook.llm.partenum import PartEnum
 from tillbook.llm.ragged import Ragged
 
 
-def classes_of_all_pairs(table, width, percent):
-    sets = {}
+def links_of_all_pairs(table, width, percent):
+    """Each id's set, and the similarity of each linked pair."""
+    sets, links = {}, {}
     for doc_id, text in table:
         found = plain_words(text)
         sets[doc_id] = {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
-    classes = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in combinations(sets, 2):
+    for a, b in combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
-        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
-            classes |= dict.fromkeys(joined := classes[a] | classes[b], joined)
+        either = len(sets[a]) + len(sets[b]) - common
+        if common and 100 * common >= percent * either:
+            links[a, b] = common / either
+    return sets, links
+
+
+def classes_of_all_pairs(table, width, percent):
+    sets, links = links_of_all_pairs(table, width, percent)
+    classes = {doc_id: {doc_id} for doc_id in sets}
+    for a, b in links:
+        classes |= dict.fromkeys(joined := classes[a] | classes[b], joined)
     return [(doc_id, len(sets[doc_id]), min(classes[doc_id])) for doc_id, _ in table]
 
 
@@ -54,8 +63,9 @@ def test_sets_at_the_threshold_share_as_many_signatures_as_promised(threshold):
         assert np.count_nonzero(shared % 128 == band) >= promised.max() and promised.min() >= 1
 
 
-@pytest.mark.parametrize("block_shingles", [1 << 18, 3000], ids=["whole", "in blocks"])
-def test_classes_equal_those_of_all_pairs(spark, block_shingles):
+@pytest.fixture(scope="module")
+def borderline():
+    """Near copies around the threshold, texts that share boilerplate, tiny texts and a chain of edits."""
     rng = random.Random(3)
     base, boilerplate, chain = words(rng, 100), words(rng, 70), [words(rng, 80)]
     for _ in range(40):
@@ -66,9 +76,21 @@ def test_classes_equal_those_of_all_pairs(spark, block_shingles):
         *(words(rng, rng.randrange(9), vocabulary=3) for _ in range(60)),
         *chain,
     ]
-    table = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
-    found = similarity_classes(documents(spark, table), 4, 0.85, block_shingles)
-    assert_rows(rows(found), classes_of_all_pairs(table, 4, 85))
+    return list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
+
+
+@pytest.mark.parametrize("block_shingles", [1 << 18, 3000], ids=["whole", "in blocks"])
+def test_classes_equal_those_of_all_pairs(spark, borderline, block_shingles):
+    found = similarity_classes(documents(spark, borderline), 4, 0.85, block_shingles)
+    assert_rows(rows(found), classes_of_all_pairs(borderline, 4, 85))
+
+
+def test_pairs_and_link_counts_lose_no_link(spark, borderline):
+    found = similar_pairs(documents(spark, borderline), block_shingles=5000)
+    sets, links = links_of_all_pairs(borderline, 5, 80)
+    copies = {second for (_, second), similarity in links.items() if similarity == 1}
+    assert_rows(rows(found.pairs), [(*pair, links[pair]) for pair in links if copies.isdisjoint(pair)])
+    assert_rows(rows(found.link_counts()), [(doc_id, sum(doc_id in pair for pair in links)) for doc_id in sets])
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

@@ -1,4 +1,8 @@
-"""Connected components of a table of links."""
+"""Connected components, named by their smallest id.
+
+Links between near copies are mostly stars already, so following parents ends in a few passes and needs no way
+back, unlike the randomised contraction in ``tillbook.operators.components``.
+"""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F

@@ -1,13 +1,14 @@
-"""An exact Jaccard self-join on word shingles, returned as classes of linked documents.
+"""An exact Jaccard self-join on word shingles, returned as classes of linked documents or as pairs.
 
 1. Documents with equal sets are represented by one of them.
 2. PartEnum signatures connect the representatives into *neighbourhoods*, which no true link leaves.
-3. Within each neighbourhood, sets are intersected exactly. A large one is cut into blocks, each of which is
-   checked together with the first. That settles a group of near copies in linear time. Only the *strays*, which
+3. Within each neighbourhood, sets are intersected exactly. A large one is cut into blocks. For classes, each is
+   checked together with the first, which settles a group of near copies in linear time. Only the *strays*, which
    did not join the main class, are then checked against every block, so no link is lost.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -30,6 +31,26 @@ _SET_WEIGHT = 256
 _MATRIX_CELLS = 1 << 22
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """A join's result, without the pairs that copies would multiply it by.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and ``owner``, the smallest id with the same set.
+    ``pairs`` has every two linked owners once, as ``first`` and a larger ``second``, with their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """Each member's ``doc_id`` and ``n_links``, the number of other rows that it links with, copies included."""
+        copies = stored(self.members.groupBy("owner").count(), "copy-counts")
+        ends = F.explode(F.create_map("first", "second", "second", "first")).alias("linked", "owner")
+        partners = self.pairs.select(ends).join(copies, "owner").select("linked", "count")
+        totals = stored(copies.union(partners).groupBy("owner").agg((F.sum("count") - 1).alias("n_links")), "degrees")
+        return self.members.join(totals, "owner", "left").select("doc_id", "n_links").fillna({"n_links": 0})
+
+
 def similarity_classes(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -42,25 +63,35 @@ def similarity_classes(
     A null text, or one without words, has an empty set and links with nothing; nor does a row with a null id.
     Repeated rows each get their row. An empty table gives no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
-    scheme, texts = PartEnum(width, Fraction(threshold).limit_denominator(10_000)), id_and_text(docs)
-    profiles = stored(_profiles(texts, width), "set-profiles")
-    can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    owners = profiles.where(can_link).groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("owner"))
-    members = stored(profiles.where(can_link).join(stored(owners, "sets"), ["digest", "n_shingles"]), "set-members")
+    scheme = _scheme(width, threshold)
+    members, sets = _members_and_candidates(docs, scheme)
+    linked = members.join(_verified_roots(sets, scheme, block_shingles).toDF("owner", "root"), "owner", "left")
+    return linked.select("doc_id", "n_shingles", F.coalesce("root", "owner").alias("component_id"))
 
-    is_owner = F.col("doc_id") == F.col("owner")
-    copies = members.groupBy("doc_id").agg(F.bool_or(is_owner).alias("owns")).where(~F.col("owns"))
-    _, distinct = split_by_keys(texts.where(F.col("doc_id").isNotNull()), stored(copies.select("doc_id"), "copies"))
-    sizes = members.where(is_owner).select("doc_id", "n_shingles")
-    neighbourhoods = component_roots(candidate_links(distinct, sizes, scheme))
-    roots = _verified_roots(_candidate_sets(texts, neighbourhoods, width), scheme, block_shingles)
 
-    linked = members.join(roots.toDF("owner", "root"), "owner", "left")
-    return linked.select("doc_id", "n_shingles", F.coalesce("root", "owner").alias("component_id")).union(
-        profiles.where(~can_link).select("doc_id", "n_shingles", "doc_id")
-    )
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+) -> SimilarPairs:
+    """Every link of ``similarity_classes``, and with the same rules for odd rows.
+
+    A group of near copies has about as many links as pairs. Their tiles are spread over all tasks, but where the
+    classes are enough, they cost far less.
+    """
+    scheme = _scheme(width, threshold)
+    members, sets = _members_and_candidates(docs, scheme)
+
+    def links(tile: pa.Table) -> pa.Table:
+        ids, blocks, sets = tile["doc_id"].to_numpy(), tile["block"].to_numpy(), Ragged.of_lists(tile["shingles"])
+        common, summed = _intersection_sizes(sets), np.add.outer(sets.lengths, sets.lengths)
+        meet_here = np.equal.outer(tile["other"].to_numpy(), blocks) & np.less.outer(ids, ids)
+        first, second = linked = np.nonzero(meet_here & scheme.are_similar(common, summed))
+        similarity = common[linked] / (summed - common)[linked]
+        return pa.table({"first": ids[first], "second": ids[second], "similarity": similarity})
+
+    blocked = sets.dropDuplicates(["doc_id"]).join(_block_counts(sets, block_shingles, "blocks"), "neighbourhood")
+    tiled = blocked.withColumns({"block": _block("blocks"), "other": F.explode(F.expr("sequence(0, blocks - 1)"))})
+    tiles = tiled.withColumn("tile", F.sort_array(F.array("block", "other"))).groupBy("neighbourhood", "tile")
+    return SimilarPairs(members, tiles.applyInArrow(links, "first long, second long, similarity double"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -71,6 +102,29 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     return kept
 
 
+def _scheme(width: int, threshold: float) -> PartEnum:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
+    return PartEnum(width, Fraction(threshold).limit_denominator(10_000))
+
+
+def _members_and_candidates(docs: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``owner`` of its set, and the sets of the owners that signatures bring together."""
+    texts = id_and_text(docs)
+    profiles = stored(_profiles(texts, scheme.width), "set-profiles")
+    can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    owners = profiles.where(can_link).groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("owner"))
+    members = profiles.where(can_link).join(stored(owners, "sets"), ["digest", "n_shingles"])
+    members = stored(members.select("doc_id", "n_shingles", "owner"), "set-members")
+
+    is_owner = F.col("doc_id") == F.col("owner")
+    copies = members.groupBy("doc_id").agg(F.bool_or(is_owner).alias("owns")).where(~F.col("owns"))
+    _, distinct = split_by_keys(texts.where(F.col("doc_id").isNotNull()), stored(copies.select("doc_id"), "copies"))
+    neighbourhoods = component_roots(candidate_links(distinct, members.where(is_owner).drop("owner"), scheme))
+    alone = profiles.where(~can_link).select("doc_id", "n_shingles", "doc_id")
+    return members.union(alone), _candidate_sets(texts, neighbourhoods, scheme.width)
+
+
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
     """Each row's set size, and a 128-bit ``digest`` of the set."""
 

@@ -5,6 +5,7 @@ answered by brute force over all vectors, which tells how many leaves a search m
 leaves, meets their vectors in a shuffle, and ranks them by their exact inner products.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from tillbook.llm.forest import ProjectionForest
 from tillbook.llm.ragged import Ragged, ranges, run_offsets
 from tillbook.storage import stored
 
+logger = logging.getLogger(__name__)
+
 # Neighbouring leaves form a region of about so many vectors, so that a query travels once for all of them.
 _REGION_VECTORS = 4096
 _TILE_QUERIES = 2048
@@ -140,7 +143,10 @@ def _visits_for_recall(
     for test, neighbours_leaves in truth.collect():
         turn_of_leaf = np.argsort(list(forest.search(test_vectors[test]))) + 1
         needed += turn_of_leaf[neighbours_leaves].min(axis=1).tolist()
-    return int(np.quantile(needed or [1], recall, method="higher"))
+    needed = np.array(needed or [1])
+    visits = int(np.quantile(needed, recall, method="higher"))
+    logger.info("Recall %.3f on %d test queries with %d leaves each", np.mean(needed <= visits), len(tests), visits)
+    return visits
 
 
 def _rerank(indexed: DataFrame, searches: DataFrame, region_bits: int, width: int, k: int) -> DataFrame:
