@@ -42,5 +42,5 @@ def upsert_newest(
     best = greatest_by([*order, "is_stored"], [name for name in columns if name not in keys])
     judged = contenders.groupBy(*keys).agg(best.alias("best"), F.bool_or("is_stored").alias("replaces"))
     winners = checkpointed(judged.where(~F.col("best.is_stored")).select(*keys, "best.*", "replaces"))
-    table.append(winners, retiring=winners.where("replaces").select(*keys), step=step)
+    table.append(table.clustered(winners, parts), retiring=winners.where("replaces").select(*keys), step=step)
     return parts

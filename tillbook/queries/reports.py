@@ -46,7 +46,7 @@ def multi_series_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pastime shops on the dates where any of them has a value, with null in each one's gaps."""
+    """The pastime shops, summed over codes, on the dates where any has a value, with null in each one's gaps."""
     return series.align(series.select_labels(read_sales(spark, data_dir), PASTIMES))
 
 
