@@ -1,11 +1,13 @@
 """Merging rows into a stored table by key."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import greatest_by, null_safe_join, only_values
+from tillbook.session import concurrently
 from tillbook.sources.warehouse import Step, Table
 from tillbook.storage import checkpointed
 
@@ -21,9 +23,10 @@ def stored_matches(table: Table, keys: DataFrame, parts: Collection[int]) -> Dat
     small are broadcast, so the stored rows are not shuffled for them; more are joined by a shuffle.
     """
     text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
-    size = keys.agg(F.sum(F.octet_length(text) + _FIELD_BYTES * len(keys.columns))).first()[0] or 0
-    wanted = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()
-    stored = only_values(table.read(parts), keys.select(keys.columns[0]))
+    size = keys.agg(F.sum(F.octet_length(text) + _FIELD_BYTES * len(keys.columns)))
+    narrow = partial(only_values, table.read(parts), keys.select(keys.columns[0]))
+    (key_bytes,), stored = concurrently(table.spark, [size.first, narrow])
+    wanted = F.broadcast(keys) if (key_bytes or 0) <= MAX_BROADCAST_BYTES else keys.distinct()
     return null_safe_join(stored, wanted, keys.columns, "left_semi")
 
 

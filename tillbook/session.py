@@ -36,6 +36,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library Hadoop starts a process for every file, and checksum files would double them.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return build_session(settings={**local, **(settings or {})})
 
