@@ -17,25 +17,33 @@ def component_roots(links: DataFrame) -> DataFrame:
     grandparent, and every other link moves up to the parents of its ends, so paths shrink geometrically. Joins are
     between stored tables, which lets adaptive execution split the links of a node that has very many.
     """
-    first, second = links.columns
-    edges = stored(_oriented(links, first, second).distinct(), "links")
+    moved = links.toDF("first", "second").withColumn("changed", F.lit(True))
     while True:
-        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
-        with_parents = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
-        is_tree_link = F.col("root") == F.col("parent")
-        moved = with_parents.select(
-            F.when(is_tree_link, F.col("node")).otherwise(F.col("parent")).alias("first"),
-            F.coalesce("above", "root").alias("second"),
-            (~is_tree_link | F.col("above").isNotNull()).alias("changed"),
-        )
         progress = Observation()
-        merged = _oriented(moved, "first", "second", "changed").groupBy("node", "root")
-        merged = merged.agg(F.bool_or("changed").alias("changed")).observe(progress, F.count_if("changed").alias("n"))
-        edges = stored(merged.drop("changed"), "links")
-        if not progress.get.get("n"):
+        graph = stored(_with_parents(moved).observe(progress, F.count_if("changed").alias("changes")), "links")
+        edges = graph.where(F.col("root").isNotNull()).select("node", "root")
+        if not progress.get.get("changes"):
             return edges
+        parents = graph.where(F.col("root").isNull()).select("node", "parent")
+        is_tree_link = F.col("root") == F.col("parent")
+        moved = (
+            edges.join(parents, "node")
+            .join(parents.toDF("root", "above"), "root", "left")
+            .select(
+                F.when(is_tree_link, F.col("node")).otherwise(F.col("parent")).alias("first"),
+                F.coalesce("above", "root").alias("second"),
+                (~is_tree_link | F.col("above").isNotNull()).alias("changed"),
+            )
+        )
 
 
-def _oriented(links: DataFrame, first: str, second: str, *more: str) -> DataFrame:
-    proper = links.where(F.col(first) != F.col(second))
-    return proper.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"), *more)
+def _with_parents(links: DataFrame) -> DataFrame:
+    """The distinct links from a ``node`` to a smaller ``root``, and under a null root each node's ``parent``."""
+    lower = F.least("first", "second")
+    both_kinds = links.where(F.col("first") != F.col("second")).select(
+        F.greatest("first", "second").alias("node"),
+        F.explode(F.array(lower, F.lit(None))).alias("root"),
+        lower.alias("parent"),
+        "changed",
+    )
+    return both_kinds.groupBy("node", "root").agg(F.min("parent").alias("parent"), F.max("changed").alias("changed"))
