@@ -11,7 +11,7 @@ from tests.compare import rows
 from tests.llm.corpus import documents, prose
 from tests.llm.test_token_counts import library_ids
 from tillbook.llm import queries
-from tillbook.llm.packing import assign_windows, differenced, pack
+from tillbook.llm.packing import assign_windows, differenced, pack, padded_sequences
 
 
 def textbook_loads(sizes, count):
@@ -71,6 +71,18 @@ def test_repeated_rows_are_packed_each_time_and_no_rows_not_at_all(spark):
     assert pack(documents(spark, []), queries.tokenizer_file(), end_id=1).isEmpty()
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    def sequences(table):
+        pieces = pack(documents(spark, table, partitions=1), queries.tokenizer_file(), end_id=1, capacity=8)
+        found = padded_sequences(pieces.repartition(3), pad_id=300, capacity=8).orderBy("sequence_id").collect()
+        return [(row.n_tokens, np.frombuffer(row.ids, "<u4").tolist(), row.doc_ids, row.offsets) for row in found]
+
+    a, b = library_ids("a b")
+    assert sequences([(7, "a b"), (None, "b")]) == [(5, [a, b, 1, b, 1, 300, 300, 300], [7, None], [0, 3])]
+    assert sequences([(7, "a " * 10), (8, None)]) == [(8, [a] * 8, [7], [0]), (4, [a, a, 1, 1], [7, 8], [0, 3])]
+    assert sequences([]) == []
+
+
 def test_the_dataset_packs_with_little_padding(spark, data_dir):
     pieces = queries.packed_sequences(spark, data_dir)
     lengths = sequence_lengths(pieces)

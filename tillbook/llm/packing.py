@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.llm.bpe import BATCH_BYTES, BytePairEncoder
 from tillbook.llm.ragged import Ragged, ranges, run_offsets, small_batches
@@ -57,6 +58,29 @@ def pack(
     return id_and_text(docs).mapInArrow(place, PIECES)
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """Join the pieces of ``pack`` into the rows that a trainer reads, one per ``sequence_id``.
+
+    ``ids`` holds the sequence's ``n_tokens`` ids, encoded as in the pieces, and then ``pad_id`` up to the
+    capacity. A sequence whose length is a power of two is not padded, since it batches well as it is.
+    ``doc_ids`` and ``offsets`` say whose piece starts where, which is what an attention mask needs; a null id
+    stays null. A group holds at most ``capacity`` ids. An empty table gives no rows.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
+    )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+    padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.when((F.bit_count("n_tokens") > 1) & (F.col("n_tokens") < capacity), padded).otherwise(ids).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def _packed_pool(doc_ids: pa.Array, documents: Ragged, capacity: int, first_sequence: int) -> pa.RecordBatch:
     cuts = -(-documents.lengths // capacity)
     docs, starts = np.repeat(np.arange(len(documents)), cuts), ranges(0, cuts) * capacity
