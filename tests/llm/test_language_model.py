@@ -9,9 +9,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import frame
 from tests.compare import assert_rows, rows
 from tests.llm.corpus import documents, plain_words, prose
-from tillbook.llm import queries
+from tillbook.llm import context_tree, queries
 from tillbook.llm.language_model import score_documents
 
 
@@ -75,6 +76,24 @@ def test_held_out_prose_codes_shorter_than_noise_and_long_texts_count_whole(spar
     assert found[1][2] < 2 and found[2][2] > 6
 
 
+def test_a_context_with_a_third_of_all_grams_is_split_without_changing_a_probability(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rng = random.Random(1)
+    contexts = [b"e " if number % 3 == 0 else rng.randbytes(1) + b" " for number in range(3000)]
+    keys = {int.from_bytes(rng.randbytes(2) + context + rng.choice([b"a", b"b"]), "little") for context in contexts}
+    grams = frame(spark, "key long, trained long", [(key, rng.randrange(9)) for key in sorted(keys)])
+
+    def largest_group():
+        groups, _ = context_tree._grouped(grams, 4)
+        return groups.count().agg(F.max("count")).first()[0]
+
+    assert largest_group() < 300
+    split = rows(context_tree.gram_log_probabilities(grams, 4))
+    monkeypatch.setattr(context_tree, "_MAX_SPLIT_CONTEXTS", 0)
+    assert largest_group() > 950
+    assert_rows(split, rows(context_tree.gram_log_probabilities(grams, 4)))
+
+
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     found = score_documents(documents(spark, [(1, "some text")]), held_out=F.lit(True))
     assert_rows(rows(found, "n_known", "train_tokens", "bits_per_byte"), [(0, 0, 8.0)])

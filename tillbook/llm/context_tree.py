@@ -16,7 +16,8 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm.ragged import run_offsets
@@ -24,7 +25,10 @@ from tillbook.llm.ragged import run_offsets
 # Subtrees from this depth on are weighed in tasks. Above it there are at most 255 * 257 nodes.
 SUBTREE_DEPTH = 2
 
+_ROOT_CONTEXT = (1 << 8 * SUBTREE_DEPTH) - 1
 _GRAMS_PER_GROUP = 100_000
+# The roots of split subtrees travel with the tasks, at most 255 for each context.
+_MAX_SPLIT_CONTEXTS = 2048
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,23 @@ class _Level:
         product = own if children is None else np.add.reduceat(children[order], starts)
         return cls(keys[order[starts]], counts, own, product)
 
+    @classmethod
+    def merged(cls, *parts: Self) -> Self:
+        columns = zip(*((part.keys, part.counts, part.children) for part in parts))
+        return cls.of(*map(np.concatenate, columns))
+
+    @classmethod
+    def of_table(cls, nodes: pa.Table) -> Self:
+        counts = np.column_stack([nodes["zeros"], nodes["ones"]])
+        return cls.of(nodes["node"].to_numpy(), counts, nodes["children"].to_numpy())
+
+    def to_table(self, is_root: bool) -> pa.Table:
+        columns = [np.full(len(self.keys), is_root), self.keys, *self.counts.T, self.children]
+        return pa.table(columns, ["is_root", "node", "zeros", "ones", "children"])
+
+    def take(self, nodes: np.ndarray) -> Self:
+        return type(self)(self.keys[nodes], self.counts[nodes], self.own[nodes], self.children[nodes])
+
     def parents(self) -> Self:
         return self.of(self.keys >> 8, self.counts, np.logaddexp(self.own, self.children) - math.log(2))
 
@@ -64,28 +85,29 @@ def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
     ``grams`` has one row per ``key``, with how often it is ``trained`` on. That may be never.
     """
-    tasks = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    subtree = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)).bitwiseAND((1 << 8 * SUBTREE_DEPTH) - 1)
-    group = F.pmod(F.xxhash64(subtree), max(grams.count() // _GRAMS_PER_GROUP, 2 * tasks))
-    groups = grams.withColumn("group", group).groupBy("group")
+    groups, large = _grouped(grams, depth)
+
+    def is_split(roots: _Level) -> np.ndarray:
+        return np.isin(roots.keys & _ROOT_CONTEXT, large)
 
     def tops(table: pa.Table) -> pa.Table:
-        levels = [levels[-1].parents() for _, _, levels in _subtrees(table, depth)]
-        keys, counts, children = (
-            np.concatenate([getattr(level, name) for level in levels]) for name in ("keys", "counts", "children")
-        )
-        return pa.table({"node": keys, "zeros": counts[:, 0], "ones": counts[:, 1], "children": children})
-
-    shares = groups.applyInArrow(tops, "node long, zeros long, ones long, children double")
-    top = shares.groupBy("node").agg(*(F.sum(name).alias(name) for name in shares.columns[1:])).toArrow()
-    first = _Level.of(top["node"].to_numpy(), np.column_stack([top["zeros"], top["ones"]]), top["children"].to_numpy())
+        roots = _Level.merged(*(levels[-1] for _, _, levels in _subtrees(table, depth)))
+        split = is_split(roots)
+        return pa.concat_tables([roots.take(split).to_table(True), roots.take(~split).parents().to_table(False)])
+
+    shares = groups.applyInArrow(tops, "is_root boolean, node long, zeros long, ones long, children double")
+    top = shares.groupBy("is_root", "node").agg(*(F.sum(name).alias(name) for name in shares.columns[2:])).toArrow()
+    split_roots, above = (_Level.of_table(top.filter(pc.field("is_root") == kind)) for kind in (True, False))
+    first = _Level.merged(split_roots.parents(), above)
     shared_levels = [first, first.parents()]
 
     def predicted(table: pa.Table) -> pa.Table:
         log10_p = np.zeros(len(table))
-        for keys, bits, levels in _subtrees(table, depth):
+        for keys, bits, (*below, roots) in _subtrees(table, depth):
+            split = is_split(roots)
+            completed = split_roots.take(np.searchsorted(split_roots.keys, roots.keys[split]))
             chances = None
-            for dropped, level in enumerate(levels + shared_levels):
+            for dropped, level in enumerate([*below, _Level.merged(roots.take(~split), completed), *shared_levels]):
                 chances = level.predict(keys >> 8 * dropped, bits, chances)
             log10_p += np.log10(chances)
         return table.drop_columns("group").append_column("log10_p", pa.array(log10_p))
@@ -93,6 +115,23 @@ def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     return groups.applyInArrow(predicted, f"{grams.schema.toDDL()}, log10_p double")
 
 
+def _grouped(grams: DataFrame, depth: int) -> tuple[GroupedData, list[int]]:
+    """The grams in groups of about equal size, and the contexts whose subtrees are split over several groups.
+
+    A subtree that would fill a group by itself, as that of a word's usual ending does, is split into the branches
+    under its root. Only the root then needs the sums of other groups.
+    """
+    total = grams.count()
+    groups = max(total // _GRAMS_PER_GROUP, 2 * int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    context = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)).bitwiseAND(_ROOT_CONTEXT)
+    parts, large = [context], []
+    if depth > SUBTREE_DEPTH:
+        sizes = grams.groupBy(context.alias("context")).count().where(F.col("count") > total / groups)
+        large = sizes.orderBy(F.desc("count"), "context").limit(_MAX_SPLIT_CONTEXTS).toArrow()["context"].to_pylist()
+        parts.append(F.when(context.isin(large), F.shiftright("key", 8 * (depth - SUBTREE_DEPTH - 1)).bitwiseAND(255)))
+    return grams.withColumn("group", F.pmod(F.xxhash64(*parts), groups)).groupBy("group"), large
+
+
 def _subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Level]]]:
     """For each of a byte's eight decisions: every gram's leaf and bit, and the levels from the leaves up."""
     keys, trained = grams["key"].to_numpy(), grams["trained"].to_numpy()
