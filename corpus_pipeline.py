@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Every stage but the last returns rows of its input, unchanged and with all their columns. A null text counts as
-empty, a null source or language is a class of its own, and an empty table stays empty.
+Every stage but the last returns rows of its input, unchanged and with all their columns, whatever these are called.
+Texts count whole, however long, a null text counts as empty, and an empty table stays empty.
 """
 
 from argparse import ArgumentParser
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.llm.exact_dedup import drop_copies
 from tillbook.llm.jaccard import drop_near_copies
 from tillbook.llm.mixing import sample_mix, vocabulary_topic, word_count
-from tillbook.llm.packing import pack
+from tillbook.llm.packing import pack, padded_sequences
 from tillbook.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, TOPICS, read_table, tokenizer_file, training_recipe
 from tillbook.llm.toxicity import drop_toxic, fit_toxicity
 from tillbook.llm.words import text_or_empty
@@ -20,28 +20,44 @@ from tillbook.storage import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the dataset's labels rejects."""
+    """Drop the documents that a model fitted on the dataset's labels rejects.
+
+    The text alone decides, so repeated rows stay or go together, and a row without an id is judged like any other.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id."""
+    """Keep one row of each text, the one with the largest id.
+
+    A null id is the smallest, one of several repeated rows stays, and null and empty texts are copies of each other.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of texts that are linked by 80 percent of their five-word shingles."""
+    """Keep the smallest id of each class of texts that are linked by 80 percent of their five-word shingles.
+
+    Rows without an id or without words link with nothing and stay. Repeated rows stay or go together.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the target shares of sources, languages and topics."""
+    """Sample documents to the target shares of sources, languages and topics.
+
+    A null source or language is a class of its own. The draw is a hash of the id, null too, so repeated rows stay
+    or go together. Nothing is taken from a combination of classes that has no words.
+    """
     text = text_or_empty()
     return sample_mix(docs, training_recipe(vocabulary_topic(text, TOPICS), word_count(text)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their ids in sequences of the context's length."""
+    """Tokenise the documents and place their ids in sequences of the context's length.
+
+    Every row is packed, also one with a null or repeated id. An empty text is the end mark alone, a long one is cut.
+    """
     return pack(docs, tokenizer_file(), END_OF_DOCUMENT, CONTEXT_TOKENS)
 
 
@@ -66,8 +82,12 @@ def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("dataset", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    parser.add_argument("--pad-id", type=int, help="write whole sequences, padded with this id, instead of pieces")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.dataset).write.parquet(options.output)
+    packed = run(build_session("corpus pipeline"), options.dataset)
+    if options.pad_id is not None:
+        packed = padded_sequences(packed, options.pad_id, CONTEXT_TOKENS)
+    packed.write.parquet(options.output)
 
 
 if __name__ == "__main__":
