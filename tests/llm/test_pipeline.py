@@ -1,6 +1,7 @@
 """The corpus pipeline on a made-up corpus with planted cases."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,5 +43,27 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, write_dataset)
     assert rows(packing(spark, docs, data_dir).where("start = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_every_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, write_dataset):
+    rng = random.Random(1)
+    table = [(number, (abuse if number < 40 else prose)(rng, 100)) for number in range(200)]
+    long = prose(rng, 30_000)
+    odd = [(None, None), (None, table[50][1]), (300, None), (301, ""), (302, long), (303, long + " more"), table[60]]
+    data_dir = write_dataset([*table, *odd], [(number, int(number < 40)) for number in range(200)])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    results = {name: stage(spark, docs, data_dir) for name, stage in corpus_pipeline.STAGES}
+
+    def ids(found):
+        return Counter(doc_id for (doc_id,) in rows(found, "doc_id"))
+
+    given = ids(docs)
+    assert ids(results.pop("packing").where("start = 0")) == given
+    assert all(kept.columns == docs.columns for kept in results.values())
+    assert given - ids(results["toxicity"]) == Counter(range(40))
+    assert given - ids(results["exact_dedup"]) == Counter([None, None, 60, 300])
+    assert given - ids(results["jaccard_join"]) == Counter([303])
+    mixed = Counter(rows(results["mixing"]))
+    assert mixed and mixed.items() < Counter(rows(docs.where("text <> ''"))).items()
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, write_dataset):
     assert corpus_pipeline.run(spark, write_dataset([], [])).isEmpty()
