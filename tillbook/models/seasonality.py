@@ -9,7 +9,7 @@ from tillbook.functions.ratios import ratio
 from tillbook.models.histories import fit, histories
 from tillbook.models.smoothers import by_year, median
 from tillbook.operators.rolling import moving_sum
-from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, timelines, unpack
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, sortable_timelines, unpack
 from tillbook.schema import SERIES
 
 
@@ -26,7 +26,7 @@ def classical_decomposition(sales: DataFrame) -> DataFrame:
     once_per_month = F.when((F.col(MONTH_NO) == F.col("first_seen")) & (F.col("raw") > 0), F.col("raw"))
     factor = F.when(F.count(once_per_month).over(whole) == 12, ratio("raw", F.avg(once_per_month).over(whole)))
     return (
-        unpack(timelines(sales))
+        unpack(sortable_timelines(sales))
         .select(*VALUE_COLUMNS, MONTH_NO, trend.alias("trend"), F.pmod(MONTH_NO, 12).alias("month"))
         .withColumns({"raw": F.avg(to_trend).over(same_month), "first_seen": F.min(MONTH_NO).over(same_month)})
         .select(*VALUE_COLUMNS, "trend", factor.alias("seasonal_factor"))
@@ -71,7 +71,7 @@ def trend_regression(sales: DataFrame, min_years: int = 2) -> DataFrame:
     """
     x, y = F.col(MONTH_NO).cast("double"), F.log(OWN.value(F.col(MONTH_NO)))
     months = (
-        unpack(timelines(sales))
+        unpack(sortable_timelines(sales))
         .where(OWN.cents(F.col(MONTH_NO)) > 0)
         .groupBy(*SERIES, F.pmod(MONTH_NO, 12))
         .agg(

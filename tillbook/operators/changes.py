@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import percent_change, ratio
-from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, month_before, timelines, unpack, walk, with_spines
+from tillbook.operators.series import (
+    MONTH_NO,
+    OWN,
+    VALUE_COLUMNS,
+    month_before,
+    sortable_timelines,
+    timelines,
+    unpack,
+    walk,
+    with_spines,
+)
 from tillbook.schema import DATE, LABEL, SERIES, TOTAL_TYPE
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -39,7 +49,7 @@ def yearly_changes(sales: DataFrame) -> DataFrame:
     month = F.col(MONTH_NO)
     to_date = Window.partitionBy(*SERIES, "year").orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        unpack(timelines(sales))
+        unpack(sortable_timelines(sales))
         .select(
             *VALUE_COLUMNS,
             OWN.amount(month - 12).alias("prior_sales"),

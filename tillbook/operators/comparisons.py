@@ -12,6 +12,7 @@ from tillbook.operators.joins import NARROW_FAN_OUT, only_values, spread_join
 from tillbook.operators.labels import LIST, list_entries
 from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, select_labels, timelines, unpack
 from tillbook.schema import AREA, DATE, LABEL, SERIES, TOTAL_TYPE
+from tillbook.tasks import task_count
 
 AREA_TOTAL = Timeline("area_total")
 
@@ -47,13 +48,23 @@ def listed_timelines(sales: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def list_shares(sales: DataFrame, lists: DataFrame) -> DataFrame:
-    """``with_shares`` for every list of labels in every area."""
+    """``with_shares`` for every list of labels in every area.
+
+    A task sorts all the months that it unpacks, so the number of tasks follows the number of listed figures.
+    """
     entries = list_entries(lists)
     listed = spread_join(listed_timelines(sales, entries), entries, [LABEL], spread_by=[AREA])
-    values = unpack(listed.repartition(AREA, LIST)).select(LIST, *VALUE_COLUMNS)
+    tasks = task_count(sales.sparkSession, _listed_rows(sales, entries))
+    values = unpack(listed.repartition(tasks, AREA, LIST)).select(LIST, *VALUE_COLUMNS)
     return with_shares(values, [AREA, LIST])
 
 
+def _listed_rows(sales: DataFrame, entries: DataFrame) -> int:
+    """The number of rows, each counted once for every list that names its label."""
+    by_label = only_values(sales, entries.select(LABEL)).groupBy(LABEL).count()
+    return by_label.join(entries, LABEL).agg(F.sum("count")).first()[0] or 0
+
+
 def beside_totals(sales: DataFrame, total_label: str) -> DataFrame:
     """The ``timelines`` of all other labels, each with ``AREA_TOTAL``; areas without that label drop out."""
     totals = timelines(select_labels(sales, [total_label])).select(AREA, F.col(OWN.name).alias(AREA_TOTAL.name))

@@ -11,6 +11,7 @@ from tillbook.operators.joins import only_values, spread_join
 from tillbook.operators.series import MONTH_NO, OWN, valued, year_timelines
 from tillbook.schema import AREA, CODE, DATE, LABEL, TOTAL_TYPE
 from tillbook.storage import checkpointed
+from tillbook.tasks import task_count
 
 _ANCESTORS = """
 WITH RECURSIVE tree(category_id, kind_of_business, ancestors) MAX RECURSION LEVEL 10000 AS (
@@ -41,12 +42,14 @@ def tree_rollup(sales: DataFrame, categories: DataFrame) -> DataFrame:
     An unreported category takes its children's sum and a reported one hides them from its parent. So a
     reported figure counts for each ancestor up to the first that is reported itself, which one pass can
     work out at any depth, for twelve months at once. An area and year have at most one row per category.
+    A task holds the sums of all its months, so the number of tasks follows the number of figures.
     """
     masks = F.map_from_entries(F.collect_list(F.struct("category_id", "mask")).over(Window.partitionBy(AREA, "year")))
     steps, month = F.col("steps"), F.col(MONTH_NO)
     reported, children = F.col("reported_sales"), F.col("children_sales")
     return (
         spread_join(year_timelines(sales), category_paths(categories), [LABEL], spread_by=[AREA, "year"])
+        .repartition(task_count(sales.sparkSession, sales.count()), AREA, "year")
         .withColumns({"masks": masks, "line": F.array_prepend("ancestors", F.col("category_id"))})
         .select("*", F.posexplode(F.transform("line", _months_reaching)).alias("steps", "reaching"))
         .where(F.col("reaching") != 0)

@@ -20,6 +20,7 @@ from tillbook.functions.text import folded
 from tillbook.functions.timelines import Timeline, chained_timeline, year_timeline
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.schema import AMOUNT_TYPE, AREA, DATE, LABEL, SERIES
+from tillbook.tasks import task_count
 
 MONTH_NO = "month_no"
 VALUE_COLUMNS = (*SERIES, DATE, "sales")
@@ -68,12 +69,20 @@ def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def timelines(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with a value: its timeline, and the number of ``figures`` behind it."""
-    return _chained(_years_by_series(sales, partition_by))
+    return _chained(_years_by_series(sales, *partition_by))
 
 
-def _years_by_series(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
+def sortable_timelines(sales: DataFrame) -> DataFrame:
+    """``timelines`` for windows and groups within a series, for which a task holds all the months that it unpacks.
+
+    ``sales`` is counted first, so that more figures make more tasks and not larger ones.
+    """
+    return _chained(_years_by_series(sales, task_count(sales.sparkSession, sales.count()), *SERIES))
+
+
+def _years_by_series(sales: DataFrame, *partitioning: int | str) -> DataFrame:
     years = F.collect_list(F.struct("year", "mask", OWN.name)).alias("years")
-    by_series = year_timelines(sales).repartition(*partition_by).groupBy(*SERIES)
+    by_series = year_timelines(sales).repartition(*partitioning).groupBy(*SERIES)
     return by_series.agg(years, F.sum("figures").alias("figures"))
 
 
@@ -133,7 +142,7 @@ def area_spines(sales: DataFrame) -> DataFrame:
 
 def with_spines(sales: DataFrame) -> DataFrame:
     """``timelines``, each with its area's ``spine``. Both are read from one shuffle, so ``sales`` is scanned once."""
-    series = _years_by_series(sales)
+    series = _years_by_series(sales, *SERIES)
     masks = series.select(AREA, F.inline("years")).groupBy(AREA, "year").agg(F.bit_or("mask").alias("mask"))
     return spread_join(_chained(series), _spines(masks), [AREA], [LABEL], fan_out=NARROW_FAN_OUT)
 

@@ -12,7 +12,7 @@ from tillbook.functions.evaluation import computed_once
 from tillbook.functions.months import index_date
 from tillbook.functions.ratios import cents, percent, ratio
 from tillbook.operators.rolling import running_years
-from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, in_time_order, timelines, walk
+from tillbook.operators.series import MONTH_NO, OWN, VALUE_COLUMNS, in_time_order, sortable_timelines, timelines, walk
 from tillbook.schema import DATE, SERIES
 
 # The median absolute deviation of a standard normal variable.
@@ -30,7 +30,7 @@ def deepest_slumps(sales: DataFrame) -> DataFrame:
     slump = F.when((peak_sales > 0) & (running < peak_sales), F.struct(depth, earliness, running, "peak"))
     recovered = (F.col(MONTH_NO) > -F.col("worst.earliness")) & (running >= F.col("worst.peak.running_year"))
     return (
-        running_years(timelines(sales), OWN.observed())
+        running_years(sortable_timelines(sales), OWN.observed())
         .withColumn("peak", peak)
         .withColumn("worst", F.max(slump).over(Window.partitionBy(*SERIES)))
         .where(F.col("worst").isNotNull())
@@ -55,7 +55,7 @@ def turning_points(sales: DataFrame, reach: int = 6) -> DataFrame:
     unbroken = F.lead(month, reach).over(series) - F.lag(month, reach).over(series) == 2 * reach
     turn = F.when(running > F.greatest(*around), "peak").when(running < F.least(*around), "trough")
     return (
-        running_years(timelines(sales), OWN.observed())
+        running_years(sortable_timelines(sales), OWN.observed())
         .withColumn("turn", F.when(unbroken, turn))
         .where(F.col("turn").isNotNull())
         .select(
@@ -101,7 +101,7 @@ def level_shifts(sales: DataFrame, min_strength: Decimal = Decimal("1.25")) -> D
     # The twelve months that start with the shift end at this row, and the twelve before them a year earlier.
     shift = F.struct(F.add_months(DATE, -11).alias("shift_date"), before, after)
     return (
-        running_years(timelines(sales), OWN.positive())
+        running_years(sortable_timelines(sales), OWN.positive())
         .withColumnRenamed("running_year", "after_sales")
         .withColumn("before_sales", F.first(after).over(in_time_order().rangeBetween(-12, -12)))
         .where(before.isNotNull() & (greater >= smaller * F.lit(min_strength)))
