@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import rows
 from tillbook import schema
-from tillbook.operators import hierarchy
+from tillbook.operators import comparisons, hierarchy
 
 AREAS, LABELS, MONTHS = 200, 2, 36
 SIZE = AREAS * LABELS * MONTHS
@@ -42,3 +42,10 @@ def assert_small_tasks(result, total):
 def test_a_rollup_sums_a_bounded_number_of_figures_per_task(spark, sales):
     categories = frame(spark, schema.CATEGORIES, [(1, None, None, "Total"), (2, 1, None, "0"), (3, 1, None, "1")])
     assert_small_tasks(hierarchy.tree_rollup(sales, categories), AREAS * MONTHS * 3)
+
+
+def test_shares_get_more_tasks_for_labels_that_several_lists_name(spark, sales):
+    lists = frame(spark, schema.LABEL_LISTS, [(name, label) for name in "abc" for label in "01"])
+    loads = rows(comparisons.list_shares(sales, lists).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in loads) == 3 * SIZE
+    assert max(loads)[0] <= 2 * ROWS_PER_TASK
