@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import rows
 from tillbook import schema
-from tillbook.operators import comparisons, hierarchy
+from tillbook.operators import comparisons, hierarchy, signals
 
 AREAS, LABELS, MONTHS = 200, 2, 36
 SIZE = AREAS * LABELS * MONTHS
@@ -49,3 +49,7 @@ def test_shares_get_more_tasks_for_labels_that_several_lists_name(spark, sales):
     loads = rows(comparisons.list_shares(sales, lists).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(count for (count,) in loads) == 3 * SIZE
     assert max(loads)[0] <= 2 * ROWS_PER_TASK
+
+
+def test_slumps_are_found_in_a_bounded_number_of_series_per_task(sales):
+    assert_small_tasks(signals.deepest_slumps(sales), AREAS * LABELS)
