@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import rows
 from tillbook import schema
-from tillbook.operators import comparisons, hierarchy, signals
+from tillbook.operators import changes, comparisons, hierarchy, signals
 
 AREAS, LABELS, MONTHS = 200, 2, 36
 SIZE = AREAS * LABELS * MONTHS
@@ -53,3 +53,7 @@ def test_shares_get_more_tasks_for_labels_that_several_lists_name(spark, sales):
 
 def test_slumps_are_found_in_a_bounded_number_of_series_per_task(sales):
     assert_small_tasks(signals.deepest_slumps(sales), AREAS * LABELS)
+
+
+def test_yearly_changes_sort_a_bounded_number_of_figures_per_task(sales):
+    assert_small_tasks(changes.yearly_changes(sales), SIZE)
