@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import rows
 from tillbook import schema
+from tillbook.models import seasonality
 from tillbook.operators import changes, comparisons, hierarchy, signals
 
 AREAS, LABELS, MONTHS = 200, 2, 36
@@ -57,3 +58,7 @@ def test_slumps_are_found_in_a_bounded_number_of_series_per_task(sales):
 
 def test_yearly_changes_sort_a_bounded_number_of_figures_per_task(sales):
     assert_small_tasks(changes.yearly_changes(sales), SIZE)
+
+
+def test_a_decomposition_sorts_a_bounded_number_of_figures_per_task(sales):
+    assert_small_tasks(seasonality.classical_decomposition(sales), SIZE)
