@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
-from tests.compare import rows
+from tests.builders import frame, send, xlsx, year_sheet
+from tests.compare import plan, rows
 from tillbook import schema
 from tillbook.models import seasonality
 from tillbook.operators import changes, comparisons, hierarchy, signals
+from tillbook.plans.transform import extract
+from tillbook.sources.inbox import Inbox
+from tillbook.streaming.runtime import StreamRunner
 
 AREAS, LABELS, MONTHS = 200, 2, 36
 SIZE = AREAS * LABELS * MONTHS
@@ -45,6 +48,38 @@ def test_a_rollup_sums_a_bounded_number_of_figures_per_task(spark, sales):
     assert_small_tasks(hierarchy.tree_rollup(sales, categories), AREAS * MONTHS * 3)
 
 
+def stage_sizes(spark, group):
+    """The number of tasks in each stage of a group of jobs."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return [found.numTasks for found in map(tracker.getStageInfo, stages) if found]
+
+
+@pytest.fixture
+def small_workbooks(tmp_path):
+    """An inbox with a workbook of ten lines for each of 60 areas."""
+    for area in range(60):
+        lines = [[code, "A", *(area * 9973 + code * 101 + month for month in range(12))] for code in range(10)]
+        folder = send(tmp_path / "in", area, area, xlsx({"2024": year_sheet(2024, *lines)}))
+    return folder
+
+
+def test_extracted_records_are_not_broadcast(spark, small_workbooks):
+    inbox = Inbox(spark, small_workbooks, "xlsx")
+    records = extract(inbox.files(), inbox.releases()).records
+    assert "BuildRight" in plan(records) and "BuildLeft" not in plan(records)
+    assert records.count() == 60 * 10 * 12
+
+
+def test_a_stream_starts_no_task_per_file(spark, small_workbooks, tmp_path):
+    files, counts = Inbox(spark, small_workbooks, "xlsx").watch(files_per_batch=60), []
+    runner = StreamRunner(str(tmp_path / "progress"))
+    query = runner.for_each_batch("count", files, lambda batch, _: counts.append(batch.count()))
+    query.awaitTermination()
+    assert counts == [60]
+    assert max(stage_sizes(spark, query.runId)) <= 8
+
+
 def test_shares_get_more_tasks_for_labels_that_several_lists_name(spark, sales):
     lists = frame(spark, schema.LABEL_LISTS, [(name, label) for name in "abc" for label in "01"])
     loads = rows(comparisons.list_shares(sales, lists).groupBy(F.spark_partition_id()).count(), "count")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.months import month_name, month_start
 from tillbook.operators import sheets
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.operators.sheets import DEFAULT_FORMAT, SheetFormat
 from tillbook.schema import CODE, DATE, LABEL, RELEASE, STAGING_COLUMNS
 from tillbook.session import concurrently
@@ -70,10 +70,12 @@ def extract(files: DataFrame, releases: DataFrame, form: SheetFormat = DEFAULT_F
     decoded = DecodedWorkbooks(files)
     layouts = checkpointed(sheets.sheet_layouts(decoded.grid, form))
     records = stored(sheets.unpivot(sheets.section_lines(decoded.grid, layouts)), "records")
-    outcomes = checkpointed(_outcomes(releases, decoded.unreadable, layouts, records))
+    # Spark takes a checkpoint of joins for huge, and would sooner broadcast the well-compressed records.
+    outcomes = stored(_outcomes(releases, decoded.unreadable, layouts, records), "outcomes")
     accepted = outcomes.where(F.col("outcome") == ACCEPTED).select(*RELEASE_COLUMNS)
+    by_release = records.withColumnRenamed("workbook", RELEASE)
     rows = (
-        spread_join(records.withColumnRenamed("workbook", RELEASE), accepted, [RELEASE], ["sheet", "row_idx"])
+        spread_join(by_release, accepted, [RELEASE], ["sheet", "row_idx"], fan_out=NARROW_FAN_OUT)
         .withColumns({DATE: month_start("year", "month"), "month_name": month_name(F.col("month"))})
         .select(RELEASE, "received_at", *STAGING_COLUMNS)
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.schema import AREA, RELEASE
 from tillbook.storage import ControlFolder
+from tillbook.tasks import list_paths_in_bulk
 
 RELEASE_COLUMNS = (RELEASE, AREA, "received_at")
 # Of two releases of an area, the one that is greater in these columns is the newer.
@@ -83,6 +84,7 @@ class Inbox:
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """``files`` as a stream."""
+        list_paths_in_bulk(self.spark)
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, **listing_options(self.extension))
         return _identified(reader.load(self.folder))

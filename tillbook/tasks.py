@@ -11,7 +11,18 @@ from pyspark.sql import SparkSession
 # Sorting so many rows of a sales table takes about 100 MB.
 ROWS_PER_TASK = 500_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to keep all cores busy and to give each about ``ROWS_PER_TASK`` of so many ``rows`` at most."""
     return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def list_paths_in_bulk(spark: SparkSession) -> None:
+    """Have the session list paths with two tasks per core, not one per path, unless it has a setting of its own.
+
+    The setting stays, because a stream looks it up for every batch.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
