@@ -1,5 +1,8 @@
 """More input must make more tasks, not larger ones, and many small files must not make many small tasks."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +11,10 @@ from tests.compare import plan, rows
 from tillbook import schema
 from tillbook.models import seasonality
 from tillbook.operators import changes, comparisons, hierarchy, signals
+from tillbook.plans.publish import LOOKUP_ORDER, import_rows, install_target
 from tillbook.plans.transform import extract
 from tillbook.sources.inbox import Inbox
+from tillbook.sources.warehouse import BY_YEAR
 from tillbook.streaming.runtime import StreamRunner
 
 AREAS, LABELS, MONTHS = 200, 2, 36
@@ -80,6 +85,19 @@ def test_a_stream_starts_no_task_per_file(spark, small_workbooks, tmp_path):
     assert max(stage_sizes(spark, query.runId)) <= 8
 
 
+def assert_small_sorted_files(table):
+    """A file holds what one task sorted."""
+    files = [pq.ParquetFile(file).read(LOOKUP_ORDER) for file in Path(table.path).rglob("*.parquet")]
+    assert max(file.num_rows for file in files) <= 2 * ROWS_PER_TASK
+    assert all(file == file.sort_by([(name, "ascending") for name in LOOKUP_ORDER]) for file in files)
+
+
+def test_an_import_sorts_a_bounded_number_of_rows_per_task(warehouse, sales):
+    target = import_rows(install_target(warehouse, split=BY_YEAR), sales)
+    assert_small_sorted_files(target)
+    assert rows(target.read(), *sales.columns) == rows(sales)
+
+
 def test_shares_get_more_tasks_for_labels_that_several_lists_name(spark, sales):
     lists = frame(spark, schema.LABEL_LISTS, [(name, label) for name in "abc" for label in "01"])
     loads = rows(comparisons.list_shares(sales, lists).groupBy(F.spark_partition_id()).count(), "count")

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.session import concurrently
 from tillbook.storage import ControlFolder
+from tillbook.tasks import task_count
 
 # Ways to split a table into parts. Each is a SQL expression with a bounded number of integer values.
 UNSPLIT = "0"
@@ -147,6 +148,13 @@ class Table:
             return rows
         return rows.withColumn("_part", self.part()).hint("rebalance", "_part").drop("_part")
 
+    def ranged(self, rows: DataFrame, count: int, row_id: str) -> DataFrame:
+        """``count`` many ``rows`` in even ranges of part and order, each small enough for one task to sort.
+
+        The column ``row_id`` splits the rows that tie, however many they are.
+        """
+        return rows.repartitionByRange(task_count(self.spark, count), self.part(), *self.version().order, row_id)
+
     def replace(
         self,
         rows: DataFrame,
