@@ -98,6 +98,14 @@ def test_an_import_sorts_a_bounded_number_of_rows_per_task(warehouse, sales):
     assert rows(target.read(), *sales.columns) == rows(sales)
 
 
+def test_an_import_splits_one_area_label_and_month_with_very_many_codes(warehouse, sales):
+    same = {"area_id": F.lit(1), "kind_of_business": F.lit("A"), "sales_date": F.expr("DATE'2020-01-01'")}
+    crowded = sales.withColumns(same | {"naics_code": F.col("sales_id").cast("string")})
+    target = import_rows(install_target(warehouse), crowded)
+    assert_small_sorted_files(target)
+    assert rows(target.read(), *crowded.columns) == rows(crowded)
+
+
 def test_shares_get_more_tasks_for_labels_that_several_lists_name(spark, sales):
     lists = frame(spark, schema.LABEL_LISTS, [(name, label) for name in "abc" for label in "01"])
     loads = rows(comparisons.list_shares(sales, lists).groupBy(F.spark_partition_id()).count(), "count")
