@@ -11,6 +11,8 @@ from tests.compare import plan, rows
 from tillbook import schema
 from tillbook.models import seasonality
 from tillbook.operators import changes, comparisons, hierarchy, signals
+from tillbook.plans.load import Load
+from tillbook.plans.pipeline import run_pipeline
 from tillbook.plans.publish import LOOKUP_ORDER, import_rows, install_target
 from tillbook.plans.transform import extract
 from tillbook.sources.inbox import Inbox
@@ -121,5 +123,16 @@ def test_yearly_changes_sort_a_bounded_number_of_figures_per_task(sales):
     assert_small_tasks(changes.yearly_changes(sales), SIZE)
 
 
+def test_the_pipeline_packs_small_files_into_few_tasks(spark, warehouse, small_workbooks, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        validation = run_pipeline(spark, small_workbooks, str(tmp_path / "out"), Load(warehouse))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(validation.summary, "total_records") == [(10 * 12,)] * 60
+    assert max(stage_sizes(spark, "small files")) <= 20
+
+
 def test_a_decomposition_sorts_a_bounded_number_of_figures_per_task(sales):
     assert_small_tasks(seasonality.classical_decomposition(sales), SIZE)

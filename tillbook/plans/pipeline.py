@@ -14,7 +14,8 @@ from tillbook.plans.validate import Validation, validate_areas
 from tillbook.sources.exports import write_report
 from tillbook.sources.inbox import RELEASE_COLUMNS, Inbox
 from tillbook.sources.long_csv import read_releases
-from tillbook.storage import checkpointed
+from tillbook.storage import stored
+from tillbook.tasks import task_count
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +48,11 @@ def _take_in(inbox: Inbox, output_folder: str, load: Load, form: SheetFormat) ->
     is_accepted = F.col("outcome") == ACCEPTED
 
     logger.info("Loading %s", load.target.path)
-    rows = checkpointed(typed(read_releases(inbox.spark, records_folder(output_folder))))
     written = workbooks.where(is_accepted).withColumnRenamed("records", "input_rows")
+    # A scan takes its files by size, so packs of them are uneven, and smaller packs even out the cores.
+    tasks = 4 * task_count(inbox.spark, written.agg(F.sum("input_rows")).first()[0] or 0)
+    text = read_releases(inbox.spark, records_folder(output_folder)).drop("received_at")
+    rows = stored(typed(text).coalesce(tasks), "rows")
     reconcile_counts(rows, written, RELEASE_KEY, "the CSV")
     releases = workbooks.select(*RELEASE_COLUMNS, F.when(~is_accepted, F.col("outcome")).alias("problem"))
     load.run(rows, judged(rows, releases))

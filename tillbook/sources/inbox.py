@@ -37,7 +37,8 @@ def release_tag() -> Column:
     """The tag of the release that a row's ``RELEASE_COLUMNS`` describe."""
     utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros("received_at"), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
     stamp = F.date_format(utc_clock, "yyyyMMdd'T'HHmmss.SSSSSS'Z'")
-    return F.format_string("area%d_release%d_%s", AREA, RELEASE, stamp)
+    pieces = (F.lit("area"), F.col(AREA), F.lit("_release"), F.col(RELEASE), F.lit("_"), stamp)
+    return F.concat(*(F.coalesce(piece.cast("string"), F.lit("null")) for piece in pieces))
 
 
 def release_of(path: Column, modified_at: Column) -> list[Column]:
@@ -76,6 +77,7 @@ class Inbox:
 
     def scan(self, source: str, **options: str) -> DataFrame:
         """The files through one of Spark's sources. Those of other releases than the chosen are not opened."""
+        list_paths_in_bulk(self.spark)
         rows = self.spark.read.load(self.folder, source, **options, **listing_options(self.extension))
         if self.chosen is None:
             return rows
@@ -91,7 +93,7 @@ class Inbox:
 
     def releases(self) -> DataFrame:
         """One row per release, also one of an empty file, without reading any content."""
-        return distinct_releases(self.files().select(*RELEASE_COLUMNS).union(self.empty_files()))
+        return distinct_releases(_without_content(self.files(), *RELEASE_COLUMNS).union(self.empty_files()))
 
     def empty_files(self) -> DataFrame:
         """The release of each file of zero bytes.
@@ -118,13 +120,29 @@ def distinct_releases(files: DataFrame) -> DataFrame:
     return files.groupBy(RELEASE, AREA).agg(F.max("received_at").alias("received_at"))
 
 
-def straggler_length(files: DataFrame, at_least: int, at_most: int) -> int | None:
-    """The ``length`` above which one of ``files`` is more than a task's fair share, or None if none is."""
-    total, largest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
+def file_lengths(files: DataFrame) -> tuple[int, int]:
+    """The total and the greatest ``length`` of ``files``."""
+    total, largest = _without_content(files, "length").agg(F.sum("length"), F.max("length")).first()
+    return total or 0, largest or 0
+
+
+def straggler_length(
+    files: DataFrame, at_least: int, at_most: int, lengths: tuple[int, int] | None = None
+) -> int | None:
+    """The ``length`` above which one of ``files`` is more than a task's fair share, or None if none is.
+
+    ``lengths`` are the ``file_lengths``, if these are known already.
+    """
+    total, largest = lengths or file_lengths(files)
     limit = min(max(total // files.sparkSession.sparkContext.defaultParallelism, at_least), at_most)
     return limit if largest > limit else None
 
 
+def _without_content(files: DataFrame, *columns: str) -> DataFrame:
+    """Columns for which no file is opened, so that one task per core is enough."""
+    return files.select(*columns).coalesce(files.sparkSession.sparkContext.defaultParallelism)
+
+
 def _empty_files(
     storage: FileSystem, suffix: str, descend: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

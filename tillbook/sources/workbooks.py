@@ -22,11 +22,12 @@ from tillbook.functions.text import is_missing
 from tillbook.operators.joins import spread_join
 from tillbook.schema import RELEASE
 from tillbook.sources.exports import write_report
-from tillbook.sources.inbox import Inbox, straggler_length
+from tillbook.sources.inbox import Inbox, file_lengths, straggler_length
 from tillbook.storage import checkpointed
 
 WHOLE_FILE_BYTES = 128 << 20
 _WORTH_SHARING_BYTES = 1 << 20
+_BYTES_PER_TASK = 4 << 20
 _SHARES = 16
 # A worksheet in the directory with which a zip archive ends.
 _SHEET_ENTRY = r"(?s)PK\x01\x02.{42}[^\x00]{0,16}?worksheets/[^/\x00]+?\.xml"
@@ -100,18 +101,23 @@ def read_cells(spark: SparkSession, folder: str, report_folder: str) -> DataFram
 
 
 def shared_out(files: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """Units of work: a file, and the ``first`` of its sheets and the ``step`` to the next that the task is to read."""
+    """Units of work: a file, and the ``first`` of its sheets and the ``step`` to the next that the task is to read.
+
+    Spark gives a task a few dozen files however small they are, so small ones are packed by their real size.
+    """
     whole = files.select(RELEASE, "content", F.lit(0).alias("first"), F.lit(1).alias("step"))
-    limit = straggler_length(files, _WORTH_SHARING_BYTES, whole_file_bytes)
+    cores, (total, largest) = files.sparkSession.sparkContext.defaultParallelism, file_lengths(files)
+    packs = max(2 * cores, total // _BYTES_PER_TASK)
+    limit = straggler_length(files, _WORTH_SHARING_BYTES, whole_file_bytes, (total, largest))
     if limit is None:
-        return whole
+        return whole.coalesce(packs)
     # A wrong count would only share the sheets out less evenly.
     sheets = F.regexp_count(F.decode(F.substring("content", -(1 << 16), 1 << 16), "ISO-8859-1"), F.lit(_SHEET_ENTRY))
     step = F.least(F.greatest(sheets, F.lit(1)), F.lit(_SHARES))
     shares = {"first": F.explode(F.sequence(F.lit(0), step - 1)), "step": step}
-    tasks = max(_SHARES, files.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(_SHARES, cores)
     large = whole.where(F.col("length") > limit).withColumns(shares).repartition(tasks, RELEASE, "first")
-    return large.unionByName(whole.where(F.col("length") <= limit))
+    return large.unionByName(whole.where(F.col("length") <= limit).coalesce(packs))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
