@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, send, xlsx, year_sheet
-from tests.compare import plan, rows
+from tests.compare import assert_rows, plan, rows
 from tillbook import schema
 from tillbook.models import seasonality
-from tillbook.operators import changes, comparisons, hierarchy, signals
+from tillbook.operators import changes, comparisons, hierarchy, series, signals
 from tillbook.plans.load import Load
 from tillbook.plans.pipeline import run_pipeline
 from tillbook.plans.publish import LOOKUP_ORDER, import_rows, install_target
@@ -136,3 +136,43 @@ def test_the_pipeline_packs_small_files_into_few_tasks(spark, warehouse, small_w
 
 def test_a_decomposition_sorts_a_bounded_number_of_figures_per_task(sales):
     assert_small_tasks(seasonality.classical_decomposition(sales), SIZE)
+
+
+def groups_per_task(result):
+    """The groups that each task holds in the first aggregation of a frame that has no adaptive plan."""
+    node = result._jdf.queryExecution().executedPlan()
+    while node.children().nonEmpty():
+        if node.nodeName() == "HashAggregate":
+            first = node
+        node = node.children().head()
+    return [len(groups) for groups in first.execute().toJavaRDD().glom().collect()]
+
+
+@pytest.fixture
+def assert_few_years_per_task(sales, monkeypatch, configure):
+    """Checks an operator on rows stored by month, of which every task would meet every year of every series."""
+
+    def check(operator):
+        expected = rows(operator(sales))
+        configure({"spark.sql.adaptive.enabled": "false"})
+        monkeypatch.setattr("tillbook.tasks.ROWS_PER_TASK", ROWS_PER_TASK // 2)
+        result = operator(sales.repartition(3, "month").localCheckpoint())
+        assert max(groups_per_task(result)) <= ROWS_PER_TASK
+        assert_rows(rows(result), expected)
+
+    return check
+
+
+def test_a_rollup_of_scattered_rows_sums_few_years_per_task(spark, assert_few_years_per_task):
+    categories = frame(spark, schema.CATEGORIES, [(1, None, None, "Total"), (2, 1, None, "0"), (3, 1, None, "1")])
+    assert_few_years_per_task(lambda sales: hierarchy.tree_rollup(sales, categories))
+
+
+def test_gathering_shares_a_year_with_very_many_codes_among_tasks(sales, monkeypatch, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("tillbook.tasks.ROWS_PER_TASK", ROWS_PER_TASK // 2)
+    same = {"area_id": F.lit(-1), "kind_of_business": F.lit("A"), "sales_date": F.expr("DATE'2020-01-01'")}
+    crowded = sales.withColumns(same | {"naics_code": F.col("sales_id").cast("string")})
+    loads = groups_per_task(series.year_timelines(sales.union(crowded)))
+    assert max(loads) <= ROWS_PER_TASK
+    assert sum(loads) == SIZE // 12 + len(loads)

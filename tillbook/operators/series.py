@@ -19,8 +19,8 @@ from tillbook.functions.ratios import cents
 from tillbook.functions.text import folded
 from tillbook.functions.timelines import Timeline, chained_timeline, year_timeline
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
-from tillbook.schema import AMOUNT_TYPE, AREA, DATE, LABEL, SERIES
-from tillbook.tasks import task_count
+from tillbook.schema import AMOUNT_TYPE, AREA, CODE, DATE, LABEL, SERIES
+from tillbook.tasks import gathered, task_count
 
 MONTH_NO = "month_no"
 VALUE_COLUMNS = (*SERIES, DATE, "sales")
@@ -53,11 +53,14 @@ def respelled(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series and ``year`` with a value: its timeline, month ``mask`` and number of ``figures``."""
+    """One row per series and ``year`` with a value: its timeline, month ``mask`` and number of ``figures``.
+
+    The rows are ``gathered`` first, so a task sums a bounded number of years in whatever order they are stored.
+    """
     whole_cents = cents(F.col("sales").cast(AMOUNT_TYPE)).cast("bigint")
+    figures = valued(sales).withColumns({"year": F.year(DATE), "month": F.month(DATE), "cents": whole_cents})
     return (
-        valued(sales)
-        .withColumns({"year": F.year(DATE), "month": F.month(DATE), "cents": whole_cents})
+        gathered(figures, [*keys, "year"], spread_by=[CODE] if CODE in sales.columns else [])
         .groupBy(*keys, "year")
         .agg(
             year_timeline("year", "month", "cents").alias(OWN.name),

@@ -5,12 +5,17 @@ into many rows, so steps that hold their rows in memory, such as sorts, are size
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Sorting so many rows of a sales table takes about 100 MB.
 ROWS_PER_TASK = 500_000
 
+# Counting so many in every ROWS_PER_TASK groups gives their number to a few percent, for little more than a scan.
+_COUNTED_GROUPS = 5_000
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -19,6 +24,21 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+def gathered(rows: DataFrame, group: Sequence[Column | str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` laid out so that a task meets at most about twice ``ROWS_PER_TASK`` values of ``group``.
+
+    A task that aggregates holds every group that it meets, which is nearly one per row if groups are scattered
+    over the files. One pass estimates that number. Only if it is too large are the rows dealt to more tasks, by
+    ``group`` and by ``spread_by``, which keeps a very large group from going to a single task.
+    """
+    one_in = math.ceil(ROWS_PER_TASK / _COUNTED_GROUPS)
+    hashes = rows.select(F.xxhash64(*group).alias("hash"), F.spark_partition_id().alias("task"))
+    loads = hashes.where(F.col("hash") % one_in == 0).groupBy("task").agg(F.approx_count_distinct("hash"))
+    if all(groups * one_in <= 2 * ROWS_PER_TASK for _, groups in loads.collect()):
+        return rows
+    return rows.repartition(task_count(rows.sparkSession, rows.count()), *group, *spread_by)
+
+
 def list_paths_in_bulk(spark: SparkSession) -> None:
     """Have the session list paths with two tasks per core, not one per path, unless it has a setting of its own.
 
