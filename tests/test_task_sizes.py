@@ -11,9 +11,10 @@ from tests.compare import assert_rows, plan, rows
 from tillbook import schema
 from tillbook.models import seasonality
 from tillbook.operators import changes, comparisons, hierarchy, series, signals
+from tillbook.operators.constraints import release_verdicts
 from tillbook.plans.load import Load
 from tillbook.plans.pipeline import run_pipeline
-from tillbook.plans.publish import LOOKUP_ORDER, import_rows, install_target
+from tillbook.plans.publish import LOOKUP_ORDER, import_rows, install_target, publish_offers
 from tillbook.plans.transform import extract
 from tillbook.sources.inbox import Inbox
 from tillbook.sources.warehouse import BY_YEAR
@@ -176,3 +177,29 @@ def test_gathering_shares_a_year_with_very_many_codes_among_tasks(sales, monkeyp
     loads = groups_per_task(series.year_timelines(sales.union(crowded)))
     assert max(loads) <= ROWS_PER_TASK
     assert sum(loads) == SIZE // 12 + len(loads)
+
+
+def test_a_publish_sorts_a_bounded_number_of_new_rows_per_task(warehouse, sales):
+    one_area = sales.withColumns({"area_id": F.lit(1), "naics_code": F.col("area_id").cast("string")})
+    offers = one_area.select(*schema.STAGING_COLUMNS)
+    published = publish_offers(offers, warehouse).rows
+    assert_small_sorted_files(install_target(warehouse))
+    assert rows(published, *offers.columns) == rows(offers)
+    assert rows(published, "sales_id") == rows(sales, "sales_id")
+
+
+def test_a_publish_checks_a_bounded_number_of_keys_per_task(warehouse, sales, monkeypatch, configure):
+    loads = []
+
+    def measured_verdicts(*arguments):
+        verdicts = release_verdicts(*arguments)
+        loads.extend(groups_per_task(verdicts))
+        return verdicts
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("tillbook.tasks.ROWS_PER_TASK", ROWS_PER_TASK // 2)
+    monkeypatch.setattr("tillbook.plans.publish.release_verdicts", measured_verdicts)
+    publication = publish_offers(sales.union(sales.where("sales_id = 1")), warehouse)
+    assert max(loads) <= ROWS_PER_TASK
+    assert rows(publication.verdicts.dropna(), "area_id", "reason") == [(0, "repeated_key")]
+    assert publication.rows.count() == SIZE - LABELS * MONTHS

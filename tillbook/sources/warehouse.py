@@ -148,12 +148,12 @@ class Table:
             return rows
         return rows.withColumn("_part", self.part()).hint("rebalance", "_part").drop("_part")
 
-    def ranged(self, rows: DataFrame, count: int, row_id: str) -> DataFrame:
+    def ranged(self, rows: DataFrame, count: int, *row_key: str) -> DataFrame:
         """``count`` many ``rows`` in even ranges of part and order, each small enough for one task to sort.
 
-        The column ``row_id`` splits the rows that tie, however many they are.
+        The columns of ``row_key`` split the rows that tie, however many they are.
         """
-        return rows.repartitionByRange(task_count(self.spark, count), self.part(), *self.version().order, row_id)
+        return rows.repartitionByRange(task_count(self.spark, count), self.part(), *self.version().order, *row_key)
 
     def replace(
         self,
