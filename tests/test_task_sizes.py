@@ -203,3 +203,8 @@ def test_a_publish_checks_a_bounded_number_of_keys_per_task(warehouse, sales, mo
     assert max(loads) <= ROWS_PER_TASK
     assert rows(publication.verdicts.dropna(), "area_id", "reason") == [(0, "repeated_key")]
     assert publication.rows.count() == SIZE - LABELS * MONTHS
+
+
+def test_shares_of_scattered_rows_sum_few_years_per_task(spark, assert_few_years_per_task):
+    lists = frame(spark, schema.LABEL_LISTS, [("a", "0"), ("a", "1")])
+    assert_few_years_per_task(lambda sales: comparisons.list_shares(sales, lists))
