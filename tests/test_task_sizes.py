@@ -208,3 +208,7 @@ def test_a_publish_checks_a_bounded_number_of_keys_per_task(warehouse, sales, mo
 def test_shares_of_scattered_rows_sum_few_years_per_task(spark, assert_few_years_per_task):
     lists = frame(spark, schema.LABEL_LISTS, [("a", "0"), ("a", "1")])
     assert_few_years_per_task(lambda sales: comparisons.list_shares(sales, lists))
+
+
+def test_slumps_in_scattered_rows_sum_few_years_per_task(assert_few_years_per_task):
+    assert_few_years_per_task(signals.deepest_slumps)
