@@ -212,3 +212,7 @@ def test_shares_of_scattered_rows_sum_few_years_per_task(spark, assert_few_years
 
 def test_slumps_in_scattered_rows_sum_few_years_per_task(assert_few_years_per_task):
     assert_few_years_per_task(signals.deepest_slumps)
+
+
+def test_yearly_changes_of_scattered_rows_sum_few_years_per_task(assert_few_years_per_task):
+    assert_few_years_per_task(changes.yearly_changes)
