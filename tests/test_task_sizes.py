@@ -216,3 +216,7 @@ def test_slumps_in_scattered_rows_sum_few_years_per_task(assert_few_years_per_ta
 
 def test_yearly_changes_of_scattered_rows_sum_few_years_per_task(assert_few_years_per_task):
     assert_few_years_per_task(changes.yearly_changes)
+
+
+def test_a_decomposition_of_scattered_rows_sums_few_years_per_task(assert_few_years_per_task):
+    assert_few_years_per_task(seasonality.classical_decomposition)
