@@ -220,3 +220,56 @@ def test_yearly_changes_of_scattered_rows_sum_few_years_per_task(assert_few_year
 
 def test_a_decomposition_of_scattered_rows_sums_few_years_per_task(assert_few_years_per_task):
     assert_few_years_per_task(seasonality.classical_decomposition)
+
+
+def most_groups_in_a_task(result):
+    """The most groups that a task holds in any hash aggregation of the main input, without an adaptive plan."""
+    node, loads = result._jdf.queryExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "HashAggregate":
+            loads.extend(len(groups) for groups in node.execute().toJavaRDD().glom().collect())
+        node = node.children().head()
+    return max(loads)
+
+
+@pytest.fixture
+def assert_few_years_per_merge(sales, monkeypatch, configure):
+    """Checks an operator on many small partitions, whose years together are too many for one shuffle partition."""
+
+    def check(operator):
+        configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+        monkeypatch.setattr("tillbook.tasks.ROWS_PER_TASK", ROWS_PER_TASK // 2)
+        # Partitioning by the column itself would spare Spark the shuffle that rows from files need.
+        by_area = sales.repartition(8, F.hash("area_id")).localCheckpoint()
+        expected = rows(operator(by_area))
+        configure({"spark.sql.shuffle.partitions": "1"})
+        result = operator(by_area)
+        assert most_groups_in_a_task(result) <= ROWS_PER_TASK
+        assert_rows(rows(result), expected)
+
+    return check
+
+
+def test_shares_merge_few_years_per_task(spark, assert_few_years_per_merge):
+    lists = frame(spark, schema.LABEL_LISTS, [("a", "0"), ("a", "1")])
+    assert_few_years_per_merge(lambda sales: comparisons.list_shares(sales, lists))
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        series.year_timelines,
+        lambda sales: series.year_timelines(sales, [*schema.SERIES, schema.CODE]),
+        lambda sales: series.timelines(sales.drop(schema.CODE), partition_by=[schema.AREA]),
+        series.with_spines,
+    ],
+)
+def test_years_have_the_same_sums_and_gaps_however_they_are_dealt(sales, monkeypatch, operator):
+    huge_or_null = F.expr("CAST(nullif(sales_id % 7, 0) * 1234567890123456.78 - 4e15BD AS DECIMAL(18,2))")
+    codes = {"area_id": F.expr("area_id div 4"), "naics_code": F.expr("string(nullif(area_id % 4, 0))")}
+    patchy = sales.where("month != 5 AND sales_id % 5 > 1").withColumns(codes | {"sales": huge_or_null})
+    results = []
+    for rows_per_task in (SIZE, ROWS_PER_TASK // 2):
+        monkeypatch.setattr("tillbook.tasks.ROWS_PER_TASK", rows_per_task)
+        results.append(sorted(operator(patchy).toJSON().collect()))
+    assert results[0] and results[0] == results[1]

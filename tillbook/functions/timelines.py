@@ -34,6 +34,12 @@ def year_timeline(year: str, month: str, cents: str) -> Column:
     return F.struct((F.col(year) * 12).alias("start"), *(sums(split).alias(half) for half, split in _HALVES.items()))
 
 
+def summed_timeline(year: str, parts: str) -> Column:
+    """Aggregate over ``parts``, timelines of one ``year``: their sum, with a gap only where all have one."""
+    sums = (F.array(*(F.sum(F.col(parts)[half][place]) for place in range(12))).alias(half) for half in _HALVES)
+    return F.struct((F.col(year) * 12).alias("start"), *sums)
+
+
 def chained_timeline(by_year: Column) -> Column:
     """One timeline from a map of years to their timelines; a year that is skipped becomes twelve gaps."""
     first, last = F.array_min(F.map_keys(by_year)), F.array_max(F.map_keys(by_year))

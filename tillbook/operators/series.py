@@ -4,6 +4,7 @@ A series is an area and an exact label. Its value for a month is the sum of its
 codes; other months are gaps. Tasks first reduce their rows to one per series and year, so a shuffle
 carries each label once for twelve months, and a series with any number of codes shrinks to the size of
 the calendar. The years are then chained into one timeline per series, which ``walk`` unpacks in place.
+Only if a task would hold too many years are the rows themselves shuffled first, to more tasks.
 """
 
 import itertools
@@ -17,10 +18,10 @@ from tillbook.functions.evaluation import computed_once
 from tillbook.functions.months import distinct_months, index_date, month_mask
 from tillbook.functions.ratios import cents
 from tillbook.functions.text import folded
-from tillbook.functions.timelines import Timeline, chained_timeline, year_timeline
+from tillbook.functions.timelines import Timeline, chained_timeline, summed_timeline, year_timeline
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.schema import AMOUNT_TYPE, AREA, CODE, DATE, LABEL, SERIES
-from tillbook.tasks import gathered, task_count
+from tillbook.tasks import groups_fit, task_count
 
 MONTH_NO = "month_no"
 VALUE_COLUMNS = (*SERIES, DATE, "sales")
@@ -55,24 +56,50 @@ def respelled(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
 def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series and ``year`` with a value: its timeline, month ``mask`` and number of ``figures``.
 
-    The rows are ``gathered`` first, so a task sums a bounded number of years in whatever order they are stored.
+    A task sums a bounded number of years, however many there are and in whatever order they are stored.
     """
+    return _summed_years(sales, keys, _summing_tasks(sales, keys))
+
+
+def _summing_tasks(sales: DataFrame, keys: Sequence[str]) -> int | None:
+    """How many tasks must share the rows to sum their years; None if the tasks that Spark makes will do."""
+    if groups_fit(valued(sales), [*keys, F.year(DATE)]):
+        return None
+    return task_count(sales.sparkSession, sales.count())
+
+
+def _summed_years(sales: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Given a number of ``tasks``, every shuffle is to so many, and the years come out partitioned by ``keys``."""
     whole_cents = cents(F.col("sales").cast(AMOUNT_TYPE)).cast("bigint")
     figures = valued(sales).withColumns({"year": F.year(DATE), "month": F.month(DATE), "cents": whole_cents})
+    sums = (
+        year_timeline("year", "month", "cents").alias(OWN.name),
+        month_mask(F.col("month")).alias("mask"),
+        F.count("*").alias("figures"),
+    )
+    if tasks is None:
+        return figures.groupBy(*keys, "year").agg(*sums)
+    if CODE in keys or CODE not in sales.columns:
+        return figures.repartition(tasks, *keys).groupBy(*keys, "year").agg(*sums)
+    # Summing in parts first keeps the rows of a series with very many codes from going to a single task.
     return (
-        gathered(figures, [*keys, "year"], spread_by=[CODE] if CODE in sales.columns else [])
+        figures.withColumn("part", F.pmod(F.xxhash64(CODE), tasks))
+        .repartition(tasks, *keys, "part")
+        .groupBy(*keys, "part", "year")
+        .agg(*sums)
+        .repartition(tasks, *keys)
         .groupBy(*keys, "year")
         .agg(
-            year_timeline("year", "month", "cents").alias(OWN.name),
-            month_mask(F.col("month")).alias("mask"),
-            F.count("*").alias("figures"),
+            summed_timeline("year", OWN.name).alias(OWN.name),
+            F.bit_or("mask").alias("mask"),
+            F.sum("figures").alias("figures"),
         )
     )
 
 
 def timelines(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with a value: its timeline, and the number of ``figures`` behind it."""
-    return _chained(_years_by_series(sales, *partition_by))
+    return _chained(_years_by_series(sales, partition_by))
 
 
 def sortable_timelines(sales: DataFrame) -> DataFrame:
@@ -80,13 +107,16 @@ def sortable_timelines(sales: DataFrame) -> DataFrame:
 
     ``sales`` is counted first, so that more figures make more tasks and not larger ones.
     """
-    return _chained(_years_by_series(sales, task_count(sales.sparkSession, sales.count()), *SERIES))
+    return _chained(_years_by_series(sales, SERIES, task_count(sales.sparkSession, sales.count())))
 
 
-def _years_by_series(sales: DataFrame, *partitioning: int | str) -> DataFrame:
+def _years_by_series(sales: DataFrame, partition_by: Sequence[str], tasks: int | None = None) -> DataFrame:
+    summing_tasks = _summing_tasks(sales, SERIES)
+    summed, tasks = _summed_years(sales, SERIES, summing_tasks), summing_tasks or tasks
+    # Spark drops this shuffle if the sums already lie that way.
+    dealt = summed.repartition(tasks, *partition_by) if tasks else summed.repartition(*partition_by)
     years = F.collect_list(F.struct("year", "mask", OWN.name)).alias("years")
-    by_series = year_timelines(sales).repartition(*partitioning).groupBy(*SERIES)
-    return by_series.agg(years, F.sum("figures").alias("figures"))
+    return dealt.groupBy(*SERIES).agg(years, F.sum("figures").alias("figures"))
 
 
 def _chained(series: DataFrame) -> DataFrame:
@@ -145,7 +175,7 @@ def area_spines(sales: DataFrame) -> DataFrame:
 
 def with_spines(sales: DataFrame) -> DataFrame:
     """``timelines``, each with its area's ``spine``. Both are read from one shuffle, so ``sales`` is scanned once."""
-    series = _years_by_series(sales, *SERIES)
+    series = _years_by_series(sales, SERIES)
     masks = series.select(AREA, F.inline("years")).groupBy(AREA, "year").agg(F.bit_or("mask").alias("mask"))
     return spread_join(_chained(series), _spines(masks), [AREA], [LABEL], fan_out=NARROW_FAN_OUT)
 

@@ -29,19 +29,34 @@ def fits_one_task(rows: int) -> bool:
     return rows <= ROWS_PER_TASK
 
 
-def gathered(rows: DataFrame, group: Sequence[Column | str], spread_by: Sequence[str] = ()) -> DataFrame:
+def gathered(rows: DataFrame, group: Sequence[Column | str]) -> DataFrame:
     """``rows`` laid out so that a task meets at most about twice ``ROWS_PER_TASK`` values of ``group``.
 
     A task that aggregates holds every group that it meets, which is nearly one per row if groups are scattered
-    over the files. One pass estimates that number. Only if it is too large are the rows dealt to more tasks, by
-    ``group`` and by ``spread_by``, which keeps a very large group from going to a single task.
+    over the files. One pass estimates that number. Only if it is too large are the rows dealt to more tasks.
     """
+    if all(groups <= 2 * ROWS_PER_TASK for groups in _groups_by_task(rows, group)):
+        return rows
+    return rows.repartition(task_count(rows.sparkSession, rows.count()), *group)
+
+
+def groups_fit(rows: DataFrame, group: Sequence[Column | str]) -> bool:
+    """Whether a plain ``groupBy`` can do with about twice ``ROWS_PER_TASK`` values of ``group`` in a task.
+
+    The tasks that read hold the groups that they meet. Those that merge share all groups among them, and there
+    are no more of them than the session has shuffle partitions, however large the input is.
+    """
+    loads = _groups_by_task(rows, group)
+    merged = sum(loads) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max([*loads, merged]) <= 2 * ROWS_PER_TASK
+
+
+def _groups_by_task(rows: DataFrame, group: Sequence[Column | str]) -> list[int]:
+    """Estimates of how many values of ``group`` each task of ``rows`` meets."""
     one_in = math.ceil(ROWS_PER_TASK / _COUNTED_GROUPS)
     hashes = rows.select(F.xxhash64(*group).alias("hash"), F.spark_partition_id().alias("task"))
     loads = hashes.where(F.col("hash") % one_in == 0).groupBy("task").agg(F.approx_count_distinct("hash"))
-    if all(groups * one_in <= 2 * ROWS_PER_TASK for _, groups in loads.collect()):
-        return rows
-    return rows.repartition(task_count(rows.sparkSession, rows.count()), *group, *spread_by)
+    return [groups * one_in for _, groups in loads.collect()]
 
 
 def list_paths_in_bulk(spark: SparkSession) -> None:
