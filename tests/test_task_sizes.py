@@ -273,3 +273,7 @@ def test_years_have_the_same_sums_and_gaps_however_they_are_dealt(sales, monkeyp
         monkeypatch.setattr("tillbook.tasks.ROWS_PER_TASK", rows_per_task)
         results.append(sorted(operator(patchy).toJSON().collect()))
     assert results[0] and results[0] == results[1]
+
+
+def test_slumps_merge_few_years_per_task(assert_few_years_per_merge):
+    assert_few_years_per_merge(signals.deepest_slumps)
