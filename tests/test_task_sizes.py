@@ -277,3 +277,7 @@ def test_years_have_the_same_sums_and_gaps_however_they_are_dealt(sales, monkeyp
 
 def test_slumps_merge_few_years_per_task(assert_few_years_per_merge):
     assert_few_years_per_merge(signals.deepest_slumps)
+
+
+def test_yearly_changes_merge_few_years_per_task(assert_few_years_per_merge):
+    assert_few_years_per_merge(changes.yearly_changes)
