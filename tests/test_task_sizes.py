@@ -281,3 +281,7 @@ def test_slumps_merge_few_years_per_task(assert_few_years_per_merge):
 
 def test_yearly_changes_merge_few_years_per_task(assert_few_years_per_merge):
     assert_few_years_per_merge(changes.yearly_changes)
+
+
+def test_a_decomposition_merges_few_years_per_task(assert_few_years_per_merge):
+    assert_few_years_per_merge(seasonality.classical_decomposition)
