@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, send, xlsx, year_sheet
-from tests.compare import assert_rows, plan, rows
+from tests.compare import assert_rows, plan, rows, rows_shuffled
 from tillbook import schema
 from tillbook.models import seasonality
 from tillbook.operators import changes, comparisons, hierarchy, series, signals
@@ -23,6 +23,7 @@ from tillbook.streaming.runtime import StreamRunner
 AREAS, LABELS, MONTHS = 200, 2, 36
 SIZE = AREAS * LABELS * MONTHS
 ROWS_PER_TASK = 720
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -285,3 +286,52 @@ def test_yearly_changes_merge_few_years_per_task(assert_few_years_per_merge):
 
 def test_a_decomposition_merges_few_years_per_task(assert_few_years_per_merge):
     assert_few_years_per_merge(seasonality.classical_decomposition)
+
+
+@pytest.fixture
+def stored_sales(spark, sales, tmp_path, monkeypatch, configure):
+    """``sales`` in forty files, which by their bytes would all be read by one task."""
+    folder = tmp_path / "sales"
+    sales.write.option("maxRecordsPerFile", ROWS_PER_TASK // 2).parquet(str(folder))
+    monkeypatch.setattr("tillbook.tasks.ROWS_PER_TASK", ROWS_PER_TASK // 2)
+    monkeypatch.setattr("tillbook.tasks.SPLIT_BYTES", max(file.stat().st_size for file in folder.glob("*.parquet")))
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"})
+    # Configuring the split size before unsetting it has it restored when the test ends.
+    configure({"spark.sql.adaptive.enabled": "false", SPLIT_SIZE: "128m"})
+    spark.conf.unset(SPLIT_SIZE)
+    return spark.read.parquet(str(folder))
+
+
+@pytest.fixture
+def assert_few_rows_per_scan(sales, stored_sales, configure):
+    """Checks that no task of an operator reads, and so buffers for its shuffle, a large share of stored rows."""
+
+    def check(operator):
+        configure({"spark.sql.shuffle.partitions": "1", "spark.sql.parquet.enableVectorizedReader": "false"})
+        result = operator(stored_sales)
+        scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+        loads = [len(read) for read in scan.execute().toJavaRDD().glom().collect()]
+        assert sum(loads) == SIZE
+        assert max(loads) <= ROWS_PER_TASK
+        assert_rows(rows(result), rows(operator(sales)))
+
+    return check
+
+
+def test_slumps_read_few_rows_per_task(assert_few_rows_per_scan):
+    assert_few_rows_per_scan(signals.deepest_slumps)
+
+
+def test_only_years_are_shuffled_if_smaller_splits_make_them_fit(stored_sales):
+    assert rows_shuffled(series.year_timelines(stored_sales)) == [SIZE // 12]
+
+
+def test_a_session_keeps_a_split_size_of_its_own(spark, stored_sales, configure):
+    configure({SPLIT_SIZE: "64m"})
+    assert series.year_timelines(stored_sales).count() == SIZE // 12
+    assert spark.conf.get(SPLIT_SIZE) == "64m"
+
+
+def test_few_years_leave_the_split_size_alone(spark, stored_sales):
+    assert series.year_timelines(stored_sales.where("area_id = 1")).count() == LABELS * MONTHS // 12
+    assert spark.conf.get(SPLIT_SIZE, None) is None

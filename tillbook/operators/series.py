@@ -21,7 +21,7 @@ from tillbook.functions.text import folded
 from tillbook.functions.timelines import Timeline, chained_timeline, summed_timeline, year_timeline
 from tillbook.operators.joins import NARROW_FAN_OUT, spread_join
 from tillbook.schema import AMOUNT_TYPE, AREA, CODE, DATE, LABEL, SERIES
-from tillbook.tasks import groups_fit, task_count
+from tillbook.tasks import groups_fit, shrink_file_splits, task_count
 
 MONTH_NO = "month_no"
 VALUE_COLUMNS = (*SERIES, DATE, "sales")
@@ -63,7 +63,11 @@ def year_timelines(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def _summing_tasks(sales: DataFrame, keys: Sequence[str]) -> int | None:
     """How many tasks must share the rows to sum their years; None if the tasks that Spark makes will do."""
-    if groups_fit(valued(sales), [*keys, F.year(DATE)]):
+    figures, group = valued(sales), [*keys, F.year(DATE)]
+    if groups_fit(figures, group):
+        return None
+    # Smaller splits may make the years fit. If not, they bound the rows that a task buffers for the shuffle.
+    if shrink_file_splits(sales.sparkSession) and groups_fit(figures, group):
         return None
     return task_count(sales.sparkSession, sales.count())
 

@@ -16,6 +16,10 @@ ROWS_PER_TASK = 500_000
 # Counting so many in every ROWS_PER_TASK groups gives their number to a few percent, for little more than a scan.
 _COUNTED_GROUPS = 5_000
 
+# So many bytes of a stored sales table hold about three million rows.
+SPLIT_BYTES = 16 * 2**20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -59,6 +63,18 @@ def _groups_by_task(rows: DataFrame, group: Sequence[Column | str]) -> list[int]
     return [groups * one_in for _, groups in loads.collect()]
 
 
+def shrink_file_splits(spark: SparkSession) -> bool:
+    """Have a task read ``SPLIT_BYTES`` of files at most, unless the session sets a size; says whether that is new.
+
+    A task that shuffles to many others buffers all that it reads. The setting stays, because Spark looks it up
+    only when a result is computed.
+    """
+    if spark.conf.get(_SPLIT_SIZE, None) is not None:
+        return False
+    spark.conf.set(_SPLIT_SIZE, SPLIT_BYTES)
+    return True
+
+
 def list_paths_in_bulk(spark: SparkSession) -> None:
     """Have the session list paths with two tasks per core, not one per path, unless it has a setting of its own.
 
