@@ -335,3 +335,7 @@ def test_a_session_keeps_a_split_size_of_its_own(spark, stored_sales, configure)
 def test_few_years_leave_the_split_size_alone(spark, stored_sales):
     assert series.year_timelines(stored_sales.where("area_id = 1")).count() == LABELS * MONTHS // 12
     assert spark.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_yearly_changes_read_few_rows_per_task(assert_few_rows_per_scan):
+    assert_few_rows_per_scan(changes.yearly_changes)
