@@ -339,3 +339,7 @@ def test_few_years_leave_the_split_size_alone(spark, stored_sales):
 
 def test_yearly_changes_read_few_rows_per_task(assert_few_rows_per_scan):
     assert_few_rows_per_scan(changes.yearly_changes)
+
+
+def test_a_decomposition_reads_few_rows_per_task(assert_few_rows_per_scan):
+    assert_few_rows_per_scan(seasonality.classical_decomposition)
