@@ -1,9 +1,12 @@
 """Lookups by label and period."""
 
+import re
+
 from tests.builders import frame, line, month, published
-from tests.compare import rows
+from tests.compare import plan, rows
 from tillbook.plans.lookup import look_up
 from tillbook.schema import LABEL_LISTS
+from tillbook.storage import stored
 
 LISTS = [("x", "Café"), ("x", "CAFE "), ("x", None), ("y", "cafe"), ("y", " Café")]
 
@@ -30,3 +33,26 @@ def test_an_exact_lookup_within_a_period_needs_no_pushed_filter(spark, monkeypat
     found = look_up(sales(spark), frame(spark, LABEL_LISTS, LISTS[:2]), first=month(1), last=month(2), fold=False)
     assert rows(found.figures, "sales_id", "sales", "exact_match") == [(3, 3, True)]
     assert rows(found.absent) == [(1, "x", "CAFE "), (2, "x", "CAFE "), (2, "x", "Café")]
+
+
+def test_labels_are_folded_only_after_they_are_made_distinct(spark, monkeypatch):
+    plans = []
+
+    def watched_store(table, purpose):
+        plans.append(plan(table))
+        return stored(table, purpose)
+
+    monkeypatch.setattr("tillbook.plans.lookup.stored", watched_store)
+    look_up(stored(sales(spark), "sales"), frame(spark, LABEL_LISTS, LISTS))
+    row_filters = re.findall(r"Filter .*isnotnull\(sales#.*", "".join(plans))
+    assert row_filters and not any("lower(" in one for one in row_filters)
+
+
+def test_null_labels_match_nothing_and_repeated_rows_all_count(spark):
+    odd = published(spark, line(None, [1]), line(" ", [2]), line("CAFÉ", [3], area=None))
+    lists = frame(spark, LABEL_LISTS, [("x", None), ("x", ""), ("x", "cafe"), ("x", "cafe"), (None, "CAFÉ")])
+    found = look_up(odd.union(odd), lists)
+    assert rows(found.figures, "list_name", "sales_id", "exact_match") == [("x", 2, False)] * 2 + [("x", 3, False)] * 2
+    assert rows(found.absent) == [(None, "x", ""), (None, "x", "cafe"), (1, "x", "cafe")]
+    nothing = look_up(published(spark), lists)
+    assert rows(nothing.figures) == rows(nothing.absent) == []

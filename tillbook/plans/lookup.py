@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.evaluation import computed_once
 from tillbook.functions.text import folded
 from tillbook.operators.joins import only_values, spread_join
 from tillbook.operators.labels import LIST, list_entries
@@ -38,7 +39,8 @@ def look_up(
         in_period = in_period.where(F.col(DATE) >= first)
     if last:
         in_period = in_period.where(F.col(DATE) <= last)
-    spellings = (in_period if fold else lists).select(LABEL).distinct().withColumn("key", key)
+    # The join's null check on a plain key would be pushed below the distinct and fold the label of every row.
+    spellings = (in_period if fold else lists).select(LABEL).distinct().withColumn("key", computed_once(key))
     matches = stored(spellings.join(entries, "key").drop("key"), "spellings")
     rows = only_values(in_period, matches.select(LABEL))
 
