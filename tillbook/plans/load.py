csv_load_diagnosis: parse many small files in each task

Symptom: Diagnosing 5,000 CSV files with 64 MB of text took 98.8 CPU s, much of it the overhead of tiny tasks.
Evidence: Spark counts 4 MB for opening a file, so a task got four files. The parse and each of the three passes over its checkpoint ran 1,243 tasks.
Fix: While the diagnosis parses, a task gets up to 128 files or 8 MB; the session's settings are then put back. Sound records stay out of the sort that finds a file's problem, so that the fuller tasks do not sort them.
Effect: at 1 GB of input CPU 765 -> 577 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2627 -> 1976 s, shuffle 0.76 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 674 -> 631 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -27,6 +27,7 @@ from tillbook.sources.exports import write_report
 from tillbook.sources.inbox import RELEASE_COLUMNS, RELEASE_ORDER, Inbox
 from tillbook.sources.warehouse import Warehouse
 from tillbook.storage import checkpointed
+from tillbook.tasks import small_files_packed
 
 logger = logging.getLogger(__name__)
 
@@ -146,7 +147,8 @@ def diagnose_csv_folder(spark: SparkSession, input_folder: str, output_folder: s
     The report, returned as written to ``output_folder``, has each release's ``outcome``, 'ok' or a fault, the
     number of ``offenders``, and as ``offending_values`` the absent columns or the unknown months.
     """
-    _, verdicts = _read_and_judged(Inbox(spark, input_folder, "csv"))
+    with small_files_packed(spark):
+        _, verdicts = _read_and_judged(Inbox(spark, input_folder, "csv"))
     is_sound = F.col("fault").isNull()
     report = verdicts.select(
         RELEASE,

@@ -64,7 +64,9 @@ def scan_inbox(
 
 def judge_files(releases: DataFrame, scan: DataFrame) -> DataFrame:
     """Each of the ``releases`` with the ``problem`` that ``scan`` found in it, or null."""
-    findings = scan.groupBy(RELEASE, AREA).agg(F.min("problem").alias("problem"), F.count("*").alias("rows"))
+    # Spark sorts rows to find the least of some texts. Every file has a note, so sound records can stay out of that.
+    telling = scan.where(~F.col("is_record") | F.col("problem").isNotNull())
+    findings = telling.groupBy(RELEASE, AREA).agg(F.min("problem").alias("problem"), F.count("*").alias("rows"))
     return (
         releases.join(findings, [RELEASE, AREA], "left")
         .withColumn("problem", F.when(F.col("rows").isNull(), "empty_file").otherwise(F.col("problem")))

@@ -5,7 +5,8 @@ into many rows, so steps that hold their rows in memory, such as sorts, are size
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,12 @@ _COUNTED_GROUPS = 5_000
 # So many bytes of a stored sales table hold about three million rows.
 SPLIT_BYTES = 16 * 2**20
 
+# A task that parses text gets so many bytes, a third of ROWS_PER_TASK in sales records, and so many files at most.
+PACK_BYTES = 8 * 2**20
+PACK_FILES = 128
+
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -75,6 +81,31 @@ def shrink_file_splits(spark: SparkSession) -> bool:
     return True
 
 
+@contextmanager
+def small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Scans that run in this block give a task up to ``PACK_FILES`` files, within ``PACK_BYTES``.
+
+    Spark counts 4 MB for opening a file, so a task would get a few small files and cost more than parsing them.
+    Smaller sizes that the session sets still hold, and all its settings are as before when the block ends.
+    """
+    current = spark._jsparkSession.sessionState().conf()
+    packed = {
+        _SPLIT_SIZE: min(current.filesMaxPartitionBytes(), PACK_BYTES),
+        _OPEN_COST: min(current.filesOpenCostInBytes(), PACK_BYTES // PACK_FILES),
+    }
+    before = {key: spark.conf.get(key, None) for key in packed}
+    try:
+        for key, size in packed.items():
+            spark.conf.set(key, size)
+        yield
+    finally:
+        for key, setting in before.items():
+            if setting is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, setting)
+
+
 def list_paths_in_bulk(spark: SparkSession) -> None:
     """Have the session list paths with two tasks per core, not one per path, unless it has a setting of its own.
 
